@@ -1,4 +1,4 @@
-"""Command line of the activation job."""
+"""Command line of the activation job and of the single jobs in the catalog."""
 
 import argparse
 import logging
@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from firstlight.catalog import JOBS
 from firstlight.days import valid_day
 from firstlight.plans.clean import Dictionaries
-from firstlight.plans.job import ActivationJob, set_up
+from firstlight.plans.job import READ_AHEAD_DAYS, ActivationJob, set_up
 from firstlight.plans.warehouse import Warehouse
 from firstlight.session import build_session
 from firstlight.sources.folders import DumpFolders
@@ -16,44 +17,51 @@ from firstlight.sources.inputs import Inputs
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
-    places = argparse.ArgumentParser(add_help=False)
-    places.add_argument("--inputs", required=True, help="folder of the input tables")
-    places.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    places.add_argument("--dump-folders", help="read the dumps from DUMP_FOLDERS/<day>/<feed>")
-    places.add_argument("--input-format", default="parquet", help="parquet, avro or orc")
-    places.add_argument("--warehouse-format", default="parquet", help="parquet, avro or orc")
-    places.add_argument("--database", help="afterwards, register the tables in this database")
-
     parser = argparse.ArgumentParser(prog="firstlight", description="Count device activations.")
     parser.set_defaults(reconcile=False)
     commands = parser.add_subparsers(dest="command", required=True)
+    shared = _day_options()
 
     def command(name: str, purpose: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[places], help=purpose, description=purpose)
-        added.add_argument("day", type=valid_day, help="yyyy-MM-dd")
-        return added
+        return commands.add_parser(name, parents=[shared], help=purpose, description=purpose)
 
     command("set-up", "take over the key histories; DAY is the first day still to count")
     command("day", "replace DAY in all tables; earlier days must be complete")
     catch_up = command("catch-up", "run every unfinished day through DAY, saving progress")
-    catch_up.add_argument("--days-per-step", type=int, default=1, help="days to run in one pass")
+    catch_up.add_argument(
+        "--read-ahead", type=int, default=READ_AHEAD_DAYS, help="days of dumps to clean in one pass"
+    )
+    backfill = command("backfill", "run every unfinished day through DAY in a single pass")
     redo = command("redo", "redo DAY and every finished day after it, after a late dump")
-    for reconciling in (catch_up, redo):
+    for reconciling in (catch_up, backfill, redo):
         reconciling.add_argument(
             "--reconcile", action=argparse.BooleanOptionalAction, default=True,
             help="compare each day with the older system's figures",
         )
+
+    single = commands.add_parser("run", help="run one report, audit or model; see `run --help`")
+    jobs = single.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in JOBS.items():
+        purpose = job.__doc__.splitlines()[0]
+        options = jobs.add_parser(name, help=purpose, description=purpose)
+        options.add_argument("--inputs", required=True, help="folder of the input tables")
+        options.add_argument("--output", required=True, help="new folder for the result")
     return parser.parse_args(argv)
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.command == "run":
+        JOBS[arguments.job](spark, arguments.inputs).write.parquet(arguments.output)
+        return
     warehouse = Warehouse(spark, arguments.warehouse, arguments.warehouse_format)
     if arguments.command == "set-up":
         set_up(warehouse, Inputs(spark, arguments.inputs, arguments.input_format, arguments.day))
     elif arguments.command == "day":
         _job(warehouse, arguments).run_day(arguments.day)
     elif arguments.command == "catch-up":
-        _job(warehouse, arguments).catch_up(arguments.day, arguments.days_per_step)
+        _job(warehouse, arguments).catch_up(arguments.day, arguments.read_ahead)
+    elif arguments.command == "backfill":
+        _job(warehouse, arguments).backfill(arguments.day)
     else:
         _job(warehouse, arguments).redo_from(arguments.day)
     if arguments.database:
@@ -64,13 +72,31 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("firstlight").setLevel(logging.INFO)
-    with build_session(f"firstlight {arguments.command} {arguments.day}") as spark:
+    with build_session(f"firstlight {arguments.command}") as spark:
         run(spark, arguments)
 
 
+def _day_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("day", type=valid_day, metavar="DAY", help="yyyy-MM-dd")
+    options.add_argument("--inputs", required=True, help="folder of the input tables")
+    options.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    options.add_argument("--dump-folders", help="read the dumps from DUMP_FOLDERS/<day>/<feed>")
+    options.add_argument(
+        "--folder-name", nargs=2, action="append", default=[], metavar=("FEED", "NAME"),
+        help="what a feed's dump folder is called, if not after the feed",
+    )
+    options.add_argument("--input-format", default="parquet", help="parquet, avro or orc")
+    options.add_argument("--warehouse-format", default="parquet", help="parquet, avro or orc")
+    options.add_argument("--database", help="afterwards, register the tables in this database")
+    return options
+
+
 def _job(warehouse: Warehouse, arguments: argparse.Namespace) -> ActivationJob:
-    source = inputs = Inputs(warehouse.spark, arguments.inputs, arguments.input_format)
+    spark, file_format = warehouse.spark, arguments.input_format
+    source = inputs = Inputs(spark, arguments.inputs, file_format)
     if arguments.dump_folders:
-        source = DumpFolders(warehouse.spark, arguments.dump_folders, arguments.input_format)
+        names = dict(arguments.folder_name)
+        source = DumpFolders(spark, arguments.dump_folders, file_format, folder_names=names)
     legacy = inputs.table("legacy_daily") if arguments.reconcile else None
     return ActivationJob(source, Dictionaries.read(inputs), warehouse, legacy)

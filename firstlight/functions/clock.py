@@ -20,6 +20,16 @@ def day_text(number: Column | str) -> Column:
     return F.date_from_unix_date(number).cast("string")
 
 
+def earliest_day(day: Column | str) -> Column:
+    """`min` of a `yyyy-MM-dd` column. As dates, days are aggregated without a sort."""
+    return F.min(F.to_date(day)).cast("string")
+
+
+def latest_day(day: Column | str) -> Column:
+    """`max` of a `yyyy-MM-dd` column, likewise."""
+    return F.max(F.to_date(day)).cast("string")
+
+
 def each_day(first: Column | str, last: Column | str) -> Column:
     """One row per day number from `first` through `last`."""
     return F.explode(F.sequence(first, last))

@@ -34,7 +34,10 @@ def first_match(column: str, pattern: str, group: int = 0) -> Column:
 
 def well_formed(column: str) -> Column:
     """The part of `column` that its format rule accepts, or `UNUSABLE`."""
-    return F.coalesce(first_match(column, FORMAT_RULES[column]), F.lit(UNUSABLE))
+    match = F.regexp_extract(F.coalesce(column, F.lit("")), FORMAT_RULES[column], 0)
+    # Named twice, the match is computed once and in a method of its own. Inline, the twelve rules
+    # would make the generated code of a full-width row too large for the JVM to compile.
+    return F.concat(match, F.when(match == "", UNUSABLE).otherwise(""))
 
 
 def is_filled(column: str) -> Column:

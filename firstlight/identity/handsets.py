@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from firstlight.functions.formats import is_fifteen_digits, is_filled
 from firstlight.operators.graph import connected_components, without_hubs
 from firstlight.operators.joins import join_many_to_one
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 # An IMEI or install id with more partners than this is a factory default or a clone. It says
 # nothing about which handset a report came from.

@@ -8,8 +8,8 @@ from firstlight.functions.identifiers import is_test_report
 from firstlight.model import NUMERIC_DUMPS
 from firstlight.operators.graph import nearest_sources
 from firstlight.operators.joins import join_many_to_one
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 # A value that more installs share is a factory default or a public network, and ties nothing.
 MAX_SHARERS = 20

@@ -19,8 +19,8 @@ from firstlight.operators.columns import packed
 from firstlight.operators.dedup import last_per_key
 from firstlight.operators.joins import join_many_to_one
 from firstlight.operators.sequences import id_stretch, with_previous
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 # What may survive a reset: serials, hardware and network address, both SIMs and the push token.
 CLUES = ("sn", "esn", "mac", "ip", "imsi", "sim2_imsi", "gcmid")

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.session import cut_lineage
+from firstlight.storage.scratch import cut_lineage
 
 # Labelled reports up to this day are learnt from; later ones are scored.
 LAST_TRAINING_DAY = "2017-02-20"

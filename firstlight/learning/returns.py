@@ -9,8 +9,8 @@ from firstlight.functions.formats import is_filled
 from firstlight.learning.classifiers import LAST_TRAINING_DAY, score_by_traits, traits
 from firstlight.model import DEVICE, NUMERIC_DUMPS, REPORT
 from firstlight.operators.columns import packed
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 RETURN_DAYS = 7
 
@@ -48,8 +48,8 @@ def first_days(reports: DataFrame, mid_history: DataFrame) -> DataFrame:
 def return_scores(devices: DataFrame, last_training_day: str = LAST_TRAINING_DAY) -> DataFrame:
     """Learn from the devices whose first week had ended by the training day; score the others."""
     devices = cut_lineage(devices)
-    outcome_known = F.col("first_pt") <= add_days(last_training_day, -RETURN_DAYS)
-    return score_by_traits(devices.where(outcome_known), devices.where(~outcome_known).drop("label"))
+    settled = F.col("first_pt") <= add_days(last_training_day, -RETURN_DAYS)
+    return score_by_traits(devices.where(settled), devices.where(~settled).drop("label"))
 
 
 def predict_device_return(spark: SparkSession, data_dir: str) -> DataFrame:

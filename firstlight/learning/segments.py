@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from firstlight.model import PRODUCT
 from firstlight.plans.unify import unify
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 # A profile has one entry per country name. Far more names than countries mean a broken column.
 _MAX_COUNTRY_NAMES = 10_000
@@ -30,7 +30,8 @@ def country_profiles(reports: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("country_en", "count"))).alias("by_country"),
     )
     profile = F.transform(
-        countries, lambda name: F.zeroifnull(F.try_element_at("by_country", name)) / F.col("installs")
+        countries,
+        lambda name: F.zeroifnull(F.try_element_at("by_country", name)) / F.col("installs"),
     )
     return per_product.select(*PRODUCT, "installs", profile.alias("profile"))
 

@@ -1,9 +1,9 @@
 """The few segments of the daily result that best explain each day's change in activations.
 
 A segment is one value of a dimension, or two values of different dimensions together. Every
-segment is counted, and rated by how surely it moved further than the rest of the day did: a
-G-test of segment and rest against the day before. The best one is taken and its activations are
-set aside, so that the next one has to explain something else.
+segment that is large enough to matter is counted, and rated by how surely it moved further than
+the rest of the day did: a G-test of segment and rest against the day before. The best one is
+taken and its activations are set aside, so that the next one has to explain something else.
 """
 
 from collections.abc import Sequence
@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.functions.clock import day_number, day_text
-from firstlight.model import PUBLISHED_DIMENSIONS, PUBLISHED_NAMES
+from firstlight.model import DIMENSIONS, PUBLISHED_DIMENSIONS, PUBLISHED_NAMES, REPORT
 from firstlight.operators.calendar import day_span
-from firstlight.operators.columns import union_all
+from firstlight.operators.columns import pick, union_all
 from firstlight.operators.dedup import first_per_key
+from firstlight.operators.joins import join_many_to_one
 from firstlight.plans.new_devices import new_handsets
 from firstlight.plans.runs import clean_dimensions
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
-# A segment of one condition has the same text in `one` and `other`.
+# Conditions are numbered. A segment of a single one has the same number in `one` and `other`.
 _SEGMENT = ("day", "one", "other")
 
 
@@ -36,50 +37,93 @@ def explain_shifts(
     A segment must have moved by at least `min_share` of the larger of the two days' `imei_sum`,
     in the direction of the whole day. Its figures leave out what better segments have covered.
     """
-    rows = cut_lineage(_beside_day_before(counts, dimensions))
-    days = rows.groupBy("day").agg(
-        F.sum("now").alias("all_now"), F.sum("before").alias("all_before")
-    ).withColumns({
-        "day_change": F.col("all_now") - F.col("all_before"),
-        "min_change": F.greatest("all_now", "all_before") * min_share,
-    })
-    days = cut_lineage(days)
-    # Setting activations aside only lowers counts, so a segment that is too small stays so.
-    large_enough = F.greatest("now", "before") >= F.col("min_change")
-    segments = _segment_counts(rows).join(_per_day(days), "day").where(large_enough)
-    segments = cut_lineage(segments)
+    common = _common_conditions(counts, dimensions, min_share)
+    rows = cut_lineage(_numbered(counts, common))
+    segments = cut_lineage(_large_segments(rows, min_share))
+    uncovered = _beside_day_before(rows)
     chosen = [_best_of_each_day(segments)]
     while len(chosen) < segments_per_day:
-        rows, segments = _set_aside(chosen[-1], rows, segments)
+        uncovered, segments = _set_aside(chosen[-1], uncovered, segments)
         chosen.append(_best_of_each_day(segments))
-    return union_all(_described(best, rank) for rank, best in enumerate(chosen, 1))
+    ranked = union_all(best.withColumn("rank", F.lit(rank)) for rank, best in enumerate(chosen, 1))
+    return _described(ranked, [text for texts in common.values() for text in texts])
 
 
-def _beside_day_before(counts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Each count twice: as `now` on its own day and as `before` on the next."""
-    conditions = ", ".join(f"coalesce('{name}=' || {name}, '{name} is null')" for name in dimensions)
-    first_day, last_day = day_span(counts, day_number("pt"))
-    return (
-        counts.withColumn("shift", F.explode(F.lit([0, 1])))
-        .select(
-            (day_number("pt") + F.col("shift")).alias("day"),
-            F.expr(f"array({conditions})").alias("conditions"),
-            (F.col("imei_sum") * (1 - F.col("shift"))).alias("now"),
-            (F.col("imei_sum") * F.col("shift")).alias("before"),
-        )
+def _condition(dimension: str) -> Column:
+    return F.expr(f"coalesce('{dimension}=' || {dimension}, '{dimension} is null')")
+
+
+def _common_conditions(
+    counts: DataFrame, dimensions: Sequence[str], min_share: float
+) -> dict[str, list[str]]:
+    """Each dimension's conditions that hold `min_share` of some day; no other can move that far.
+
+    A dimension has at most 1 / `min_share` of them per day, whatever the size of the fleet.
+    """
+    conditions = F.posexplode(F.array(*map(_condition, dimensions))).alias("position", "text")
+    singles = counts.select("pt", "imei_sum", conditions).groupBy("pt", "position", "text")
+    totals = counts.groupBy("pt").agg(F.sum("imei_sum").alias("total"))
+    found = (
+        join_many_to_one(singles.agg(F.sum("imei_sum").alias("held")), totals, ["pt"])
+        .where((F.col("held") > 0) & (F.col("held") >= F.col("total") * min_share))
+        .groupBy("position")
+        .agg(F.sort_array(F.collect_set("text")))
+    )
+    return {dimensions[position]: texts for position, texts in sorted(found.collect())}
+
+
+def _numbered(counts: DataFrame, common: dict[str, list[str]]) -> DataFrame:
+    """(`day`, `conditions`, `now`): the counts by the numbers of their common conditions."""
+    numbers, taken = [], 0
+    for dimension, texts in common.items():
+        position = F.array_position(F.lit(texts), _condition(dimension))
+        numbers.append(F.nullifzero(position) + (taken - 1))
+        taken += len(texts)
+    conditions = F.array_compact(F.array(*numbers).cast("array<int>")).alias("conditions")
+    return counts.groupBy(day_number("pt").alias("day"), conditions).agg(
+        F.sum("imei_sum").alias("now")
+    )
+
+
+def _large_segments(rows: DataFrame, min_share: float) -> DataFrame:
+    """Each segment's `now` and `before` beside its day's, if either is large enough."""
+    first_day, last_day = day_span(rows)
+    days = (
+        _beside_day_before(rows.drop("conditions"))
         .where(F.col("day").between(first_day + 1, last_day))
+        .groupBy("day")
+        .agg(F.sum("now").alias("all_now"), F.sum("before").alias("all_before"))
+        .withColumns({
+            "day_change": F.col("all_now") - F.col("all_before"),
+            "min_change": F.greatest("all_now", "all_before") * min_share,
+        })
+    )
+    # Setting activations aside only lowers counts, so a segment that is too small stays so.
+    return (
+        _beside_day_before(_segment_sums(rows, "now"))
+        .groupBy(*_SEGMENT)
+        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+        .join(_per_day(days), "day")
+        .where(F.greatest("now", "before") >= F.col("min_change"))
     )
 
 
-def _segment_counts(rows: DataFrame) -> DataFrame:
-    """`now` and `before` of every segment. A row is in 300 segments when it has 24 dimensions."""
+def _beside_day_before(frame: DataFrame) -> DataFrame:
+    """Each count twice: as `now` on its own day and as `before` on the next."""
+    shift, count = F.col("shift"), F.col("now")
+    moved = {"day": F.col("day") + shift, "now": count * (1 - shift), "before": count * shift}
+    return frame.withColumn("shift", F.explode(F.lit([0, 1]))).withColumns(moved).drop("shift")
+
+
+def _segment_sums(rows: DataFrame, *measures: str) -> DataFrame:
+    """`measures` summed per segment. The rows are few for the work they make, so spread them."""
     from_here = F.slice("conditions", F.col("position") + 1, F.size("conditions"))
     return (
         rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "day", "conditions")
         .select("*", F.posexplode("conditions").alias("position", "one"))
         .withColumn("other", F.explode(from_here))
         .groupBy(*_SEGMENT)
-        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
 
@@ -100,19 +144,19 @@ def _best_of_each_day(segments: DataFrame) -> DataFrame:
 def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
     """Twice the log-likelihood ratio of the table [[a, b], [c, d]] against independence."""
 
-    def entropy_terms(*counts: Column) -> Column:
+    def terms(*counts: Column) -> Column:
         return sum(count * F.log(F.greatest(count, F.lit(1.0))) for count in counts)
 
-    return 2 * (entropy_terms(a, b, c, d, a + b + c + d) - entropy_terms(a + b, c + d, a + c, b + d))
+    return 2 * (terms(a, b, c, d, a + b + c + d) - terms(a + b, c + d, a + c, b + d))
 
 
-def _set_aside(best: DataFrame, rows: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _set_aside(
+    best: DataFrame, rows: DataFrame, segments: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """`rows` and `segments` without what each day's `best` covers. Only that is counted again."""
-    is_covered = F.array_contains("conditions", F.col("one")) & F.array_contains(
-        "conditions", F.col("other")
-    )
+    is_covered = F.expr("array_contains(conditions, one) AND array_contains(conditions, other)")
     marked = rows.join(_per_day(best.select(*_SEGMENT)), "day")
-    covered = _segment_counts(marked.where(is_covered).select(*rows.columns))
+    covered = _segment_sums(marked.where(is_covered).select(*rows.columns), "now", "before")
     remaining = (
         segments.join(covered.toDF(*_SEGMENT, "less_now", "less_before"), list(_SEGMENT), "left")
         .join(_per_day(best.selectExpr("day", "now AS best_now", "before AS best_before")), "day")
@@ -132,12 +176,14 @@ def _per_day(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame)
 
 
-def _described(best: DataFrame, rank: int) -> DataFrame:
+def _described(ranked: DataFrame, texts: list[str]) -> DataFrame:
+    names = F.lit(texts).cast("array<string>")
+    conditions = F.transform(F.array_distinct(F.array("one", "other")), lambda each: names[each])
     change = F.col("now") - F.col("before")
-    return best.select(
+    return ranked.select(
         day_text("day").alias("pt"),
-        F.lit(rank).alias("segment_rank"),
-        F.concat_ws(" & ", "one", F.nullif("other", "one")).alias("segment"),
+        F.col("rank").alias("segment_rank"),
+        F.array_join(conditions, " & ").alias("segment"),
         F.col("before").alias("activations_before"),
         F.col("now").alias("activations"),
         change.alias("change"),
@@ -150,8 +196,7 @@ def _described(best: DataFrame, rank: int) -> DataFrame:
 def explain_activation_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered day, the three segments behind its change in new handsets."""
     inputs = Inputs(spark, data_dir)
-    handsets = new_handsets(clean_dimensions(inputs), inputs.history("imei"))
-    ones = handsets.withColumnsRenamed(PUBLISHED_NAMES).selectExpr(
-        "pt", *PUBLISHED_DIMENSIONS, "1L AS imei_sum"
-    )
-    return explain_shifts(cut_lineage(ones))
+    reports = pick(clean_dimensions(inputs), (*REPORT, *DIMENSIONS, "imei", "imei2"))
+    handsets = new_handsets(reports, inputs.history("imei")).withColumnsRenamed(PUBLISHED_NAMES)
+    counts = handsets.groupBy("pt", *PUBLISHED_DIMENSIONS).agg(F.count("*").alias("imei_sum"))
+    return explain_shifts(cut_lineage(counts))

@@ -40,6 +40,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def union_any(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of `frames`, with null in the columns that a frame doesn't have."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def union_shared(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of `frames`, in only those columns that every one of them has."""
     shared = set(shared_names(frame.columns for frame in frames))

@@ -4,7 +4,7 @@ These are aggregates and not windows: each task cuts its share of a key down to
 the shuffle, so a key that holds a third of the input costs one row per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +14,29 @@ from firstlight.operators.columns import packed
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The smallest row by `order` of each key. Null keys equal each other."""
-    return _one_per_key(frame, key, order, F.min_by)
+    first = F.min_by("_row", "_order").alias("_row")
+    return aggregate_per_key(boxed(frame, key, order), key, first).select(*key, "_row.*")
 
 
 def last_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The largest row by `order` of each key. Null keys equal each other."""
-    return _one_per_key(frame, key, order, F.max_by)
+    last = F.max_by("_row", "_order").alias("_row")
+    return aggregate_per_key(boxed(frame, key, order), key, last).select(*key, "_row.*")
 
 
-def _one_per_key(
-    frame: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
+def boxed(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The key, the struct `_order`, and all other columns as the struct `_row`.
+
+    Boxed ahead of the aggregate, a wide row is moved as one block instead of column by column.
+    """
     others = [name for name in frame.columns if name not in key]
-    chosen = choose(packed(others), packed(order)).alias("_chosen")
-    return frame.groupBy(*key).agg(chosen).select(*key, "_chosen.*")
+    return frame.select(*key, packed(order).alias("_order"), packed(others).alias("_row"))
+
+
+def aggregate_per_key(frame: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(key).agg(...)` for aggregates that yield text or structs.
+
+    Spark computes those by sorting. Leading with the key's hash lets the sort decide on its
+    eight-byte prefix, where keys that begin with the same maker would tie.
+    """
+    return frame.groupBy(F.xxhash64(*key).alias("_lead"), *key).agg(*aggregates).drop("_lead")

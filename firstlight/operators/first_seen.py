@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.operators.dedup import first_per_key
+from firstlight.operators.dedup import aggregate_per_key, boxed
 
 
 def has_null(key: Sequence[str]) -> Column:
@@ -23,11 +23,23 @@ def first_seen(
     running day after day and adding each day's keys to the history. In such a run a key that
     holds a null never matches the past, so it is new once on each of its days.
 
-    Both sides are cut down to one row per key before they meet, and the anti join reuses those
-    two shuffles.
+    This is an anti join and a deduplication in a single shuffle: the history's keys are grouped
+    along with the rows, and a group that holds one is dropped. Each task first cuts its share of
+    a key down to one row, so a hot key on either side is harmless.
     """
-    only_on = F.when(has_null(key), F.col(day)).otherwise("")
     identity = [*key, "_only_on"]
-    candidates = first_per_key(rows.withColumn("_only_on", only_on), identity, order)
-    known = history.select(*key, only_on.alias("_only_on")).distinct()
-    return candidates.join(known, identity, "left_anti").drop("_only_on")
+    dated = rows.withColumn("_only_on", F.when(has_null(key), F.col(day)))
+    known = history.select(*key).dropna()
+    groups = aggregate_per_key(
+        boxed(dated, identity, order).unionByName(known, allowMissingColumns=True),
+        identity,
+        F.min_by("_row", "_order").alias("_first"),
+        F.some(F.isnull("_row")).alias("_in_history"),
+    )
+    return groups.where(~F.col("_in_history")).select(*key, "_first.*")
+
+
+def recurring_keys(history: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of `history` that matters to `rows`: the distinct keys that both have."""
+    known, shown = (side.select(*key).distinct() for side in (history, rows))
+    return known.join(shown, list(key), "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firstlight.operators.columns import union_all
 from firstlight.operators.joins import join_many_to_one
-from firstlight.session import cut_lineage
+from firstlight.storage.scratch import cut_lineage
 
 # Finished levels of a search are folded into one table once there are this many.
 _MAX_LOOSE_LEVELS = 32

@@ -27,6 +27,8 @@ WHOLE_VALUE_PATTERNS = {
     "imsi": r"\d+",
 }
 
+CLEAN_IMEI = _cleaned("imei", WHOLE_VALUE_PATTERNS["imei"])
+
 CARRIER_CODE = r"""(
     SELECT CASE
         WHEN name = '中国电信' THEN '46005'
@@ -180,8 +182,7 @@ QUALIFY row_number() OVER (PARTITION BY imei2 ORDER BY pt, feed, id) = 1"""
 
 IMEI_PAIRS = f"""WITH {REPORTS_CTE},
 slots AS (
-    SELECT pt, {_cleaned("imei", WHOLE_VALUE_PATTERNS["imei"])} AS one, coalesce(imei2, one) AS two
-    FROM reports)
+    SELECT pt, {CLEAN_IMEI} AS one, coalesce(imei2, one) AS two FROM reports)
 SELECT least(one, two) AS imei, greatest(one, two) AS imei2, count(*) AS reports,
     count(*) FILTER (one > two) AS swapped, min(pt) AS first_pt
 FROM slots GROUP BY ALL"""

@@ -7,9 +7,9 @@ from firstlight.days import in_steps
 from firstlight.functions.formats import is_filled
 from firstlight.model import DEVICE, REPORT
 from firstlight.operators.dedup import last_per_key
-from firstlight.session import new_folder
 from firstlight.sources.inputs import Inputs, days_of
 from firstlight.sources.schemas import text_schema
+from firstlight.storage.scratch import new_folder
 from firstlight.storage.snapshot_table import SnapshotTable
 
 VERSION_INPUT = (*DEVICE, *REPORT, "origin_version")

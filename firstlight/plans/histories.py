@@ -6,24 +6,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstlight.functions.clock import earliest_day, latest_day
 from firstlight.functions.identifiers import is_test_report
-from firstlight.model import DEVICE, HANDSET, NUMERIC_DUMPS
+from firstlight.model import DEVICE, HISTORY_KEYS, NUMERIC_DUMPS
 from firstlight.operators.columns import union_all
 from firstlight.operators.joins import join_many_to_one
 from firstlight.plans.warehouse import Warehouse
-from firstlight.session import concurrently, cut_lineage, new_folder
+from firstlight.session import concurrently
 from firstlight.sources.inputs import Inputs, days_of
 from firstlight.storage.day_table import DayTable
-
-HISTORY_KEYS = {"imei": HANDSET, "mid": DEVICE}
+from firstlight.storage.scratch import cut_lineage, new_folder
+from firstlight.storage.snapshot_table import publish
 
 
 def compact(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per identity. Keys that hold a null are left out, since they never match."""
     per_day = history.dropna(subset=list(key)).groupBy(*key, "pt").count()
     return per_day.groupBy(*key).agg(
-        F.min("pt").alias("first_pt"),
-        F.max("pt").alias("last_pt"),
+        earliest_day("pt").alias("first_pt"),
+        latest_day("pt").alias("last_pt"),
         F.count("*").alias("days_noted"),
         F.sum("count").alias("entries"),
     )
@@ -51,11 +52,9 @@ def compact_key_histories(
     output_dir = output_dir or new_folder(spark, "compact-histories")
 
     def store(kind: str, key: Sequence[str]) -> DataFrame:
-        path = f"{output_dir}/{kind}_keys"
-        folded = compact(inputs.history(kind), key)
-        folded.write.parquet(path, mode="overwrite")
-        stored = spark.read.schema(folded.schema).parquet(path)
-        return stored.withColumnRenamed(key[-1], "device_key").select(F.lit(kind).alias("kind"), "*")
+        stored = publish(compact(inputs.history(kind), key), f"{output_dir}/{kind}_keys")
+        named_alike = stored.withColumnRenamed(key[-1], "device_key")
+        return named_alike.select(F.lit(kind).alias("kind"), "*")
 
     return union_all(concurrently(spark, *(partial(store, *each) for each in HISTORY_KEYS.items())))
 

@@ -1,27 +1,33 @@
 """The activation job: from raw dumps to the stored tables, for one day or for many."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firstlight.days import add_days, day_range, in_steps, valid_day
-from firstlight.model import DIMENSIONS, REPORT
-from firstlight.operators.columns import pick, union_all
+from firstlight.functions.identifiers import ordered_imeis
+from firstlight.model import DIMENSIONS, HISTORY_KEYS, REPORT
+from firstlight.operators.columns import pick, union_all, union_shared
+from firstlight.operators.first_seen import recurring_keys
 from firstlight.plans.clean import Dictionaries, clean
 from firstlight.plans.new_devices import new_handsets, new_installs
 from firstlight.plans.published import daily_counts, device_records
 from firstlight.plans.reconcile import compare_totals, describe
 from firstlight.plans.unify import unify
 from firstlight.plans.warehouse import Warehouse
-from firstlight.session import concurrently, cut_lineage
+from firstlight.session import concurrently
 from firstlight.sources.delivery import DumpSource
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import staging
 
 log = logging.getLogger(__name__)
 
+# How many days of dumps a catch-up cleans in one pass.
+READ_AHEAD_DAYS = 31
+
 
 def log_report(report: Row) -> None:
     log.log(logging.INFO if report.within_limit else logging.WARNING, describe(report))
@@ -45,8 +51,8 @@ class ActivationJob:
     """Counts the activations of `source` into `warehouse`.
 
     A day is checked only against the stored keys of earlier days and replaces its own part of
-    each table, so any run can be repeated. If `legacy` holds the older system's figures,
-    `catch_up` compares each day with them and hands the report to `notify`.
+    each table, so any run can be repeated. If `legacy` holds the older system's figures, a day is
+    compared with them before it counts as finished, and `notify` gets the report.
     """
 
     source: DumpSource
@@ -56,28 +62,30 @@ class ActivationJob:
     notify: Callable[[Row], None] = log_report
 
     def run_day(self, day: str) -> None:
-        """Replace one day in all five tables. Earlier days must be complete."""
-        self.backfill(day, day)
-
-    def backfill(self, first: str, last: str) -> None:
-        """Replace a range of days in one pass, with the result of running them one by one."""
-        days = day_range(first, last)
-        if not days:
-            raise ValueError(f"{last} lies before {first}")
-        self.store_detail(days)
-        self.store_activations(days)
-        log.info("stored %s to %s", first, last)
+        """Replace one day in all five tables, and leave the saved progress as it is."""
+        self.store_detail([valid_day(day)])
+        self.store_activations([day])
 
-    def catch_up(self, to_day: str, days_per_step: int = 1) -> list[str]:
-        """Run the days after the last finished one through `to_day`, and return them.
+    def catch_up(self, to_day: str, read_ahead: int = READ_AHEAD_DAYS) -> list[str]:
+        """Finish the days after the last finished one through `to_day`, one by one; return them.
 
-        Progress is saved after each step, so a stopped run redoes only the step it was in.
+        Progress is saved after each day, so a stopped run resumes with the day it was in. What
+        doesn't depend on the day before is done for up to `read_ahead` days at once: cleaning the
+        dumps, and going through the long key histories.
         """
-        pending = day_range(add_days(self._finished_day(), 1), to_day)
-        for days in in_steps(pending, days_per_step):
-            self.backfill(days[0], days[-1])
-            self.reconcile(days)
-            self.warehouse.mark_finished(days[-1])
+        pending = self._pending(to_day)
+        for days in in_steps(pending, read_ahead):
+            if len(days) == 1:
+                self._finish_together(days)
+            else:
+                self._finish_in_turn(days)
+        return pending
+
+    def backfill(self, to_day: str) -> list[str]:
+        """`catch_up` in a single pass over all days: the same tables, but saved only at the end."""
+        pending = self._pending(to_day)
+        if pending:
+            self._finish_together(pending)
         return pending
 
     def redo_from(self, day: str) -> list[str]:
@@ -89,34 +97,40 @@ class ActivationJob:
         if valid_day(day) > finished:
             return []
         self.warehouse.mark_finished(add_days(day, -1))
-        return self.catch_up(finished, days_per_step=len(day_range(day, finished)))
+        return self.backfill(finished)
 
     def store_detail(self, days: Sequence[str]) -> None:
         """Replace `days` in the clean detail table. This is the only step that reads dumps."""
         detail = clean(unify(self.source.delivery(days)), self.dictionaries)
         self.warehouse.detail.replace(detail, days)
 
-    def store_activations(self, days: Sequence[str]) -> None:
-        """Replace successive `days` in the other four tables, working from the stored detail."""
+    def store_activations(
+        self, days: Sequence[str], known: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Replace successive `days` in the other four tables, working from the stored detail.
+
+        `known` may stand in for the stored "imei" and "mid" keys of all earlier days.
+        """
         warehouse = self.warehouse
-        detail = warehouse.detail.read(days)
+        detail, known = warehouse.detail.read(days), known or self._keys_before(days[0])
 
         def store_handsets() -> DataFrame:
-            new = new_handsets(detail, warehouse.imei_history.before(days[0]))
-            warehouse.new_devices.replace(device_records(new), days)
+            warehouse.new_devices.replace(device_records(new_handsets(detail, known["imei"])), days)
             return warehouse.new_devices.read(days)
 
         def find_installs() -> DataFrame:
-            reports = pick(detail, (*REPORT, *DIMENSIONS, "mid"))
-            return cut_lineage(new_installs(reports, warehouse.mid_history.before(days[0])))
-
-        handsets, installs = concurrently(warehouse.spark, store_handsets, find_installs)
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.imei_history.replace(handsets, days),
-            lambda: warehouse.mid_history.replace(installs, days),
-            lambda: warehouse.daily_counts.replace(daily_counts(handsets, installs), days),
-        )
+            return new_installs(pick(detail, (*REPORT, *DIMENSIONS, "mid")), known["mid"])
+
+        with staging(warehouse.spark) as stage:
+            handsets, installs = concurrently(
+                warehouse.spark, store_handsets, lambda: stage(find_installs())
+            )
+            concurrently(
+                warehouse.spark,
+                lambda: warehouse.daily_counts.replace(daily_counts(handsets, installs), days),
+                lambda: warehouse.imei_history.replace(handsets, days),
+                lambda: warehouse.mid_history.replace(installs, days),
+            )
 
     def reconcile(self, days: Sequence[str]) -> None:
         """Store and announce one report per day. A day over the limit doesn't stop the run."""
@@ -127,6 +141,39 @@ class ActivationJob:
         for report in sorted(reports.read(days).collect()):
             self.notify(report)
 
+    def _finish_together(self, days: Sequence[str]) -> None:
+        self.store_detail(days)
+        self.store_activations(days)
+        self._sign_off(days)
+
+    def _finish_in_turn(self, days: Sequence[str]) -> None:
+        warehouse = self.warehouse
+        self.store_detail(days)
+        reports = warehouse.detail.read(days).withColumns(ordered_imeis())
+        with staging(warehouse.spark) as stage:
+            recurring = {
+                kind: stage(recurring_keys(keys, reports, HISTORY_KEYS[kind]))
+                for kind, keys in self._keys_before(days[0]).items()
+            }
+            for done, day in enumerate(days):
+                known = {
+                    kind: union_shared([keys, warehouse.history(kind).read(days[:done])])
+                    for kind, keys in recurring.items()
+                }
+                self.store_activations([day], known)
+                self._sign_off([day])
+
+    def _sign_off(self, days: Sequence[str]) -> None:
+        self.reconcile(days)
+        self.warehouse.mark_finished(days[-1])
+        log.info("finished all days through %s", days[-1])
+
+    def _keys_before(self, day: str) -> dict[str, DataFrame]:
+        return {kind: self.warehouse.history(kind).before(day) for kind in HISTORY_KEYS}
+
+    def _pending(self, to_day: str) -> list[str]:
+        return day_range(add_days(self._finished_day(), 1), to_day)
+
     def _finished_day(self) -> str:
         finished = self.warehouse.finished_day()
         if finished is None:

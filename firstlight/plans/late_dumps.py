@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from firstlight.operators.calendar import day_rows
 from firstlight.plans.job import ActivationJob
-from firstlight.session import cut_lineage
 from firstlight.storage.day_table import DayTable
+from firstlight.storage.scratch import cut_lineage
 
 
 def absorb_late_dump(job: ActivationJob, day: str, shown_days: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ The report that stands for a new device, its *kept report*, is its first by day,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstlight.functions.clock import earliest_day
 from firstlight.functions.formats import well_formed
 from firstlight.functions.identifiers import ordered_imeis
 from firstlight.model import DEVICE, HANDSET, PROJECT, REPORT
@@ -25,10 +26,15 @@ def new_installs(reports: DataFrame, mid_history: DataFrame) -> DataFrame:
     return first_seen(reports, mid_history, DEVICE, REPORT)
 
 
+def with_imei_pair(reports: DataFrame) -> DataFrame:
+    """Raw reports with the first IMEI cleaned and the pair put in order."""
+    return reports.withColumn("imei", well_formed("imei")).withColumns(ordered_imeis())
+
+
 def sightings(delivery: Delivery, *columns: str) -> DataFrame:
     """Located reports as project and clean, ordered IMEI pair, with the raw `columns`."""
-    located = unify(delivery, (*HANDSET, *columns)).withColumn("imei", well_formed("imei"))
-    return located.withColumns(ordered_imeis()).select(*REPORT, *HANDSET, *columns)
+    located = unify(delivery, (*HANDSET, *columns))
+    return with_imei_pair(located).select(*REPORT, *HANDSET, *columns)
 
 
 def activations(inputs: Inputs, *columns: str) -> DataFrame:
@@ -46,7 +52,7 @@ def imei_pairs(reports: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("reports"),
             F.count_if("is_swapped").alias("swapped"),
-            F.min("pt").alias("first_pt"),
+            earliest_day("pt").alias("first_pt"),
         )
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType
 
 from firstlight.model import DEVICE, REPORT
 from firstlight.operators.columns import packed
+from firstlight.operators.dedup import aggregate_per_key
 from firstlight.sources.inputs import days_of
 from firstlight.sources.schemas import text_schema
 from firstlight.storage.snapshot_table import SnapshotTable
@@ -43,7 +44,9 @@ class DeviceRegistry:
             .distinct()
             .select(*DEVICE, packed(_FIRST), packed(_LAST), F.lit(1))
         )
-        registry = self._table.read().union(entries).groupBy(*DEVICE).agg(
+        registry = aggregate_per_key(
+            self._table.read().union(entries),
+            DEVICE,
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.sum("reports").alias("reports"),

@@ -13,8 +13,9 @@ from firstlight.plans.new_devices import activations, new_handsets, new_installs
 from firstlight.plans.published import device_records, paired_counts
 from firstlight.plans.unify import unify
 from firstlight.plans.warehouse import NEW_DEVICES, Warehouse
-from firstlight.session import concurrently, cut_lineage
+from firstlight.session import concurrently
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 
 def clean_dimensions(inputs: Inputs) -> DataFrame:

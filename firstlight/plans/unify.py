@@ -9,7 +9,7 @@ from firstlight.functions.casts import NUMERIC_TYPES, to_number, to_time_text
 from firstlight.functions.formats import FORMAT_RULES
 from firstlight.model import ADDRESS, DIMENSIONS, LOCATION, LOOKUP_KEY, PROTOCOLS, REPORT
 from firstlight.operators.columns import packed, pick, require_columns, union_shared
-from firstlight.operators.dedup import first_per_key
+from firstlight.operators.dedup import aggregate_per_key, first_per_key
 from firstlight.operators.joins import join_many_to_one
 from firstlight.sources.delivery import Delivery
 from firstlight.sources.inputs import Inputs
@@ -76,7 +76,9 @@ def summarise_lookups(lookups: DataFrame) -> DataFrame:
     per_location = lookups.groupBy(*LOOKUP_KEY, *LOCATION).agg(
         F.count("*").alias("lookups"), F.min("id").alias("id")
     )
-    per_key = per_location.groupBy("pt", "protocol", *ADDRESS).agg(
+    per_key = aggregate_per_key(
+        per_location,
+        ("pt", "protocol", *ADDRESS),
         F.sum("lookups").alias("lookups"),
         F.count("*").alias("locations"),
         F.min_by(packed(LOCATION), "id").alias("first"),

@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firstlight.functions.clock import day_number, day_text
 from firstlight.functions.identifiers import ordered_imeis
-from firstlight.model import HANDSET
+from firstlight.model import HANDSET, HISTORY_KEYS
+from firstlight.operators.columns import union_all, union_any
+from firstlight.operators.dedup import aggregate_per_key
 from firstlight.operators.first_seen import first_seen, has_null
-from firstlight.plans.new_devices import sightings
+from firstlight.plans.new_devices import sightings, with_imei_pair
 from firstlight.plans.runs import clean_dimensions
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 # The dimensions that can differ between two reports of one device on one day.
 UNSTEADY_DIMENSIONS = (
@@ -47,10 +51,10 @@ def ambiguity(
     detail: DataFrame, imei_history: DataFrame, dimensions: Sequence[str] = UNSTEADY_DIMENSIONS
 ) -> DataFrame:
     """Per day and dimension: the new handsets whose reports of that day disagree on it."""
-    handset_days = (
-        detail.withColumns(ordered_imeis())
-        .groupBy(*HANDSET, "pt")
-        .agg(*(_varies(name).alias(name) for name in dimensions))
+    handset_days = aggregate_per_key(
+        detail.withColumns(ordered_imeis()),
+        (*HANDSET, "pt"),
+        *(_varies(name).alias(name) for name in dimensions),
     )
     return (
         first_seen(handset_days, imei_history, HANDSET, ["pt"])
@@ -68,6 +72,67 @@ def _varies(column: str) -> Column:
     return partly_null | ~F.min(column).eqNullSafe(F.max(column))
 
 
+def lookup_losses(reported: DataFrame, seen: DataFrame, imei_history: DataFrame) -> DataFrame:
+    """New handsets by the day they first `reported`, and when they were first located (`seen`).
+
+    Handsets with a null in their key are left out, since they can't be followed across days.
+    """
+    day, delay = day_number("pt"), F.col("counted") - F.col("day")
+    sides = union_any([
+        reported.select(*HANDSET, day.alias("day")),
+        seen.select(*HANDSET, day.alias("counted")),
+        imei_history.select(*HANDSET, day.alias("known")),
+    ])
+    return (
+        sides.dropna(subset=list(HANDSET))
+        .groupBy(*HANDSET)
+        .agg(*(F.min(name).alias(name) for name in ("day", "counted", "known")))
+        .where(F.isnull("known"))
+        .groupBy(day_text("day").alias("pt"))
+        .agg(
+            F.count("*").alias("new_handsets"),
+            F.count_if(delay == 0).alias("counted_on_time"),
+            F.count_if(delay > 0).alias("counted_late"),
+            F.count_if(delay.isNull()).alias("never_counted"),
+            F.avg(F.nullifzero(delay)).alias("mean_days_late"),
+        )
+    )
+
+
+def stray_verdicts(
+    history: DataFrame, seen: DataFrame, key: Sequence[str], first_day: str
+) -> DataFrame:
+    """Per day from `first_day` on: the complete keys that `history` holds, judged by the reports.
+
+    A key is confirmed if it is first `seen` on that day, misdated if on another, already known if
+    the finished days have it, and unfounded if no located report shows it.
+    """
+    day, is_stray = day_number("pt"), F.col("pt") >= first_day
+    sides = union_any([
+        history.select(*key, F.when(is_stray, day).alias("noted"), (~is_stray).alias("known")),
+        seen.select(*key, day.alias("seen")),
+    ])
+    strays = (
+        sides.dropna(subset=list(key))
+        .groupBy(*key, "noted")
+        .agg(F.some("known").alias("known"), F.min("seen").alias("seen"))
+    )
+    one_row_per_day = Window.partitionBy(*key)
+    known, first_seen_on = F.col("known"), F.col("seen")
+    return (
+        strays.withColumns({name: F.max(name).over(one_row_per_day) for name in ("known", "seen")})
+        .dropna(subset="noted")
+        .groupBy(day_text("noted").alias("pt"))
+        .agg(
+            F.count("*").alias("stray_keys"),
+            F.count_if(known).alias("already_known"),
+            F.count_if(~known & (first_seen_on == F.col("noted"))).alias("confirmed"),
+            F.count_if(~known & (first_seen_on != F.col("noted"))).alias("misdated"),
+            F.count_if(~known & first_seen_on.isNull()).alias("unfounded"),
+        )
+    )
+
+
 def activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's way from raw reports down to new handsets."""
     inputs = Inputs(spark, data_dir)
@@ -79,3 +144,22 @@ def kept_report_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's split by dimension depends on which report is kept."""
     inputs = Inputs(spark, data_dir)
     return ambiguity(clean_dimensions(inputs), inputs.history("imei"))
+
+
+def activations_lost_to_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new handsets are counted late, or never, because a location lookup is missing."""
+    inputs = Inputs(spark, data_dir)
+    seen = sightings(inputs.delivery())
+    reported = with_imei_pair(inputs.reports("pt", "imei", *HANDSET))
+    return lookup_losses(reported, seen, inputs.history("imei"))
+
+
+def stray_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the keys that a broken run left in the histories can be trusted, day by day."""
+    inputs = Inputs(spark, data_dir)
+    seen = cut_lineage(sightings(inputs.delivery(), "mid"))
+    return union_all(
+        stray_verdicts(inputs.table(f"{kind}_history"), seen, key, inputs.first_day)
+        .select(F.lit(kind).alias("kind"), "*")
+        for kind, key in HISTORY_KEYS.items()
+    )

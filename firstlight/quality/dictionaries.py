@@ -7,9 +7,11 @@ from firstlight.functions.formats import is_filled
 from firstlight.operators.columns import union_all
 from firstlight.operators.dictionary import entries_in_force, look_up
 from firstlight.operators.joins import join_many_to_one
-from firstlight.session import concurrently, new_folder
+from firstlight.session import concurrently
 from firstlight.sources.inputs import Inputs
 from firstlight.sources.schemas import DICTIONARIES
+from firstlight.storage.scratch import new_folder
+from firstlight.storage.snapshot_table import publish
 
 
 def grade_lines(lines: DataFrame) -> DataFrame:
@@ -84,9 +86,7 @@ def validate_dictionaries(
     graded = grade_lines(lines)
 
     def store(folder: str, *statuses: str) -> None:
-        writer = graded.where(F.col("status").isin(*statuses)).write.partitionBy("dictionary")
-        writer.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{output_dir}/{folder}", mode="overwrite")
+        publish(graded.where(F.col("status").isin(*statuses)), f"{output_dir}/{folder}")
 
     concurrently(
         spark, lambda: store("lookup", "used"), lambda: store("set_aside", "null_key", "null_value")
@@ -98,11 +98,13 @@ def correct_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that cleaning makes to English province and city names, with counts."""
     inputs = Inputs(spark, data_dir)
     inputs.tables("device_geo", "device_open", "province_names", "city_names")
-    return union_all(
-        corrections(inputs.places(f"{level}_zh", f"{level}_en"), inputs.dictionary(f"{level}_names"))
-        .select(F.lit(level).alias("level"), "*")
-        for level in ("province", "city")
-    )
+
+    def at_level(level: str) -> DataFrame:
+        names = inputs.places(f"{level}_zh", f"{level}_en")
+        corrected = corrections(names, inputs.dictionary(f"{level}_names"))
+        return corrected.select(F.lit(level).alias("level"), "*")
+
+    return at_level("province").union(at_level("city"))
 
 
 def add_city_english_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +118,5 @@ def add_city_english_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_gap_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-market cities to add to the dictionary, or the listed names that they misspell."""
     inputs = Inputs(spark, data_dir)
-    return unlisted_cities(inputs.places("country_type", "city_zh"), inputs.dictionary("city_names"))
+    places = inputs.places("country_type", "city_zh")
+    return unlisted_cities(places, inputs.dictionary("city_names"))

@@ -2,6 +2,7 @@
 
 from firstlight.plans.expected_sql import (
     CARRIER_CODE,
+    CLEAN_IMEI,
     NEW_DEVICES_CTE,
     REPORTS_CTE,
     WHOLE_VALUE_PATTERNS,
@@ -97,7 +98,8 @@ SELECT source, column_name, count(*) FILTER (is_null) AS null_values,
     count(*) FILTER (NOT is_null AND number IS NULL) AS failed, count(number) AS converted,
     count(*) FILTER (loss > 0) AS rounded, coalesce(max(loss), 0) AS max_error
 FROM (
-    SELECT *, CASE WHEN column_name LIKE '%time' THEN abs(number::FLOAT::DOUBLE - number) END AS loss
+    SELECT *,
+        CASE WHEN column_name LIKE '%time' THEN abs(number::FLOAT::DOUBLE - number) END AS loss
     FROM ({_RAW_NUMBERS}))
 GROUP BY ALL"""
 
@@ -231,3 +233,38 @@ variety AS (
 SELECT pt, dimension, count(*) AS new_devices, count(*) FILTER (different > 1) AS ambiguous,
     ambiguous / new_devices AS share
 FROM variety GROUP BY pt, dimension"""
+
+LOOKUP_LOSSES = f"""WITH {NEW_DEVICES_CTE},
+first_reports AS (
+    SELECT oem, product, region, operator, greatest({CLEAN_IMEI}, reports.imei2) AS imei2,
+        min(pt) AS first_pt
+    FROM reports WHERE oem || product || region || operator IS NOT NULL GROUP BY ALL),
+delays AS (
+    SELECT first_pt, new_handsets.pt::DATE - first_pt::DATE AS days
+    FROM first_reports
+    ANTI JOIN (FROM imei_history WHERE pt < '2017-02-07')
+        USING (oem, product, region, operator, imei2)
+    LEFT JOIN new_handsets USING (oem, product, region, operator, imei2))
+SELECT first_pt AS pt, count(*) AS new_handsets, count(*) FILTER (days = 0) AS counted_on_time,
+    count(*) FILTER (days > 0) AS counted_late, count(*) FILTER (days IS NULL) AS never_counted,
+    avg(days) FILTER (days > 0) AS mean_days_late
+FROM delays GROUP BY ALL"""
+
+
+def _stray_verdicts(kind: str, identity: str, new_keys: str) -> str:
+    key = f"oem, product, region, operator, {identity}"
+    return f"""
+    SELECT '{kind}' AS kind, stray.pt, count(*) AS stray_keys, count(known) AS already_known,
+        count(*) FILTER (due = stray.pt) AS confirmed,
+        count(*) FILTER (due <> stray.pt) AS misdated,
+        count(*) FILTER (known IS NULL AND due IS NULL) AS unfounded
+    FROM (SELECT DISTINCT pt, {key} FROM {kind}_history WHERE pt >= '2017-02-07') stray
+    LEFT JOIN (SELECT DISTINCT {key}, 1 AS known FROM {kind}_history WHERE pt < '2017-02-07')
+        USING ({key})
+    LEFT JOIN (SELECT {key}, pt AS due FROM {new_keys}) USING ({key})
+    WHERE {key.replace(",", " ||")} IS NOT NULL GROUP BY ALL"""
+
+
+STRAY_VERDICTS = f"""WITH {NEW_DEVICES_CTE}
+{_stray_verdicts("imei", "imei2", "new_handsets")}
+UNION ALL {_stray_verdicts("mid", "mid", "new_installs")}"""

@@ -10,10 +10,10 @@ from firstlight.model import ADDRESS, LOOKUP_KEY, PROTOCOLS, REPORT
 from firstlight.operators.columns import union_all
 from firstlight.operators.dedup import first_per_key
 from firstlight.operators.joins import join_many_to_one, with_match_flag
-from firstlight.session import cut_lineage, new_folder
 from firstlight.sources.inputs import Inputs
 from firstlight.sources.schemas import text_schema
 from firstlight.storage.day_table import DayTable
+from firstlight.storage.scratch import cut_lineage, new_folder
 
 QUARANTINE = text_schema(*REPORT, *ADDRESS, "reason", id=LongType())
 
@@ -37,8 +37,8 @@ def with_reason(lost: DataFrame, lookups: DataFrame) -> DataFrame:
     """
     lost = cut_lineage(lost)
     installs = lost.select("imei", "mid").distinct()
-    keys = lookups.select(*LOOKUP_KEY)
-    related = cut_lineage(join_many_to_one(keys, installs, installs.columns, "left_semi").distinct())
+    keys = join_many_to_one(lookups.select(*LOOKUP_KEY), installs, installs.columns, "left_semi")
+    related = cut_lineage(keys.distinct())
     reason = F.when(F.isnull("imei") | F.isnull("mid") | F.isnull("ip"), "null_key")
     for near_miss, differing in _NEAR_MISSES.items():
         same = [name for name in LOOKUP_KEY if name != differing]

@@ -7,8 +7,8 @@ from firstlight.model import DIMENSIONS, PUBLISHED_DIMENSIONS, PUBLISHED_NAMES
 from firstlight.operators.ranking import with_share
 from firstlight.plans.published import count_both
 from firstlight.plans.runs import clean_new_devices
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 _GEOGRAPHY = ("continent_en", "country_en", "province_en", "city_en")
 

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from firstlight.functions.formats import first_match, is_filled
 from firstlight.model import DEVICE, REPORT
 from firstlight.operators.columns import packed
+from firstlight.operators.dedup import aggregate_per_key
 from firstlight.operators.dictionary import entries_in_force, look_up
 from firstlight.operators.ranking import with_total
 from firstlight.plans.clean import name_carriers
 from firstlight.plans.new_devices import activations
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 _SIMS = ("sim1_carrier", "sim2_carrier")
 
@@ -31,12 +32,12 @@ def carrier_pairs(activated: DataFrame) -> DataFrame:
 
 
 def carrier_balance(reports: DataFrame, carrier_lines: DataFrame) -> DataFrame:
-    """Devices that each carrier kept, gained and lost, by their first and last subscriber number."""
+    """Devices that each carrier kept, gained and lost, by their first and last SIM."""
+    code = first_match("imsi", r"\A(\d{5})\d{10}\z", 1).alias("code")
     ends = (
-        reports.select(*DEVICE, *REPORT, first_match("imsi", r"\A(\d{5})\d{10}\z", 1).alias("code"))
-        .dropna()
-        .groupBy(*DEVICE)
-        .agg(
+        aggregate_per_key(
+            reports.select(*DEVICE, *REPORT, code).dropna(),
+            DEVICE,
             F.min_by("code", packed(REPORT)).alias("first"),
             F.max_by("code", packed(REPORT)).alias("last"),
         )

@@ -10,8 +10,8 @@ from firstlight.operators.graph import fewest_hops
 from firstlight.operators.ranking import with_share
 from firstlight.operators.sequences import id_stretch, with_previous
 from firstlight.plans.firmware_periods import VERSION_INPUT, daily_versions, versioned_reports
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 _VERSION = (*PRODUCT, "origin_version")
 

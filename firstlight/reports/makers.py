@@ -13,8 +13,8 @@ from firstlight.operators.calendar import day_span, fill_days
 from firstlight.operators.joins import with_match_flag
 from firstlight.operators.ranking import with_rank, with_share
 from firstlight.plans.new_devices import activations
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 
 def daily_activations(history: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,7 +48,9 @@ def installed_base(noted: DataFrame) -> DataFrame:
 def weekly_shares(daily: DataFrame) -> DataFrame:
     """Each maker's share and rank per week from Monday, and the change from the week before."""
     monday = F.col("day") - F.weekday(F.date_from_unix_date("day"))
-    weekly = daily.groupBy(monday.alias("week"), "oem").agg(F.sum("activations").alias("activations"))
+    weekly = daily.groupBy(monday.alias("week"), "oem").agg(
+        F.sum("activations").alias("activations")
+    )
     ranked = with_rank(weekly, "activations", ["week"], "oem_rank")
     shares = with_share(ranked, "activations", ["week"])
     following_weeks = weekly.select((F.col("week") + 7).alias("week"))

@@ -7,8 +7,8 @@ from firstlight.model import PRODUCT, PROJECT
 from firstlight.operators.joins import join_groups
 from firstlight.operators.ranking import top_rows, with_share
 from firstlight.plans.new_devices import activations
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 
 def top_products(activated: DataFrame, size: int = 5) -> DataFrame:

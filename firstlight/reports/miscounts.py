@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firstlight.functions.clock import HOUR_SECONDS, day_number, day_text, whole_periods
+from firstlight.functions.clock import (
+    HOUR_SECONDS,
+    day_number,
+    earliest_day,
+    latest_day,
+    whole_periods,
+)
 from firstlight.functions.formats import ip_block, is_fifteen_digits, is_filled
 from firstlight.functions.identifiers import project_code
 from firstlight.identity.handsets import shown_imeis
@@ -13,20 +19,20 @@ from firstlight.operators.joins import join_groups
 from firstlight.operators.ranking import with_rank
 from firstlight.operators.sequences import id_stretch, with_previous
 from firstlight.plans.new_devices import new_installs, sightings
-from firstlight.session import cut_lineage
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 
 def shared_imeis(reports: DataFrame, min_installs: int = CLONE_INSTALLS) -> DataFrame:
-    """The IMEIs that at least `min_installs` installs show in either slot, ranked by that number."""
+    """The IMEIs that at least `min_installs` installs show in either slot, most shared first."""
     shared = (
         shown_imeis(reports)
         .groupBy("imei")
         .agg(
             F.count_distinct("mid").alias("mids"),
             F.count_distinct(packed(PROJECT)).alias("projects"),
-            day_text(F.min(day_number("pt"))).alias("first_pt"),
-            day_text(F.max(day_number("pt"))).alias("last_pt"),
+            earliest_day("pt").alias("first_pt"),
+            latest_day("pt").alias("last_pt"),
         )
         .where(F.col("mids") >= min_installs)
     )
@@ -69,12 +75,14 @@ def reflash_flows(reports: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct(*handset).alias("handsets"),
-            F.min("pt").alias("first_pt"),
+            earliest_day("pt").alias("first_pt"),
         )
     )
 
 
-def bursts(first_reports: DataFrame, seconds: int = HOUR_SECONDS, min_devices: int = 5) -> DataFrame:
+def bursts(
+    first_reports: DataFrame, seconds: int = HOUR_SECONDS, min_devices: int = 5
+) -> DataFrame:
     """Addresses with at least `min_devices` first reports within `seconds`, and their peak.
 
     A span that starts in one period ends in the next. So each second's count is also lent to the

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstlight.model import DEVICE
 from firstlight.operators.bloom import bloom_blocks, with_bloom_flag
-from firstlight.session import new_folder
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import new_folder
+from firstlight.storage.snapshot_table import publish
 
 
 def store_summary(mid_history: DataFrame, path: str) -> DataFrame:
     """Store the known devices in under three bytes each, and return that summary."""
-    summary = bloom_blocks(mid_history.dropna(subset=list(DEVICE)), DEVICE)
-    summary.write.parquet(path, mode="overwrite")
-    return summary.sparkSession.read.schema(summary.schema).parquet(path)
+    return publish(bloom_blocks(mid_history.dropna(subset=list(DEVICE)), DEVICE), path)
 
 
 def screen(reports: DataFrame, summary: DataFrame) -> DataFrame:

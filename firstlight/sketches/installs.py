@@ -6,10 +6,10 @@ from pyspark.sql.types import BinaryType
 
 from firstlight.functions.clock import day_number
 from firstlight.functions.formats import is_filled
-from firstlight.session import cut_lineage, new_folder
 from firstlight.sources.inputs import Inputs
 from firstlight.sources.schemas import text_schema
 from firstlight.storage.day_table import DayTable
+from firstlight.storage.scratch import cut_lineage, new_folder
 
 DAILY_SKETCHES = text_schema("oem", "sketch", "pt", sketch=BinaryType())
 

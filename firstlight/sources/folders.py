@@ -2,8 +2,8 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,12 +44,14 @@ class DumpFolders:
     """Reads `<root>/<layout>` folders, whose files hold neither their day nor their feed.
 
     The location lookups of a protocol lie beside the feeds, as the feed `geo_<protocol>`.
+    `folder_names` lists the feeds whose folders go by another name.
     """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
     layout: str = "{day}/{feed}"
+    folder_names: Mapping[str, str] = field(default_factory=dict)
 
     def find(self, days: Sequence[str], feeds: Sequence[str], table: str) -> list[Folder]:
         """The folders that exist. An absent one is skipped; a day without any is an error."""
@@ -95,14 +97,17 @@ class DumpFolders:
         return raw.transform(lambda frame: frame.withColumnsRenamed(STANDARD_NAMES))
 
     def _probe(self, day: str, feed: str, table: str) -> Folder | None:
-        path = f"{self.root}/{self.layout.format(day=day, feed=feed)}"
+        path = f"{self.root}/{self._layout_of(feed).format(day=day)}"
         if not exists(self.spark, path):
             return None
         schema = present_part(self.spark, path, SCHEMAS[table], self.file_format)
         return Folder(day, feed, path, schema)
 
+    def _layout_of(self, feed: str) -> str:
+        return self.layout.replace("{feed}", self.folder_names.get(feed, feed))
+
     def _day_of_file(self, feed: str) -> Column:
-        before, after = self.layout.replace("{feed}", feed).split("{day}")
+        before, after = self._layout_of(feed).split("{day}")
         pattern = rf"/{re.escape(before)}(\d{{4}}-\d\d-\d\d){re.escape(after)}/[^/]+$"
         return F.regexp_extract("_metadata.file_path", pattern, 1)
 

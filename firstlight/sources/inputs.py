@@ -110,7 +110,8 @@ class StreamedInputs(Inputs):
     """The same tables as streams of the files that land in their folders."""
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.readStream.load(self.path(name), provider(self.file_format), SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        return reader.load(self.path(name), provider(self.file_format))
 
 
 def days_of(frame: DataFrame) -> list[str]:

@@ -1,16 +1,23 @@
 """The few file operations that the jobs need, on whatever file system Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.exists(target)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything exists that the glob `pattern` describes."""
+    system, target = resolve(spark, pattern)
+    return bool(system.globStatus(target))
+
+
 def first_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one file in `folder`; None if it has none or doesn't exist."""
-    system, target = _resolve(spark, folder)
+    system, target = resolve(spark, folder)
     if not system.exists(target):
         return None
     entries = system.listStatusIterator(target)
@@ -19,14 +26,14 @@ def first_file(spark: SparkSession, folder: str) -> str | None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in `folder`, sorted; none if it doesn't exist."""
-    system, target = _resolve(spark, folder)
+    system, target = resolve(spark, folder)
     if not system.exists(target):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(target))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     stream = system.open(target)
     try:
         return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
@@ -36,7 +43,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     draft = target.suffix(".draft")
     stream = system.create(draft, True)
     try:
@@ -47,6 +54,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for `path`."""
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

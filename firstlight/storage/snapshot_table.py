@@ -1,5 +1,6 @@
-"""A table that is merged into: each change writes a new snapshot beside the one in use."""
+"""A table that is replaced as a whole: each change writes a new snapshot beside the one in use."""
 
+import uuid
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,13 +10,14 @@ from pyspark.sql.types import StructType
 from firstlight.storage.day_table import empty_frame
 from firstlight.storage.journal import Journal
 
-# The snapshot in use, the one before it for readers that are still running, and the next one.
-_SLOTS = 3
-
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """Parquet snapshots that take turns in a few folders, and a journal naming the one in use."""
+    """Parquet snapshots, and a journal naming the one in use.
+
+    Nothing is ever overwritten, so a running reader keeps its snapshot. The folders are numbered,
+    and whoever runs the storage decides when the older ones go.
+    """
 
     spark: SparkSession
     path: str
@@ -25,7 +27,7 @@ class SnapshotTable:
         state = self._journal.latest()
         if not state:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(state["version"]))
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{state['snapshot']}")
 
     def notes(self) -> dict[str, Any]:
         """What was noted with the snapshot in use, such as the input that it covers."""
@@ -34,12 +36,17 @@ class SnapshotTable:
     def commit(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the table's content. Until that has succeeded, readers see the old one."""
         version = self._journal.latest().get("version", 0) + 1
-        rows.to(self.schema).write.parquet(self._folder(version), mode="overwrite")
-        self._journal.save(version=version, notes=notes)
+        snapshot = f"snapshot-{version:06d}-{uuid.uuid4().hex[:8]}"
+        rows.to(self.schema).write.parquet(f"{self.path}/{snapshot}")
+        self._journal.save(version=version, snapshot=snapshot, notes=notes)
 
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/journal")
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/snapshot-{version % _SLOTS}"
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` the content of the snapshot table at `path`, and read them back from there."""
+    table = SnapshotTable(rows.sparkSession, path, rows.schema)
+    table.commit(rows)
+    return table.read()

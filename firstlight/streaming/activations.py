@@ -1,5 +1,6 @@
 """Activations as they happen: an announcement per new device, and running daily totals."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,12 @@ from firstlight.model import ADDRESS, DEVICE, FEEDS, HANDSET, PROJECT, REPORT
 from firstlight.plans.new_devices import new_handsets, new_installs, sightings
 from firstlight.plans.published import count_both
 from firstlight.plans.warehouse import Warehouse
-from firstlight.session import concurrently, cut_lineage
+from firstlight.session import concurrently
 from firstlight.sources.delivery import Delivery
 from firstlight.sources.inputs import days_of
 from firstlight.sources.schemas import text_schema
 from firstlight.storage.day_table import DayTable
+from firstlight.storage.scratch import staging
 from firstlight.streaming.base import StreamingJob, thin_out
 
 
@@ -51,7 +53,11 @@ class DailyActivationTotals(StreamingJob):
     )
 
     def start(
-        self, reports: DataFrame, lookups: DataFrame, imei_history: DataFrame, mid_history: DataFrame
+        self,
+        reports: DataFrame,
+        lookups: DataFrame,
+        imei_history: DataFrame,
+        mid_history: DataFrame,
     ) -> StreamingQuery:
         """`lookups` and the two finished histories are static; new keys are stored beside them."""
         count = partial(self.count_batch, lookups, {"imei": imei_history, "mid": mid_history})
@@ -76,18 +82,19 @@ class DailyActivationTotals(StreamingJob):
         reports = arrivals.read(days)
         dumps = {dump: reports.where(F.col("feed").isin(*feeds)) for dump, feeds in FEEDS.items()}
         delivery = Delivery(dumps, lookups.where(F.col("pt").isin(days)))
-        seen = cut_lineage(sightings(delivery, "imei", "mid"))
 
-        def store_keys(kind: str, find_new) -> DataFrame:
+        def store_keys(kind: str, find_new: Callable[[DataFrame], DataFrame]) -> DataFrame:
             stored = self.history(kind)
-            stored.replace(find_new(seen, inherited[kind].unionByName(stored.before(days[0]))), days)
+            stored.replace(find_new(inherited[kind].unionByName(stored.before(days[0]))), days)
             return stored.read(days)
 
-        handsets, installs = concurrently(
-            self.spark,
-            partial(store_keys, "imei", new_handsets),
-            partial(store_keys, "mid", new_installs),
-        )
+        with staging(self.spark) as stage:
+            seen = stage(sightings(delivery, "imei", "mid"))
+            handsets, installs = concurrently(
+                self.spark,
+                partial(store_keys, "imei", partial(new_handsets, seen)),
+                partial(store_keys, "mid", partial(new_installs, seen)),
+            )
         self._totals.replace(count_both(handsets, installs, ("pt", *PROJECT)), days)
 
     @property

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from firstlight.session import new_folder
 from firstlight.storage.day_table import empty_frame
 from firstlight.storage.filesystem import exists
+from firstlight.storage.scratch import new_folder
 
 # A report whose clock lies more days than this before its delivery has a wrong clock.
 MAX_LATE_DAYS = 7

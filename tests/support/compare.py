@@ -15,7 +15,8 @@ def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         for name, table in tables.items():
             connection.register(name, table)
         return pa.table(connection.sql(sql).arrow())

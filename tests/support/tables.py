@@ -138,9 +138,10 @@ class AwkwardFleet:
 
     def _new_device(self, number: int) -> dict:
         choose, below = self._random.choice, self._random.randrange
+        factory_defaults = [valid_imei(0), "0" * 15, "1" * 14 + "2"]
         return {
             **self._project(),
-            "imei": choose([valid_imei(below(250))] * 8 + [valid_imei(0), "0" * 15, "1" * 14 + "2"]),
+            "imei": choose([valid_imei(below(250))] * 8 + factory_defaults),
             "imei2": choose([None, "", valid_imei(below(400))]),
             "mid": f"m{below(10**6):x}" if number % 9 else "shared",
             "ip": f"10.0.{below(4)}.{below(200)}" if number % 3 else "10.9.9.9",
