@@ -43,7 +43,7 @@ def set_up(warehouse: Warehouse, inputs: Inputs) -> None:
         lambda: warehouse.imei_history.write(imei_history),
         lambda: warehouse.mid_history.write(mid_history),
     )
-    warehouse.mark_finished(add_days(inputs.first_day, -1))
+    warehouse.start_on(inputs.first_day)
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,8 @@ class ActivationJob:
 
     def run_day(self, day: str) -> None:
         """Replace one day in all five tables, and leave the saved progress as it is."""
-        self.store_detail([valid_day(day)])
+        self._refuse_inherited(day)
+        self.store_detail([day])
         self.store_activations([day])
 
     def catch_up(self, to_day: str, read_ahead: int = READ_AHEAD_DAYS) -> list[str]:
@@ -93,8 +94,9 @@ class ActivationJob:
 
         Progress is set back first: should this run stop, the next catch-up completes it.
         """
+        self._refuse_inherited(day)
         finished = self._finished_day()
-        if valid_day(day) > finished:
+        if day > finished:
             return []
         self.warehouse.mark_finished(add_days(day, -1))
         return self.backfill(finished)
@@ -174,6 +176,11 @@ class ActivationJob:
     def _pending(self, to_day: str) -> list[str]:
         return day_range(add_days(self._finished_day(), 1), to_day)
 
+    def _refuse_inherited(self, day: str) -> None:
+        """An inherited day has no dumps, so replacing it would only wipe out its keys."""
+        if valid_day(day) <= self._finished_day() and day < self.warehouse.first_day():
+            raise ValueError(f"{day} is part of the inherited history and can't be counted again")
+
     def _finished_day(self) -> str:
         finished = self.warehouse.finished_day()
         if finished is None:

@@ -36,12 +36,14 @@ def dominant_imeis(
             F.expr(f"approx_top_k_accumulate(imei, {tracked})").alias("sketch"),
         )
     )
-    merged = sketches.selectExpr(
-        "sum(row_count) AS row_count",
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {at_most}) AS top",
+    # Grouped by a constant, no sketches give no row; an ungrouped merge of nothing would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("row_count").alias("row_count"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
+    top = F.expr(f"approx_top_k_estimate(sketch, {at_most})")
     return (
-        merged.select("row_count", F.inline("top").alias("imei", "reports"))
+        merged.select("row_count", F.inline(top).alias("imei", "reports"))
         .where(F.col("reports") >= F.col("row_count") * threshold)
         .drop("row_count")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +17,6 @@ from firstlight.storage.scratch import new_folder
 # A report whose clock lies more days than this before its delivery has a wrong clock.
 MAX_LATE_DAYS = 7
 
-# Used unless the session sets them. State grows with the fleet, so it belongs on disk.
-_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 class StreamingJob:
     """A job that keeps its checkpoint and its tables under `path`.
@@ -34,6 +25,13 @@ class StreamingJob:
     `trigger={"processingTime": "5 minutes"}` to keep it running.
     """
 
+    # Used unless the session sets them. State grows with the fleet, so it belongs on disk.
+    SETTINGS: ClassVar[Mapping[str, str]] = {
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
     def __init__(
         self, spark: SparkSession, path: str | None = None, trigger: Mapping[str, Any] | None = None
     ):
@@ -45,7 +43,7 @@ class StreamingJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.checkpoint_path).trigger(**self._trigger)
-        with _default_settings(self.spark, _SETTINGS):
+        with _default_settings(self.spark, self.SETTINGS):
             return writer.start()
 
     def _start_appending(self, rows: DataFrame, *partitions: str) -> StreamingQuery:

@@ -33,6 +33,8 @@ class HourlyReportCounts(StreamingJob):
     it, a late report is never behind it, and the state covers two days instead of nine.
     """
 
+    # Counts are put out as they change, so a batch without data would have nothing to add.
+    SETTINGS = {**StreamingJob.SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     INPUT = (*REPORT, "up_time")
     _KEY = ("feed", "hour_start", "delivered")
     _SCHEMA = text_schema(
@@ -73,6 +75,10 @@ class ReportSessions(StreamingJob):
     merges its own part of a session before the shuffle, so a retry storm arrives as a few rows.
     """
 
+    SETTINGS = {
+        **StreamingJob.SETTINGS,
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
     INPUT = (*REPORT, "mid", "up_time")
     _SCHEMA = text_schema(
         "mid", "session_start", "session_end", "reports",
