@@ -1,13 +1,15 @@
 """Comparing Spark results with DuckDB's as bags of rows."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from firstlight.sources.schemas import SCHEMAS
+from tests.support.tables import frame
 
 
 def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
@@ -40,6 +42,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result.toArrow(), run_sql(data_dir, sql))
 
 
+def evaluate(spark: SparkSession, expression: Column, field: str, values: Iterable) -> dict:
+    """What `expression` gives for each of `values` in the single column `field`."""
+    rows = frame(spark, field, [(value,) for value in values])
+    return dict(rows.select("*", expression).collect())
+
+
+def files_under(table_path: str, *days: str) -> dict[Path, int]:
+    """When each file of a table, or of some of its `days`, was written."""
+    folders = [Path(table_path, f"pt={day}") for day in days] or [Path(table_path)]
+    return {file: file.stat().st_mtime_ns for folder in folders for file in folder.rglob("*")}
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     return [
         (value is not None, round(value, 6) if isinstance(value, float) else value) for value in row

@@ -1,0 +1,106 @@
+"""The Spark session and the input folders that the tests share."""
+
+import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import pyarrow as pa
+import pytest
+from pyspark.sql import SparkSession
+
+from firstlight.session import build_session
+from tests.support.tables import AwkwardFleet, write_inputs
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        # Tiny inputs never pay back the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "4",
+        # No result may depend on the time zone, so the tests run far from UTC.
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    with build_session("firstlight tests", settings) as session:
+        session.sparkContext.setLogLevel("OFF")
+        yield session
+
+
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes settings of the session for the length of one test."""
+    originals = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            originals.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[Callable[[Callable, str], pa.Table]]:
+    """The result of a test's `job` on the folder that its `inputs` parameter names.
+
+    On tiny inputs a job mostly waits, so all that a module's selected tests need run side by side.
+    """
+    cases = [
+        (item.callspec.params["job"], item.callspec.params["inputs"])
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
+
+    def run(job: Callable, data_dir: str) -> pa.Table:
+        return job(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    futures = {
+        (job, inputs): pool.submit(run, job, request.getfixturevalue(inputs))
+        for job, inputs in dict.fromkeys(cases)
+    }
+    yield lambda job, inputs: futures[job, inputs].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def fleet() -> AwkwardFleet:
+    return AwkwardFleet()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(fleet, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **fleet.tables)
+
+
+@pytest.fixture(scope="session")
+def few_days_dir(tmp_path_factory) -> str:
+    """Four calendar days, the third of them without any report."""
+    tables = AwkwardFleet(1, 400, ["2017-02-07", "2017-02-08", "2017-02-10"]).tables
+    return write_inputs(tmp_path_factory.mktemp("few-days"), **tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))

@@ -1,7 +1,7 @@
 """Small input tables for the tests. Every identifier, address and garbled text here is made up."""
 
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firstlight.days import add_days, day_range
-from firstlight.model import FEEDS, STANDARD_NAMES
+from firstlight.model import DUMPS, FEEDS, REPORT, STANDARD_NAMES
 from firstlight.sources.schemas import SCHEMAS
 
 PROJECT_A = {"oem": "Acme", "product": "A1", "region": "north", "operator": "retail"}
@@ -49,6 +49,18 @@ def report(number: int, pt: str = "2017-02-07", **values) -> dict:
     return {"id": number, "pt": pt, **plain, **values}
 
 
+def values_of(row: dict, columns: Iterable[str]) -> tuple:
+    return tuple(row[name] for name in columns)
+
+
+def grouped(rows: Iterable[dict], key: Sequence[str]) -> dict[tuple, list[dict]]:
+    """The rows of each key that holds no null, in their given order."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(values_of(row, key), []).append(row)
+    return {values: group for values, group in groups.items() if None not in values}
+
+
 def midnight(day: str) -> int:
     return int(datetime.fromisoformat(day).replace(tzinfo=UTC).timestamp())
 
@@ -59,7 +71,7 @@ def valid_imei(number: int) -> str:
     return body + str(-sum(map(int, digits)) % 10)
 
 
-_LINE_BREAKS = ["\n", "\r\n", "\r", "\x85", " ", " ", "\n\n"]
+_LINE_BREAKS = ["\n", "\r\n", "\r", "\x85", "\u2028", "\u2029", "\n\n"]
 _CITIES = ["青石市", "青山市", "白石市", "青市", "青石城市", "𠀀石市", "石", "Old Town", "café"]
 _CARRIERS = ["46001", "46005", "46007", "80101", "80202"]
 _CHOICES = {
@@ -112,6 +124,11 @@ class AwkwardFleet:
         for rows in self.tables.values():
             self._random.shuffle(rows)
 
+    def reports(self, dumps: Sequence[str] = DUMPS) -> list[dict]:
+        """All rows of `dumps` by day, feed and id, copies included."""
+        rows = (row for dump in dumps for row in self.tables[f"device_{dump}"])
+        return sorted(rows, key=lambda row: values_of(row, REPORT))
+
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
 
@@ -183,7 +200,7 @@ class AwkwardFleet:
                 text = "n/a" if row[name] is None else str(row[name])
                 row[name] = choose([text] * 6 + [f" {text} ", "", None])
         if dump == "open":
-            flags = {name: row[name] and bool(row[name]) for name in ("istest_device", "is_push")}
+            flags = {name: row[name] for name in ("istest_device", "is_push")}
             flags = {name: None if flag is None else bool(flag) for name, flag in flags.items()}
             row |= {**flags, **self._place(), "push_time": choose([received] * 9 + [None])}
         if dump != "open" and day != "2017-02-12":
