@@ -87,17 +87,24 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 def fewest_hops(steps: DataFrame, within: Sequence[str]) -> DataFrame:
     """`hops` from each `start` to every other `end` that directed `steps` lead to in a group.
 
-    Each pass extends the longest known paths by all known paths, which doubles the reach.
+    Each pass extends the longest known paths. While these are many, as in a dense group, they
+    go one step further, since joining them with all known paths would be cubic. Once they are no
+    more than the steps, as in a long chain, that join is cheap and doubles the reach.
     """
     pair = (*within, "start", "end")
-    known, reach = steps.select(*pair, F.lit(1).alias("hops")), 1
-    while not (longest := known.where(F.col("hops") == reach)).isEmpty():
+    direct = steps.select(*pair, F.lit(1).alias("hops"))
+    known, longest, reach = direct, direct, 1
+    step_count = longest_count = direct.count()
+    while longest_count:
+        onward, stride = (known, reach) if longest_count <= step_count else (direct, 1)
         longer = (
             longest.select(*within, "start", F.col("end").alias("via"))
-            .join(known.withColumnRenamed("start", "via"), [*within, "via"])
+            .join(onward.withColumnRenamed("start", "via"), [*within, "via"])
             .where(F.col("start") != F.col("end"))
             .select(*pair, (F.col("hops") + reach).alias("hops"))
         )
         known = cut_lineage(known.union(longer).groupBy(*pair).agg(F.min("hops").alias("hops")))
-        reach *= 2
+        reach += stride
+        longest = known.where(F.col("hops") == reach)
+        longest_count = longest.count()
     return known

@@ -1,11 +1,16 @@
 """Joins of many rows to one that hold up when most of the rows share a key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.operators.columns import packed
+from firstlight.operators.frequent import frequent_values
+
+# Keys with a smaller share of the rows are not looked for, and are left to adaptive execution.
+_MIN_HOT_SHARE = 0.002
 
 
 def join_many_to_one(
@@ -25,6 +30,27 @@ def join_many_to_one(
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def join_salted(
+    many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_many_to_one` that finds the hot keys itself and spreads each over several tasks.
+
+    Adaptive execution goes by compressed bytes, so it underrates a key whose rows are all alike.
+    Unless `one` is small enough to be broadcast, the keys of `many` are therefore counted first;
+    it should be cheap to read twice. Only the hot keys' rows of `one` are repeated.
+    """
+    hot = {} if _will_be_broadcast(one) else _salts_by_hash(many, on)
+    if not hot:
+        return join_many_to_one(many, one, on, how)
+    key_hash = F.xxhash64(*on)
+    listed = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key_hash.isin(*hot), listed[key_hash]).otherwise(1)
+    # Salting by input split parts even exact copies, and comes out the same in a retried task.
+    salted = many.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_many_to_one(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def join_groups(
     many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -38,3 +64,21 @@ def with_match_flag(frame: DataFrame, other: DataFrame, on: Sequence[str], flag:
     """Add the boolean `flag`: whether `other` has a row that is equal in `on`."""
     keys = other.select(*on).distinct().withColumn(flag, F.lit(True))
     return join_many_to_one(frame, keys, on, "left").fillna({flag: False})
+
+
+def _will_be_broadcast(frame: DataFrame) -> bool:
+    """Whether the planner's estimate of `frame` is within the session's limit for broadcasts."""
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
+def _salts_by_hash(frame: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """Into how many parts to cut each hot key, so that none fills over a quarter of a partition.
+
+    No more than 2 / `_MIN_HOT_SHARE` keys are collected, however large `frame` is.
+    """
+    quarters = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = frequent_values(frame, F.xxhash64(*key), _MIN_HOT_SHARE, _MIN_HOT_SHARE / 4)
+    hot = frequent.where(F.col("share") * quarters > 1).collect()
+    return {row.value: math.ceil(row.share * quarters) for row in hot}

@@ -10,7 +10,7 @@ from firstlight.functions.clock import earliest_day, latest_day
 from firstlight.functions.identifiers import is_test_report
 from firstlight.model import DEVICE, HISTORY_KEYS, NUMERIC_DUMPS
 from firstlight.operators.columns import union_all
-from firstlight.operators.joins import join_many_to_one
+from firstlight.operators.joins import join_salted
 from firstlight.plans.warehouse import Warehouse
 from firstlight.session import concurrently
 from firstlight.sources.inputs import Inputs, days_of
@@ -38,9 +38,9 @@ def flagged_devices(reports: DataFrame) -> DataFrame:
 def delete_keys(table: DayTable, keys: DataFrame) -> list[str]:
     """Delete the rows that equal one of the distinct `keys`, and return the days rewritten."""
     keys = cut_lineage(keys)
-    days = days_of(join_many_to_one(table.read(), keys, keys.columns, "left_semi"))
+    days = days_of(join_salted(table.read(), keys, keys.columns, "left_semi"))
     if days:
-        table.replace(join_many_to_one(table.read(days), keys, keys.columns, "left_anti"), days)
+        table.replace(join_salted(table.read(days), keys, keys.columns, "left_anti"), days)
     return days
 
 

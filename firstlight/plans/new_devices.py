@@ -10,6 +10,7 @@ from firstlight.functions.clock import earliest_day
 from firstlight.functions.formats import well_formed
 from firstlight.functions.identifiers import ordered_imeis
 from firstlight.model import DEVICE, HANDSET, PROJECT, REPORT
+from firstlight.operators.columns import union_all
 from firstlight.operators.first_seen import first_seen
 from firstlight.plans.unify import unify
 from firstlight.sources.delivery import Delivery
@@ -26,6 +27,19 @@ def new_installs(reports: DataFrame, mid_history: DataFrame) -> DataFrame:
     return first_seen(reports, mid_history, DEVICE, REPORT)
 
 
+def new_devices(reports: DataFrame, imei_history: DataFrame, mid_history: DataFrame) -> DataFrame:
+    """Both kinds of kept report from one pass: handsets have no `mid`, and installs no `imei2`."""
+    key = (*PROJECT, "kind", "identity")
+    others = [name for name in reports.columns if name not in ("imei", "imei2", "mid")]
+    shown = reports.withColumns(ordered_imeis()).unpivot(others, ["imei2", "mid"], *key[-2:])
+    known = union_all(
+        history.select(*PROJECT, F.lit(kind), kind).toDF(*key)
+        for kind, history in (("imei2", imei_history), ("mid", mid_history))
+    )
+    by_kind = {kind: F.when(F.col("kind") == kind, F.col("identity")) for kind in ("imei2", "mid")}
+    return first_seen(shown, known, key, REPORT).withColumns(by_kind).drop("kind", "identity")
+
+
 def with_imei_pair(reports: DataFrame) -> DataFrame:
     """Raw reports with the first IMEI cleaned and the pair put in order."""
     return reports.withColumn("imei", well_formed("imei")).withColumns(ordered_imeis())

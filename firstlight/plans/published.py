@@ -9,7 +9,7 @@ from firstlight.functions.clock import epoch_text
 from firstlight.functions.formats import UNUSABLE
 from firstlight.functions.identifiers import project_code
 from firstlight.model import PUBLISHED_DIMENSIONS, PUBLISHED_NAMES
-from firstlight.operators.columns import pick
+from firstlight.operators.columns import pick, union_any
 
 # Columns of the new-device table that later processing fills in; they start out as "0".
 PLACEHOLDER_COLUMNS = (
@@ -40,19 +40,18 @@ def device_records(handsets: DataFrame) -> DataFrame:
     return records.withColumnsRenamed(PUBLISHED_NAMES)
 
 
-def count_both(handsets: DataFrame, installs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`imei_sum` and `mid_sum` per group of either input, in a single aggregation.
-
-    An install without an id opens its group but isn't counted.
-    """
-    rows = pick(handsets, (*by, "imei2")).unionByName(
-        pick(installs, (*by, "mid")), allowMissingColumns=True
-    )
-    return rows.groupBy(*by).agg(
+def count_new(devices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`imei_sum` and `mid_sum` per group. An install without an id opens one but isn't counted."""
+    return devices.groupBy(*by).agg(
         F.count("imei2").alias("imei_sum"), F.count("mid").alias("mid_sum")
     )
 
 
+def count_both(handsets: DataFrame, installs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Both counts per group of either input, in a single aggregation."""
+    return count_new(union_any([pick(handsets, (*by, "imei2")), pick(installs, (*by, "mid"))]), by)
+
+
 def daily_counts(handsets: DataFrame, installs: DataFrame) -> DataFrame:
     """The daily result: both counts by day and the 24 dimensions."""
     sides = (side.withColumnsRenamed(PUBLISHED_NAMES) for side in (handsets, installs))

@@ -4,12 +4,13 @@ Calls that store tables put them in `warehouse_dir`, or else in the cluster's sh
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firstlight.model import DEVICE, DIMENSIONS, FIRST_DAY, REPORT
 from firstlight.operators.columns import pick
 from firstlight.plans.clean import Dictionaries, clean
 from firstlight.plans.job import ActivationJob, set_up
-from firstlight.plans.new_devices import activations, new_handsets, new_installs
+from firstlight.plans.new_devices import activations, new_devices, new_handsets, new_installs
 from firstlight.plans.published import device_records, paired_counts
 from firstlight.plans.unify import unify
 from firstlight.plans.warehouse import NEW_DEVICES, Warehouse
@@ -24,14 +25,10 @@ def clean_dimensions(inputs: Inputs) -> DataFrame:
     return clean(located, Dictionaries.read(inputs))
 
 
-def clean_new_devices(inputs: Inputs, *dimensions: str) -> tuple[DataFrame, DataFrame]:
+def clean_new_devices(inputs: Inputs, *dimensions: str) -> DataFrame:
     """New handsets and new installs of all delivered days, with clean `dimensions`."""
-    columns = (*REPORT, *DEVICE, "imei", "imei2", *dimensions)
-    reports = cut_lineage(pick(clean_dimensions(inputs), columns))
-    return (
-        new_handsets(reports.drop("mid"), inputs.history("imei")),
-        new_installs(reports.drop("imei", "imei2"), inputs.history("mid")),
-    )
+    reports = pick(clean_dimensions(inputs), (*REPORT, *DEVICE, "imei", "imei2", *dimensions))
+    return new_devices(reports, inputs.history("imei"), inputs.history("mid"))
 
 
 def clean_device_detail(
@@ -86,7 +83,8 @@ def activation_backfill(
 
 def pair_imei_and_mid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of all delivered days in the older, joined form of the daily result."""
-    return paired_counts(*clean_new_devices(Inputs(spark, data_dir), *DIMENSIONS))
+    new = cut_lineage(clean_new_devices(Inputs(spark, data_dir), *DIMENSIONS))
+    return paired_counts(new.where(F.isnotnull("imei2")), new.where(F.isnull("imei2")))
 
 
 def _job(inputs: Inputs, warehouse_dir: str | None) -> ActivationJob:

@@ -10,7 +10,7 @@ from firstlight.functions.formats import FORMAT_RULES
 from firstlight.model import ADDRESS, DIMENSIONS, LOCATION, LOOKUP_KEY, PROTOCOLS, REPORT
 from firstlight.operators.columns import packed, pick, require_columns, union_shared
 from firstlight.operators.dedup import aggregate_per_key, first_per_key
-from firstlight.operators.joins import join_many_to_one
+from firstlight.operators.joins import join_salted
 from firstlight.sources.delivery import Delivery
 from firstlight.sources.inputs import Inputs
 from firstlight.sources.schemas import dump_table
@@ -68,7 +68,7 @@ def attach_locations(reports: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add the location of each report's first lookup, and drop the reports that have none."""
     places = pick(lookups, (*LOOKUP_KEY, "id", *LOCATION))
     first_places = first_per_key(places, LOOKUP_KEY, ["id"]).drop("id")
-    return join_many_to_one(reports, first_places, LOOKUP_KEY)
+    return join_salted(reports, first_places, LOOKUP_KEY)
 
 
 def summarise_lookups(lookups: DataFrame) -> DataFrame:

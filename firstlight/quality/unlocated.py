@@ -9,7 +9,7 @@ from firstlight.functions.formats import ip_block, is_filled
 from firstlight.model import ADDRESS, LOOKUP_KEY, PROTOCOLS, REPORT
 from firstlight.operators.columns import union_all
 from firstlight.operators.dedup import first_per_key
-from firstlight.operators.joins import join_many_to_one, with_match_flag
+from firstlight.operators.joins import join_salted, with_match_flag
 from firstlight.sources.inputs import Inputs
 from firstlight.sources.schemas import text_schema
 from firstlight.storage.day_table import DayTable
@@ -24,27 +24,31 @@ _PLACE = ("country_en", "province_zh", "city_zh")
 
 
 def unlocated(reports: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The distinct reports that no lookup of their protocol, day and address matches."""
+    """The distinct reports that no lookup of their protocol, day and address matches.
+
+    They are stored, because whatever follows reads these few rows more than once.
+    """
     keys = lookups.select(*LOOKUP_KEY).distinct()
-    return join_many_to_one(reports, keys, LOOKUP_KEY, "left_anti").distinct()
+    return cut_lineage(join_salted(reports, keys, LOOKUP_KEY, "left_anti").distinct())
 
 
 def with_reason(lost: DataFrame, lookups: DataFrame) -> DataFrame:
     """Unlocated reports with the first `reason` that explains them.
 
     Every near miss shares the report's IMEI and install id, so one pass over all lookups leaves
-    only the few that the three closer checks need.
+    only the few that the three closer checks need. Each address is checked only once.
     """
-    lost = cut_lineage(lost)
     installs = lost.select("imei", "mid").distinct()
-    keys = join_many_to_one(lookups.select(*LOOKUP_KEY), installs, installs.columns, "left_semi")
+    keys = join_salted(lookups.select(*LOOKUP_KEY), installs, installs.columns, "left_semi")
     related = cut_lineage(keys.distinct())
-    reason = F.when(F.isnull("imei") | F.isnull("mid") | F.isnull("ip"), "null_key")
+    addresses = lost.select(*LOOKUP_KEY).dropna().distinct()
     for near_miss, differing in _NEAR_MISSES.items():
         same = [name for name in LOOKUP_KEY if name != differing]
-        lost = with_match_flag(lost, related, same, near_miss)
-        reason = reason.when(F.col(near_miss), near_miss)
-    return lost.select(*REPORT, *ADDRESS, reason.otherwise("no_lookup").alias("reason"))
+        addresses = with_match_flag(addresses, related, same, near_miss)
+    reason = F.coalesce(*(F.when(F.col(name), name) for name in _NEAR_MISSES), F.lit("no_lookup"))
+    reasons = addresses.select(*LOOKUP_KEY, reason.alias("reason"))
+    explained = join_salted(lost, reasons, LOOKUP_KEY, "left").fillna({"reason": "null_key"})
+    return explained.select(*QUARANTINE.names)
 
 
 def place_by_block(lost: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -62,31 +66,26 @@ def place_by_block(lost: DataFrame, lookups: DataFrame) -> DataFrame:
         F.max("count").alias("votes"),
         (F.max("count") / F.sum("count")).alias("share"),
     )
-    placed = join_many_to_one(lost.select(*REPORT, block), winners, ["ip_block"], "left")
+    placed = join_salted(lost.select(*REPORT, block), winners, ["ip_block"], "left")
     return placed.select(*REPORT, *winners.columns)
 
 
 def place_by_nearest_lookup(lost: DataFrame, lookups: DataFrame, max_days: int = 3) -> DataFrame:
     """Give each report the place of its install's nearest lookup within `max_days`.
 
-    The lookups are first cut down to one per install and day, and each report asks for the days
-    around its own. So an install with very many of both still costs a few rows per report.
+    Both sides are first cut down to one row per install and day, and each of the reports' days
+    asks for the days around it. So an install with very many of both still costs a few rows.
     """
     usable = lookups.where(is_filled("mid") & F.isnotnull("country_en"))
     daily = first_per_key(
         usable.select("mid", "pt", "protocol", "id", *_PLACE), ["mid", "pt"], ["protocol", "id"]
     ).select("mid", day_number("pt").alias("day"), *_PLACE)
     offsets = F.explode(F.sequence(F.lit(-max_days), F.lit(max_days)))
-    asked = lost.select(*REPORT, "mid", offsets.alias("offset"))
-    asked = asked.withColumn("day", day_number("pt") + F.col("offset"))
-    nearness = F.when(F.isnotnull("country_en"), F.struct(F.abs("offset"), "offset"))
-    return (
-        join_many_to_one(asked, daily, ["mid", "day"], "left")
-        .groupBy(*REPORT)
-        .agg(F.min_by(F.struct("offset", *_PLACE), nearness).alias("nearest"))
-        .select(*REPORT, "nearest.*")
-        .withColumnRenamed("offset", "day_offset")
-    )
+    asked = lost.select("mid", "pt").distinct().withColumn("day_offset", offsets)
+    asked = asked.withColumn("day", day_number("pt") + F.col("day_offset"))
+    found = asked.join(daily, ["mid", "day"]).withColumn("distance", F.abs("day_offset"))
+    nearest = first_per_key(found, ["mid", "pt"], ["distance", "day_offset"])
+    return join_salted(lost, nearest, ["mid", "pt"], "left").select(*REPORT, "day_offset", *_PLACE)
 
 
 def quarantine_unlocated_reports(

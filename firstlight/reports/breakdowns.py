@@ -1,11 +1,11 @@
 """The daily result summed up by place and by each dimension."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.model import DIMENSIONS, PUBLISHED_DIMENSIONS, PUBLISHED_NAMES
 from firstlight.operators.ranking import with_share
-from firstlight.plans.published import count_both
+from firstlight.plans.published import count_new
 from firstlight.plans.runs import clean_new_devices
 from firstlight.sources.inputs import Inputs
 from firstlight.storage.scratch import cut_lineage
@@ -40,9 +40,9 @@ def activation_dimension_shares(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _counts_by(inputs: Inputs, *dimensions: str) -> DataFrame:
-    counts = count_both(*clean_new_devices(inputs, *dimensions), dimensions)
+    counts = count_new(clean_new_devices(inputs, *dimensions), dimensions)
     return counts.withColumnsRenamed(PUBLISHED_NAMES)
 
 
-def _sums() -> list:
+def _sums() -> list[Column]:
     return [F.sum(measure).alias(measure) for measure in ("imei_sum", "mid_sum")]

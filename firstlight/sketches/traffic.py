@@ -1,12 +1,11 @@
 """The shape of the incoming reports: dominant IMEIs and delivery delays."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.functions.clock import epoch_seconds
 from firstlight.model import NUMERIC_DUMPS, REPORT
+from firstlight.operators.frequent import frequent_values
 from firstlight.sources.inputs import Inputs
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -14,39 +13,13 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Size of a KLL quantile sketch, for a rank error below 0.1%.
 _KLL_SIZE = 4096
 
-# The tasks' sketches are merged in this many groups first, so no task has to merge them all.
-_MERGE_GROUPS = 512
-
 
 def dominant_imeis(
     reports: DataFrame, min_share: float = 0.002, max_error: float = 0.0005
 ) -> DataFrame:
-    """Every IMEI value on at least `min_share` of the rows, from frequent-items sketches.
-
-    A count is off by at most `max_error` of all rows, so no value below `min_share` minus twice
-    that error is listed. Reads the rows once and shuffles only the sketches.
-    """
-    threshold = min_share - max_error
-    tracked, at_most = math.ceil(3 / max_error), math.ceil(1 / (threshold - max_error))
-    sketches = (
-        reports.dropna(subset="imei")
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.expr(f"approx_top_k_accumulate(imei, {tracked})").alias("sketch"),
-        )
-    )
-    # Grouped by a constant, no sketches give no row; an ungrouped merge of nothing would fail.
-    merged = sketches.groupBy(F.lit("all")).agg(
-        F.sum("row_count").alias("row_count"),
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-    )
-    top = F.expr(f"approx_top_k_estimate(sketch, {at_most})")
-    return (
-        merged.select("row_count", F.inline(top).alias("imei", "reports"))
-        .where(F.col("reports") >= F.col("row_count") * threshold)
-        .drop("row_count")
-    )
+    """Every IMEI value on `min_share` of the rows or more, counted within `max_error` of them."""
+    frequent = frequent_values(reports, F.col("imei"), min_share, max_error)
+    return frequent.select("value", "rows").toDF("imei", "reports")
 
 
 def delay_quantiles(reports: DataFrame) -> DataFrame:

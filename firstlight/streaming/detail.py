@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructType
 from firstlight.model import ADDRESS, REPORT
 from firstlight.operators.columns import pick
 from firstlight.operators.dedup import first_per_key
-from firstlight.operators.joins import join_many_to_one
+from firstlight.operators.joins import join_salted
 from firstlight.plans.clean import Dictionaries, clean
 from firstlight.plans.unify import harmonise_types
 from firstlight.plans.warehouse import DETAIL, DETAIL_COLUMNS
@@ -60,11 +60,13 @@ class LocatedReports(StreamingJob):
         arrivals.append_batch(batch, batch_id)
         filed = arrivals.read(days_of(batch)).where(F.col("batch") <= batch_id)
         key = (*ADDRESS, "pt")
-        reports = filed.where(F.isnotnull("feed")).groupBy(*REPORT, *ADDRESS).agg(
-            F.min("batch").alias("report_batch")
-        )
+        reports = filed.where(F.isnotnull("feed")).selectExpr(*REPORT, *ADDRESS, "batch AS arrived")
         lookups = first_per_key(filed.where(F.isnull("feed")), key, ["batch", "id"])
-        pairs = join_many_to_one(reports, lookups.drop("feed", "id"), key)
+        pairs = (
+            join_salted(reports, lookups.drop("feed", "id"), key)
+            .groupBy(*self._SCHEMA.names)
+            .agg(F.min("arrived").alias("report_batch"))
+        )
         completed_now = pairs.where(F.greatest("report_batch", "batch") == batch_id)
         self._located.append_batch(completed_now, batch_id)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from firstlight.model import DEVICE, REPORT
 from firstlight.operators.first_seen import first_seen
+from firstlight.operators.joins import join_many_to_one, join_salted
 from firstlight.operators.ranking import top_rows
 from firstlight.operators.sequences import id_stretch, with_previous
 from firstlight.plans.clean import Dictionaries, clean
@@ -16,6 +17,7 @@ from firstlight.plans.runs import new_device_detail
 from firstlight.plans.unify import attach_locations, unify
 from firstlight.plans.warehouse import Warehouse
 from firstlight.sources.inputs import Inputs
+from tests.support.compare import tuples
 
 ROWS = 120_000
 
@@ -56,6 +58,20 @@ def test_a_hot_address_is_located_by_many_tasks(skewed):
     assert busiest_task(located) < 0.1
 
 
+def test_adaptive_execution_can_split_a_join_with_an_aggregate(skewed):
+    assert busiest_task(join_many_to_one(skewed, skewed.groupBy("mid").count(), ["mid"])) < 0.1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_exact_copies_and_changes_no_row(skewed, configure, how):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    many = skewed.select(F.when(F.col("id") % 4 > 0, F.col("mid")).alias("mid"))
+    one = skewed.where("id % 5 > 0").groupBy("mid").count()
+    joined = join_salted(many, one, ["mid"], how)
+    assert busiest_task(joined) < 0.2
+    assert tuples(joined) == tuples(many.join(one, "mid", how))
+
+
 def test_a_hot_key_is_put_in_order_by_many_tasks(skewed):
     assert busiest_task(with_previous(skewed, "id", ["mid"], ["id"], id_stretch(["id"], 10))) < 0.1
 
