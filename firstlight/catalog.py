@@ -1,8 +1,16 @@
-"""The batch jobs that need nothing but a session and the folder of the input tables."""
+"""The jobs that can be run by name."""
 
 from firstlight.identity import handsets, lab_units, resets
 from firstlight.learning import forecast, report_labels, returns, segments, shifts
-from firstlight.plans import firmware_periods, histories, new_devices, reconcile, runs, unify
+from firstlight.plans import (
+    firmware_periods,
+    histories,
+    new_devices,
+    reconcile,
+    registry,
+    runs,
+    unify,
+)
 from firstlight.quality import counting, dictionaries, dumps, unlocated, values
 from firstlight.reports import (
     breakdowns,
@@ -14,7 +22,13 @@ from firstlight.reports import (
     miscounts,
 )
 from firstlight.sketches import history, installs, traffic
+from firstlight.streaming.activations import DailyActivationTotals, NewDeviceAnnouncements
+from firstlight.streaming.detail import CleanOpenReports, LocatedReports
+from firstlight.streaming.devices import CloneAlerts, LatestDeviceState
+from firstlight.streaming.traffic import HourlyReportCounts, ReportSessions
 
+# Each takes a session and the folder of the input tables. One that stores tables of its own takes
+# their folder as a third argument.
 JOBS = {
     job.__name__: job
     for job in (
@@ -33,6 +47,7 @@ JOBS = {
         reconcile.reconcile_by_project,
         histories.compact_key_histories,
         histories.purge_test_devices,
+        registry.update_device_registry,
         firmware_periods.firmware_version_periods,
         dictionaries.validate_dictionaries,
         dictionaries.correct_place_names,
@@ -86,3 +101,14 @@ JOBS = {
         shifts.explain_activation_shifts,
     )
 }
+
+STREAMS = {
+    "new_devices": NewDeviceAnnouncements,
+    "daily_activation_totals": DailyActivationTotals,
+    "clean_open_reports": CleanOpenReports,
+    "locate_reports": LocatedReports,
+    "hourly_report_counts": HourlyReportCounts,
+    "device_latest_state": LatestDeviceState,
+    "report_sessions": ReportSessions,
+    "clone_alerts": CloneAlerts,
+}

@@ -1,19 +1,20 @@
-"""Command line of the activation job and of the single jobs in the catalog."""
+"""Command line of the activation job and of the jobs in the catalog."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from firstlight.catalog import JOBS
+from firstlight.catalog import JOBS, STREAMS
 from firstlight.days import valid_day
 from firstlight.plans.clean import Dictionaries
 from firstlight.plans.job import READ_AHEAD_DAYS, ActivationJob, set_up
 from firstlight.plans.warehouse import Warehouse
 from firstlight.session import build_session
 from firstlight.sources.folders import DumpFolders
-from firstlight.sources.inputs import Inputs
+from firstlight.sources.inputs import Inputs, StreamedInputs
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
@@ -39,20 +40,43 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
             help="compare each day with the older system's figures",
         )
 
-    single = commands.add_parser("run", help="run one report, audit or model; see `run --help`")
-    jobs = single.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        purpose = job.__doc__.splitlines()[0]
-        options = jobs.add_parser(name, help=purpose, description=purpose)
-        options.add_argument("--inputs", required=True, help="folder of the input tables")
+    single = commands.add_parser("run", help="run one report, audit or model")
+    for job, options in _job_options(single, JOBS):
         options.add_argument("--output", required=True, help="new folder for the result")
+        options.set_defaults(store=[])
+        if len(inspect.signature(job).parameters) > 2:
+            options.add_argument("--store", nargs=1, default=[], help="where to keep its tables")
+
+    stream = commands.add_parser("stream", help="start or resume one streaming job")
+    for _, options in _job_options(stream, STREAMS):
+        options.add_argument("--landing", required=True, help="folder that the dumps land in")
+        options.add_argument("--store", required=True, help="where to keep checkpoint and tables")
+        options.add_argument("--every", help='keep running, for example every "5 minutes"')
     return parser.parse_args(argv)
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.command == "run":
-        JOBS[arguments.job](spark, arguments.inputs).write.parquet(arguments.output)
-        return
+        result = JOBS[arguments.job](spark, arguments.inputs, *arguments.store)
+        result.write.parquet(arguments.output)
+    elif arguments.command == "stream":
+        trigger = {"processingTime": arguments.every} if arguments.every else None
+        job = STREAMS[arguments.job](spark, arguments.store, trigger)
+        landing = StreamedInputs(spark, arguments.landing)
+        job.follow(landing, Inputs(spark, arguments.inputs)).awaitTermination()
+    else:
+        _run_days(spark, arguments)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("firstlight").setLevel(logging.INFO)
+    with build_session(f"firstlight {arguments.command}") as spark:
+        run(spark, arguments)
+
+
+def _run_days(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse, arguments.warehouse_format)
     if arguments.command == "set-up":
         set_up(warehouse, Inputs(spark, arguments.inputs, arguments.input_format, arguments.day))
@@ -68,12 +92,16 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         warehouse.register(arguments.database)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = parse_arguments(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("firstlight").setLevel(logging.INFO)
-    with build_session(f"firstlight {arguments.command}") as spark:
-        run(spark, arguments)
+def _job_options(
+    command: argparse.ArgumentParser, jobs: Mapping[str, Callable]
+) -> Iterator[tuple[Callable, argparse.ArgumentParser]]:
+    """One subcommand per job, described by the first line of the job's docstring."""
+    choices = command.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in jobs.items():
+        purpose = job.__doc__.splitlines()[0]
+        options = choices.add_parser(name, help=purpose, description=purpose)
+        options.add_argument("--inputs", required=True, help="folder of the input tables")
+        yield job, options
 
 
 def _day_options() -> argparse.ArgumentParser:

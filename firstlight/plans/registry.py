@@ -7,8 +7,9 @@ from pyspark.sql.types import LongType
 from firstlight.model import DEVICE, REPORT
 from firstlight.operators.columns import packed
 from firstlight.operators.dedup import aggregate_per_key
-from firstlight.sources.inputs import days_of
+from firstlight.sources.inputs import Inputs, days_of
 from firstlight.sources.schemas import text_schema
+from firstlight.storage.scratch import new_folder
 from firstlight.storage.snapshot_table import SnapshotTable
 
 _FIRST = (*REPORT, "origin_version")
@@ -66,3 +67,12 @@ class DeviceRegistry:
             "last.language AS last_language",
             "reports",
         )
+
+
+def update_device_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the delivered days that the stored registry lacks into it, and return it."""
+    registry = DeviceRegistry(spark, output_dir or new_folder(spark, "registry"))
+    registry.merge(Inputs(spark, data_dir).reports(*REGISTRY_INPUT))
+    return registry.read()

@@ -83,26 +83,23 @@ SELECT CASE stored.column_name
     count(*) = 4 AS shared, count(DISTINCT column_type) = 1 AS same_type
 FROM ({_STORED_COLUMNS}) stored GROUP BY 1"""
 
-_RAW_NUMBERS = " UNION ALL ".join(
-    f"""SELECT 'device_{dump}' AS source, '{column}' AS column_name, {column} IS NULL AS is_null,
-    try_cast({column} AS {exact})::DOUBLE AS number FROM device_{dump}"""
+CAST_LOSSES = " UNION ALL ".join(
+    f"""
+    SELECT 'device_{dump}' AS source, '{column}' AS column_name,
+        count(*) - count(raw) AS null_values, count(raw) - count(number) AS failed,
+        count(number) AS converted, count(*) FILTER (loss > 0) AS rounded,
+        coalesce(max(loss), 0) AS max_error
+    FROM (
+        SELECT {column} AS raw, try_cast(raw AS {exact}) AS number,
+            abs(number::{stored}::DOUBLE - number) AS loss
+        FROM device_{dump})"""
     for dump in _DUMPS
-    for column, exact in (
-        ("up_time", "DOUBLE"), ("last_checktime", "DOUBLE"),
-        ("istest_device", "INT"), ("is_push", "INT"),
+    for column, exact, stored in (
+        ("up_time", "DOUBLE", "FLOAT"), ("last_checktime", "DOUBLE", "FLOAT"),
+        ("istest_device", "INT", "INT"), ("is_push", "INT", "INT"),
     )
 )
 
-CAST_LOSSES = f"""
-SELECT source, column_name, count(*) FILTER (is_null) AS null_values,
-    count(*) FILTER (NOT is_null AND number IS NULL) AS failed, count(number) AS converted,
-    count(*) FILTER (loss > 0) AS rounded, coalesce(max(loss), 0) AS max_error
-FROM (
-    SELECT *,
-        CASE WHEN column_name LIKE '%time' THEN abs(number::FLOAT::DOUBLE - number) END AS loss
-    FROM ({_RAW_NUMBERS}))
-GROUP BY ALL"""
-
 FEED_VOLUMES = f"""WITH {REPORTS_CTE},
 calendar AS (
     SELECT feed, unnest(generate_series(

@@ -7,13 +7,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method of more than 8000 bytes, and full-width reports come close.
+JIT_LIMIT = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **JIT_LIMIT,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a method of more than 8000 bytes, and rows this wide come close.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One day of the activation job generates more classes than Spark's default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -31,6 +33,10 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

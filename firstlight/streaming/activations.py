@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from firstlight.model import ADDRESS, DEVICE, FEEDS, HANDSET, PROJECT, REPORT
+from firstlight.operators.joins import join_salted
 from firstlight.plans.new_devices import new_handsets, new_installs, sightings
 from firstlight.plans.published import count_both
 from firstlight.plans.warehouse import Warehouse
 from firstlight.session import concurrently
 from firstlight.sources.delivery import Delivery
-from firstlight.sources.inputs import days_of
+from firstlight.sources.inputs import Inputs, StreamedInputs, days_of
 from firstlight.sources.schemas import text_schema
 from firstlight.storage.day_table import DayTable
 from firstlight.storage.scratch import staging
@@ -28,15 +29,35 @@ class NewDeviceAnnouncements(StreamingJob):
     """
 
     INPUT = (*DEVICE, *REPORT)
+    _SCHEMA = text_schema(*INPUT, "batch", id=LongType(), batch=LongType())
+
+    def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
+        return self.start(landing.reports(*self.INPUT), inputs.history("mid"))
 
     def start(self, reports: DataFrame, mid_history: DataFrame) -> StreamingQuery:
         complete = reports.select(*self.INPUT).dropna()
         first_reports = thin_out(complete, DEVICE).dropDuplicates(list(DEVICE))
-        known = mid_history.select(*DEVICE).distinct()
-        return self._start_appending(first_reports.join(known, list(DEVICE), "left_anti"))
+        announce = partial(self.announce_batch, mid_history.select(*DEVICE))
+        return self._start(first_reports.writeStream.foreachBatch(announce))
 
     def read(self) -> DataFrame:
-        return self._appended(text_schema(*self.INPUT, id=LongType()))
+        return self._announcements.read().drop("batch")
+
+    def announce_batch(self, history: DataFrame, first_reports: DataFrame, batch_id: int) -> None:
+        """Store those of a batch's first reports whose device `history` doesn't have.
+
+        A stream-static anti join would shuffle the whole history for every batch. Once stored,
+        a batch has a known size, and while that is small the history is merely scanned past it.
+        """
+        with staging(self.spark) as stage:
+            candidates = stage(first_reports)
+            known = join_salted(history, candidates.select(*DEVICE), DEVICE, "left_semi").distinct()
+            new = candidates.join(known, list(DEVICE), "left_anti")
+            self._announcements.append_batch(new, batch_id)
+
+    @property
+    def _announcements(self) -> DayTable:
+        return DayTable(self.spark, self.output_path, self._SCHEMA)
 
 
 class DailyActivationTotals(StreamingJob):
@@ -52,6 +73,10 @@ class DailyActivationTotals(StreamingJob):
         "pt", *PROJECT, "imei_sum", "mid_sum", imei_sum=LongType(), mid_sum=LongType()
     )
 
+    def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
+        reports = landing.reports(*self.INPUT)
+        return self.start(reports, inputs.lookups(), inputs.history("imei"), inputs.history("mid"))
+
     def start(
         self,
         reports: DataFrame,

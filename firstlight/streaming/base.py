@@ -1,7 +1,9 @@
 """What the streaming jobs have in common: their folder, their start, and thinning out repeats."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any, ClassVar
 
 import numpy as np
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from firstlight.session import JIT_LIMIT, is_local
+from firstlight.sources.inputs import Inputs, StreamedInputs
 from firstlight.storage.day_table import empty_frame
 from firstlight.storage.filesystem import exists
 from firstlight.storage.scratch import new_folder
@@ -17,8 +21,10 @@ from firstlight.storage.scratch import new_folder
 # A report whose clock lies more days than this before its delivery has a wrong clock.
 MAX_LATE_DAYS = 7
 
+_ONE_START_AT_A_TIME = Lock()
 
-class StreamingJob:
+
+class StreamingJob(ABC):
     """A job that keeps its checkpoint and its tables under `path`.
 
     By default a started job works off what has landed and stops. Pass for example
@@ -30,6 +36,7 @@ class StreamingJob:
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        **JIT_LIMIT,
     }
 
     def __init__(
@@ -41,9 +48,18 @@ class StreamingJob:
         self.output_path = f"{self.path}/output"
         self._trigger = trigger or {"availableNow": True}
 
+    @abstractmethod
+    def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
+        """Start on the dumps that land in `landing`, with the static tables of `inputs`."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.checkpoint_path).trigger(**self._trigger)
-        with _default_settings(self.spark, self.SETTINGS):
+        partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(self.spark))}
+        with _default_settings(self.spark, {**self.SETTINGS, **partitions}):
             return writer.start()
 
     def _start_appending(self, rows: DataFrame, *partitions: str) -> StreamingQuery:
@@ -74,14 +90,21 @@ def thin_out(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(first_rows, stream.schema)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. A stream keeps the number for good, so a cluster gets room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, 200)
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment; a query copies the session's when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _ONE_START_AT_A_TIME:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -12,7 +12,7 @@ from firstlight.operators.joins import join_salted
 from firstlight.plans.clean import Dictionaries, clean
 from firstlight.plans.unify import harmonise_types
 from firstlight.plans.warehouse import DETAIL, DETAIL_COLUMNS
-from firstlight.sources.inputs import days_of
+from firstlight.sources.inputs import Inputs, StreamedInputs, days_of
 from firstlight.sources.schemas import text_schema
 from firstlight.storage.day_table import DayTable
 from firstlight.streaming.base import StreamingJob
@@ -25,6 +25,9 @@ class CleanOpenReports(StreamingJob):
 
     _SCHEMA = StructType([DETAIL[name] for name in ("id", *DETAIL_COLUMNS)])
 
+    def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
+        return self.start(landing.dumps(["open"])["open"], Dictionaries.read(inputs))
+
     def start(self, reports: DataFrame, dictionaries: Dictionaries) -> StreamingQuery:
         cleaned = clean(harmonise_types(reports), dictionaries)
         return self._start_appending(pick(cleaned, self._SCHEMA.names), "pt")
@@ -44,6 +47,10 @@ class LocatedReports(StreamingJob):
 
     _SCHEMA = text_schema(*REPORT, *ADDRESS, *_PLACE, "batch", id=LongType(), batch=LongType())
 
+    def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
+        lookups = landing.lookups().where(F.col("protocol") == "v4")
+        return self.start(landing.table("device_v4"), lookups)
+
     def start(self, reports: DataFrame, lookups: DataFrame) -> StreamingQuery:
         both = reports.select(*REPORT, *ADDRESS).unionByName(
             lookups.select("pt", "id", *ADDRESS, *_PLACE), allowMissingColumns=True

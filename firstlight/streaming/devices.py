@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 from firstlight.functions.clock import has_plausible_clock
 from firstlight.functions.formats import is_fifteen_digits, is_filled
-from firstlight.model import CLONE_INSTALLS, DEVICE, REPORT
+from firstlight.model import CLONE_INSTALLS, DEVICE, NUMERIC_DUMPS, REPORT
+from firstlight.sources.inputs import Inputs, StreamedInputs
 from firstlight.sources.schemas import text_schema
 from firstlight.storage.upsert_table import UpsertTable
 from firstlight.streaming.base import MAX_LATE_DAYS, StreamingJob
@@ -24,6 +25,9 @@ class LatestDeviceState(StreamingJob):
 
     INPUT = (*DEVICE, "up_time", "origin_version", "networktype", "ip", *REPORT)
 
+    def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
+        return self.start(landing.reports(*self.INPUT, dumps=NUMERIC_DUMPS))
+
     def start(self, reports: DataFrame) -> StreamingQuery:
         usable = reports.select(*self.INPUT).where(has_plausible_clock(MAX_LATE_DAYS))
         writer = usable.dropna(subset=list(DEVICE)).writeStream
@@ -48,6 +52,9 @@ class CloneAlerts(StreamingJob):
     INPUT = ("imei", "mid")
     _SCHEMA = text_schema("imei", "evidence", evidence=ArrayType(StringType()))
 
+    def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
+        return self.start(landing.reports(*self.INPUT, dumps=NUMERIC_DUMPS))
+
     def start(self, reports: DataFrame, installs: int = CLONE_INSTALLS) -> StreamingQuery:
         def enough_per_imei(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:

@@ -16,7 +16,8 @@ from firstlight.functions.clock import (
     whole_periods,
 )
 from firstlight.functions.formats import is_filled
-from firstlight.model import REPORT
+from firstlight.model import NUMERIC_DUMPS, REPORT
+from firstlight.sources.inputs import Inputs, StreamedInputs
 from firstlight.sources.schemas import text_schema
 from firstlight.storage.filesystem import first_file
 from firstlight.storage.upsert_table import UpsertTable
@@ -41,6 +42,9 @@ class HourlyReportCounts(StreamingJob):
         *_KEY, "reports", hour_start=LongType(), delivered=LongType(), reports=LongType()
     )
 
+    def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
+        return self.start(landing.reports(*self.INPUT, dumps=NUMERIC_DUMPS))
+
     def start(self, reports: DataFrame) -> StreamingQuery:
         plausible = reports.select(*self.INPUT).where(has_plausible_clock(MAX_LATE_DAYS))
         midnight = F.timestamp_seconds(day_number("pt").cast("bigint") * DAY_SECONDS)
@@ -85,6 +89,9 @@ class ReportSessions(StreamingJob):
         session_start=LongType(), session_end=LongType(), reports=LongType(),
     )
 
+    def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
+        return self.start(landing.reports(*self.INPUT, dumps=NUMERIC_DUMPS))
+
     def start(self, reports: DataFrame) -> StreamingQuery:
         usable = reports.where(has_plausible_clock(MAX_LATE_DAYS) & is_filled("mid"))
         # Clocks are whole seconds; the extra half keeps a pause of exactly the gap in the session.

@@ -7,10 +7,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.model import ADDRESS, DEVICE, FEEDS, NUMERIC_DUMPS, REPORT
-from firstlight.plans.clean import Dictionaries
 from firstlight.plans.expected_sql import DAILY_COUNTS_CTE, DETAIL_CTE, UNIFIED_COLUMNS
 from firstlight.sources.inputs import Inputs, StreamedInputs
 from firstlight.sources.schemas import dump_table
@@ -28,41 +26,38 @@ TABLE_OF_FEED = {None: "device_geo"} | {
 
 
 @pytest.fixture
-def deliver(spark, tmp_path) -> Callable:
+def deliver(spark, tmp_path, awkward_dir) -> Callable:
     """Lands each delivery as files and lets the job work it off from its checkpoint."""
-    landed = StreamedInputs(spark, str(tmp_path))
+    landing, inputs = StreamedInputs(spark, str(tmp_path)), Inputs(spark, awkward_dir)
 
-    def run(start: Callable[[StreamedInputs], StreamingQuery], *deliveries: list[dict]) -> None:
+    def run(job: StreamingJob, *deliveries: list[dict]) -> None:
         for rows in deliveries:
             for name in set(TABLE_OF_FEED.values()):
-                folder = Path(landed.path(name))
+                folder = Path(landing.path(name))
                 folder.mkdir(exist_ok=True)
                 if own := [row for row in rows if TABLE_OF_FEED[row.get("feed")] == name]:
                     number = len(list(folder.iterdir()))
                     pq.write_table(arrow_table(name, own), folder / f"{number}.parquet")
-            start(landed).awaitTermination()
+            job.follow(landing, inputs).awaitTermination()
 
     return run
 
 
 @pytest.fixture
 def deliver_with_crash(deliver) -> Callable:
-    """Three deliveries. The second batch is written but not committed, so that it is replayed."""
+    """Three deliveries. The batch that ends the second loses its commit, so that it is replayed."""
 
-    def run(job: StreamingJob, start: Callable, rows: list[dict]) -> None:
-        third = len(rows) // 3
-        deliver(start, rows[:third], rows[third:-third])
-        for commit in Path(job.checkpoint_path, "commits").glob("*1*"):
-            commit.unlink()
-        deliver(start, [], rows[-third:])
+    def run(job: StreamingJob, rows: list[dict]) -> None:
+        third, commits = len(rows) // 3, Path(job.checkpoint_path, "commits")
+        deliver(job, rows[:third], rows[third:-third])
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for file in commits.glob(f"*{last}*"):
+            file.unlink()
+        deliver(job, [], rows[-third:])
 
     return run
 
 
-def numeric_reports(job: StreamingJob) -> Callable:
-    return lambda landed: job.start(landed.reports(*job.INPUT, dumps=NUMERIC_DUMPS))
-
-
 def shuffled(rows: list[dict]) -> list[dict]:
     return random.Random(0).sample(rows, len(rows))
 
@@ -82,8 +77,7 @@ def plausible(fleet) -> list[dict]:
 
 def test_each_new_device_is_announced_once(spark, deliver_with_crash, fleet, awkward_dir):
     job, history = NewDeviceAnnouncements(spark), Inputs(spark, awkward_dir).history("mid")
-    reports = shuffled(fleet.reports())
-    deliver_with_crash(job, lambda landed: job.start(landed.reports(*job.INPUT), history), reports)
+    deliver_with_crash(job, shuffled(fleet.reports()))
     announced = tuples(job.read())
     new = grouped(fleet.reports(), DEVICE).keys() - set(history.select(*DEVICE).collect())
     assert [row[:5] for row in announced] == sorted(new)
@@ -92,11 +86,8 @@ def test_each_new_device_is_announced_once(spark, deliver_with_crash, fleet, awk
 
 @pytest.mark.parametrize("arrange", [by_day, shuffled])
 def test_totals_equal_the_batch_count(spark, deliver_with_crash, fleet, awkward_dir, arrange):
-    job, inputs = DailyActivationTotals(spark), Inputs(spark, awkward_dir)
-    static = (inputs.lookups(), inputs.history("imei"), inputs.history("mid"))
-    deliver_with_crash(
-        job, lambda landed: job.start(landed.reports(*job.INPUT), *static), arrange(fleet.reports())
-    )
+    job = DailyActivationTotals(spark)
+    deliver_with_crash(job, arrange(fleet.reports()))
     totals = f"""WITH {DAILY_COUNTS_CTE} SELECT pt, oem, product, region, operator,
         sum(imei_sum)::BIGINT AS imei_sum, sum(mid_sum)::BIGINT AS mid_sum
         FROM daily_counts GROUP BY ALL"""
@@ -104,12 +95,8 @@ def test_totals_equal_the_batch_count(spark, deliver_with_crash, fleet, awkward_
 
 
 def test_streamed_cleaning_equals_the_batch_detail(spark, deliver_with_crash, fleet, awkward_dir):
-    job, dictionaries = CleanOpenReports(spark), Dictionaries.read(Inputs(spark, awkward_dir))
-
-    def start(landed: StreamedInputs) -> StreamingQuery:
-        return job.start(landed.dumps(["open"])["open"], dictionaries)
-
-    deliver_with_crash(job, start, shuffled(fleet.reports(["open"])))
+    job = CleanOpenReports(spark)
+    deliver_with_crash(job, shuffled(fleet.reports(["open"])))
     detail = f"""WITH {DETAIL_CTE}
         SELECT id, {UNIFIED_COLUMNS}, sim2_carrier FROM detail WHERE feed = 'open'"""
     assert_matches_sql(job.read(), awkward_dir, detail)
@@ -118,11 +105,7 @@ def test_streamed_cleaning_equals_the_batch_detail(spark, deliver_with_crash, fl
 def test_reports_and_lookups_meet_in_either_order(spark, deliver_with_crash, fleet):
     job, reports = LocatedReports(spark), fleet.reports(["v4"])
     lookups = [row for row in fleet.tables["device_geo"] if row["protocol"] == "v4"]
-
-    def start(landed: StreamedInputs) -> StreamingQuery:
-        return job.start(landed.table("device_v4"), landed.lookups())
-
-    deliver_with_crash(job, start, shuffled(reports + lookups))
+    deliver_with_crash(job, shuffled(reports + lookups))
     key, place = ("pt", *ADDRESS), ("country_en", "province_zh", "city_zh")
     found, located = grouped(lookups, key), job.read().collect()
     matched = [row for row in reports if values_of(row, key) in found]
@@ -134,7 +117,7 @@ def test_reports_and_lookups_meet_in_either_order(spark, deliver_with_crash, fle
 
 def test_hourly_counts_survive_copies_late_rows_and_wrong_clocks(spark, deliver_with_crash, fleet):
     job = HourlyReportCounts(spark)
-    deliver_with_crash(job, numeric_reports(job), by_day(fleet.reports(NUMERIC_DUMPS)))
+    deliver_with_crash(job, by_day(fleet.reports(NUMERIC_DUMPS)))
     hours = [row | {"hour": row["up_time"] // 3600 * 3600} for row in plausible(fleet)]
     assert tuples(job.read()) == sorted(
         (*key, len(rows), sum(row["up_time"] < midnight(row["pt"]) for row in rows))
@@ -144,7 +127,7 @@ def test_hourly_counts_survive_copies_late_rows_and_wrong_clocks(spark, deliver_
 
 def test_an_older_report_never_overwrites_a_newer_one(spark, deliver_with_crash, fleet):
     job = LatestDeviceState(spark)
-    deliver_with_crash(job, numeric_reports(job), shuffled(fleet.reports(NUMERIC_DUMPS)))
+    deliver_with_crash(job, shuffled(fleet.reports(NUMERIC_DUMPS)))
     stored = job.read()
     assert tuples(stored) == sorted(
         values_of(max(rows, key=lambda row: values_of(row, ("up_time", *REPORT))), stored.columns)
@@ -154,7 +137,7 @@ def test_an_older_report_never_overwrites_a_newer_one(spark, deliver_with_crash,
 
 def test_sessions_equal_those_of_the_sorted_reports(spark, deliver_with_crash, fleet):
     job, expected = ReportSessions(spark), []
-    deliver_with_crash(job, numeric_reports(job), by_day(fleet.reports(NUMERIC_DUMPS)))
+    deliver_with_crash(job, by_day(fleet.reports(NUMERIC_DUMPS)))
     clocks = Counter((row["mid"], row["up_time"]) for row in plausible(fleet) if row["mid"])
     for (mid, clock), count in sorted(clocks.items()):
         start = clock
@@ -171,7 +154,7 @@ def test_the_latest_possible_report_still_fuses_two_sessions(spark, deliver):
     apart = [report(n, "2017-02-08", up_time=start + n * 1800) for n in (-1, 1)]
     newest = report(2, "2017-02-15", mid="other", up_time=midnight("2017-02-16") - 1)
     deliver(
-        numeric_reports(job),
+        job,
         [*apart, newest],
         [newest],
         [report(3, "2017-02-15", up_time=start), report(4, "2017-02-15", up_time=start + 3601)],
@@ -183,7 +166,7 @@ def test_the_latest_possible_report_still_fuses_two_sessions(spark, deliver):
 
 def test_every_cloned_imei_is_alerted_once_with_evidence(spark, deliver_with_crash, fleet):
     job, reports = CloneAlerts(spark), fleet.reports(NUMERIC_DUMPS)
-    deliver_with_crash(job, numeric_reports(job), shuffled(reports))
+    deliver_with_crash(job, shuffled(reports))
     mids = {
         imei: {row["mid"] for row in rows if row["mid"]}
         for (imei,), rows in grouped(reports, ["imei"]).items()
@@ -198,6 +181,6 @@ def test_every_cloned_imei_is_alerted_once_with_evidence(spark, deliver_with_cra
 def test_an_alert_comes_with_the_fifth_install(spark, deliver):
     job, counts = CloneAlerts(spark), []
     for mids in ("abcda", "e", "fghij"):
-        deliver(numeric_reports(job), [report(ord(mid), mid=mid) for mid in mids])
+        deliver(job, [report(ord(mid), mid=mid) for mid in mids])
         counts.append(job.read().count())
     assert counts == [0, 1, 1]

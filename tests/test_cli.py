@@ -6,6 +6,7 @@ from firstlight.plans import expected_sql
 from firstlight.sources.files import provider
 from firstlight.sources.inputs import Inputs
 from firstlight.sources.schemas import DICTIONARIES, dump_table
+from firstlight.streaming.detail import CleanOpenReports
 from tests.support.compare import assert_matches_sql, run_sql
 from tests.support.tables import AwkwardFleet, write_inputs
 
@@ -33,6 +34,16 @@ def test_a_single_job_is_run_into_a_new_folder(spark, tmp_path, awkward_dir):
     assert_matches_sql(spark.read.parquet(output), awkward_dir, expected_sql.IMEI_PAIRS)
 
 
+def test_a_stream_resumes_from_its_store(spark, tmp_path, awkward_dir):
+    landing, store = f"{tmp_path}/landing", f"{tmp_path}/store"
+    reports = Inputs(spark, awkward_dir).table("device_open")
+    reports.write.parquet(f"{landing}/device_open.parquet")
+    places = ["--inputs", awkward_dir, "--landing", landing, "--store", store]
+    for _ in range(2):
+        cli.run(spark, cli.parse_arguments(["stream", "clean_open_reports", *places]))
+    assert CleanOpenReports(spark, store).read().count() == reports.count()
+
+
 def test_avro_dump_folders_become_tables_for_sql(spark, tmp_path):
     days = ["2017-02-07", "2017-02-08"]
     data_dir = write_inputs(tmp_path / "tables", **AwkwardFleet(2, 200, days).tables)
