@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from firstlight.days import valid_day
 from firstlight.sources.files import provider
-from firstlight.storage.filesystem import any_match, exists, first_file, list_names
+from firstlight.storage.filesystem import exists, first_file, list_names
 
 
 @dataclass(frozen=True)
@@ -27,10 +27,9 @@ class DayTable:
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The stored rows of `days`, listing only their folders, or of all days."""
-        folders = self.path
-        if days is not None:
-            folders += "/pt={" + ",".join(map(valid_day, days)) + "}"
-        if not any_match(self.spark, folders):
+        wanted = [self.path] if days is None else map(self._folder, days)
+        folders = [folder for folder in wanted if exists(self.spark, folder)]
+        if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.option("basePath", self.path)
         return reader.load(folders, provider(self.file_format), self.schema).to(self.schema)

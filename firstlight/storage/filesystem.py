@@ -9,12 +9,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything exists that the glob `pattern` describes."""
-    system, target = resolve(spark, pattern)
-    return bool(system.globStatus(target))
-
-
 def first_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one file in `folder`; None if it has none or doesn't exist."""
     system, target = resolve(spark, folder)

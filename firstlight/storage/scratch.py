@@ -37,24 +37,29 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table can be read column by column and tells the planner its true size.
     """
-    made_here = new_folder(frame.sparkSession, "step")
-    stored = _store(frame, made_here)
-    system, folder = resolve(frame.sparkSession, made_here)
+    spark = frame.sparkSession
+    made_here = new_folder(spark, "step")
+    stored = _store(spark, frame, made_here)
+    system, folder = resolve(spark, made_here)
     system.deleteOnExit(folder)
     return stored
 
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a `cut_lineage` whose tables last only for the block, so that loops leave no pile."""
+    """Gives a `cut_lineage` whose tables last only for the block, so that loops leave no pile.
+
+    The tables are read back through `spark`. The batch of a stateful stream, whose own session has
+    no adaptive execution, thereby regains it.
+    """
     made_here = new_folder(spark, "staging")
     try:
-        yield lambda frame: _store(frame, f"{made_here}/{uuid.uuid4().hex}")
+        yield lambda frame: _store(spark, frame, f"{made_here}/{uuid.uuid4().hex}")
     finally:
         system, folder = resolve(spark, made_here)
         system.delete(folder, True)
 
 
-def _store(frame: DataFrame, new_path: str) -> DataFrame:
+def _store(spark: SparkSession, frame: DataFrame, new_path: str) -> DataFrame:
     frame.write.parquet(new_path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(new_path)
+    return spark.read.schema(frame.schema).parquet(new_path)
