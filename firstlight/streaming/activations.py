@@ -17,6 +17,7 @@ from firstlight.session import concurrently
 from firstlight.sources.delivery import Delivery
 from firstlight.sources.inputs import Inputs, StreamedInputs, days_of
 from firstlight.sources.schemas import text_schema
+from firstlight.storage.batch_table import BatchTable
 from firstlight.storage.day_table import DayTable
 from firstlight.storage.scratch import staging
 from firstlight.streaming.base import StreamingJob, thin_out
@@ -29,7 +30,7 @@ class NewDeviceAnnouncements(StreamingJob):
     """
 
     INPUT = (*DEVICE, *REPORT)
-    _SCHEMA = text_schema(*INPUT, "batch", id=LongType(), batch=LongType())
+    _SCHEMA = text_schema(*INPUT, id=LongType())
 
     def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
         return self.start(landing.reports(*self.INPUT), inputs.history("mid"))
@@ -41,7 +42,7 @@ class NewDeviceAnnouncements(StreamingJob):
         return self._start(first_reports.writeStream.foreachBatch(announce))
 
     def read(self) -> DataFrame:
-        return self._announcements.read().drop("batch")
+        return self._announcements.read()
 
     def announce_batch(self, history: DataFrame, first_reports: DataFrame, batch_id: int) -> None:
         """Store those of a batch's first reports whose device `history` doesn't have.
@@ -53,11 +54,11 @@ class NewDeviceAnnouncements(StreamingJob):
             candidates = stage(first_reports)
             known = join_salted(history, candidates.select(*DEVICE), DEVICE, "left_semi").distinct()
             new = candidates.join(known, list(DEVICE), "left_anti")
-            self._announcements.append_batch(new, batch_id)
+            self._announcements.append(new, batch_id)
 
     @property
-    def _announcements(self) -> DayTable:
-        return DayTable(self.spark, self.output_path, self._SCHEMA)
+    def _announcements(self) -> BatchTable:
+        return BatchTable(self.spark, self.output_path, self._SCHEMA)
 
 
 class DailyActivationTotals(StreamingJob):

@@ -1,18 +1,18 @@
 """Per-device knowledge from reports in any order: the latest state, and alerts on clones."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType
 
 from firstlight.functions.clock import has_plausible_clock
 from firstlight.functions.formats import is_fifteen_digits, is_filled
 from firstlight.model import CLONE_INSTALLS, DEVICE, NUMERIC_DUMPS, REPORT
+from firstlight.operators.ranking import top_rows
 from firstlight.sources.inputs import Inputs, StreamedInputs
 from firstlight.sources.schemas import text_schema
+from firstlight.storage.batch_table import BatchTable
+from firstlight.storage.scratch import staging
 from firstlight.storage.upsert_table import UpsertTable
 from firstlight.streaming.base import MAX_LATE_DAYS, StreamingJob
 
@@ -45,8 +45,9 @@ class LatestDeviceState(StreamingJob):
 class CloneAlerts(StreamingJob):
     """Raises one alert per IMEI, in the batch that shows it on its fifth install.
 
-    Five install ids are all that an IMEI's state ever holds, and all that a task needs to pass on
-    from each of its batches. So a factory default costs no more than any other IMEI.
+    Five install ids are all that is kept of an IMEI, so a factory default costs no more than any
+    other. They are kept in a table, to which a batch adds the IMEIs whose evidence has grown: a
+    Python state function would cost milliseconds for each of the fleet's IMEIs.
     """
 
     INPUT = ("imei", "mid")
@@ -55,32 +56,36 @@ class CloneAlerts(StreamingJob):
     def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
         return self.start(landing.reports(*self.INPUT, dumps=NUMERIC_DUMPS))
 
-    def start(self, reports: DataFrame, installs: int = CLONE_INSTALLS) -> StreamingQuery:
-        def enough_per_imei(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield batch.drop_duplicates().groupby("imei").head(installs)
-
-        def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-            known = set(state.get[0]) if state.exists else set()
-            if len(known) == installs:
-                return
-            seen = sorted(known)
-            for batch in batches:
-                seen = sorted({*seen, *batch["mid"]})[:installs]
-            if len(seen) > len(known):
-                state.update((seen,))
-            if len(seen) == installs:
-                yield pd.DataFrame({"imei": [key[0]], "evidence": [seen]})
-
+    def start(self, reports: DataFrame) -> StreamingQuery:
         shown = reports.select(*self.INPUT).where(is_fifteen_digits("imei") & is_filled("mid"))
-        alerts = (
-            shown.mapInPandas(enough_per_imei, shown.schema)
-            .groupBy("imei")
-            .applyInPandasWithState(
-                watch, self._SCHEMA, "mids array<string>", "append", GroupStateTimeout.NoTimeout
-            )
-        )
-        return self._start_appending(alerts)
+        return self._start(shown.writeStream.foreachBatch(self.check_batch))
 
     def read(self) -> DataFrame:
-        return self._appended(self._SCHEMA)
+        return self._alerts.read()
+
+    def check_batch(self, batch: DataFrame, batch_id: int) -> None:
+        gathered = BatchTable(self.spark, f"{self.path}/evidence", self._SCHEMA)
+        enough = top_rows(batch.distinct(), ["imei"], ["mid"], CLONE_INSTALLS, "position")
+        with staging(self.spark) as stage:
+            shown = stage(enough.groupBy("imei").agg(F.collect_list("mid").alias("shown")))
+            gathered.append(_grown_evidence(gathered.read(range(batch_id)), shown), batch_id)
+        grown = gathered.read(range(batch_id, batch_id + 1))
+        self._alerts.append(grown.where(F.size("evidence") == CLONE_INSTALLS), batch_id)
+
+    @property
+    def _alerts(self) -> BatchTable:
+        return BatchTable(self.spark, self.output_path, self._SCHEMA)
+
+
+def _grown_evidence(gathered: DataFrame, shown: DataFrame) -> DataFrame:
+    """The evidence of those IMEIs to which the `shown` installs add something."""
+    known = gathered.join(shown, "imei", "left_semi").groupBy("imei").agg(
+        F.max_by("evidence", F.size("evidence")).alias("known")
+    )
+    so_far = F.coalesce("known", F.array())
+    evidence = F.slice(F.array_union(so_far, F.sort_array("shown")), 1, CLONE_INSTALLS)
+    return (
+        shown.join(known, "imei", "left")
+        .where(F.size(evidence) > F.size(so_far))
+        .select("imei", F.sort_array(evidence).alias("evidence"))
+    )

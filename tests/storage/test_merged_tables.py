@@ -1,10 +1,11 @@
-"""The journal, and the two kinds of table that it keeps consistent."""
+"""The journal, and the tables that are merged into or appended to."""
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firstlight.storage.batch_table import BatchTable
 from firstlight.storage.journal import Journal
 from firstlight.storage.snapshot_table import SnapshotTable
 from firstlight.storage.upsert_table import UpsertTable
@@ -48,3 +49,12 @@ def test_upserts_keep_the_largest_version_through_replays_and_folding(spark, tmp
     for batch in ([("a", 5), ("b", 1)], [("a", 3)], [("a", 3)], [], [("b", 2), (None, 1)]):
         table.upsert(frame(spark, SCHEMA, batch))
     assert tuples(table.read()) == [(None, 1), ("a", 5), ("b", 2)]
+
+
+def test_a_replayed_batch_shows_once(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "table"), StructType.fromDDL(SCHEMA))
+    assert tuples(table.read()) == []
+    for batch_id in (0, 1, 1):
+        table.append(frame(spark, SCHEMA, [("a", batch_id)]), batch_id)
+    assert tuples(table.read()) == [("a", 0), ("a", 1)]
+    assert (tuples(table.read(range(0))), tuples(table.read(range(1)))) == ([], [("a", 0)])
