@@ -19,7 +19,7 @@ from firstlight.plans.reconcile import compare_totals, describe
 from firstlight.plans.unify import unify
 from firstlight.plans.warehouse import Warehouse
 from firstlight.session import concurrently
-from firstlight.sources.delivery import DumpSource
+from firstlight.sources.delivery import DumpSource, MissingDumpError
 from firstlight.sources.inputs import Inputs
 from firstlight.storage.scratch import staging
 
@@ -35,7 +35,7 @@ def log_report(report: Row) -> None:
 
 def set_up(warehouse: Warehouse, inputs: Inputs) -> None:
     """Start a warehouse from the inherited key histories. Does nothing the second time."""
-    if warehouse.finished_day() is not None:
+    if warehouse.is_set_up():
         return
     imei_history, mid_history = inputs.tables("imei_history", "mid_history")
     concurrently(
@@ -46,6 +46,12 @@ def set_up(warehouse: Warehouse, inputs: Inputs) -> None:
     warehouse.start_on(inputs.first_day)
 
 
+def refuse_inherited(day: str, first_day: str) -> None:
+    """An inherited day has no dumps, so replacing it would only wipe out its keys."""
+    if valid_day(day) < first_day:
+        raise ValueError(f"{day} is part of the inherited history and can't be counted again")
+
+
 @dataclass(frozen=True)
 class ActivationJob:
     """Counts the activations of `source` into `warehouse`.
@@ -63,7 +69,7 @@ class ActivationJob:
 
     def run_day(self, day: str) -> None:
         """Replace one day in all five tables, and leave the saved progress as it is."""
-        self._refuse_inherited(day)
+        refuse_inherited(day, self.warehouse.first_day())
         self.store_detail([day])
         self.store_activations([day])
 
@@ -78,6 +84,12 @@ class ActivationJob:
         for days in in_steps(pending, read_ahead):
             if len(days) == 1:
                 self._finish_together(days)
+                continue
+            try:
+                self.store_detail(days)
+            except MissingDumpError:
+                # Get as far as the dumps allow; the error comes again on its own day.
+                self.catch_up(days[-1], read_ahead=1)
             else:
                 self._finish_in_turn(days)
         return pending
@@ -94,8 +106,8 @@ class ActivationJob:
 
         Progress is set back first: should this run stop, the next catch-up completes it.
         """
-        self._refuse_inherited(day)
-        finished = self._finished_day()
+        refuse_inherited(day, self.warehouse.first_day())
+        finished = self.warehouse.finished_day()
         if day > finished:
             return []
         self.warehouse.mark_finished(add_days(day, -1))
@@ -149,8 +161,8 @@ class ActivationJob:
         self._sign_off(days)
 
     def _finish_in_turn(self, days: Sequence[str]) -> None:
+        """Finish days whose detail is stored, each against the keys stored before it."""
         warehouse = self.warehouse
-        self.store_detail(days)
         reports = warehouse.detail.read(days).withColumns(ordered_imeis())
         with staging(warehouse.spark) as stage:
             recurring = {
@@ -174,18 +186,7 @@ class ActivationJob:
         return {kind: self.warehouse.history(kind).before(day) for kind in HISTORY_KEYS}
 
     def _pending(self, to_day: str) -> list[str]:
-        return day_range(add_days(self._finished_day(), 1), to_day)
-
-    def _refuse_inherited(self, day: str) -> None:
-        """An inherited day has no dumps, so replacing it would only wipe out its keys."""
-        if valid_day(day) <= self._finished_day() and day < self.warehouse.first_day():
-            raise ValueError(f"{day} is part of the inherited history and can't be counted again")
-
-    def _finished_day(self) -> str:
-        finished = self.warehouse.finished_day()
-        if finished is None:
-            raise RuntimeError(f"{self.warehouse.root} has no saved state; set it up first")
-        return finished
+        return day_range(add_days(self.warehouse.finished_day(), 1), to_day)
 
 
 def run_summary(warehouse: Warehouse, days: Sequence[str]) -> DataFrame:
@@ -208,5 +209,5 @@ def run_summary(warehouse: Warehouse, days: Sequence[str]) -> DataFrame:
         .pivot("figure", list(amounts))
         .sum("amount")
         .fillna(0)
-        .withColumn("finished_day", F.lit(warehouse.finished_day()).cast("string"))
+        .withColumn("finished_day", F.lit(warehouse.finished_day()))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firstlight.model import DEVICE, DIMENSIONS, FIRST_DAY, REPORT
 from firstlight.operators.columns import pick
 from firstlight.plans.clean import Dictionaries, clean
-from firstlight.plans.job import ActivationJob, set_up
+from firstlight.plans.job import ActivationJob, refuse_inherited, set_up
 from firstlight.plans.new_devices import activations, new_devices, new_handsets, new_installs
 from firstlight.plans.published import device_records, paired_counts
 from firstlight.plans.unify import unify
@@ -70,7 +70,9 @@ def daily_activation_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: str = FIRST_DAY
 ) -> DataFrame:
     """Store all five tables for one day and return its activation counts."""
-    return _run(Inputs(spark, data_dir), warehouse_dir, [day])
+    inputs = Inputs(spark, data_dir)
+    refuse_inherited(day, inputs.first_day)
+    return _run(inputs, warehouse_dir, [day])
 
 
 def activation_backfill(

@@ -10,6 +10,10 @@ from firstlight.model import LOOKUP_KEY, REPORT
 from firstlight.operators.columns import pick
 
 
+class MissingDumpError(FileNotFoundError):
+    """A dump has not arrived at all for a requested day."""
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Reports by dump, and their location lookups: standard column names, raw values."""

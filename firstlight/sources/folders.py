@@ -14,7 +14,7 @@ from firstlight.model import DUMPS, FEEDS, PROTOCOLS, STANDARD_NAMES
 from firstlight.operators.calendar import day_rows
 from firstlight.operators.columns import shared_names, union_all, union_shared
 from firstlight.session import concurrently
-from firstlight.sources.delivery import Delivery
+from firstlight.sources.delivery import Delivery, MissingDumpError
 from firstlight.sources.files import present_part, provider
 from firstlight.sources.schemas import SCHEMAS, dump_table
 from firstlight.storage.filesystem import exists
@@ -25,10 +25,6 @@ _INVENTORY = (
 )
 
 
-class MissingDumpError(FileNotFoundError):
-    """None of a dump's folders exists for a requested day."""
-
-
 @dataclass(frozen=True)
 class Folder:
     """A folder that exists, with the declared columns that its files have."""

@@ -1,8 +1,9 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from firstlight.sources.delivery import MissingDumpError
 from firstlight.sources.files import provider
-from firstlight.sources.folders import DumpFolders, MissingDumpError, feed_inventory
+from firstlight.sources.folders import DumpFolders, feed_inventory
 from tests.support.compare import tuples
 from tests.support.tables import frame
 
