@@ -34,9 +34,10 @@ def lab_scores(reports: DataFrame, last_training_day: str = LAST_TRAINING_DAY) -
     })
     described = reports.select(*REPORT, "mid", signs, is_test_report().alias("label"))
     in_training = F.col("pt") <= last_training_day
-    examples = described.where(in_training & F.isnotnull("label")).distinct()
-    scored = score_by_traits(examples, described.where(~in_training).drop("label").distinct())
-    votes = examples.where(is_filled("mid")).groupBy("mid").agg(
+    labelled = described.where(in_training & F.isnotnull("label"))
+    later = described.where(~in_training).drop("label").distinct()
+    scored = score_by_traits(labelled.distinct(), later)
+    votes = labelled.drop("traits").where(is_filled("mid")).distinct().groupBy("mid").agg(
         F.count("*").alias("votes"), F.count_if("label").alias("flagged")
     )
     score = (F.col("score") + F.zeroifnull("flagged")) / (1 + F.zeroifnull("votes"))

@@ -9,6 +9,7 @@ from firstlight.functions.formats import is_filled
 from firstlight.learning.classifiers import LAST_TRAINING_DAY, score_by_traits, traits
 from firstlight.model import DEVICE, NUMERIC_DUMPS, REPORT
 from firstlight.operators.columns import packed
+from firstlight.operators.dedup import aggregate_per_key
 from firstlight.sources.inputs import Inputs
 from firstlight.storage.scratch import cut_lineage
 
@@ -28,10 +29,9 @@ def first_days(reports: DataFrame, mid_history: DataFrame) -> DataFrame:
         "reports": F.least("reports", F.lit(5)),
     })
     return (
-        reports.dropna(subset=list(DEVICE))
-        .distinct()
-        .groupBy(*DEVICE, "pt")
-        .agg(
+        aggregate_per_key(
+            reports.dropna(subset=list(DEVICE)).distinct(),
+            (*DEVICE, "pt"),
             F.count("*").alias("reports"),
             F.min_by(packed((*_PLAIN_TRAITS, *_SIM_TRAITS)), packed(REPORT)).alias("first"),
         )

@@ -1,7 +1,7 @@
 """The graph operators against a plain breadth-first search."""
 
 import random
-from itertools import pairwise, product
+from itertools import pairwise, permutations, product
 
 from firstlight.operators import graph
 from tests.support.compare import tuples
@@ -35,6 +35,8 @@ def test_components_are_named_by_their_smallest_node(spark):
 
 def test_fewest_hops_follow_the_direction_within_each_group(spark):
     groups = {name: {(a, b) for a, b in tangle(name, chain=20) if a != b} for name in (1, 2)}
+    # Dense enough to have more paths of two steps than there are steps.
+    groups[3] = set(random.Random(3).sample(list(permutations(range(60), 2)), 240))
     steps = [(name, *edge) for name, edges in groups.items() for edge in edges]
     expected = sorted(
         (name, start, end, hops)
