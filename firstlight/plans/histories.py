@@ -62,10 +62,10 @@ def compact_key_histories(
 def purge_test_devices(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store a copy of the install id history, delete the test units from it, and return it."""
+    """Delete the test units from the stored copy of the install id history, and return it."""
     inputs = Inputs(spark, data_dir)
     history = Warehouse(spark, warehouse_dir).mid_history
-    history.write(inputs.table("mid_history"))
+    history.start_from(inputs.table("mid_history"))
     reports = inputs.reports(*DEVICE, "istest_device", dumps=NUMERIC_DUMPS)
     delete_keys(history, flagged_devices(reports))
     return history.read().select(*DEVICE, "pt")

@@ -107,8 +107,7 @@ def _extend_history(
     inputs: Inputs, warehouse_dir: str | None, kind: str, new_keys: DataFrame
 ) -> DataFrame:
     history = Warehouse(inputs.spark, warehouse_dir).history(kind)
-    days, _ = concurrently(
-        inputs.spark, inputs.open_days, lambda: history.write(inputs.table(f"{kind}_history"))
-    )
+    inherited = inputs.table(f"{kind}_history")
+    days, _ = concurrently(inputs.spark, inputs.open_days, lambda: history.start_from(inherited))
     history.replace(new_keys, days)
     return history.read(days)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from firstlight.sources.schemas import SCHEMAS, dump_table
 class Inputs:
     """Opens input tables on demand. A dataset is a file or a folder, best partitioned by `pt`.
 
-    A table's files are listed once, so make a new instance to see files that landed since.
+    A table's files are listed once, so it takes `reopened` to see files that landed since.
     `first_day` is the first day that the inherited key histories don't cover.
     """
 
@@ -35,6 +36,9 @@ class Inputs:
         self.first_day = first_day
         self._opened: dict[str, DataFrame] = {}
 
+    def reopened(self) -> Self:
+        return type(self)(self.spark, self.root, self.file_format, self.first_day)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.file_format}"
 

@@ -50,6 +50,11 @@ class DayTable:
         """
         self._overwrite(rows.to(self.schema).hint("rebalance", "pt"))
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill a new table with `rows`. One that already has days is left as it is."""
+        if not self.stored_days():
+            self.write(rows)
+
     def replace(self, rows: DataFrame, days: Sequence[str]) -> None:
         """Make each of `days` hold exactly its part of `rows`, which may be nothing."""
         old_files = {day: first_file(self.spark, self._folder(day)) for day in days}

@@ -75,18 +75,26 @@ class DailyActivationTotals(StreamingJob):
     )
 
     def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
-        reports = landing.reports(*self.INPUT)
-        return self.start(reports, inputs.lookups(), inputs.history("imei"), inputs.history("mid"))
+        return self.start(
+            landing.reports(*self.INPUT),
+            lambda: inputs.reopened().lookups(),
+            inputs.history("imei"),
+            inputs.history("mid"),
+        )
 
     def start(
         self,
         reports: DataFrame,
-        lookups: DataFrame,
+        lookups: Callable[[], DataFrame],
         imei_history: DataFrame,
         mid_history: DataFrame,
     ) -> StreamingQuery:
-        """`lookups` and the two finished histories are static; new keys are stored beside them."""
-        count = partial(self.count_batch, lookups, {"imei": imei_history, "mid": mid_history})
+        """Each batch reads the `lookups` anew. New keys are stored apart from the histories."""
+        inherited = {"imei": imei_history, "mid": mid_history}
+
+        def count(batch: DataFrame, batch_id: int) -> None:
+            self.count_batch(lookups(), inherited, batch, batch_id)
+
         return self._start(reports.select(*self.INPUT).writeStream.foreachBatch(count))
 
     def read(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firstlight.model import DEVICE, REPORT
 from firstlight.plans import expected_sql
 from firstlight.plans.firmware_periods import VERSION_INPUT, FirmwarePeriods
-from firstlight.plans.histories import delete_keys
+from firstlight.plans.histories import delete_keys, purge_test_devices
 from firstlight.plans.registry import REGISTRY_INPUT, DeviceRegistry
 from firstlight.plans.warehouse import Warehouse
 from firstlight.quality.dictionaries import validate_dictionaries
@@ -54,6 +54,13 @@ def test_deleting_keys_rewrites_only_the_days_that_have_them(spark):
     assert files_under(history.path, one) == untouched
 
 
+def test_purging_a_history_in_use_brings_no_inherited_row_back(spark, few_days_dir):
+    warehouse = Warehouse(spark)
+    warehouse.mid_history.write(frame(spark, "pt string, mid string", [("2017-02-09", "counted")]))
+    purged = purge_test_devices(spark, few_days_dir, warehouse.root)
+    assert tuples(purged.select("pt", "mid")) == [("2017-02-09", "counted")]
+
+
 def test_validation_publishes_unique_lookups_and_the_broken_lines(spark, tmp_path, awkward_dir):
     schema = validate_dictionaries(spark, awkward_dir, str(tmp_path)).schema
     lookup, set_aside = (

@@ -11,7 +11,7 @@ import pytest
 from firstlight.model import ADDRESS, DEVICE, FEEDS, NUMERIC_DUMPS, REPORT
 from firstlight.plans.expected_sql import DAILY_COUNTS_CTE, DETAIL_CTE, UNIFIED_COLUMNS
 from firstlight.sources.inputs import Inputs, StreamedInputs
-from firstlight.sources.schemas import dump_table
+from firstlight.sources.schemas import SCHEMAS, dump_table
 from firstlight.streaming.activations import DailyActivationTotals, NewDeviceAnnouncements
 from firstlight.streaming.base import StreamingJob
 from firstlight.streaming.detail import CleanOpenReports, LocatedReports
@@ -94,6 +94,26 @@ def test_totals_equal_the_batch_count(spark, deliver_with_crash, fleet, awkward_
     assert_matches_sql(job.read(), awkward_dir, totals)
 
 
+def test_running_totals_see_the_lookups_that_land_after_their_start(spark, tmp_path):
+    def land(name: str, number: int, rows: list[dict]) -> None:
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(name, rows), tmp_path / "draft")
+        (tmp_path / "draft").rename(folder / f"{number}.parquet")
+
+    for name in SCHEMAS:
+        land(name, 0, [])
+    job = DailyActivationTotals(spark, trigger={"processingTime": "1 second"})
+    query = job.follow(StreamedInputs(spark, str(tmp_path)), Inputs(spark, str(tmp_path)))
+    try:
+        land("device_geo", 1, [report(1, protocol="v4")])
+        land("device_v4", 1, [report(1)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.read().select("imei_sum", "mid_sum")) == [(1, 1)]
+
+
 def test_streamed_cleaning_equals_the_batch_detail(spark, deliver_with_crash, fleet, awkward_dir):
     job = CleanOpenReports(spark)
     deliver_with_crash(job, shuffled(fleet.reports(["open"])))
