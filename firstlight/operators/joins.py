@@ -1,15 +1,17 @@
 """Joins of many rows to one that hold up when most of the rows share a key."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.operators.columns import packed
-from firstlight.operators.frequent import frequent_values
+from firstlight.operators.key_filter import KeyFilter
 
-# Keys with a smaller share of the rows are not looked for, and are left to adaptive execution.
+# Rows are counted by this many classes of their key's hash to find the hot keys.
+_KEY_CLASSES = 1 << 14
+
+# A class with a smaller share of the rows is left to adaptive execution.
 _MIN_HOT_SHARE = 0.002
 
 
@@ -36,21 +38,30 @@ def join_salted(
     """`join_many_to_one` that finds the hot keys itself and spreads each over several tasks.
 
     Adaptive execution goes by compressed bytes, so it underrates a key whose rows are all alike.
-    Unless `one` is small enough to be broadcast, the keys of `many` are therefore counted first;
-    it should be cheap to read twice. Only the hot keys' rows of `one` are repeated.
+    A subquery therefore counts the keys of `many`, which should be cheap to read twice and give
+    the same rows each time. Only the rows of `one` that share a class with a hot key are repeated.
     """
-    hot = {} if _will_be_broadcast(one) else _salts_by_hash(many, on)
-    if not hot:
-        return join_many_to_one(many, one, on, how)
-    key_hash = F.xxhash64(*on)
-    listed = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    salts = F.when(key_hash.isin(*hot), listed[key_hash]).otherwise(1)
+    key_class = F.pmod(F.xxhash64(*on), F.lit(_KEY_CLASSES))
+    salts = F.coalesce(F.try_element_at(_salts_by_class(many, key_class), key_class), F.lit(1))
     # Salting by input split parts even exact copies, and comes out the same in a retried task.
     salted = many.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = one.withColumn("_salt", salts).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
+    )
     return join_many_to_one(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def join_sparse(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A "left" or "left_anti" join that shuffles only those rows of `many` that may have a match.
+
+    `few` has one row per key and should be stored. `many` is scanned more than once, which for
+    wide rows is far cheaper than shuffling them.
+    """
+    may_match = KeyFilter.of(few, F.xxhash64(*on)).might_contain(F.xxhash64(*on))
+    joined = join_salted(many.where(may_match), few, on, how)
+    return joined.unionByName(many.where(~may_match), allowMissingColumns=True)
+
+
 def join_groups(
     many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -66,19 +77,19 @@ def with_match_flag(frame: DataFrame, other: DataFrame, on: Sequence[str], flag:
     return join_many_to_one(frame, keys, on, "left").fillna({flag: False})
 
 
-def _will_be_broadcast(frame: DataFrame) -> bool:
-    """Whether the planner's estimate of `frame` is within the session's limit for broadcasts."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
-
-
-def _salts_by_hash(frame: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """Into how many parts to cut each hot key, so that none fills over a quarter of a partition.
+def _salts_by_class(frame: DataFrame, key_class: Column) -> Column:
+    """Into how many parts to cut each hot class, so that none fills over a quarter of a partition.
 
-    No more than 2 / `_MIN_HOT_SHARE` keys are collected, however large `frame` is.
+    The map has at most 1 / `_MIN_HOT_SHARE` entries. It comes from exact counts, so both sides of
+    a join get the same one.
     """
     quarters = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = frequent_values(frame, F.xxhash64(*key), _MIN_HOT_SHARE, _MIN_HOT_SHARE / 4)
-    hot = frequent.where(F.col("share") * quarters > 1).collect()
-    return {row.value: math.ceil(row.share * quarters) for row in hot}
+    least_share = max(_MIN_HOT_SHARE, 1 / quarters)
+    classes = frame.groupBy(key_class.alias("class")).agg(F.count("*").alias("size"))
+    return (
+        classes.selectExpr("collect_list(struct(class, size)) AS classes", "sum(size) AS total")
+        .selectExpr(f"""map_from_entries(transform(
+            filter(classes, c -> c.size / total > {least_share}),
+            c -> struct(c.class, int(ceil(c.size / total * {quarters})))))""")
+        .scalar()
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstlight.operators.joins import join_groups
+from firstlight.storage.scratch import cut_lineage
 
 
 def with_total(frame: DataFrame, measure: str, within: Sequence[str], name: str) -> DataFrame:
@@ -41,6 +42,29 @@ def with_rank(frame: DataFrame, count: str, within: Sequence[str], name: str) ->
     return join_groups(frame, ranks, [*within, count])
 
 
+def with_position(
+    frame: DataFrame, within: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number each group's rows from 0 by `order`, without gaps; ties take successive numbers.
+
+    The rows are sorted across all tasks and stored. Only the lengths of the tasks' runs meet in a
+    window. The sort samples `frame`, which should be cheap to read twice.
+    """
+    in_order = frame.withColumn("_run", F.spark_partition_id()).orderBy(*within, *order, "_run")
+    placed = cut_lineage(
+        in_order.withColumns({"_run": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    earlier = Window.partitionBy(*within).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum("_length").over(earlier)) - F.col("_first")
+    shifts = (
+        placed.groupBy(*within, "_run")
+        .agg(F.min(name).alias("_first"), F.count("*").alias("_length"))
+        .select(*within, "_run", shift.alias("_shift"))
+    )
+    shifted = join_groups(placed, cut_lineage(shifts), [*within, "_run"])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_run", "_shift")
+
+
 def top_rows(
     frame: DataFrame, within: Sequence[str], order: Sequence[Column | str], size: int, name: str
 ) -> DataFrame:
