@@ -3,6 +3,7 @@
 from firstlight.identity import handsets, lab_units, resets
 from firstlight.learning import forecast, report_labels, returns, segments, shifts
 from firstlight.plans import (
+    clean,
     firmware_periods,
     histories,
     new_devices,
@@ -35,6 +36,7 @@ JOBS = {
         unify.unify_device_reports,
         unify.dedup_geo_lookups,
         runs.clean_device_detail,
+        clean.clean_by_rule_list,
         runs.new_devices_by_imei,
         runs.new_devices_by_mid,
         runs.new_device_detail,

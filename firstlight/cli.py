@@ -4,68 +4,77 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from firstlight.catalog import JOBS, STREAMS
 from firstlight.days import valid_day
 from firstlight.plans.clean import Dictionaries
-from firstlight.plans.job import READ_AHEAD_DAYS, ActivationJob, set_up
-from firstlight.plans.warehouse import Warehouse
+from firstlight.plans.job import READ_AHEAD_DAYS, ActivationJob, log_report, set_up
+from firstlight.plans.restate import restate
+from firstlight.plans.warehouse import TABLES, Warehouse
+from firstlight.quality.stored_tables import audit_warehouse
 from firstlight.session import build_session
+from firstlight.sources.delivery import MissingDumpError
 from firstlight.sources.folders import DumpFolders
 from firstlight.sources.inputs import Inputs, StreamedInputs
 
+log = logging.getLogger(__name__)
+
+_RULE_OPTION = {
+    "dest": "rules",
+    "nargs": 2,
+    "action": "append",
+    "metavar": ("COLUMN", "PATTERN"),
+    "help": "cut COLUMN down to the first match of PATTERN; repeat for further rules",
+}
+
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="firstlight", description="Count device activations.")
-    parser.set_defaults(reconcile=False)
+    parser.set_defaults(reconcile=False, notify=log_report, rules=None, late_days=None, table=[])
     commands = parser.add_subparsers(dest="command", required=True)
-    shared = _day_options()
-
-    def command(name: str, purpose: str) -> argparse.ArgumentParser:
-        return commands.add_parser(name, parents=[shared], help=purpose, description=purpose)
-
-    command("set-up", "take over the key histories; DAY is the first day still to count")
-    command("day", "replace DAY in all tables; earlier days must be complete")
-    catch_up = command("catch-up", "run every unfinished day through DAY, saving progress")
-    catch_up.add_argument(
-        "--read-ahead", type=int, default=READ_AHEAD_DAYS, help="days of dumps to clean in one pass"
-    )
-    backfill = command("backfill", "run every unfinished day through DAY in a single pass")
-    redo = command("redo", "redo DAY and every finished day after it, after a late dump")
-    for reconciling in (catch_up, backfill, redo):
-        reconciling.add_argument(
-            "--reconcile", action=argparse.BooleanOptionalAction, default=True,
-            help="compare each day with the older system's figures",
-        )
+    _add_warehouse_commands(commands.add_parser)
 
     single = commands.add_parser("run", help="run one report, audit or model")
     for job, options in _job_options(single, JOBS):
         options.add_argument("--output", required=True, help="new folder for the result")
         options.set_defaults(store=[])
-        if len(inspect.signature(job).parameters) > 2:
+        parameters = list(inspect.signature(job).parameters)[2:]
+        if any(name.endswith("_dir") for name in parameters):
             options.add_argument("--store", nargs=1, default=[], help="where to keep its tables")
+        if "rules" in parameters:
+            options.add_argument("--rule", **_RULE_OPTION)
 
     stream = commands.add_parser("stream", help="start or resume one streaming job")
-    for _, options in _job_options(stream, STREAMS):
+    for job, options in _job_options(stream, STREAMS):
         options.add_argument("--landing", required=True, help="folder that the dumps land in")
         options.add_argument("--store", required=True, help="where to keep checkpoint and tables")
         options.add_argument("--every", help='keep running, for example every "5 minutes"')
-    return parser.parse_args(argv)
+        if "late_days" in inspect.signature(job).parameters:
+            options.add_argument("--late-days", type=int, help="how long to wait for a late dump")
+    arguments = parser.parse_args(argv)
+    if arguments.table and not arguments.database:
+        parser.error("--table needs --database")
+    if unknown := sorted(dict(arguments.table).keys() - {*TABLES, "legacy_daily"}):
+        parser.error(f"there is no table {', '.join(unknown)}")
+    return arguments
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    optional = {"rules": arguments.rules, "late_days": arguments.late_days}
+    given = {name: value for name, value in optional.items() if value is not None}
     if arguments.command == "run":
-        result = JOBS[arguments.job](spark, arguments.inputs, *arguments.store)
+        result = JOBS[arguments.job](spark, arguments.inputs, *arguments.store, **given)
         result.write.parquet(arguments.output)
     elif arguments.command == "stream":
         trigger = {"processingTime": arguments.every} if arguments.every else None
-        job = STREAMS[arguments.job](spark, arguments.store, trigger)
+        job = STREAMS[arguments.job](spark, arguments.store, trigger, **given)
         landing = StreamedInputs(spark, arguments.landing)
         job.follow(landing, Inputs(spark, arguments.inputs)).awaitTermination()
     else:
-        _run_days(spark, arguments)
+        _run_on_warehouse(spark, arguments)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -76,20 +85,63 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, arguments)
 
 
-def _run_days(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, arguments.warehouse, arguments.warehouse_format)
-    if arguments.command == "set-up":
-        set_up(warehouse, Inputs(spark, arguments.inputs, arguments.input_format, arguments.day))
-    elif arguments.command == "day":
-        _job(warehouse, arguments).run_day(arguments.day)
-    elif arguments.command == "catch-up":
-        _job(warehouse, arguments).catch_up(arguments.day, arguments.read_ahead)
-    elif arguments.command == "backfill":
-        _job(warehouse, arguments).backfill(arguments.day)
-    else:
-        _job(warehouse, arguments).redo_from(arguments.day)
-    if arguments.database:
-        warehouse.register(arguments.database)
+def _run_on_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    place = (arguments.warehouse, arguments.warehouse_format, arguments.database)
+    warehouse = Warehouse(spark, *place, dict(arguments.table))
+    match arguments.command:
+        case "set-up":
+            set_up(warehouse, Inputs(spark, arguments.inputs, arguments.input_format, arguments.day))
+        case "day":
+            _job(warehouse, arguments).run_day(arguments.day)
+        case "catch-up":
+            _job(warehouse, arguments).catch_up(arguments.day, arguments.read_ahead)
+        case "scheduled":
+            try:
+                _job(warehouse, arguments).catch_up(arguments.day, arguments.read_ahead)
+            except MissingDumpError as waiting:
+                log.warning("stopping until the next run: %s", waiting)
+        case "backfill":
+            _job(warehouse, arguments).backfill(arguments.day)
+        case "redo":
+            _job(warehouse, arguments).redo_from(arguments.day)
+        case "restate":
+            restate(_job(warehouse, arguments)).write.parquet(arguments.output)
+        case "audit":
+            audit_warehouse(warehouse).write.parquet(arguments.output)
+
+
+def _add_warehouse_commands(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    warehouse, inputs = _warehouse_options(), _input_options()
+
+    def command(name: str, purpose: str, *parents: argparse.ArgumentParser):
+        return add_parser(name, parents=[warehouse, *parents], help=purpose, description=purpose)
+
+    day = argparse.ArgumentParser(add_help=False, parents=[inputs])
+    day.add_argument("day", type=valid_day, metavar="DAY", help="yyyy-MM-dd")
+    counting = argparse.ArgumentParser(add_help=False, parents=[day])
+    counting.add_argument(
+        "--reconcile", action=argparse.BooleanOptionalAction, default=True,
+        help="compare each day with the older system's figures",
+    )
+    counting.add_argument(
+        "--notify", type=resolve_name, default=log_report, metavar="MODULE:FUNCTION",
+        help="who is handed each day's reconciliation, instead of the log",
+    )
+    stepping = argparse.ArgumentParser(add_help=False, parents=[counting])
+    stepping.add_argument(
+        "--read-ahead", type=int, default=READ_AHEAD_DAYS, help="days to work out in one pass"
+    )
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, help="new folder for the findings")
+
+    command("set-up", "take over the key histories; DAY is the first day still to count", day)
+    command("day", "replace DAY in all tables", counting)
+    command("catch-up", "run every unfinished day through DAY, saving progress", stepping)
+    command("scheduled", "catch up as far towards DAY as every input has delivered", stepping)
+    command("backfill", "run every unfinished day through DAY in a single pass", counting)
+    command("redo", "redo DAY and every finished day after it, after a late dump", counting)
+    command("restate", "correct the finished days after a dictionary was edited", inputs, output)
+    command("audit", "check that the stored tables agree with each other", output)
 
 
 def _job_options(
@@ -104,19 +156,28 @@ def _job_options(
         yield job, options
 
 
-def _day_options() -> argparse.ArgumentParser:
+def _warehouse_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=True, help="folder of progress and stored tables")
+    options.add_argument("--warehouse-format", default="parquet", help="parquet, avro or orc")
+    options.add_argument("--database", help="read and write the tables by name in this database")
+    options.add_argument(
+        "--table", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"),
+        help="what a stored table, or legacy_daily, is called in the database",
+    )
+    return options
+
+
+def _input_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("day", type=valid_day, metavar="DAY", help="yyyy-MM-dd")
     options.add_argument("--inputs", required=True, help="folder of the input tables")
-    options.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    options.add_argument("--input-format", default="parquet", help="parquet, avro or orc")
     options.add_argument("--dump-folders", help="read the dumps from DUMP_FOLDERS/<day>/<feed>")
     options.add_argument(
         "--folder-name", nargs=2, action="append", default=[], metavar=("FEED", "NAME"),
         help="what a feed's dump folder is called, if not after the feed",
     )
-    options.add_argument("--input-format", default="parquet", help="parquet, avro or orc")
-    options.add_argument("--warehouse-format", default="parquet", help="parquet, avro or orc")
-    options.add_argument("--database", help="afterwards, register the tables in this database")
+    options.add_argument("--rule", **_RULE_OPTION)
     return options
 
 
@@ -126,5 +187,18 @@ def _job(warehouse: Warehouse, arguments: argparse.Namespace) -> ActivationJob:
     if arguments.dump_folders:
         names = dict(arguments.folder_name)
         source = DumpFolders(spark, arguments.dump_folders, file_format, folder_names=names)
-    legacy = inputs.table("legacy_daily") if arguments.reconcile else None
-    return ActivationJob(source, Dictionaries.read(inputs), warehouse, legacy)
+    return ActivationJob(
+        source,
+        Dictionaries.read(inputs),
+        warehouse,
+        _legacy(inputs, arguments) if arguments.reconcile else None,
+        arguments.notify,
+        arguments.rules or (),
+        wait_for_all=arguments.command == "scheduled",
+    )
+
+
+def _legacy(inputs: Inputs, arguments: argparse.Namespace) -> DataFrame:
+    if name := dict(arguments.table).get("legacy_daily"):
+        return inputs.spark.table(f"{arguments.database}.{name}")
+    return inputs.table("legacy_daily")

@@ -40,6 +40,11 @@ def well_formed(column: str) -> Column:
     return F.concat(match, F.when(match == "", UNUSABLE).otherwise(""))
 
 
+def cut_to_match(value: Column, pattern: str) -> Column:
+    """The first match of any `pattern`, even an empty one; `UNUSABLE` if there is none."""
+    return F.coalesce(F.get(F.regexp_extract_all(value, F.lit(pattern), 0), 0), F.lit(UNUSABLE))
+
+
 def is_filled(column: str) -> Column:
     """True for text that is neither null nor empty."""
     return F.col(column).isNotNull() & (F.col(column) != "")

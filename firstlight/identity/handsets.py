@@ -30,7 +30,7 @@ def handsets(reports: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
     """Each install's `handset`, and how many installs and IMEIs that handset has had."""
     identities = reports.select("mid", "imei", "imei2").where(is_filled("mid"))
     links = cut_lineage(shown_imeis(identities).distinct())
-    links = cut_lineage(without_hubs(links, [["mid"], ["imei"]], max_links))
+    links = without_hubs(links, [["mid"], ["imei"]], max_links)
     # Each IMEI is represented by its smallest install. Most handsets then have no edge at all.
     anchors = links.groupBy("imei").agg(F.min("mid").alias("anchor"))
     edges = links.join(anchors, "imei").select("mid", "anchor")

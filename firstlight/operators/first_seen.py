@@ -25,7 +25,8 @@ def first_seen(
 
     This is an anti join and a deduplication in a single shuffle: the history's keys are grouped
     along with the rows, and a group that holds one is dropped. Each task first cuts its share of
-    a key down to one row, so a hot key on either side is harmless.
+    a key down to one row, so a hot key on either side is harmless. For a few days against a long
+    history, pass only the keys that are `possibly_in` those days.
     """
     identity = [*key, "_only_on"]
     dated = rows.withColumn("_only_on", F.when(has_null(key), F.col(day)))
@@ -37,9 +38,3 @@ def first_seen(
         F.some(F.isnull("_row")).alias("_in_history"),
     )
     return groups.where(~F.col("_in_history")).select(*key, "_first.*")
-
-
-def recurring_keys(history: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The part of `history` that matters to `rows`: the distinct keys that both have."""
-    known, shown = (side.select(*key).distinct() for side in (history, rows))
-    return known.join(shown, list(key), "left_semi")

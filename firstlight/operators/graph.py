@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.operators.columns import union_all
-from firstlight.operators.joins import join_many_to_one
+from firstlight.operators.joins import join_many_to_one, join_salted
+from firstlight.operators.key_filter import possibly_in
 from firstlight.storage.scratch import cut_lineage
 
 # Finished levels of a search are folded into one table once there are this many.
@@ -18,7 +19,7 @@ def without_hubs(links: DataFrame, ends: Sequence[Sequence[str]], max_links: int
     kept = links
     for end in ends:
         hubs = links.groupBy(*end).count().where(F.col("count") > max_links).drop("count")
-        kept = join_many_to_one(kept, hubs, end, "left_anti")
+        kept = cut_lineage(join_salted(kept, hubs, end, "left_anti"))
     return kept
 
 
@@ -65,46 +66,55 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """(`node`, `source`, `hops`) for all nodes that can be reached from the `node`s of `sources`.
 
     `links` ties each `node` to its `token`s, and nodes that share a token are one hop apart. The
-    search passes through the tokens, so pairs of neighbours are never listed. Of equally near
-    sources the smallest is named.
+    search passes through the tokens, so pairs of neighbours are never listed, and each hop shuffles
+    only the stored links that touch its frontier. Of equally near sources the smallest is named.
     """
     frontier = cut_lineage(sources.selectExpr("node", "node AS source", "0 AS hops").distinct())
     levels, recent = [frontier], frontier
-    nearest = (F.min("source").alias("source"), F.min("hops").alias("hops"))
+
+    def spread(reached: DataFrame, over: str, to: str) -> DataFrame:
+        touched = join_many_to_one(possibly_in(links, reached, [over]), reached, [over])
+        return touched.groupBy(to).agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
+
     while not frontier.isEmpty():
-        tokens = join_many_to_one(links, frontier, ["node"]).groupBy("token").agg(*nearest)
-        reached = join_many_to_one(links, tokens, ["token"]).groupBy("node").agg(*nearest)
+        nodes = spread(cut_lineage(spread(frontier, "node", "token")), "token", "node")
         # Links go both ways, so a node that was reached before lies in the last two levels.
-        new = reached.join(recent, "node", "left_anti").withColumn("hops", F.col("hops") + 1)
+        new = nodes.join(recent, "node", "left_anti").withColumn("hops", F.col("hops") + 1)
         behind, frontier = frontier, cut_lineage(new)
         recent = behind.union(frontier)
-        levels.append(frontier)
-        if len(levels) > _MAX_LOOSE_LEVELS:
-            levels = [cut_lineage(union_all(levels))]
+        levels = _folded([*levels, frontier])
     return union_all(levels)
 
 
 def fewest_hops(steps: DataFrame, within: Sequence[str]) -> DataFrame:
-    """`hops` from each `start` to every other `end` that directed `steps` lead to in a group.
+    """`hops` from each `start` to every other `end` that stored, directed `steps` lead to in a group.
 
-    Each pass extends the longest known paths. While these are many, as in a dense group, they
-    go one step further, since joining them with all known paths would be cubic. Once they are no
-    more than the steps, as in a long chain, that join is cheap and doubles the reach.
+    Each pass extends the longest known paths, and stores only the pairs that are new. While these
+    paths are many, as in a dense group, they go one step further, since joining them with all known
+    paths would be cubic. Once they are no more than the steps, as in a long chain, that join is
+    cheap and doubles the reach. The paths through a hub are shared out among several tasks.
     """
-    pair = (*within, "start", "end")
+    pair = [*within, "start", "end"]
     direct = steps.select(*pair, F.lit(1).alias("hops"))
-    known, longest, reach = direct, direct, 1
+    levels, longest, reach = [direct], direct, 1
     step_count = longest_count = direct.count()
     while longest_count:
+        known = union_all(levels)
         onward, stride = (known, reach) if longest_count <= step_count else (direct, 1)
-        longer = (
-            longest.select(*within, "start", F.col("end").alias("via"))
-            .join(onward.withColumnRenamed("start", "via"), [*within, "via"])
+        heads = longest.select(*within, "start", F.col("end").alias("via"))
+        longer = cut_lineage(
+            join_salted(heads, onward.withColumnRenamed("start", "via"), [*within, "via"])
             .where(F.col("start") != F.col("end"))
-            .select(*pair, (F.col("hops") + reach).alias("hops"))
+            .groupBy(pair)
+            .agg((F.min("hops") + reach).alias("hops"))
         )
-        known = cut_lineage(known.union(longer).groupBy(*pair).agg(F.min("hops").alias("hops")))
+        new = cut_lineage(longer.join(possibly_in(known, longer, pair), pair, "left_anti"))
+        levels = _folded([*levels, new])
         reach += stride
-        longest = known.where(F.col("hops") == reach)
+        longest = new.where(F.col("hops") == reach)
         longest_count = longest.count()
-    return known
+    return union_all(levels)
+
+
+def _folded(levels: list[DataFrame]) -> list[DataFrame]:
+    return [cut_lineage(union_all(levels))] if len(levels) > _MAX_LOOSE_LEVELS else levels

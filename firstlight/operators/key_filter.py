@@ -4,6 +4,7 @@ A key's 64-bit hash picks one word by its low bits, and by its top bits one bit
 that word. The number of words is a power of two, so a filter can be folded onto fewer of them.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -21,6 +22,9 @@ _DEFAULT_MAX_BYTES = 64 << 20
 _KEYS_PER_WORD = 2
 _PAGE_BITS = 12
 
+# A filter for so few keys is put together in one step instead of three.
+_WORDS_OF_ONE_TASK = 1 << 16
+
 
 def key_mask(key_hash: Column) -> Column:
     """The bits that a key sets in its word."""
@@ -57,9 +61,11 @@ class KeyFilter:
         allowed_words = max(int(spark.conf.get(MAX_BYTES_SETTING, str(_DEFAULT_MAX_BYTES))) // 8, 1)
         size = min(wanted_words, 1 << (allowed_words.bit_length() - 1))
         blanks = spark.range(0, size, 1, (size >> 20) + 1).selectExpr("id AS index", "0L AS word")
+        entries = entries.unionByName(blanks)
+        if wanted_words <= _WORDS_OF_ONE_TASK:
+            entries = entries.repartition(1)
         pages = (
-            entries.unionByName(blanks)
-            .groupBy(F.col("index").bitwiseAND(size - 1).alias("index"))
+            entries.groupBy(F.col("index").bitwiseAND(size - 1).alias("index"))
             .agg(F.bit_or("word").alias("word"))
             .groupBy(F.shiftright("index", _PAGE_BITS).alias("page"))
             .agg(F.expr("sort_array(collect_list(struct(index, word))).word AS words"))
@@ -71,3 +77,8 @@ class KeyFilter:
         """True for every key that was put in, and false for nearly all others."""
         index = key_hash.bitwiseAND(self.size - 1).cast("int")
         return key_mask(key_hash).bitwiseAND(F.bitwise_not(F.get(self.words.scalar(), index))) == 0
+
+
+def possibly_in(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All `rows` whose key occurs in the stored `wanted`, and a few others, without a shuffle."""
+    return rows.where(KeyFilter.of(wanted, F.xxhash64(*key)).might_contain(F.xxhash64(*key)))

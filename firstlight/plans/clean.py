@@ -1,15 +1,33 @@
 """Step 2: clean united reports with the dictionaries and the format rules."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firstlight.functions.carriers import carrier_code
-from firstlight.functions.formats import FORMAT_RULES, well_formed
+from firstlight.functions.formats import FORMAT_RULES, cut_to_match, well_formed
+from firstlight.model import REPORT
+from firstlight.operators.columns import require_columns
 from firstlight.operators.dictionary import correct, entries_in_force, look_up
 from firstlight.sources.inputs import Inputs
 from firstlight.sources.schemas import DICTIONARIES
 
+# A text column, and the pattern that it is cut down to.
+Rule = tuple[str, str]
+
+# For fields that the built-in rules leave dirty, or wipe out though part of them is usable.
+SALVAGE_RULES = (
+    ("mid", "[0-9A-Fa-f]{16}"),
+    ("imei2", r"^\d{15}$"),
+    ("ip", "^[^,:]+"),
+    ("ip", r"^\d{1,3}(\.\d{1,3}){3}$"),
+    ("release", r"\d+(\.\d+)*"),
+    ("networktype", "^[0-9A-Z]*"),
+)
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -25,15 +43,16 @@ class Dictionaries:
         return cls(*map(inputs.dictionary, DICTIONARIES))
 
 
-def clean(reports: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+def clean(reports: DataFrame, dictionaries: Dictionaries, rules: Sequence[Rule] = ()) -> DataFrame:
     """Clean a batch or a stream of reports, row for row.
 
-    The dictionaries go first, because they are keyed by the raw values.
+    The dictionaries go first, because they are keyed by the raw values. Further `rules` go last.
     """
     return (
         reports.transform(correct_places, dictionaries.provinces, dictionaries.cities)
         .transform(name_carriers, dictionaries.carriers)
         .transform(apply_format_rules)
+        .transform(apply_rules, rules)
     )
 
 
@@ -61,3 +80,33 @@ def apply_format_rules(reports: DataFrame) -> DataFrame:
     if "brands" in present:
         cleaned["brands"] = carrier_code("brands")
     return reports.withColumns(cleaned)
+
+
+def apply_rules(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Cut any text columns down to their patterns, each rule working on the last one's result."""
+    return frame.withColumns(_cut_columns(frame, rules))
+
+
+def _cut_columns(frame: DataFrame, rules: Sequence[Rule]) -> dict[str, Column]:
+    types = dict(require_columns(frame, dict(rules), "the table to clean").dtypes)
+    cleaned = {}
+    for column, pattern in rules:
+        if types[column] != "string":
+            raise ValueError(f"a rule needs a text column, but {column} is {types[column]}")
+        try:
+            # Spark evaluates an inline table at once, so a bad pattern fails here and not in a task.
+            frame.sparkSession.sql("VALUES (rlike('', :pattern))", {"pattern": pattern})
+        except AnalysisException as error:
+            raise ValueError(f"the rule for {column} has an invalid pattern: {pattern}") from error
+        cleaned[column] = cut_to_match(cleaned.get(column, F.col(column)), pattern)
+    return cleaned
+
+
+def clean_by_rule_list(
+    spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = SALVAGE_RULES
+) -> DataFrame:
+    """Every raw report's columns after a list of rules, and how many of them that `changed`."""
+    reports = Inputs(spark, data_dir).reports(*REPORT, *dict(rules))
+    cleaned = _cut_columns(reports, rules)
+    changes = ((~value.eqNullSafe(F.col(name))).cast("int") for name, value in cleaned.items())
+    return reports.withColumns({**cleaned, "changed": sum(changes, F.lit(0))})

@@ -160,6 +160,21 @@ UNIFIED_REPORTS = f"WITH {LOCATED_CTE} SELECT {UNIFIED_COLUMNS} FROM located"
 
 CLEAN_DETAIL = f"WITH {DETAIL_CTE} SELECT {UNIFIED_COLUMNS}, sim2_carrier FROM detail"
 
+_FIRST_ADDRESS = "coalesce(nullif(regexp_extract(ip, '^[^,:]+'), ''), '0')"
+
+SALVAGED_FIELDS = rf"""WITH {REPORTS_CTE}
+SELECT pt, feed, id, m AS mid, i2 AS imei2, a AS ip, r AS release, n AS networktype,
+    (m IS DISTINCT FROM raw.mid)::INT + (i2 IS DISTINCT FROM raw.imei2)::INT
+    + (a IS DISTINCT FROM raw.ip)::INT + (r IS DISTINCT FROM raw.release)::INT
+    + (n IS DISTINCT FROM raw.networktype)::INT AS changed
+FROM (
+    SELECT *, coalesce(nullif(regexp_extract(mid, '[0-9A-Fa-f]{{16}}'), ''), '0') AS m,
+        {_cleaned("imei2", "[0-9]{15}")} AS i2,
+        {_cleaned(_FIRST_ADDRESS, WHOLE_VALUE_PATTERNS["ip"])} AS a,
+        coalesce(nullif(regexp_extract(release, '\d+(\.\d+)*'), ''), '0') AS r,
+        coalesce(regexp_extract(networktype, '^[0-9A-Z]*'), '0') AS n
+    FROM reports) raw"""
+
 UNIQUE_LOOKUPS = f"""
 SELECT pt, protocol, imei, mid, ip, count(*) OVER address AS lookups,
     count(DISTINCT [continent_en, continent_zh, country_en, country_zh, province_en, province_zh,

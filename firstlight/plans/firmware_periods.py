@@ -7,10 +7,11 @@ from firstlight.days import in_steps
 from firstlight.functions.formats import is_filled
 from firstlight.model import DEVICE, REPORT
 from firstlight.operators.dedup import last_per_key
-from firstlight.sources.inputs import Inputs, days_of
+from firstlight.plans.ledger import day_of, unmerged
+from firstlight.sources.inputs import Inputs
 from firstlight.sources.schemas import text_schema
-from firstlight.storage.scratch import new_folder
-from firstlight.storage.snapshot_table import SnapshotTable
+from firstlight.storage.scratch import new_folder, staging
+from firstlight.storage.upsert_table import UpsertTable
 
 VERSION_INPUT = (*DEVICE, *REPORT, "origin_version")
 
@@ -27,45 +28,54 @@ def daily_versions(reports: DataFrame) -> DataFrame:
     return last_per_key(versioned_reports(reports), (*DEVICE, "pt"), REPORT).drop("feed", "id")
 
 
-def extend_periods(periods: DataFrame, reports: DataFrame) -> DataFrame:
-    """`periods` carried on through the `reports` of later days.
+def changed_periods(current: DataFrame, versions: DataFrame) -> DataFrame:
+    """The periods that later days' `versions` begin, and those of the `current` ones that they end.
 
-    Closed periods pass through unshuffled. A device's window holds its current period and at
-    most one row per day, however often it reports.
+    A device's window holds its current period and at most one row per day.
     """
-    days = daily_versions(reports).withColumnRenamed("pt", "valid_from")
     timeline = Window.partitionBy(*DEVICE).orderBy("valid_from")
     preceding = F.coalesce(F.lag("origin_version").over(timeline), "previous_version")
-    carried_on = (
-        periods.where(F.isnull("valid_to"))
-        .unionByName(days, allowMissingColumns=True)
+    return (
+        current.unionByName(versions.withColumn("valid_from", F.col("pt")), allowMissingColumns=True)
         .withColumn("previous_version", preceding)
         .where(~F.col("origin_version").eqNullSafe(F.col("previous_version")))
         .withColumn("valid_to", F.lead("valid_from").over(timeline))
+        .where(F.isnotnull("pt") | F.isnotnull("valid_to"))
+        .drop("pt")
     )
-    return periods.where(F.isnotnull("valid_to")).unionByName(carried_on)
 
 
 class FirmwarePeriods:
-    """The stored periods, which take in whole days in calendar order."""
+    """The stored periods, which take in whole days in calendar order.
+
+    A merge writes only the periods that begin or end; one that has ended outranks its open self.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, _SCHEMA)
+        self.table = UpsertTable(spark, path, _SCHEMA, (*DEVICE, "valid_from"), ["valid_to"])
 
     def merge(self, reports: DataFrame) -> list[str]:
-        """Merge a delivery of whole days, and return those that were not merged before."""
-        merged = self._table.notes().get("days", [])
-        new_days = sorted(set(days_of(reports)) - set(merged))
-        if not new_days:
+        """Merge a delivery of whole days, and return those that were not merged before.
+
+        A late feed could move periods that have already ended, so it is refused.
+        """
+        ledger = self.table.notes().get("dumps", {})
+        new, last_day = unmerged(reports, ledger), max(map(day_of, ledger), default="")
+        if not new.days:
             return []
-        if merged and new_days[0] < merged[-1]:
-            raise ValueError(f"{new_days[0]} comes too late: {merged[-1]} is already merged")
-        periods = extend_periods(self.read(), reports.where(F.col("pt").isin(new_days)))
-        self._table.commit(periods, days=merged + new_days)
-        return new_days
+        if new.days[0] <= last_day:
+            raise ValueError(
+                f"a dump of {new.days[0]} comes too late: {last_day} is already merged; "
+                "build the periods anew in another folder"
+            )
+        with staging(self.table.spark) as stage:
+            versions = stage(daily_versions(new.reports))
+            current = self.table.look_up(versions, DEVICE).where(F.isnull("valid_to"))
+            self.table.upsert(changed_periods(current, versions), dumps=new.ledger)
+        return new.days
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
 
 def firmware_version_periods(

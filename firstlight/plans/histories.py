@@ -11,6 +11,7 @@ from firstlight.functions.identifiers import is_test_report
 from firstlight.model import DEVICE, HISTORY_KEYS, NUMERIC_DUMPS
 from firstlight.operators.columns import union_all
 from firstlight.operators.joins import join_salted
+from firstlight.plans.job import seed_history
 from firstlight.plans.warehouse import Warehouse
 from firstlight.session import concurrently
 from firstlight.sources.inputs import Inputs, days_of
@@ -64,8 +65,9 @@ def purge_test_devices(
 ) -> DataFrame:
     """Delete the test units from the stored copy of the install id history, and return it."""
     inputs = Inputs(spark, data_dir)
-    history = Warehouse(spark, warehouse_dir).mid_history
-    history.start_from(inputs.table("mid_history"))
+    warehouse = Warehouse(spark, warehouse_dir)
+    seed_history(warehouse, inputs, "mid")
+    history = warehouse.mid_history
     reports = inputs.reports(*DEVICE, "istest_device", dumps=NUMERIC_DUMPS)
     delete_keys(history, flagged_devices(reports))
     return history.read().select(*DEVICE, "pt")

@@ -1,18 +1,20 @@
 """The activation job: from raw dumps to the stored tables, for one day or for many."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firstlight.days import add_days, day_range, in_steps, valid_day
 from firstlight.functions.identifiers import ordered_imeis
-from firstlight.model import DIMENSIONS, HISTORY_KEYS, REPORT
+from firstlight.model import DIMENSIONS, DUMPS, HISTORY_KEYS, REPORT
 from firstlight.operators.columns import pick, union_all, union_shared
-from firstlight.operators.first_seen import recurring_keys
-from firstlight.plans.clean import Dictionaries, clean
+from firstlight.operators.key_filter import possibly_in
+from firstlight.plans.clean import Dictionaries, Rule, clean
 from firstlight.plans.new_devices import new_handsets, new_installs
 from firstlight.plans.published import daily_counts, device_records
 from firstlight.plans.reconcile import compare_totals, describe
@@ -21,29 +23,33 @@ from firstlight.plans.warehouse import Warehouse
 from firstlight.session import concurrently
 from firstlight.sources.delivery import DumpSource, MissingDumpError
 from firstlight.sources.inputs import Inputs
-from firstlight.storage.scratch import staging
+from firstlight.storage.scratch import staging, staging_folder
 
 log = logging.getLogger(__name__)
 
-# How many days of dumps a catch-up cleans in one pass.
+# How many days a catch-up works out in one pass. The stored tables don't depend on it.
 READ_AHEAD_DAYS = 31
 
+_ACTIVATION_TABLES = ("new_devices", "imei_history", "mid_history", "daily_counts")
+
 
 def log_report(report: Row) -> None:
     log.log(logging.INFO if report.within_limit else logging.WARNING, describe(report))
 
 
+def seed_history(warehouse: Warehouse, inputs: Inputs, kind: str) -> None:
+    """Fill the "imei" or "mid" history with the inherited keys, unless it is already in use."""
+    history = warehouse.history(kind)
+    if not history.stored_days():
+        history.write(inputs.complete_table(f"{kind}_history"))
+
+
 def set_up(warehouse: Warehouse, inputs: Inputs) -> None:
-    """Start a warehouse from the inherited key histories. Does nothing the second time."""
-    if warehouse.is_set_up():
-        return
-    imei_history, mid_history = inputs.tables("imei_history", "mid_history")
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.imei_history.write(imei_history),
-        lambda: warehouse.mid_history.write(mid_history),
-    )
-    warehouse.start_on(inputs.first_day)
+    """Start a warehouse on the first day of `inputs`. Does nothing the second time."""
+    if not warehouse.is_set_up():
+        seeds = (partial(seed_history, warehouse, inputs, kind) for kind in HISTORY_KEYS)
+        concurrently(warehouse.spark, *seeds)
+        warehouse.start_on(inputs.first_day)
 
 
 def refuse_inherited(day: str, first_day: str) -> None:
@@ -56,9 +62,10 @@ def refuse_inherited(day: str, first_day: str) -> None:
 class ActivationJob:
     """Counts the activations of `source` into `warehouse`.
 
-    A day is checked only against the stored keys of earlier days and replaces its own part of
-    each table, so any run can be repeated. If `legacy` holds the older system's figures, a day is
-    compared with them before it counts as finished, and `notify` gets the report.
+    A day is checked only against the keys of earlier days and replaces its own part of each table,
+    so any run can be repeated. If `legacy` holds the older system's figures, a day is compared with
+    them before it counts as finished, and `notify` gets the report. `rules` follow the built-in
+    cleaning. A day waits until some dump has got that far, or with `wait_for_all` every input.
     """
 
     source: DumpSource
@@ -66,40 +73,45 @@ class ActivationJob:
     warehouse: Warehouse
     legacy: DataFrame | None = None
     notify: Callable[[Row], None] = log_report
+    rules: Sequence[Rule] = ()
+    wait_for_all: bool = False
 
     def run_day(self, day: str) -> None:
-        """Replace one day in all five tables, and leave the saved progress as it is."""
+        """Replace one day in all five tables. It is finished if all earlier days are.
+
+        What the histories hold of unfinished earlier days can't be trusted, so the keys of those
+        days are taken from their dumps.
+        """
         refuse_inherited(day, self.warehouse.first_day())
-        self.store_detail([day])
-        self.store_activations([day])
+        pending = self._pending(day)
+        with self._delivered([day]) as days:
+            if days:
+                self.store_detail(days)
+                self.store_activations(self.warehouse, days, uncounted=pending[:-1])
+        if pending == days:
+            self._sign_off(days, self._reconcile(self.warehouse, days))
 
     def catch_up(self, to_day: str, read_ahead: int = READ_AHEAD_DAYS) -> list[str]:
         """Finish the days after the last finished one through `to_day`, one by one; return them.
 
-        Progress is saved after each day, so a stopped run resumes with the day it was in. What
-        doesn't depend on the day before is done for up to `read_ahead` days at once: cleaning the
-        dumps, and going through the long key histories.
+        Up to `read_ahead` days are worked out in one pass. Each is then published, reconciled and
+        saved as finished in turn, so a stopped run resumes with the day it was in. A day that isn't
+        delivered yet raises `MissingDumpError` once those before it are finished.
         """
-        pending = self._pending(to_day)
-        for days in in_steps(pending, read_ahead):
-            if len(days) == 1:
-                self._finish_together(days)
-                continue
-            try:
-                self.store_detail(days)
-            except MissingDumpError:
-                # Get as far as the dumps allow; the error comes again on its own day.
-                self.catch_up(days[-1], read_ahead=1)
-            else:
-                self._finish_in_turn(days)
-        return pending
+        with self._delivered(self._pending(to_day)) as delivered:
+            for days in in_steps(delivered, read_ahead):
+                if len(days) == 1:
+                    self._finish_together(days)
+                else:
+                    self._finish_in_turn(days)
+        return delivered
 
     def backfill(self, to_day: str) -> list[str]:
         """`catch_up` in a single pass over all days: the same tables, but saved only at the end."""
-        pending = self._pending(to_day)
-        if pending:
-            self._finish_together(pending)
-        return pending
+        with self._delivered(self._pending(to_day)) as days:
+            if days:
+                self._finish_together(days)
+        return days
 
     def redo_from(self, day: str) -> list[str]:
         """Redo a finished day whose input changed, and all later ones, which depend on it.
@@ -109,88 +121,113 @@ class ActivationJob:
         refuse_inherited(day, self.warehouse.first_day())
         finished = self.warehouse.finished_day()
         if day > finished:
-            return []
+            raise ValueError(f"{day} can't be redone, since only days through {finished} are done")
         self.warehouse.mark_finished(add_days(day, -1))
         return self.backfill(finished)
 
+    def clean_detail(self, days: Sequence[str]) -> DataFrame:
+        """The clean, located reports of `days`. This is the only step that reads dumps."""
+        return clean(unify(self.source.delivery(days)), self.dictionaries, self.rules)
+
     def store_detail(self, days: Sequence[str]) -> None:
-        """Replace `days` in the clean detail table. This is the only step that reads dumps."""
-        detail = clean(unify(self.source.delivery(days)), self.dictionaries)
-        self.warehouse.detail.replace(detail, days)
+        self.warehouse.detail.replace(self.clean_detail(days), days)
 
     def store_activations(
-        self, days: Sequence[str], known: Mapping[str, DataFrame] | None = None
+        self,
+        target: Warehouse,
+        days: Sequence[str],
+        detail: DataFrame | None = None,
+        uncounted: Sequence[str] = (),
     ) -> None:
-        """Replace successive `days` in the other four tables, working from the stored detail.
+        """Replace `days` in the four tables of `target` that follow from their stored `detail`.
 
-        `known` may stand in for the stored "imei" and "mid" keys of all earlier days.
+        That is by default the warehouse's own. `uncounted` are the unfinished days before them.
         """
-        warehouse = self.warehouse
-        detail, known = warehouse.detail.read(days), known or self._keys_before(days[0])
+        detail = self.warehouse.detail.read(days) if detail is None else detail
+        known = partial(self._earlier_keys, detail.withColumns(ordered_imeis()), days, uncounted)
 
         def store_handsets() -> DataFrame:
-            warehouse.new_devices.replace(device_records(new_handsets(detail, known["imei"])), days)
-            return warehouse.new_devices.read(days)
+            target.new_devices.replace(device_records(new_handsets(detail, known("imei"))), days)
+            return target.new_devices.read(days)
 
         def find_installs() -> DataFrame:
-            return new_installs(pick(detail, (*REPORT, *DIMENSIONS, "mid")), known["mid"])
+            return new_installs(pick(detail, (*REPORT, *DIMENSIONS, "mid")), known("mid"))
 
-        with staging(warehouse.spark) as stage:
+        with staging(target.spark) as stage:
             handsets, installs = concurrently(
-                warehouse.spark, store_handsets, lambda: stage(find_installs())
+                target.spark, store_handsets, lambda: stage(find_installs())
             )
             concurrently(
-                warehouse.spark,
-                lambda: warehouse.daily_counts.replace(daily_counts(handsets, installs), days),
-                lambda: warehouse.imei_history.replace(handsets, days),
-                lambda: warehouse.mid_history.replace(installs, days),
+                target.spark,
+                lambda: target.daily_counts.replace(daily_counts(handsets, installs), days),
+                lambda: target.imei_history.replace(handsets, days),
+                lambda: target.mid_history.replace(installs, days),
             )
 
-    def reconcile(self, days: Sequence[str]) -> None:
-        """Store and announce one report per day. A day over the limit doesn't stop the run."""
-        if self.legacy is None:
-            return
-        counts, reports = self.warehouse.daily_counts, self.warehouse.reconciliation
-        reports.replace(compare_totals(counts.read(days), self.legacy, days), days)
-        for report in sorted(reports.read(days).collect()):
-            self.notify(report)
+    def _earlier_keys(
+        self, reports: DataFrame, days: Sequence[str], uncounted: Sequence[str], kind: str
+    ) -> DataFrame:
+        """The keys of other, earlier days that `reports` may show. The rest is never shuffled."""
+        stored = self.warehouse.history(kind).before(days[-1])
+        keys = stored.where(~F.col("pt").isin(*days, *uncounted))
+        if uncounted:
+            keys = union_shared([keys, self.clean_detail(uncounted).withColumns(ordered_imeis())])
+        return possibly_in(keys, reports, HISTORY_KEYS[kind])
 
     def _finish_together(self, days: Sequence[str]) -> None:
         self.store_detail(days)
-        self.store_activations(days)
-        self._sign_off(days)
+        self.store_activations(self.warehouse, days)
+        self._sign_off(days, self._reconcile(self.warehouse, days))
 
     def _finish_in_turn(self, days: Sequence[str]) -> None:
-        """Finish days whose detail is stored, each against the keys stored before it."""
-        warehouse = self.warehouse
-        reports = warehouse.detail.read(days).withColumns(ordered_imeis())
-        with staging(warehouse.spark) as stage:
-            recurring = {
-                kind: stage(recurring_keys(keys, reports, HISTORY_KEYS[kind]))
-                for kind, keys in self._keys_before(days[0]).items()
-            }
-            for done, day in enumerate(days):
-                known = {
-                    kind: union_shared([keys, warehouse.history(kind).read(days[:done])])
-                    for kind, keys in recurring.items()
-                }
-                self.store_activations([day], known)
-                self._sign_off([day])
-
-    def _sign_off(self, days: Sequence[str]) -> None:
-        self.reconcile(days)
+        """Work out all `days` in a draft, so that finishing one only takes copying its rows."""
+        try:
+            self.store_detail(days)
+        except MissingDumpError:
+            # Get as far as the dumps allow; the error comes again on its own day.
+            self.catch_up(days[-1], read_ahead=1)
+            return
+        with staging_folder(self.warehouse.spark) as folder:
+            draft = Warehouse(self.warehouse.spark, folder)
+            self.store_activations(draft, days)
+            reports = self._reconcile(draft, days)
+            tables = (*_ACTIVATION_TABLES, "reconciliation") if reports else _ACTIVATION_TABLES
+            for day in days:
+                self.warehouse.take_over(draft, tables, [day])
+                self._sign_off([day], [report for report in reports if report.pt == day])
+
+    def _reconcile(self, target: Warehouse, days: Sequence[str]) -> list[Row]:
+        """Store and return one report per day. A day over the limit doesn't stop the run."""
+        if self.legacy is None:
+            return []
+        compared = compare_totals(target.daily_counts.read(days), self.legacy, days)
+        target.reconciliation.replace(compared, days)
+        return sorted(target.reconciliation.read(days).collect())
+
+    def _sign_off(self, days: Sequence[str], reports: Sequence[Row]) -> None:
+        for report in reports:
+            try:
+                self.notify(report)
+            except Exception:
+                log.exception("the reconciliation of %s is stored but couldn't be sent", report.pt)
         self.warehouse.mark_finished(days[-1])
         log.info("finished all days through %s", days[-1])
 
-    def _keys_before(self, day: str) -> dict[str, DataFrame]:
-        return {kind: self.warehouse.history(kind).before(day) for kind in HISTORY_KEYS}
+    @contextmanager
+    def _delivered(self, days: list[str]) -> Iterator[list[str]]:
+        """Gives those of `days` before the first that has to wait, and then raises for that one."""
+        for day, inputs in self.source.awaited(days).items():
+            if inputs and (self.wait_for_all or set(DUMPS) <= set(inputs)):
+                yield days[: days.index(day)]
+                raise MissingDumpError(f"{day} still awaits {', '.join(inputs)}")
+        yield days
 
     def _pending(self, to_day: str) -> list[str]:
         return day_range(add_days(self.warehouse.finished_day(), 1), to_day)
 
 
 def run_summary(warehouse: Warehouse, days: Sequence[str]) -> DataFrame:
-    """What the stored tables hold for each reconciled one of `days`, and how far the job is."""
+    """What the stored tables hold for each of `days` that any has, and how far the job is."""
     counts = warehouse.daily_counts.read(days)
     amounts = {
         "detail_rows": (warehouse.detail.read(days), F.lit(1)),

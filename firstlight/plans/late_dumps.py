@@ -12,10 +12,14 @@ from firstlight.storage.scratch import cut_lineage
 
 
 def absorb_late_dump(job: ActivationJob, day: str, shown_days: Sequence[str]) -> DataFrame:
-    """Redo `day` and all later days; return the stored totals of `shown_days` before and after."""
+    """Redo `day` and all later days; return the stored totals of `shown_days` before and after.
+
+    A dump whose day isn't finished yet is not late, and changes nothing here.
+    """
     counts = job.warehouse.daily_counts
     before = cut_lineage(_totals(counts, shown_days, "before"))
-    job.redo_from(day)
+    if day <= job.warehouse.finished_day():
+        job.redo_from(day)
     return (
         day_rows(counts.spark, shown_days)
         .join(before, "pt", "left")

@@ -76,4 +76,4 @@ def paired_counts(handsets: DataFrame, installs: DataFrame) -> DataFrame:
 
 def _flag_text(flag: str) -> Column:
     """Only an explicit 0 reads "FALSE"; a missing flag reads "TRUE"."""
-    return F.upper((~F.col(flag).eqNullSafe(0)).cast("string"))
+    return F.when(F.col(flag) == 0, "FALSE").otherwise("TRUE")

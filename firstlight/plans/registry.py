@@ -7,10 +7,11 @@ from pyspark.sql.types import LongType
 from firstlight.model import DEVICE, REPORT
 from firstlight.operators.columns import packed
 from firstlight.operators.dedup import aggregate_per_key
-from firstlight.sources.inputs import Inputs, days_of
+from firstlight.plans.ledger import unmerged
+from firstlight.sources.inputs import Inputs
 from firstlight.sources.schemas import text_schema
-from firstlight.storage.scratch import new_folder
-from firstlight.storage.snapshot_table import SnapshotTable
+from firstlight.storage.scratch import new_folder, staging
+from firstlight.storage.upsert_table import UpsertTable
 
 _FIRST = (*REPORT, "origin_version")
 _LAST = (*REPORT, "origin_version", "ip", "brands", "language")
@@ -30,33 +31,31 @@ class DeviceRegistry:
     """Stores each device's first and last report whole, so deliveries can come in any order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, _SCHEMA)
+        self.table = UpsertTable(spark, path, _SCHEMA, DEVICE, ["reports"])
 
     def merge(self, reports: DataFrame) -> list[str]:
-        """Merge a delivery of whole days, and return those that were not merged before."""
-        merged = self._table.notes().get("days", [])
-        new_days = sorted(set(days_of(reports)) - set(merged))
-        if not new_days:
+        """Merge a delivery of whole dumps, and return the days of those not merged before.
+
+        Only the devices that the delivery shows are shuffled and written.
+        """
+        new = unmerged(reports, self.table.notes().get("dumps", {}))
+        if not new.days:
             return []
         entries = (
-            reports.where(F.col("pt").isin(new_days))
-            .dropna(subset=list(DEVICE))
+            new.reports.dropna(subset=list(DEVICE))
             .select(*REGISTRY_INPUT)
             .distinct()
             .select(*DEVICE, packed(_FIRST), packed(_LAST), F.lit(1))
+            .toDF(*_SCHEMA.names)
         )
-        registry = aggregate_per_key(
-            self._table.read().union(entries),
-            DEVICE,
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("reports").alias("reports"),
-        )
-        self._table.commit(registry, days=sorted(merged + new_days))
-        return new_days
+        with staging(self.table.spark) as stage:
+            shown = stage(_combined(entries))
+            updated = _combined(self.table.look_up(shown, DEVICE).unionByName(shown))
+            self.table.upsert(updated, dumps=new.ledger)
+        return new.days
 
     def read(self) -> DataFrame:
-        return self._table.read().selectExpr(
+        return self.table.read().selectExpr(
             *DEVICE,
             "first.pt AS first_pt",
             "first.origin_version AS first_version",
@@ -69,10 +68,20 @@ class DeviceRegistry:
         )
 
 
+def _combined(entries: DataFrame) -> DataFrame:
+    return aggregate_per_key(
+        entries,
+        DEVICE,
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("reports").alias("reports"),
+    )
+
+
 def update_device_registry(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the delivered days that the stored registry lacks into it, and return it."""
+    """Merge the delivered dumps that the stored registry lacks into it, and return it."""
     registry = DeviceRegistry(spark, output_dir or new_folder(spark, "registry"))
     registry.merge(Inputs(spark, data_dir).reports(*REGISTRY_INPUT))
     return registry.read()

@@ -6,15 +6,16 @@ Calls that store tables put them in `warehouse_dir`, or else in the cluster's sh
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.model import DEVICE, DIMENSIONS, FIRST_DAY, REPORT
+from firstlight.model import DEVICE, DIMENSIONS, FIRST_DAY, HISTORY_KEYS, REPORT
 from firstlight.operators.columns import pick
 from firstlight.plans.clean import Dictionaries, clean
-from firstlight.plans.job import ActivationJob, refuse_inherited, set_up
+from firstlight.plans.job import ActivationJob, refuse_inherited, seed_history, set_up
 from firstlight.plans.new_devices import activations, new_devices, new_handsets, new_installs
 from firstlight.plans.published import device_records, paired_counts
 from firstlight.plans.unify import unify
 from firstlight.plans.warehouse import NEW_DEVICES, Warehouse
 from firstlight.session import concurrently
+from firstlight.sources.delivery import MissingDumpError
 from firstlight.sources.inputs import Inputs
 from firstlight.storage.scratch import cut_lineage
 
@@ -72,7 +73,14 @@ def daily_activation_run(
     """Store all five tables for one day and return its activation counts."""
     inputs = Inputs(spark, data_dir)
     refuse_inherited(day, inputs.first_day)
-    return _run(inputs, warehouse_dir, [day])
+    job = _prepared_job(inputs, warehouse_dir)
+    try:
+        job.run_day(day)
+    except MissingDumpError:
+        # Tables without any report have nothing to wait for, and no activations.
+        if inputs.delivered_days():
+            raise
+    return job.warehouse.daily_counts.read([day])
 
 
 def activation_backfill(
@@ -80,7 +88,16 @@ def activation_backfill(
 ) -> DataFrame:
     """Store all five tables for all delivered days in one pass and return the counts."""
     inputs = Inputs(spark, data_dir)
-    return _run(inputs, warehouse_dir, inputs.open_days())
+    job, days = concurrently(spark, lambda: _prepared_job(inputs, warehouse_dir), inputs.open_days)
+    warehouse = job.warehouse
+    if days:
+        if warehouse.finished_day() > days[-1]:
+            raise ValueError(f"{warehouse.root} is finished beyond the last day of {data_dir}")
+        warehouse.start_on(warehouse.first_day())
+        job.backfill(days[-1])
+        for history in map(warehouse.history, HISTORY_KEYS):
+            history.clear([day for day in history.stored_days() if day > days[-1]])
+    return warehouse.daily_counts.read(days)
 
 
 def pair_imei_and_mid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,21 +110,20 @@ def _job(inputs: Inputs, warehouse_dir: str | None) -> ActivationJob:
     return ActivationJob(inputs, Dictionaries.read(inputs), Warehouse(inputs.spark, warehouse_dir))
 
 
-def _run(inputs: Inputs, warehouse_dir: str | None, days: list[str]) -> DataFrame:
-    job = _job(inputs, warehouse_dir)
-    if days:
-        concurrently(
-            inputs.spark, lambda: set_up(job.warehouse, inputs), lambda: job.store_detail(days)
-        )
-        job.store_activations(days)
-    return job.warehouse.daily_counts.read(days)
+def _prepared_job(inputs: Inputs, warehouse_dir: str | None) -> ActivationJob:
+    warehouse = Warehouse(inputs.spark, warehouse_dir)
+    job, _ = concurrently(
+        inputs.spark, lambda: _job(inputs, warehouse.root), lambda: set_up(warehouse, inputs)
+    )
+    return job
 
 
 def _extend_history(
     inputs: Inputs, warehouse_dir: str | None, kind: str, new_keys: DataFrame
 ) -> DataFrame:
-    history = Warehouse(inputs.spark, warehouse_dir).history(kind)
-    inherited = inputs.table(f"{kind}_history")
-    days, _ = concurrently(inputs.spark, inputs.open_days, lambda: history.start_from(inherited))
-    history.replace(new_keys, days)
-    return history.read(days)
+    warehouse = Warehouse(inputs.spark, warehouse_dir)
+    days, _ = concurrently(
+        inputs.spark, inputs.open_days, lambda: seed_history(warehouse, inputs, kind)
+    )
+    warehouse.history(kind).replace(new_keys, days)
+    return warehouse.history(kind).read(days)

@@ -1,5 +1,6 @@
 """Step 1: give every report its location and unite the four dump layouts."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from firstlight.model import ADDRESS, DIMENSIONS, LOCATION, LOOKUP_KEY, PROTOCOL
 from firstlight.operators.columns import packed, pick, require_columns, union_shared
 from firstlight.operators.dedup import aggregate_per_key, first_per_key
 from firstlight.operators.joins import join_salted
-from firstlight.sources.delivery import Delivery
+from firstlight.sources.delivery import Delivery, Gap, refuse_gaps
 from firstlight.sources.inputs import Inputs
 from firstlight.sources.schemas import dump_table
 
@@ -36,13 +37,15 @@ def unify(delivery: Delivery, columns: Iterable[str] | None = None) -> DataFrame
 
     Reports without a lookup are left out and copies stay. `feed` and `id` are kept, since they
     decide which report of a device counts. With `columns`, nothing else is read or shuffled.
+    Sharing goes day by day, so a day's rows are the same whichever days are read with it.
     """
     needed = REQUIRED_COLUMNS if columns is None else frozenset(columns)
     _check_layouts(delivery, needed)
     if columns is not None:
         delivery = delivery.narrowed(sorted(needed))
     located = attach_locations(reports_by_protocol(delivery), delivery.lookups)
-    return union_shared([located, harmonise_types(delivery.dumps["open"])])
+    united = union_shared([located, harmonise_types(delivery.dumps["open"])])
+    return _without_unshared(united, delivery.gaps)
 
 
 def harmonise_types(reports: DataFrame) -> DataFrame:
@@ -88,10 +91,25 @@ def summarise_lookups(lookups: DataFrame) -> DataFrame:
 
 def _check_layouts(delivery: Delivery, needed: frozenset[str]) -> None:
     of_location = needed.intersection(LOCATION)
-    require_columns(delivery.lookups, {*LOOKUP_KEY, "id", *of_location}, "device_geo")
+    required = {"device_geo": (delivery.lookups, {*LOOKUP_KEY, "id", *of_location})}
     for dump, frame in delivery.dumps.items():
         own = needed - of_location if dump in PROTOCOLS else needed
-        require_columns(frame, {*REPORT, *ADDRESS, *own}, dump_table(dump))
+        required[dump_table(dump)] = frame, {*REPORT, *ADDRESS, *own}
+    for table, (frame, columns) in required.items():
+        refuse_gaps(delivery.gaps, table, columns)
+        require_columns(frame, columns, table)
+
+
+def _without_unshared(reports: DataFrame, gaps: Iterable[Gap]) -> DataFrame:
+    """Blank out a column on the days on which any dump lacks it."""
+    days = defaultdict(set)
+    for gap in gaps:
+        days[gap.column].add(gap.day)
+    return reports.withColumns({
+        name: F.when(~F.col("pt").isin(sorted(days[name])), F.col(name))
+        for name in reports.columns
+        if name in days
+    })
 
 
 def unify_device_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,57 @@
 """The raw rows that the activation job works on, wherever they were read from."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
-from firstlight.model import LOOKUP_KEY, REPORT
-from firstlight.operators.columns import pick
+from firstlight.model import DUMPS, LOOKUP_KEY, PROTOCOLS, REPORT, STANDARD_NAMES
+from firstlight.operators.columns import MissingColumnsError, pick
+from firstlight.sources.schemas import SCHEMAS
+
+# What arrives for each day: the four dumps, and the location lookups of three of them.
+DAILY_INPUTS = (*DUMPS, *(f"geo_{protocol}" for protocol in PROTOCOLS))
 
 
 class MissingDumpError(FileNotFoundError):
     """A dump has not arrived at all for a requested day."""
 
 
+class Gap(NamedTuple):
+    """A column, by its standard name, that some of a table's files of one day lack."""
+
+    table: str
+    day: str
+    column: str
+
+
+def gaps_in(table: str, days: Iterable[str], present: Collection[str]) -> set[Gap]:
+    absent = [STANDARD_NAMES.get(n, n) for n in SCHEMAS[table].names if n not in present]
+    return {Gap(table, day, column) for day in days for column in absent}
+
+
+def refuse_gaps(gaps: Iterable[Gap], table: str, required: Collection[str]) -> None:
+    fatal = sorted(gap for gap in gaps if gap.table == table and gap.column in required)
+    if fatal:
+        columns = ", ".join(gap.column for gap in fatal if gap.day == fatal[0].day)
+        raise MissingColumnsError(f"{table} lacks required columns: {columns} on {fatal[0].day}")
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """Reports by dump, and their location lookups: standard column names, raw values."""
+    """Reports by dump, and their location lookups: standard column names, raw values.
+
+    Where layouts change from day to day, the frames hold nulls and `gaps` tells which.
+    """
 
     dumps: Mapping[str, DataFrame]
     lookups: DataFrame
+    gaps: Collection[Gap] = ()
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Delivery":
         dumps = {dump: change(frame) for dump, frame in self.dumps.items()}
-        return Delivery(dumps, change(self.lookups))
+        return Delivery(dumps, change(self.lookups), self.gaps)
 
     def narrowed(self, columns: Iterable[str]) -> "Delivery":
         """Only `columns`, and what it takes to order and locate the reports."""
@@ -34,3 +62,6 @@ class Delivery:
 class DumpSource(Protocol):
     def delivery(self, days: Sequence[str]) -> Delivery:
         """What was delivered on `days`."""
+
+    def awaited(self, days: Sequence[str]) -> dict[str, list[str]]:
+        """For each of `days`, those of the `DAILY_INPUTS` that haven't delivered it yet."""

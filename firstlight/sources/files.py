@@ -1,23 +1,72 @@
 """Reading files with a declared schema, in any of Spark's self-describing formats."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+import re
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import partial
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from firstlight.session import concurrently
+from firstlight.storage.scratch import cut_lineage
 
 # Spark 4 ships its Avro support in the core jars; only the short name needs an extra package.
 _PROVIDERS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 
+# The files of one Spark write carry its id in their names, and all have the same columns.
+_FILE_OF_A_WRITE = re.compile(r"part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$")
+
 
 def provider(file_format: str) -> str:
     """What to pass to Spark's `format()` for "parquet", "orc", "avro" and so on."""
     return _PROVIDERS.get(file_format, file_format)
 
 
-def present_part(
-    spark: SparkSession, path: str, declared: StructType, file_format: str
-) -> StructType:
-    """The columns of `declared` that the files at `path` have, in whatever case.
+def files_of(frame: DataFrame) -> list[str]:
+    return sorted(map(unquote, frame.inputFiles()))
+
+
+def partition_values(file: str) -> dict[str, str]:
+    """The `name=value` folders in a file's path."""
+    return dict(re.findall(r"/(\w+)=([^/]*)(?=/)", file))
+
+
+def files_by_layout(
+    spark: SparkSession, files: Iterable[str], file_format: str
+) -> dict[frozenset[str], list[str]]:
+    """`files` grouped by the columns that they or their folders have, named in lower case.
+
+    Spark takes a dataset's layout from one file, and reads what another lacks as silent nulls.
+    """
+    writes = defaultdict(list)
+    for file in files:
+        writes[_FILE_OF_A_WRITE.sub(r"\1", file)].append(file)
+
+    def columns_of(file: str) -> frozenset[str]:
+        stored = spark.read.load(file, provider(file_format)).columns
+        return frozenset(name.lower() for name in (*stored, *partition_values(file)))
+
+    layouts = concurrently(spark, *(partial(columns_of, alike[0]) for alike in writes.values()))
+    grouped = defaultdict(list)
+    for layout, alike in zip(layouts, writes.values()):
+        grouped[layout] += alike
+    return grouped
+
+
+def read_dictionary(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Files of two columns, key then value, as (`line_no`, `dict_key`, `dict_value`).
 
-    Reading with the whole declared schema would turn a missing column into silent nulls.
+    Lines are numbered as they stand, file after file by name. A hand-kept list fits in one task.
     """
-    stored = {name.lower() for name in spark.read.format(provider(file_format)).load(path).columns}
-    return StructType([field for field in declared if field.name in stored])
+    lines = spark.read.load(path, provider(file_format))
+    if len(lines.columns) != 2:
+        raise ValueError(f"{path} should hold a key and a value, not {', '.join(lines.columns)}")
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    placed = lines.select(place, "*").toDF("place", "dict_key", "dict_value")
+    line_no = F.row_number().over(Window.orderBy("place")).cast("long").alias("line_no")
+    texts = (F.col(name).cast("string") for name in ("dict_key", "dict_value"))
+    return cut_lineage(placed.select(line_no, *texts))

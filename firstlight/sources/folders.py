@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from firstlight.model import DUMPS, FEEDS, PROTOCOLS, STANDARD_NAMES
 from firstlight.operators.calendar import day_rows
-from firstlight.operators.columns import shared_names, union_all, union_shared
+from firstlight.operators.columns import shared_names, union_all, union_any, union_shared
 from firstlight.session import concurrently
-from firstlight.sources.delivery import Delivery, MissingDumpError
-from firstlight.sources.files import present_part, provider
+from firstlight.sources.delivery import DAILY_INPUTS, Delivery, MissingDumpError, gaps_in
+from firstlight.sources.files import files_by_layout, files_of, provider
 from firstlight.sources.schemas import SCHEMAS, dump_table
 from firstlight.storage.filesystem import exists
 
@@ -27,7 +27,7 @@ _INVENTORY = (
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder that exists, with the declared columns that its files have."""
+    """A folder that exists, with the declared columns that all of its files have."""
 
     day: str
     feed: str
@@ -61,10 +61,41 @@ class DumpFolders:
         return found
 
     def read(self, folders: Sequence[Folder]) -> DataFrame:
-        """Unite `folders` on their shared columns, named in lower case, plus `feed` and `pt`.
+        """Unite each day's `folders` on their shared columns, in lower case, plus `feed` and `pt`.
 
-        Folders of one feed and layout share a scan, so the plan doesn't grow with the days.
+        A column that only some days keep is null on the others.
         """
+        return union_any(map(self._read_alike, _by_day_layout(folders)))
+
+    def dump(self, dump: str, days: Sequence[str]) -> DataFrame:
+        """All feeds of one dump that arrived on `days`."""
+        return self.read(self.find(days, FEEDS[dump], dump_table(dump)))
+
+    def lookups(self, days: Sequence[str]) -> DataFrame:
+        """The location lookups of `days`. Every protocol must have its folder on every day."""
+        return self._read_lookups(self._find_lookups(days))
+
+    def delivery(self, days: Sequence[str]) -> Delivery:
+        found = {dump_table(d): self.find(days, FEEDS[d], dump_table(d)) for d in DUMPS}
+        found["device_geo"] = self._find_lookups(days)
+        gaps = {
+            gap
+            for table, folders in found.items()
+            for folder in folders
+            for gap in gaps_in(table, [folder.day], (*folder.schema.names, "feed", "protocol", "pt"))
+        }
+        dumps = {dump: self.read(found[dump_table(dump)]) for dump in DUMPS}
+        raw = Delivery(dumps, self._read_lookups(found["device_geo"]), gaps)
+        return raw.transform(lambda frame: frame.withColumnsRenamed(STANDARD_NAMES))
+
+    def awaited(self, days: Sequence[str]) -> dict[str, list[str]]:
+        def has_arrived(name: str, day: str) -> bool:
+            return any(exists(self.spark, self._path(day, feed)) for feed in FEEDS.get(name, [name]))
+
+        return {day: [name for name in DAILY_INPUTS if not has_arrived(name, day)] for day in days}
+
+    def _read_alike(self, folders: Sequence[Folder]) -> DataFrame:
+        """Folders of one feed and layout share a scan, so the plan doesn't grow with the days."""
         alike = defaultdict(list)
         for folder in folders:
             alike[folder.feed, folder.schema].append(folder.path)
@@ -75,29 +106,25 @@ class DumpFolders:
             for (feed, schema), paths in alike.items()
         ])
 
-    def dump(self, dump: str, days: Sequence[str]) -> DataFrame:
-        """All feeds of one dump that arrived on `days`."""
-        return self.read(self.find(days, FEEDS[dump], dump_table(dump)))
-
-    def lookups(self, days: Sequence[str]) -> DataFrame:
-        """The location lookups of `days`. Every protocol must have its folder on every day."""
-        return union_shared([
-            self.read(self.find(days, [f"geo_{protocol}"], "device_geo"))
-            .drop("feed")
-            .withColumn("protocol", F.lit(protocol))
-            for protocol in PROTOCOLS
-        ])
+    def _find_lookups(self, days: Sequence[str]) -> list[Folder]:
+        return [each for name in PROTOCOLS for each in self.find(days, [f"geo_{name}"], "device_geo")]
 
-    def delivery(self, days: Sequence[str]) -> Delivery:
-        raw = Delivery({dump: self.dump(dump, days) for dump in DUMPS}, self.lookups(days))
-        return raw.transform(lambda frame: frame.withColumnsRenamed(STANDARD_NAMES))
+    def _read_lookups(self, folders: Sequence[Folder]) -> DataFrame:
+        protocol = F.replace("feed", F.lit("geo_"))
+        return self.read(folders).withColumn("protocol", protocol).drop("feed")
 
     def _probe(self, day: str, feed: str, table: str) -> Folder | None:
-        path = f"{self.root}/{self._layout_of(feed).format(day=day)}"
+        path, declared = self._path(day, feed), SCHEMAS[table]
         if not exists(self.spark, path):
             return None
-        schema = present_part(self.spark, path, SCHEMAS[table], self.file_format)
-        return Folder(day, feed, path, schema)
+        files = files_of(self.spark.read.load(path, provider(self.file_format), declared))
+        if not files:
+            raise MissingDumpError(f"{path} has no files yet")
+        shared = frozenset.intersection(*files_by_layout(self.spark, files, self.file_format))
+        return Folder(day, feed, path, StructType([f for f in declared if f.name in shared]))
+
+    def _path(self, day: str, feed: str) -> str:
+        return f"{self.root}/{self._layout_of(feed).format(day=day)}"
 
     def _layout_of(self, feed: str) -> str:
         return self.layout.replace("{feed}", self.folder_names.get(feed, feed))
@@ -114,15 +141,20 @@ def feed_inventory(source: DumpFolders, days: Sequence[str], dump: str = "v4") -
     Tells whether the folder was found, counts its rows and its null and empty IMEIs, and tells
     whether the day's union kept `battery`, which older feeds lack.
     """
-    by_day = defaultdict(list)
-    for folder in source.find(days, FEEDS[dump], dump_table(dump)):
-        by_day[folder.day].append(folder)
-    by_columns = defaultdict(list)
-    for folders in by_day.values():
-        by_columns[tuple(shared_names(folder.schema.names for folder in folders))] += folders
-    if not by_columns:
+    groups = _by_day_layout(source.find(days, FEEDS[dump], dump_table(dump)))
+    if not groups:
         return source.spark.createDataFrame([], _INVENTORY)
-    return union_all(_inventory(source, folders, FEEDS[dump]) for folders in by_columns.values())
+    return union_all(_inventory(source, folders, FEEDS[dump]) for folders in groups)
+
+
+def _by_day_layout(folders: Sequence[Folder]) -> list[list[Folder]]:
+    """The folders of those days together whose own folders share the same columns."""
+    by_day, by_columns = defaultdict(list), defaultdict(list)
+    for folder in folders:
+        by_day[folder.day].append(folder)
+    for of_day in by_day.values():
+        by_columns[tuple(shared_names(folder.schema.names for folder in of_day))] += of_day
+    return list(by_columns.values())
 
 
 def _inventory(source: DumpFolders, folders: list[Folder], feeds: Sequence[str]) -> DataFrame:

@@ -1,26 +1,38 @@
 """The input tables as one dataset each, at `<root>/<table>.<format>`."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.days import day_range
-from firstlight.model import DUMPS, FIRST_DAY, STANDARD_NAMES
+from firstlight.model import DUMPS, FIRST_DAY, LOCATION, LOOKUP_KEY, STANDARD_NAMES
 from firstlight.operators.columns import pick, require_columns, union_all
 from firstlight.session import concurrently
-from firstlight.sources.delivery import Delivery
-from firstlight.sources.files import present_part, provider
+from firstlight.sources.delivery import DAILY_INPUTS, Delivery, Gap, gaps_in, refuse_gaps
+from firstlight.sources.files import (
+    files_by_layout,
+    files_of,
+    partition_values,
+    provider,
+    read_dictionary,
+)
 from firstlight.sources.schemas import SCHEMAS, dump_table
 
 
+class _Table(NamedTuple):
+    rows: DataFrame
+    gaps: Collection[Gap] = ()
+
+
 class Inputs:
     """Opens input tables on demand. A dataset is a file or a folder, best partitioned by `pt`.
 
     A table's files are listed once, so it takes `reopened` to see files that landed since.
-    `first_day` is the first day that the inherited key histories don't cover.
+    Layouts may change from file to file. `first_day` is the first day that the inherited key
+    histories don't cover.
     """
 
     def __init__(
@@ -34,7 +46,8 @@ class Inputs:
         self.root = root.rstrip("/")
         self.file_format = file_format
         self.first_day = first_day
-        self._opened: dict[str, DataFrame] = {}
+        self._listed: dict[str, DataFrame] = {}
+        self._opened: dict[tuple[str, ...], _Table] = {}
 
     def reopened(self) -> Self:
         return type(self)(self.spark, self.root, self.file_format, self.first_day)
@@ -44,14 +57,15 @@ class Inputs:
 
     def tables(self, *names: str) -> list[DataFrame]:
         """The named tables under their own column names."""
-        unopened = [name for name in names if name not in self._opened]
-        frames = concurrently(self.spark, *(partial(self._open, name) for name in unopened))
-        self._opened.update(zip(unopened, frames))
-        return [self._opened[name] for name in names]
+        return [table.rows for table in self._open_all(names)]
 
     def table(self, name: str) -> DataFrame:
         return self.tables(name)[0]
 
+    def complete_table(self, name: str) -> DataFrame:
+        """A table that must have all of its declared columns on every day."""
+        return self._checked(name, SCHEMAS[name].names)
+
     def as_stored(self, name: str) -> DataFrame:
         """A table with the schema of its files, undeclared columns included."""
         return self.spark.read.load(self.path(name), provider(self.file_format))
@@ -65,13 +79,12 @@ class Inputs:
 
     def reports(self, *columns: str, dumps: Sequence[str] = DUMPS) -> DataFrame:
         """Raw values of all rows of `dumps`, located or not, copies included."""
-        return union_all(
-            pick(require_columns(frame, columns, dump_table(dump)), columns)
-            for dump, frame in self.dumps(dumps).items()
-        )
+        names = [dump_table(dump) for dump in dumps]
+        self._open_all(names)
+        return union_all(pick(self._checked(name, columns), columns) for name in names)
 
     def lookups(self) -> DataFrame:
-        return self.table("device_geo").withColumnsRenamed(STANDARD_NAMES)
+        return self._checked("device_geo", (*LOOKUP_KEY, "id", *LOCATION))
 
     def places(self, *columns: str) -> DataFrame:
         """Every row that states a location: the lookups and the reports of outside firms."""
@@ -79,21 +92,32 @@ class Inputs:
 
     def delivery(self, days: Sequence[str] | None = None) -> Delivery:
         """What was delivered on `days`, or on all days."""
-        self.tables("device_geo", *map(dump_table, DUMPS))
-        whole = Delivery(self.dumps(), self.lookups())
-        if days is None:
-            return whole
-        on_days = F.col("pt").isin(*days)
-        return whole.transform(lambda frame: frame.where(on_days))
+        *dumps, lookups = tables = self._open_all([*map(dump_table, DUMPS), "device_geo"], days)
+        gaps = {gap for table in tables for gap in table.gaps if days is None or gap.day in days}
+        whole = Delivery({dump: table.rows for dump, table in zip(DUMPS, dumps)}, lookups.rows, gaps)
+        on_days = F.lit(True) if days is None else F.col("pt").isin(*days)
+        return whole.transform(lambda rows: rows.where(on_days).withColumnsRenamed(STANDARD_NAMES))
+
+    def awaited(self, days: Sequence[str]) -> dict[str, list[str]]:
+        """For each day, the inputs that end before it. An empty day before the end is delivered."""
+        if not days:
+            return {}
+        arrivals = union_all([
+            *(self._list(dump_table(d)).select(F.lit(d).alias("input"), "pt") for d in DUMPS),
+            self._list("device_geo").selectExpr("'geo_' || protocol AS input", "pt"),
+        ])
+        last = dict(sorted(arrivals.where(F.col("pt") >= days[0]).dropna().distinct().collect()))
+        return {day: [name for name in DAILY_INPUTS if last.get(name, "") < day] for day in days}
 
     def history(self, kind: str) -> DataFrame:
         """The finished days of the inherited "imei" or "mid" history, without its strays."""
-        return self.table(f"{kind}_history").where(F.col("pt") < self.first_day)
+        return self.complete_table(f"{kind}_history").where(F.col("pt") < self.first_day)
 
     def dictionary(self, name: str) -> DataFrame:
-        """A dictionary's lines as (`line_no`, `dict_key`, `dict_value`)."""
-        lines = require_columns(self.table(name), SCHEMAS[name].names, name)
-        return lines.toDF("line_no", "dict_key", "dict_value")
+        """A dictionary's lines as (`line_no`, `dict_key`, `dict_value`), numbered if need be."""
+        if "line_no" not in self.table(name).columns:
+            return read_dictionary(self.spark, self.path(name), self.file_format)
+        return self.complete_table(name).toDF("line_no", "dict_key", "dict_value")
 
     def delivered_days(self, dumps: Sequence[str] = DUMPS) -> list[str]:
         """The days that have reports, in order."""
@@ -104,18 +128,57 @@ class Inputs:
         delivered = self.delivered_days()
         return day_range(self.first_day, delivered[-1]) if delivered else []
 
-    def _open(self, name: str) -> DataFrame:
-        path = self.path(name)
-        schema = present_part(self.spark, path, SCHEMAS[name], self.file_format)
-        return self.spark.read.load(path, provider(self.file_format), schema)
+    def _checked(self, name: str, required: Collection[str]) -> DataFrame:
+        """A table under the standard names, which has the `required` columns on every day."""
+        rows, gaps = self._open(name)
+        refuse_gaps(gaps, name, required)
+        return require_columns(rows.withColumnsRenamed(STANDARD_NAMES), required, name)
+
+    def _list(self, name: str) -> DataFrame:
+        if name not in self._listed:
+            reader = self.spark.read.schema(SCHEMAS[name])
+            self._listed[name] = reader.load(self.path(name), provider(self.file_format))
+        return self._listed[name]
+
+    def _open_all(self, names: Sequence[str], days: Sequence[str] | None = None) -> list[_Table]:
+        return concurrently(self.spark, *(partial(self._open, name, days) for name in names))
+
+    def _open(self, name: str, days: Sequence[str] | None = None) -> _Table:
+        """A table, with the layouts checked of all files that may hold one of `days`."""
+        files = [
+            file
+            for file in files_of(self._list(name))
+            if days is None or partition_values(file).get("pt") in (None, *days)
+        ]
+        if (key := (name, *files)) not in self._opened:
+            self._opened[key] = self._inspect(name, files)
+        return self._opened[key]
+
+    def _inspect(self, name: str, files: list[str]) -> _Table:
+        rows, layouts = self._list(name), files_by_layout(self.spark, files, self.file_format)
+        is_by_day = any("pt" in partition_values(file) for file in files)
+        if len(layouts) == 1 and not is_by_day:
+            return _Table(rows.drop(*set(rows.columns).difference(*layouts)))
+        gaps = set()
+        for layout, alike in layouts.items():
+            if not layout.issuperset(rows.columns):
+                gaps |= gaps_in(name, self._days_in(alike), layout)
+        return _Table(rows, gaps)
+
+    def _days_in(self, files: list[str]) -> Collection[str]:
+        named = {partition_values(file).get("pt") for file in files}
+        if None not in named:
+            return named
+        rows = self.spark.read.load(files, provider(self.file_format), "pt string")
+        return days_of(rows.fillna("some day"))
 
 
 class StreamedInputs(Inputs):
     """The same tables as streams of the files that land in their folders."""
 
-    def _open(self, name: str) -> DataFrame:
+    def _open(self, name: str, days: Sequence[str] | None = None) -> _Table:
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.load(self.path(name), provider(self.file_format))
+        return _Table(reader.load(self.path(name), provider(self.file_format)))
 
 
 def days_of(frame: DataFrame) -> list[str]:

@@ -50,11 +50,6 @@ class DayTable:
         """
         self._overwrite(rows.to(self.schema).hint("rebalance", "pt"))
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Fill a new table with `rows`. One that already has days is left as it is."""
-        if not self.stored_days():
-            self.write(rows)
-
     def replace(self, rows: DataFrame, days: Sequence[str]) -> None:
         """Make each of `days` hold exactly its part of `rows`, which may be nothing."""
         old_files = {day: first_file(self.spark, self._folder(day)) for day in days}
@@ -64,9 +59,13 @@ class DayTable:
         else:
             self.write(wanted)
         # A dynamic overwrite passes over the days that it has no rows for.
-        for day, old_file in old_files.items():
-            if old_file and exists(self.spark, old_file):
-                self._overwrite_with_nothing(day)
+        self.clear([day for day, file in old_files.items() if file and exists(self.spark, file)])
+
+    def clear(self, days: Sequence[str]) -> None:
+        """Make `days` hold no rows."""
+        for day in days:
+            nothing = empty_frame(self.spark, self.schema).drop("pt")
+            nothing.write.save(self._folder(day), provider(self.file_format), mode="overwrite")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch as `pt=<day>/batch=<id>`; a replayed batch replaces itself.
@@ -92,10 +91,6 @@ class DayTable:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy("pt", *finer)
         writer.save(self.path, provider(self.file_format), mode="overwrite")
 
-    def _overwrite_with_nothing(self, day: str) -> None:
-        nothing = empty_frame(self.spark, self.schema).drop("pt")
-        nothing.write.save(self._folder(day), provider(self.file_format), mode="overwrite")
-
     def _folder(self, day: str) -> str:
         return f"{self.path}/pt={valid_day(day)}"
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +17,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="firstlight-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder is None and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return (folder or _local_folder()).rstrip("/")
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="firstlight-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -52,9 +54,16 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     The tables are read back through `spark`. The batch of a stateful stream, whose own session has
     no adaptive execution, thereby regains it.
     """
+    with staging_folder(spark) as folder:
+        yield lambda frame: _store(spark, frame, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """Gives a new part of the shared folder, which is removed after the block."""
     made_here = new_folder(spark, "staging")
     try:
-        yield lambda frame: _store(spark, frame, f"{made_here}/{uuid.uuid4().hex}")
+        yield made_here
     finally:
         system, folder = resolve(spark, made_here)
         system.delete(folder, True)

@@ -1,13 +1,16 @@
-"""A keyed table that a stream updates without rewriting all of it for every batch."""
+"""A keyed table that is updated without rewriting all of it for every batch."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firstlight.operators.dedup import last_per_key
+from firstlight.operators.key_filter import possibly_in
 from firstlight.storage.day_table import empty_frame
+from firstlight.storage.filesystem import list_names
 from firstlight.storage.journal import Journal
 
 
@@ -29,15 +32,33 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self._winners(self._rows(self._journal.latest().get("parts", [])))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and update known ones. Upserting the same rows again changes nothing."""
+    def look_up(self, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The rows that match the stored `wanted` in some key columns. No others are shuffled."""
+        stored = self._rows(self._journal.latest().get("parts", []))
+        return self._winners(possibly_in(stored, wanted, by)).join(wanted, list(by), "left_semi")
+
+    def notes(self) -> dict[str, Any]:
+        """What was noted with the last upsert, such as the input that the table covers."""
+        return self._journal.latest().get("notes", {})
+
+    def superseded(self) -> list[str]:
+        """The folders of parts that were folded. They can go once no earlier reader is running."""
+        oldest_in_use = min(self._journal.latest().get("parts", [0]))
+        present = set(list_names(self.spark, self.path))
+        return [self._folder(n) for n in range(oldest_in_use) if f"part-{n}" in present]
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+        """Insert new keys and update known ones. Upserting the same rows again changes nothing.
+
+        Readers see the rows and the `notes` together, and only once the write has succeeded.
+        """
         parts = self._journal.latest().get("parts", [])
         number = parts[-1] + 1 if parts else 0
         rows = rows.to(self.schema)
         if len(parts) >= self.max_parts:
             rows, parts = rows.union(self._rows(parts)), []
         self._winners(rows).write.parquet(self._folder(number), mode="overwrite")
-        self._journal.save(parts=[*parts, number])
+        self._journal.save(parts=[*parts, number], notes=notes)
 
     def _rows(self, parts: list[int]) -> DataFrame:
         if not parts:

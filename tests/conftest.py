@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +15,12 @@ from tests.support.tables import AwkwardFleet, write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def shuffle_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("shuffles")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shuffle_dir) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
@@ -24,6 +30,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # No result may depend on the time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(shuffle_dir),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -50,6 +57,27 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled_bytes(shuffle_dir, configure) -> Callable[[Callable[[], object]], int]:
+    """How much an action writes to shuffle files, with broadcasts off."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in shuffle_dir.rglob("shuffle_*.data"):
+            # Spark removes the files of finished shuffles at any time.
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    def measure(action: Callable[[], object]) -> int:
+        before = sizes()
+        action()
+        return sum(size for file, size in sizes().items() if file not in before)
+
+    return measure
+
+
 @pytest.fixture(scope="module")
 def results(spark, request) -> Iterator[Callable[[Callable, str], pa.Table]]:
     """The result of a test's `job` on the folder that its `inputs` parameter names.
@@ -75,13 +103,20 @@ def results(spark, request) -> Iterator[Callable[[Callable, str], pa.Table]]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def large_sample_dir(samples) -> str:
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -20,8 +20,14 @@ def test_the_registry_ignores_order_grouping_and_replays(spark, tmp_path, awkwar
     reports, days = Inputs(spark, awkward_dir).reports(*REGISTRY_INPUT), fleet.DAYS
     registry = DeviceRegistry(spark, str(tmp_path))
     deliveries = [days[10:], days[:3], days[:3], days[2:12]]
-    merged = [registry.merge(reports.where(F.col("pt").isin(each))) for each in deliveries]
+    is_late = (F.col("pt") == days[-1]) & (F.col("feed") == "v4_pad")
+    merged = [registry.merge(reports.where(F.col("pt").isin(d) & ~is_late)) for d in deliveries]
     assert merged == [days[10:], days[:3], [], days[3:10]]
+    assert registry.merge(reports) == days[-1:]
+    with pytest.raises(ValueError, match="was merged with"):
+        registry.merge(reports.withColumn("id", F.lit(0)))
+    late_devices = reports.where(is_late).select(*DEVICE).dropna().distinct()
+    assert spark.read.parquet(str(tmp_path / "part-3")).count() == late_devices.count()
 
     expected = set()
     for device, rows in grouped(fleet.reports(), DEVICE).items():
@@ -39,6 +45,8 @@ def test_firmware_periods_take_days_in_order_only(spark, tmp_path, awkward_dir,
         periods.merge(reports.where(F.col("pt") <= last_day))
     with pytest.raises(ValueError, match="2017-02-09 comes too late"):
         periods.merge(reports.withColumn("pt", F.lit("2017-02-09")))
+    with pytest.raises(ValueError, match=f"{fleet.DAYS[-1]} comes too late"):
+        periods.merge(reports.where(F.col("pt") == fleet.DAYS[-1]).withColumn("feed", F.lit("late")))
     assert_matches_sql(periods.read(), awkward_dir, expected_sql.FIRMWARE_PERIODS)
 
 

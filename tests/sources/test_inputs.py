@@ -6,6 +6,7 @@ from firstlight.operators.columns import MissingColumnsError
 from firstlight.plans.unify import UNIFIED_COLUMNS, unify_device_reports
 from firstlight.sources.inputs import Inputs
 from firstlight.sources.schemas import SCHEMAS
+from tests.support.compare import tuples
 from tests.support.tables import arrow_table, report, write_inputs
 
 
@@ -45,3 +46,20 @@ def test_an_optional_column_that_one_dump_lacks_drops_out(spark, tmp_path):
 def test_open_days_include_those_without_reports(spark, few_days_dir):
     inputs = Inputs(spark, few_days_dir)
     assert set(inputs.open_days()) - set(inputs.delivered_days()) == {"2017-02-09"}
+
+
+def test_a_dictionary_of_two_columns_is_numbered_as_it_stands(spark, tmp_path):
+    folder = tmp_path / "city_names.parquet"
+    folder.mkdir()
+    pq.write_table(pa.table({"zh": ["z", None], "en": ["", " a"]}), folder / "1.parquet")
+    pq.write_table(pa.table({"zh": ["z", "b", "a"], "en": ["last"] * 3}), folder / "2.parquet")
+    assert tuples(Inputs(spark, str(tmp_path)).dictionary("city_names")) == [
+        (1, "z", ""), (2, None, " a"), (3, "z", "last"), (4, "b", "last"), (5, "a", "last"),
+    ]
+
+
+def test_an_input_is_delivered_through_its_last_day(spark, tmp_path):
+    reports, lookups = [report(1, "2017-02-09")], [report(1, "2017-02-08", protocol="v4")]
+    inputs = Inputs(spark, write_inputs(tmp_path, device_v4=reports, device_geo=lookups))
+    awaited = inputs.awaited(["2017-02-08", "2017-02-09", "2017-02-10"]).values()
+    assert [{"v4", "geo_v4"} & set(each) for each in awaited] == [set(), {"geo_v4"}, {"v4", "geo_v4"}]

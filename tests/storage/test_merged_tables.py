@@ -49,6 +49,8 @@ def test_upserts_keep_the_largest_version_through_replays_and_folding(spark, tmp
     for batch in ([("a", 5), ("b", 1)], [("a", 3)], [("a", 3)], [], [("b", 2), (None, 1)]):
         table.upsert(frame(spark, SCHEMA, batch))
     assert tuples(table.read()) == [(None, 1), ("a", 5), ("b", 2)]
+    assert tuples(table.look_up(frame(spark, "key string", ["b", "c"]), ["key"])) == [("b", 2)]
+    assert table.superseded() == [f"{tmp_path}/part-{number}" for number in range(4)]
 
 
 def test_a_replayed_batch_shows_once(spark, tmp_path):

@@ -1,15 +1,18 @@
 import pytest
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 from firstlight import cli
-from firstlight.model import DUMPS
+from firstlight.model import DEVICE, DUMPS
 from firstlight.plans import expected_sql
 from firstlight.sources.files import provider
-from firstlight.sources.inputs import Inputs
+from firstlight.sources.inputs import Inputs, days_of
 from firstlight.sources.schemas import DICTIONARIES, dump_table
 from firstlight.streaming.detail import CleanOpenReports
 from tests.support.compare import assert_matches_sql, run_sql
 from tests.support.tables import AwkwardFleet, write_inputs
 
+NOTICES = []
 PLACES = ["--inputs", "in", "--warehouse", "out"]
 
 
@@ -44,11 +47,15 @@ def test_a_stream_resumes_from_its_store(spark, tmp_path, awkward_dir):
     assert CleanOpenReports(spark, store).read().count() == reports.count()
 
 
-def test_avro_dump_folders_become_tables_for_sql(spark, tmp_path):
+def note_visible_days(report: Row) -> None:
+    NOTICES.append((report.pt, days_of(SparkSession.active().table("sales.daily_counts"))))
+
+
+def test_avro_dump_folders_reach_named_tables_day_by_day(spark, tmp_path, caplog):
     days = ["2017-02-07", "2017-02-08"]
     data_dir = write_inputs(tmp_path / "tables", **AwkwardFleet(2, 200, days).tables)
     inputs, avro = Inputs(spark, data_dir), provider("avro")
-    for name in (*DICTIONARIES, "imei_history", "mid_history", "legacy_daily"):
+    for name in (*DICTIONARIES, "imei_history"):
         inputs.table(name).write.save(f"{tmp_path}/in/{name}.avro", avro)
     for name in (*map(dump_table, DUMPS), "device_geo"):
         by = "protocol" if name == "device_geo" else "feed"
@@ -63,11 +70,20 @@ def test_avro_dump_folders_become_tables_for_sql(spark, tmp_path):
         "--inputs", f"{tmp_path}/in", "--dump-folders", f"{tmp_path}/dumps",
         "--folder-name", "open", "partners", "--input-format", "avro",
         "--warehouse", f"{tmp_path}/out", "--warehouse-format", "avro",
+        "--database", "sales", "--table", "mid_history", "old_mids",
+        "--table", "legacy_daily", "old_totals",
     ]
+    spark.sql("CREATE DATABASE sales")
+    inputs.table("mid_history").write.saveAsTable("sales.old_mids", partitionBy="pt")
+    inputs.table("legacy_daily").write.saveAsTable("sales.old_totals")
     cli.run(spark, cli.parse_arguments(["set-up", days[0], *places]))
-    catch_up = ["catch-up", days[1], "--read-ahead", "1", "--database", "sales"]
-    cli.run(spark, cli.parse_arguments([*catch_up, *places]))
+    scheduled = ["scheduled", "2017-03-01", "--notify", f"{__name__}:note_visible_days"]
+    cli.run(spark, cli.parse_arguments([*scheduled, *places]))
 
+    assert NOTICES == [(days[0], days[:1]), (days[1], days)]
+    assert "2017-02-09 still awaits v3, v4, v5, open" in caplog.text
+    keys = spark.table("sales.old_mids").where(F.col("pt").isin(days)).select("pt", *DEVICE)
+    assert_matches_sql(keys, data_dir, expected_sql.NEW_MID_KEYS)
     columns = run_sql(data_dir, expected_sql.DAILY_COUNTS).column_names
     counts = spark.table("sales.daily_counts").select(*columns)
     assert_matches_sql(counts, data_dir, expected_sql.DAILY_COUNTS)

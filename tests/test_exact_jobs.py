@@ -5,6 +5,7 @@ import pytest
 from firstlight.catalog import JOBS
 from firstlight.identity import expected_sql as identity_sql, handsets, lab_units
 from firstlight.plans import (
+    clean,
     expected_sql as plan_sql,
     firmware_periods,
     histories,
@@ -37,6 +38,7 @@ EXPECTED = {
     unify.unify_device_reports: plan_sql.UNIFIED_REPORTS,
     unify.dedup_geo_lookups: plan_sql.UNIQUE_LOOKUPS,
     runs.clean_device_detail: plan_sql.CLEAN_DETAIL,
+    clean.clean_by_rule_list: plan_sql.SALVAGED_FIELDS,
     runs.new_devices_by_imei: plan_sql.NEW_IMEI_KEYS,
     runs.new_devices_by_mid: plan_sql.NEW_MID_KEYS,
     runs.daily_activation_run: plan_sql.FIRST_DAY_COUNTS,
