@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
-from firstlight.model import ADDRESS, DEVICE, FEEDS, HANDSET, PROJECT, REPORT
-from firstlight.operators.joins import join_salted
+from firstlight.model import ADDRESS, DEVICE, FEEDS, HANDSET, HISTORY_KEYS, PROJECT, REPORT
+from firstlight.operators.key_filter import possibly_in
 from firstlight.plans.new_devices import new_handsets, new_installs, sightings
 from firstlight.plans.published import count_both
 from firstlight.plans.warehouse import Warehouse
@@ -47,12 +47,12 @@ class NewDeviceAnnouncements(StreamingJob):
     def announce_batch(self, history: DataFrame, first_reports: DataFrame, batch_id: int) -> None:
         """Store those of a batch's first reports whose device `history` doesn't have.
 
-        A stream-static anti join would shuffle the whole history for every batch. Once stored,
-        a batch has a known size, and while that is small the history is merely scanned past it.
+        A stream-static anti join would shuffle the whole history for every batch. Here it is merely
+        scanned past a filter of the batch's keys, whatever the size of either.
         """
         with staging(self.spark) as stage:
             candidates = stage(first_reports)
-            known = join_salted(history, candidates.select(*DEVICE), DEVICE, "left_semi").distinct()
+            known = possibly_in(history, candidates, DEVICE).distinct()
             new = candidates.join(known, list(DEVICE), "left_anti")
             self._announcements.append(new, batch_id)
 
@@ -117,17 +117,18 @@ class DailyActivationTotals(StreamingJob):
         dumps = {dump: reports.where(F.col("feed").isin(*feeds)) for dump, feeds in FEEDS.items()}
         delivery = Delivery(dumps, lookups.where(F.col("pt").isin(days)))
 
-        def store_keys(kind: str, find_new: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        def store_keys(kind: str, find_new: Callable[..., DataFrame]) -> DataFrame:
             stored = self.history(kind)
-            stored.replace(find_new(inherited[kind].unionByName(stored.before(days[0]))), days)
+            earlier = inherited[kind].unionByName(stored.before(days[0]))
+            stored.replace(find_new(seen, possibly_in(earlier, seen, HISTORY_KEYS[kind])), days)
             return stored.read(days)
 
         with staging(self.spark) as stage:
             seen = stage(sightings(delivery, "imei", "mid"))
             handsets, installs = concurrently(
                 self.spark,
-                partial(store_keys, "imei", partial(new_handsets, seen)),
-                partial(store_keys, "mid", partial(new_installs, seen)),
+                partial(store_keys, "imei", new_handsets),
+                partial(store_keys, "mid", new_installs),
             )
         self._totals.replace(count_both(handsets, installs, ("pt", *PROJECT)), days)
 

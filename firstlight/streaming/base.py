@@ -62,10 +62,9 @@ class StreamingJob(ABC):
         with _default_settings(self.spark, {**self.SETTINGS, **partitions}):
             return writer.start()
 
-    def _start_appending(self, rows: DataFrame, *partitions: str) -> StreamingQuery:
+    def _start_appending(self, rows: DataFrame) -> StreamingQuery:
         """Append to Spark's file sink, whose log makes every batch show exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", self.output_path)
-        return self._start(writer.partitionBy(*partitions))
+        return self._start(rows.writeStream.format("parquet").option("path", self.output_path))
 
     def _appended(self, schema: StructType) -> DataFrame:
         if not exists(self.spark, self.output_path):

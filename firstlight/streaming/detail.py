@@ -9,12 +9,14 @@ from firstlight.model import ADDRESS, REPORT
 from firstlight.operators.columns import pick
 from firstlight.operators.dedup import first_per_key
 from firstlight.operators.joins import join_salted
+from firstlight.operators.key_filter import KeyFilter, possibly_in
 from firstlight.plans.clean import Dictionaries, clean
 from firstlight.plans.unify import harmonise_types
 from firstlight.plans.warehouse import DETAIL, DETAIL_COLUMNS
 from firstlight.sources.inputs import Inputs, StreamedInputs, days_of
 from firstlight.sources.schemas import text_schema
 from firstlight.storage.day_table import DayTable
+from firstlight.storage.scratch import staging
 from firstlight.streaming.base import StreamingJob
 
 _PLACE = ("country_en", "province_zh", "city_zh")
@@ -23,17 +25,23 @@ _PLACE = ("country_en", "province_zh", "city_zh")
 class CleanOpenReports(StreamingJob):
     """Cleans the reports of outside firms row by row and appends them to a table kept by day."""
 
-    _SCHEMA = StructType([DETAIL[name] for name in ("id", *DETAIL_COLUMNS)])
+    _SCHEMA = StructType([DETAIL[name] for name in ("id", *DETAIL_COLUMNS)]).add("batch", "long")
 
     def follow(self, landing: StreamedInputs, inputs: Inputs) -> StreamingQuery:
         return self.start(landing.dumps(["open"])["open"], Dictionaries.read(inputs))
 
     def start(self, reports: DataFrame, dictionaries: Dictionaries) -> StreamingQuery:
         cleaned = clean(harmonise_types(reports), dictionaries)
-        return self._start_appending(pick(cleaned, self._SCHEMA.names), "pt")
+        # Unlike the file sink, a batch write can gather each day's rows into few files.
+        writer = pick(cleaned, self._SCHEMA.names).writeStream
+        return self._start(writer.foreachBatch(self._cleaned.append_batch))
 
     def read(self) -> DataFrame:
-        return self._appended(self._SCHEMA)
+        return self._cleaned.read().drop("batch")
+
+    @property
+    def _cleaned(self) -> DayTable:
+        return DayTable(self.spark, self.output_path, self._SCHEMA)
 
 
 class LocatedReports(StreamingJob):
@@ -41,8 +49,9 @@ class LocatedReports(StreamingJob):
 
     Both streams are filed by day, and a report is put out by the batch that completes its pair.
     A stream-stream join would hold all reports of a busy address in one state partition, and
-    salting it would multiply every lookup. A batch join over the days in the batch splits such an
-    address, and needs no watermark, so a lookup is never too late.
+    salting it would multiply every lookup. A batch join splits such an address, and needs no
+    watermark, so a lookup is never too late. Of what was filed, a batch shuffles only the lookups
+    of its own addresses, the reports that waited for its lookups, and copies of its own reports.
     """
 
     _SCHEMA = text_schema(*REPORT, *ADDRESS, *_PLACE, "batch", id=LongType(), batch=LongType())
@@ -67,15 +76,21 @@ class LocatedReports(StreamingJob):
         arrivals.append_batch(batch, batch_id)
         filed = arrivals.read(days_of(batch)).where(F.col("batch") <= batch_id)
         key = (*ADDRESS, "pt")
-        reports = filed.where(F.isnotnull("feed")).selectExpr(*REPORT, *ADDRESS, "batch AS arrived")
-        lookups = first_per_key(filed.where(F.isnull("feed")), key, ["batch", "id"])
-        pairs = (
-            join_salted(reports, lookups.drop("feed", "id"), key)
-            .groupBy(*self._SCHEMA.names)
-            .agg(F.min("arrived").alias("report_batch"))
-        )
-        completed_now = pairs.where(F.greatest("report_batch", "batch") == batch_id)
-        self._located.append_batch(completed_now, batch_id)
+        is_new, is_report = F.col("batch") == batch_id, F.isnotnull("feed")
+        with staging(self.spark) as stage:
+            touched = possibly_in(filed.where(~is_report), filed.where(is_new), key)
+            lookups = stage(first_per_key(touched, key, ["batch", "id"]).drop("feed", "id"))
+            address, report = F.xxhash64(*key), F.xxhash64(*REPORT)
+            has_waited = KeyFilter.of(lookups.where(is_new), address).might_contain(address)
+            comes_now = KeyFilter.of(filed.where(is_new & is_report), report).might_contain(report)
+            reports = filed.where(is_report & (has_waited | comes_now))
+            pairs = (
+                join_salted(stage(reports.selectExpr(*REPORT, *ADDRESS, "batch AS came")), lookups, key)
+                .groupBy(*self._SCHEMA.names)
+                .agg(F.min("came").alias("report_batch"))
+            )
+            completed_now = pairs.where(F.greatest("report_batch", "batch") == batch_id)
+            self._located.append_batch(completed_now, batch_id)
 
     @property
     def _located(self) -> DayTable:

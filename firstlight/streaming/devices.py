@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from firstlight.functions.clock import has_plausible_clock
 from firstlight.functions.formats import is_fifteen_digits, is_filled
@@ -46,8 +46,8 @@ class CloneAlerts(StreamingJob):
     """Raises one alert per IMEI, in the batch that shows it on its fifth install.
 
     Five install ids are all that is kept of an IMEI, so a factory default costs no more than any
-    other. They are kept in a table, to which a batch adds the IMEIs whose evidence has grown: a
-    Python state function would cost milliseconds for each of the fleet's IMEIs.
+    other. They are kept in a keyed table, in which a batch looks up and updates just its own IMEIs:
+    a Python state function would cost milliseconds for each of the fleet's IMEIs.
     """
 
     INPUT = ("imei", "mid")
@@ -64,28 +64,30 @@ class CloneAlerts(StreamingJob):
         return self._alerts.read()
 
     def check_batch(self, batch: DataFrame, batch_id: int) -> None:
-        gathered = BatchTable(self.spark, f"{self.path}/evidence", self._SCHEMA)
+        """Alerts are stored first. A replay thus stores the same ones again, or finds nothing."""
         enough = top_rows(batch.distinct(), ["imei"], ["mid"], CLONE_INSTALLS, "position")
         with staging(self.spark) as stage:
             shown = stage(enough.groupBy("imei").agg(F.collect_list("mid").alias("shown")))
-            gathered.append(_grown_evidence(gathered.read(range(batch_id)), shown), batch_id)
-        grown = gathered.read(range(batch_id, batch_id + 1))
-        self._alerts.append(grown.where(F.size("evidence") == CLONE_INSTALLS), batch_id)
+            grown = stage(_grown_evidence(self._evidence.look_up(shown, ["imei"]), shown))
+            self._alerts.append(grown.where(F.col("installs") == CLONE_INSTALLS), batch_id)
+            self._evidence.upsert(grown)
+
+    @property
+    def _evidence(self) -> UpsertTable:
+        schema = StructType([*self._SCHEMA]).add("installs", "integer")
+        return UpsertTable(self.spark, f"{self.path}/evidence", schema, ["imei"], ["installs"])
 
     @property
     def _alerts(self) -> BatchTable:
         return BatchTable(self.spark, self.output_path, self._SCHEMA)
 
 
-def _grown_evidence(gathered: DataFrame, shown: DataFrame) -> DataFrame:
+def _grown_evidence(known: DataFrame, shown: DataFrame) -> DataFrame:
     """The evidence of those IMEIs to which the `shown` installs add something."""
-    known = gathered.join(shown, "imei", "left_semi").groupBy("imei").agg(
-        F.max_by("evidence", F.size("evidence")).alias("known")
-    )
-    so_far = F.coalesce("known", F.array())
+    so_far = F.coalesce("evidence", F.array())
     evidence = F.slice(F.array_union(so_far, F.sort_array("shown")), 1, CLONE_INSTALLS)
     return (
         shown.join(known, "imei", "left")
         .where(F.size(evidence) > F.size(so_far))
-        .select("imei", F.sort_array(evidence).alias("evidence"))
+        .select("imei", F.sort_array(evidence).alias("evidence"), F.size(evidence).alias("installs"))
     )

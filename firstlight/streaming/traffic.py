@@ -1,6 +1,6 @@
 """Report traffic by the devices' own clocks: counts per hour, and sessions per install.
 
-Both jobs expect days to arrive in order, and the reports of a day in any order.
+Both jobs expect days to arrive in order, give or take `late_days`, and a day's reports in any order.
 """
 
 from pyspark.sql import DataFrame
@@ -22,16 +22,17 @@ from firstlight.sources.schemas import text_schema
 from firstlight.storage.filesystem import first_file
 from firstlight.storage.upsert_table import UpsertTable
 from firstlight.streaming.base import MAX_LATE_DAYS, StreamingJob, thin_out
+from firstlight.streaming.lateness import WatermarkedJob
 
 # The longest pause within a session, in seconds.
 SESSION_GAP = 1800
 
 
-class HourlyReportCounts(StreamingJob):
+class HourlyReportCounts(WatermarkedJob):
     """Counts distinct reports per feed and hour of the device's clock, and the late ones of them.
 
     The watermark follows the delivery day and not the clock. A wrong clock therefore can't move
-    it, a late report is never behind it, and the state covers two days instead of nine.
+    it, a late report is never behind it, and the state covers a week less.
     """
 
     # Counts are put out as they change, so a batch without data would have nothing to add.
@@ -52,7 +53,7 @@ class HourlyReportCounts(StreamingJob):
         counts = (
             thin_out(plausible, REPORT)
             .withColumn("delivered", midnight)
-            .withWatermark("delivered", "1 day")
+            .withWatermark("delivered", f"{self.late_days + 1} days")
             .dropDuplicates(["delivered", "feed", "id"])
             .groupBy("feed", hour_start.alias("hour_start"), "delivered")
             .agg(F.count("*").alias("reports"))
@@ -62,6 +63,7 @@ class HourlyReportCounts(StreamingJob):
         return self._start(writer.foreachBatch(lambda changed, _: self._table.upsert(changed)))
 
     def read(self) -> DataFrame:
+        self.require_complete()
         late = F.when(F.col("delivered") > F.col("hour_start"), F.col("reports")).otherwise(0)
         return self._table.read().groupBy("feed", "hour_start").agg(
             F.sum("reports").alias("reports"), F.sum(late).alias("late_reports")
@@ -72,7 +74,7 @@ class HourlyReportCounts(StreamingJob):
         return UpsertTable(self.spark, self.output_path, self._SCHEMA, self._KEY, ["reports"])
 
 
-class ReportSessions(StreamingJob):
+class ReportSessions(WatermarkedJob):
     """Groups each install's distinct reports into sessions, which a late report can still fuse.
 
     A session is appended to the table once no plausible report can reach it any more. Each task
@@ -99,7 +101,7 @@ class ReportSessions(StreamingJob):
         sessions = (
             thin_out(usable.select(*self.INPUT), REPORT)
             .withColumn("clock", F.timestamp_seconds("up_time"))
-            .withWatermark("clock", f"{MAX_LATE_DAYS + 1} days")
+            .withWatermark("clock", f"{MAX_LATE_DAYS + self.late_days + 1} days")
             .dropDuplicates([*REPORT, "clock"])
             .groupBy("mid", session)
             .count()
@@ -108,6 +110,7 @@ class ReportSessions(StreamingJob):
 
     def closed(self) -> DataFrame:
         """The sessions that can no longer change."""
+        self.require_complete()
         return self._appended(self._SCHEMA)
 
     def read(self) -> DataFrame:

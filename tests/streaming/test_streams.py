@@ -16,6 +16,7 @@ from firstlight.streaming.activations import DailyActivationTotals, NewDeviceAnn
 from firstlight.streaming.base import StreamingJob
 from firstlight.streaming.detail import CleanOpenReports, LocatedReports
 from firstlight.streaming.devices import CloneAlerts, LatestDeviceState
+from firstlight.streaming.lateness import LateDumpError
 from firstlight.streaming.traffic import HourlyReportCounts, ReportSessions
 from tests.support.compare import assert_matches_sql, tuples
 from tests.support.tables import arrow_table, grouped, midnight, report, values_of
@@ -170,7 +171,7 @@ def test_sessions_equal_those_of_the_sorted_reports(spark, deliver_with_crash, f
 
 
 def test_the_latest_possible_report_still_fuses_two_sessions(spark, deliver):
-    job, start = ReportSessions(spark), midnight("2017-02-08")
+    job, start = ReportSessions(spark, late_days=0), midnight("2017-02-08")
     apart = [report(n, "2017-02-08", up_time=start + n * 1800) for n in (-1, 1)]
     newest = report(2, "2017-02-15", mid="other", up_time=midnight("2017-02-16") - 1)
     deliver(
@@ -204,3 +205,17 @@ def test_an_alert_comes_with_the_fifth_install(spark, deliver):
         deliver(job, [report(ord(mid), mid=mid) for mid in mids])
         counts.append(job.read().count())
     assert counts == [0, 1, 1]
+
+
+@pytest.mark.parametrize("kind", [HourlyReportCounts, ReportSessions])
+def test_a_late_dump_is_counted_or_else_fails_the_job(spark, deliver, kind):
+    def dump(number: int, day: str, age: int = 0) -> list[dict]:
+        return [report(number, day, up_time=midnight(day) - age * 86400)]
+
+    job = kind(spark, late_days=2)
+    deliver(job, dump(1, "2017-02-20"), dump(2, "2017-02-20"), dump(3, "2017-02-18", age=7))
+    assert sum(row.reports for row in job.read().collect()) == 3
+    with pytest.raises(LateDumpError, match="dropped 1 late"):
+        deliver(job, dump(4, "2017-02-08"))
+    with pytest.raises(LateDumpError):
+        kind(spark, job.path).read()
