@@ -7,7 +7,7 @@ from firstlight.functions.formats import is_filled
 from firstlight.functions.identifiers import is_test_report
 from firstlight.model import NUMERIC_DUMPS
 from firstlight.operators.graph import nearest_sources
-from firstlight.operators.joins import join_many_to_one
+from firstlight.operators.joins import join_salted
 from firstlight.sources.inputs import Inputs
 from firstlight.storage.scratch import cut_lineage
 
@@ -23,9 +23,9 @@ def shared_traits(reports: DataFrame, max_sharers: int = MAX_SHARERS) -> DataFra
         F.when(is_filled("ip"), F.concat_ws(" ", F.lit("ip"), "pt", "ip")),
     )
     links = reports.select(F.col("mid").alias("node"), F.explode(tokens).alias("token"))
-    links = links.dropna().distinct()
+    links = cut_lineage(links.dropna().distinct())
     telling = links.groupBy("token").count().where(F.col("count").between(2, max_sharers))
-    return join_many_to_one(links, telling, ["token"], "left_semi")
+    return join_salted(links, telling, ["token"], "left_semi")
 
 
 def distances_to_test_units(reports: DataFrame) -> DataFrame:

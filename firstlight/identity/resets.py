@@ -6,18 +6,19 @@ It then decides for the installs whose IMEI can't.
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstlight.functions.clock import day_number
 from firstlight.functions.formats import is_filled
 from firstlight.functions.identifiers import imei_verdict
-from firstlight.identity.handsets import with_handset
+from firstlight.identity.handsets import MAX_LINKS, with_handset
 from firstlight.learning.classifiers import score_by_features
 from firstlight.model import CLONE_INSTALLS, PRODUCT, REPORT
 from firstlight.operators.columns import packed
 from firstlight.operators.dedup import last_per_key
-from firstlight.operators.joins import join_many_to_one
+from firstlight.operators.joins import join_salted
+from firstlight.operators.ranking import top_rows
 from firstlight.operators.sequences import id_stretch, with_previous
 from firstlight.sources.inputs import Inputs
 from firstlight.storage.scratch import cut_lineage
@@ -29,47 +30,72 @@ CLUES = ("sn", "esn", "mac", "ip", "imsi", "sim2_imsi", "gcmid")
 def describe_installs(reports: DataFrame) -> DataFrame:
     """Per install: its first report, its `last_day`, and the `anchor` of its IMEI.
 
-    The anchor is the smallest install with the same IMEI; null if that is invalid or cloned.
+    The anchor is the smallest install with the same IMEI. It is null if that IMEI is invalid, is on
+    many installs, or is on two that were in use at the same time or on different hardware.
     """
     valid = [F.when(imei_verdict(slot) == "valid", F.col(slot)) for slot in ("imei", "imei2")]
+    serials = [F.when(is_filled(name), F.col(name)) for name in ("sn", "mac")]
+    hardware = F.array(*(extreme(serial) for serial in serials for extreme in (F.min, F.max)))
     installs = cut_lineage(
         reports.groupBy("mid")
         .agg(
             F.min(packed((*REPORT, *PRODUCT))).alias("first"),
             F.max(day_number("pt")).alias("last_day"),
             F.max(F.greatest(*valid)).alias("imei"),
+            F.array_compact(hardware).alias("hardware"),
         )
-        .select("mid", "first.*", "last_day", "imei")
+        .select("mid", "first.*", "last_day", "imei", "hardware")
     )
+    # The first few installs of an IMEI show whether it has too many, so a factory default is cheap.
+    first_few = top_rows(installs.dropna(subset="imei"), ["imei"], ["mid"], CLONE_INSTALLS, "place")
+    life = F.struct(day_number("pt").alias("first_day"), "last_day", "hardware")
     trusted = (
-        installs.groupBy("imei")
-        .agg(F.min("mid").alias("anchor"), F.count("*").alias("installs"))
-        .where(F.col("installs") < CLONE_INSTALLS)
+        first_few.groupBy("imei")
+        .agg(F.min("mid").alias("anchor"), F.sort_array(F.collect_list(life)).alias("lives"))
+        .where((F.size("lives") < CLONE_INSTALLS) & _follow_one_another(F.col("lives")))
+        .drop("lives")
     )
-    return join_many_to_one(installs, trusted, ["imei"], "left").drop("imei", "installs")
+    return join_salted(installs, trusted, ["imei"], "left").drop("imei", "hardware")
+
+
+def _follow_one_another(lives: Column) -> Column:
+    def clash(life: Column, i: Column) -> Column:
+        before = F.get(lives, i - 1)
+        is_known = (F.size(life["hardware"]) > 0) & (F.size(before["hardware"]) > 0)
+        differs = is_known & ~F.arrays_overlap(life["hardware"], before["hardware"])
+        return (life["first_day"] < before["last_day"]) | differs
+
+    return F.size(F.filter(lives, clash)) == 0
 
 
 def candidate_links(reports: DataFrame, installs: DataFrame) -> DataFrame:
     """Pairs of an install and an earlier one, with their `features` and, if known, their `label`.
 
-    Resets happen one after another. So among the installs of a product that share a clue, each
-    is paired with the one that appeared just before it: n installs on one factory serial give
-    n - 1 pairs. A clue weighs less the more installs share it.
+    An install is paired with all earlier ones of its product that share a clue with it, and the
+    clue weighs less the more they are. A factory default or a public network says next to nothing
+    by itself; it only pairs each install with the one that appeared just before it.
     """
     trail = (*PRODUCT, "clue", "value")
     shown = reports.unpivot("mid", list(CLUES), "clue", "value").where(is_filled("value"))
-    shown = cut_lineage(join_many_to_one(shown.distinct(), installs, ["mid"]))
+    shown = cut_lineage(join_salted(cut_lineage(shown.distinct()), installs, ["mid"]))
     shared = shown.groupBy(*trail).count().where(F.col("count") > 1)
-    sharers = join_many_to_one(shown, shared, trail).withColumn(
-        "install", packed(["mid", "last_day", "anchor"])
+    sharers = cut_lineage(
+        join_salted(shown, shared, trail).withColumn("install", packed(["mid", "last_day", "anchor"]))
+    )
+    is_telling = F.col("count") <= MAX_LINKS
+    earlier = Window.partitionBy(*trail).orderBy(*REPORT).rowsBetween(Window.unboundedPreceding, -1)
+    with_all = (
+        sharers.where(is_telling)
+        .withColumn("previous", F.collect_list("install").over(earlier))
+        .withColumn("previous", F.explode("previous"))
     )
+    with_last = with_previous(sharers.where(~is_telling), "install", trail, REPORT, id_stretch(REPORT))
     weights = [
         F.max(F.when(F.col("clue") == clue, 1 / (F.col("count") - 1)).otherwise(0.0))
         for clue in CLUES
     ]
     pairs = (
-        with_previous(sharers, "install", trail, REPORT, id_stretch(REPORT))
-        .where(F.isnotnull("previous"))
+        with_all.unionByName(with_last.where(F.isnotnull("previous")))
         .groupBy("mid", "pt", "anchor", "previous")
         .agg(F.array(*weights).alias("weights"))
     )
@@ -78,6 +104,7 @@ def candidate_links(reports: DataFrame, installs: DataFrame) -> DataFrame:
     return pairs.select(
         "mid",
         F.col("previous.mid").alias("previous_mid"),
+        F.col("previous.last_day").alias("previous_end"),
         array_to_vector(F.concat("weights", timing)).alias("features"),
         (F.col("anchor") == F.col("previous.anchor")).alias("label"),
     )
@@ -96,7 +123,9 @@ def link_resets(reports: DataFrame, min_score: float = 0.5) -> DataFrame:
     accepted = score_by_features(examples, candidates).where(
         F.coalesce("label", F.col("score") > min_score)
     )
-    likeliest = last_per_key(accepted.drop("label"), ["mid"], ["score", "previous_mid"])
+    # Of a handset's earlier installs, which score about alike, the last is the one replaced.
+    rated = accepted.drop("label").withColumn("grade", F.round("score", 1))
+    likeliest = last_per_key(rated, ["mid"], ["grade", "previous_end", "score", "previous_mid"])
     links = cut_lineage(last_per_key(likeliest, ["previous_mid"], ["score", "mid"]))
     same_handset = links.select("mid", "previous_mid").union(installs.select("mid", "anchor"))
     return with_handset(installs, same_handset).join(links, "mid", "left").select(

@@ -1,20 +1,25 @@
-"""Logistic regression on categorical traits, with Spark ML.
+"""Classifiers on categorical traits: logistic regression for flags, and counting for text labels.
 
-Traits are hashed, so no vocabulary is gathered and null or unseen values need no special care.
-Equal examples are merged into one weighted row first; the optimizer's passes then run over the
-distinct combinations of traits instead of over all reports.
+For the regression, traits are hashed, so no vocabulary is gathered and null or unseen values need
+no special care. Equal examples are merged into one weighted row first; the optimizer's passes then
+run over the distinct combinations of traits instead of over all reports.
 """
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstlight.operators.dedup import last_per_key
+from firstlight.operators.joins import join_salted
 from firstlight.storage.scratch import cut_lineage
 
+log = logging.getLogger(__name__)
+
 # Labelled reports up to this day are learnt from; later ones are scored.
 LAST_TRAINING_DAY = "2017-02-20"
 
@@ -44,20 +49,41 @@ def score_by_features(examples: DataFrame, rows: DataFrame) -> DataFrame:
     if examples.isEmpty():
         return rows.select(*kept, F.lit(0.5).alias("score"))
     numeric = examples.withColumn("label", F.col("label").cast("double"))
-    model = _regression("binomial", "label").fit(numeric)
+    model = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        maxIter=_MAX_PASSES,
+        regParam=_PENALTY,
+        standardization=False,
+    ).fit(numeric)
+    if model.summary.totalIterations >= _MAX_PASSES:
+        log.warning("the regression was still improving after %d passes", _MAX_PASSES)
     return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))
 
 
-def classify_by_traits(examples: DataFrame, rows: DataFrame, into: str) -> DataFrame:
-    """Learn the text `label` of `examples`, and give `rows` the likeliest one; null without any."""
-    kept = [name for name in rows.columns if name != "traits"]
-    weighted = _weighted(examples)
-    if weighted.isEmpty():
-        return rows.select(*kept, F.lit(None).cast("string").alias(into))
-    numbering = StringIndexer(inputCol="label", outputCol="number").fit(weighted)
-    model = _regression("auto", "number").fit(_hashed(numbering.transform(weighted)))
-    naming = IndexToString(inputCol="prediction", outputCol=into, labels=numbering.labels)
-    return naming.transform(model.transform(_hashed(rows))).select(*kept, into)
+def classify_by_traits(
+    examples: DataFrame, rows: DataFrame, views: Sequence[Sequence[str]], into: str
+) -> DataFrame:
+    """Learn the text `label` of `examples`, and give `rows` the likeliest one; null without any.
+
+    Each view names some traits. The examples that agree with a row in them vote, and the view whose
+    winner is the surest decides; a few examples are never very sure. The model is a table of
+    counts, so the labels may be as many as they like.
+    """
+
+    def view_of(names: Sequence[str]) -> Column:
+        return F.filter("traits", lambda trait: F.substring_index(trait, "=", 1).isin(*names))
+
+    view = F.explode(F.array(*map(view_of, [*views, ()]))).alias("view")
+    votes = _weighted(examples).select(view, "label", "weight").groupBy("view", "label")
+    winners = votes.agg(F.sum("weight").alias("votes")).groupBy("view").agg(
+        F.max_by("label", F.struct("votes", "label")).alias(into),
+        (F.max("votes") / (F.sum("votes") + 1)).alias("sureness"),
+    )
+    rows = cut_lineage(rows)
+    asked = cut_lineage(rows.select("traits").distinct().select("traits", view))
+    answers = last_per_key(join_salted(asked, winners, ["view"]), ["traits"], ["sureness", into])
+    return join_salted(rows, answers.select("traits", into), ["traits"], "left").drop("traits")
 
 
 def _weighted(examples: DataFrame) -> DataFrame:
@@ -67,14 +93,3 @@ def _weighted(examples: DataFrame) -> DataFrame:
 def _hashed(frame: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_BUCKETS)
     return hashing.transform(frame)
-
-
-def _regression(family: str, label: str) -> LogisticRegression:
-    return LogisticRegression(
-        family=family,
-        labelCol=label,
-        weightCol="weight",
-        maxIter=_MAX_PASSES,
-        regParam=_PENALTY,
-        standardization=False,
-    )

@@ -12,11 +12,22 @@ from firstlight.learning.classifiers import (
     traits,
 )
 from firstlight.model import NUMERIC_DUMPS, REPORT
-from firstlight.operators.joins import join_many_to_one
+from firstlight.operators.joins import join_salted
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 
 _LAB_TRAITS = ("oem", "region", "feed", "networktype", "apntype", "appversion", "is_push")
 _TYPE_TRAITS = ("resolution", "platform", "sdkversion", "networktype")
+_SLOTS = ("has_sim", "has_second_slot")
+_TYPE_VIEWS = (
+    (*_TYPE_TRAITS, *_SLOTS),
+    ("resolution", "platform", "sdkversion"),
+    ("resolution", "platform", *_SLOTS),
+    ("resolution", "platform"),
+    ("resolution", *_SLOTS),
+    ("platform", *_SLOTS),
+    ("networktype", *_SLOTS),
+)
 
 
 def lab_scores(reports: DataFrame, last_training_day: str = LAST_TRAINING_DAY) -> DataFrame:
@@ -36,19 +47,18 @@ def lab_scores(reports: DataFrame, last_training_day: str = LAST_TRAINING_DAY) -
     in_training = F.col("pt") <= last_training_day
     labelled = described.where(in_training & F.isnotnull("label"))
     later = described.where(~in_training).drop("label").distinct()
-    scored = score_by_traits(labelled.distinct(), later)
+    scored = cut_lineage(score_by_traits(labelled.distinct(), later))
     votes = labelled.drop("traits").where(is_filled("mid")).distinct().groupBy("mid").agg(
         F.count("*").alias("votes"), F.count_if("label").alias("flagged")
     )
     score = (F.col("score") + F.zeroifnull("flagged")) / (1 + F.zeroifnull("votes"))
-    return join_many_to_one(scored, votes, ["mid"], "left").select(*REPORT, score.alias("score"))
+    return join_salted(scored, votes, ["mid"], "left").select(*REPORT, score.alias("score"))
 
 
 def likely_types(reports: DataFrame, last_training_day: str = LAST_TRAINING_DAY) -> DataFrame:
     """For each report after the training days, the device type that its hardware suggests."""
     hardware = traits({
         **{name: F.col(name) for name in _TYPE_TRAITS},
-        "screen_on_chip": F.concat_ws(" ", "resolution", "platform"),
         "has_sim": is_filled("imsi"),
         "has_second_slot": is_filled("imei2"),
     })
@@ -56,7 +66,7 @@ def likely_types(reports: DataFrame, last_training_day: str = LAST_TRAINING_DAY)
     in_training = F.col("pt") <= last_training_day
     examples = described.where(in_training & is_filled("label")).distinct()
     later = described.where(~in_training).drop("label").distinct()
-    return classify_by_traits(examples, later, "predicted_type")
+    return classify_by_traits(examples, later, _TYPE_VIEWS, "predicted_type")
 
 
 def predict_test_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,54 +1,66 @@
 """Market segments: products grouped by the mix of countries that they are used in."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.model import PRODUCT
+from firstlight.operators.joins import join_salted
+from firstlight.operators.ranking import with_position, with_total
 from firstlight.plans.unify import unify
+from firstlight.sources.files import files_of
 from firstlight.sources.inputs import Inputs
+from firstlight.sources.schemas import text_schema
 from firstlight.storage.scratch import cut_lineage
 
-# A profile has one entry per country name. Far more names than countries mean a broken column.
-_MAX_COUNTRY_NAMES = 10_000
+log = logging.getLogger(__name__)
 
 _MAX_STARTS = 20
 _MAX_PASSES = 1000
 
 
 def country_profiles(reports: DataFrame) -> DataFrame:
-    """Each product's `installs`, and as `profile` the fraction of them in every country."""
+    """Per product and country that it is used in: its `installs` in all, and the `share` there."""
     installs = reports.select(*PRODUCT, "country_en", "mid").dropna().distinct()
     counts = cut_lineage(installs.groupBy(*PRODUCT, "country_en").count())
-    names = counts.select("country_en").distinct().take(_MAX_COUNTRY_NAMES + 1)
-    if len(names) > _MAX_COUNTRY_NAMES:
-        raise ValueError(f"country_en holds more than {_MAX_COUNTRY_NAMES} different names")
-    countries = F.lit(sorted(row.country_en for row in names)).cast("array<string>")
-    per_product = counts.groupBy(*PRODUCT).agg(
-        F.sum("count").alias("installs"),
-        F.map_from_entries(F.collect_list(F.struct("country_en", "count"))).alias("by_country"),
-    )
-    profile = F.transform(
-        countries,
-        lambda name: F.zeroifnull(F.try_element_at("by_country", name)) / F.col("installs"),
+    return with_total(counts, "count", PRODUCT, "installs").selectExpr(
+        *PRODUCT, "installs", "country_en", "count / installs AS share"
     )
-    return per_product.select(*PRODUCT, "installs", profile.alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8) -> DataFrame:
-    """Replace `profile` by its k-means `cluster` and its `distance` from that cluster's mean."""
+    """Each product's `installs`, its k-means `cluster`, and its `distance` from that one's mean."""
     profiles = cut_lineage(profiles)
-    kept = [name for name in profiles.columns if name != "profile"]
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    different = profiles.select("profile").distinct().count()
+    vectors = _sparse_vectors(profiles)
+    different = vectors.select("features").distinct().count()
     if different < 2:
-        return profiles.select(*kept, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        products = profiles.select(*PRODUCT, "installs").distinct()
+        return products.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    as_vectors = text_schema(*PRODUCT, "features", features=VectorUDT())
+    points = vectors.sparkSession.read.schema(as_vectors).parquet(*files_of(vectors))
     model = _fit_without_empty_clusters(points, min(clusters, different))
-    means = F.array(*(F.lit(mean) for mean in model.clusterCenters()))
-    squares = F.zip_with("profile", means[F.col("cluster")], lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return model.transform(points).select(*kept, "cluster", distance.alias("distance"))
+    return _with_distances(profiles, cut_lineage(model.transform(points).drop("features")))
+
+
+def _sparse_vectors(profiles: DataFrame) -> DataFrame:
+    """A stored table whose `features` are laid out as Spark ML stores sparse vectors.
+
+    Misspelt names make the countries many, but a product is only ever used in a few of them.
+    """
+    names = cut_lineage(profiles.select("country_en").distinct())
+    numbered = with_position(names, [], ["country_en"], "number")
+    entries = F.sort_array(F.collect_list(F.struct("number", "share")))
+    features = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(names.count()).cast("int").alias("size"),
+        entries["number"].cast("array<int>").alias("indices"),
+        entries["share"].alias("values"),
+    )
+    placed = join_salted(profiles, numbered, ["country_en"])
+    return cut_lineage(placed.groupBy(*PRODUCT).agg(features.alias("features")))
 
 
 def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel:
@@ -58,11 +70,34 @@ def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel
             k=clusters, seed=start, initSteps=2 + start, maxIter=_MAX_PASSES, tol=1e-9,
             predictionCol="cluster",
         ).fit(points)
+        if model.summary.numIter >= _MAX_PASSES:
+            log.warning("k-means was still moving after %d passes", _MAX_PASSES)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
     raise RuntimeError(f"no start of k-means filled all {clusters} clusters")
 
 
+def _with_distances(profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """In a country where a product isn't used, it is off by the whole of its cluster's mean."""
+    shares = cut_lineage(profiles.join(members, list(PRODUCT)))
+    means = cut_lineage(
+        shares.groupBy("cluster", "country_en")
+        .agg(F.sum("share").alias("total"))
+        .join(members.groupBy("cluster").count(), "cluster")
+        .selectExpr("cluster", "country_en", "total / count AS mean")
+    )
+    # Decimals add up the same in any order, so equal sums cancel exactly.
+    squared_means = F.sum((F.col("mean") ** 2).cast("decimal(28, 27)"))
+    wholes = means.groupBy("cluster").agg(squared_means.alias("everywhere"))
+    return (
+        join_salted(shares, means, ["cluster", "country_en"])
+        .groupBy(*PRODUCT, "installs", "cluster")
+        .agg(F.expr("sum(pow(share - mean, 2)) AS off"), squared_means.alias("where_used"))
+        .join(F.broadcast(wholes), "cluster")
+        .selectExpr(*PRODUCT, "installs", "cluster", "sqrt(off + (everywhere - where_used)) AS distance")
+    )
+
+
 def cluster_product_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight segments of products that are used in a similar mix of countries."""
     reports = unify(Inputs(spark, data_dir).delivery(), (*PRODUCT, "country_en"))

@@ -1,9 +1,10 @@
 """The few segments of the daily result that best explain each day's change in activations.
 
-A segment is one value of a dimension, or two values of different dimensions together. Every
-segment that is large enough to matter is counted, and rated by how surely it moved further than
-the rest of the day did: a G-test of segment and rest against the day before. The best one is
-taken and its activations are set aside, so that the next one has to explain something else.
+A segment is any number of conditions on different dimensions. Its score is the part of the day's
+change that it carries beyond what its size would let one expect. The search starts from the best
+single condition among all that occur, and adds the best further one for as long as that raises the
+score and singles out rows that really moved differently. The segment's activations are then set
+aside, so that the next one has to explain what is left.
 """
 
 from collections.abc import Sequence
@@ -11,134 +12,138 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.functions.clock import day_number, day_text
-from firstlight.model import DIMENSIONS, PUBLISHED_DIMENSIONS, PUBLISHED_NAMES, REPORT
-from firstlight.operators.calendar import day_span
-from firstlight.operators.columns import pick, union_all
-from firstlight.operators.dedup import first_per_key
-from firstlight.operators.joins import join_many_to_one
-from firstlight.plans.new_devices import new_handsets
-from firstlight.plans.runs import clean_dimensions
+from firstlight.functions.clock import day_number, day_text, each_day
+from firstlight.model import DIMENSIONS, PUBLISHED_DIMENSIONS, PUBLISHED_NAMES
+from firstlight.operators.columns import union_all
+from firstlight.operators.dedup import first_per_key, last_per_key
+from firstlight.plans.published import RESULT_KEY, count_new
+from firstlight.plans.runs import clean_new_devices
 from firstlight.sources.inputs import Inputs
 from firstlight.storage.scratch import cut_lineage
 
-# Conditions are numbered. A segment of a single one has the same number in `one` and `other`.
-_SEGMENT = ("day", "one", "other")
+REST = "(rest)"
+
+# Each day is explained once per measure.
+_CASE = ["day", "measure"]
+
+# The G statistic that chance exceeds once in a thousand times.
+_SIGNIFICANT = 10.83
 
 
 def explain_shifts(
     counts: DataFrame,
     dimensions: Sequence[str] = PUBLISHED_DIMENSIONS,
+    measures: Sequence[str] = ("imei_sum", "mid_sum"),
     segments_per_day: int = 3,
-    min_share: float = 0.01,
 ) -> DataFrame:
-    """Up to `segments_per_day` segments for each day of `counts` but the first.
-
-    A segment must have moved by at least `min_share` of the larger of the two days' `imei_sum`,
-    in the direction of the whole day. Its figures leave out what better segments have covered.
-    """
-    common = _common_conditions(counts, dimensions, min_share)
-    rows = cut_lineage(_numbered(counts, common))
-    segments = cut_lineage(_large_segments(rows, min_share))
-    uncovered = _beside_day_before(rows)
-    chosen = [_best_of_each_day(segments)]
-    while len(chosen) < segments_per_day:
-        uncovered, segments = _set_aside(chosen[-1], uncovered, segments)
-        chosen.append(_best_of_each_day(segments))
-    ranked = union_all(best.withColumn("rank", F.lit(rank)) for rank, best in enumerate(chosen, 1))
-    return _described(ranked, [text for texts in common.values() for text in texts])
-
-
-def _condition(dimension: str) -> Column:
-    return F.expr(f"coalesce('{dimension}=' || {dimension}, '{dimension} is null')")
-
-
-def _common_conditions(
-    counts: DataFrame, dimensions: Sequence[str], min_share: float
-) -> dict[str, list[str]]:
-    """Each dimension's conditions that hold `min_share` of some day; no other can move that far.
+    """Up to `segments_per_day` segments for each measure and each day of `counts` but the first.
 
-    A dimension has at most 1 / `min_share` of them per day, whatever the size of the fleet.
+    A segment's figures leave out what better ones have covered. Every day ends with a row for the
+    unexplained `REST`, so that the changes add up to the day's.
     """
-    conditions = F.posexplode(F.array(*map(_condition, dimensions))).alias("position", "text")
-    singles = counts.select("pt", "imei_sum", conditions).groupBy("pt", "position", "text")
-    totals = counts.groupBy("pt").agg(F.sum("imei_sum").alias("total"))
-    found = (
-        join_many_to_one(singles.agg(F.sum("imei_sum").alias("held")), totals, ["pt"])
-        .where((F.col("held") > 0) & (F.col("held") >= F.col("total") * min_share))
-        .groupBy("position")
-        .agg(F.sort_array(F.collect_set("text")))
-    )
-    return {dimensions[position]: texts for position, texts in sorted(found.collect())}
-
-
-def _numbered(counts: DataFrame, common: dict[str, list[str]]) -> DataFrame:
-    """(`day`, `conditions`, `now`): the counts by the numbers of their common conditions."""
-    numbers, taken = [], 0
-    for dimension, texts in common.items():
-        position = F.array_position(F.lit(texts), _condition(dimension))
-        numbers.append(F.nullifzero(position) + (taken - 1))
-        taken += len(texts)
-    conditions = F.array_compact(F.array(*numbers).cast("array<int>")).alias("conditions")
-    return counts.groupBy(day_number("pt").alias("day"), conditions).agg(
-        F.sum("imei_sum").alias("now")
+    rows = cut_lineage(_beside_day_before(counts, dimensions, measures))
+    days = rest = cut_lineage(_day_totals(counts, rows, measures))
+    chosen = []
+    for rank in range(1, segments_per_day + 1):
+        best = _best_segments(rows, rest)
+        chosen.append(best.select(*_CASE, "segment", "now", "before", "score", F.lit(rank)))
+        rows, rest = _set_aside(best, rows, rest)
+    last = (F.lit([REST]), "all_now", "all_before", F.lit(0.0), F.lit(segments_per_day + 1))
+    names = (*_CASE, "segment", "now", "before", "score", "segment_rank")
+    ranked = union_all(part.toDF(*names) for part in (*chosen, rest.select(*_CASE, *last)))
+    change, day_change = F.col("now") - F.col("before"), F.col("all_now") - F.col("all_before")
+    return ranked.join(_per_case(days), _CASE).select(
+        day_text("day").alias("pt"),
+        "measure",
+        "segment_rank",
+        F.array_join("segment", " & ").alias("segment"),
+        F.col("before").alias("activations_before"),
+        F.col("now").alias("activations"),
+        change.alias("change"),
+        day_change.alias("day_change"),
+        F.try_divide(change, day_change).alias("share_of_change"),
+        "score",
     )
 
 
-def _large_segments(rows: DataFrame, min_share: float) -> DataFrame:
-    """Each segment's `now` and `before` beside its day's, if either is large enough."""
-    first_day, last_day = day_span(rows)
-    days = (
-        _beside_day_before(rows.drop("conditions"))
-        .where(F.col("day").between(first_day + 1, last_day))
-        .groupBy("day")
-        .agg(F.sum("now").alias("all_now"), F.sum("before").alias("all_before"))
-        .withColumns({
-            "day_change": F.col("all_now") - F.col("all_before"),
-            "min_change": F.greatest("all_now", "all_before") * min_share,
-        })
-    )
-    # Setting activations aside only lowers counts, so a segment that is too small stays so.
+def _beside_day_before(
+    counts: DataFrame, dimensions: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Each count twice, with its `conditions`: as `now` on its own day, as `before` on the next."""
+    texts = (F.expr(f"coalesce('{name}=' || {name}, '{name} is null')") for name in dimensions)
     return (
-        _beside_day_before(_segment_sums(rows, "now"))
-        .groupBy(*_SEGMENT)
-        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-        .join(_per_day(days), "day")
-        .where(F.greatest("now", "before") >= F.col("min_change"))
+        counts.select(day_number("pt").alias("day"), F.array(*texts).alias("conditions"), *measures)
+        .unpivot(["day", "conditions"], list(measures), "measure", "count")
+        .where(F.col("count") > 0)
+        .withColumn("shift", F.explode(F.lit([0, 1])))
+        .selectExpr(
+            "day + shift AS day", "measure", "conditions",
+            "count * (1 - shift) AS now", "count * shift AS before",
+        )
     )
 
 
-def _beside_day_before(frame: DataFrame) -> DataFrame:
-    """Each count twice: as `now` on its own day and as `before` on the next."""
-    shift, count = F.col("shift"), F.col("now")
-    moved = {"day": F.col("day") + shift, "now": count * (1 - shift), "before": count * shift}
-    return frame.withColumn("shift", F.explode(F.lit([0, 1]))).withColumns(moved).drop("shift")
+def _day_totals(counts: DataFrame, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """`all_now` and `all_before` of every calendar day after the first, with counts or without."""
+    span = counts.agg(F.min(day_number("pt")).alias("first"), F.max(day_number("pt")).alias("last"))
+    days = span.withColumn("day", each_day("first", "last")).where(F.col("day") > F.col("first"))
+    cases = days.select("day", F.explode(F.lit(list(measures))).alias("measure"))
+    sums = rows.groupBy(_CASE).agg(F.sum("now").alias("all_now"), F.sum("before").alias("all_before"))
+    return cases.join(sums, _CASE, "left").fillna(0)
 
 
-def _segment_sums(rows: DataFrame, *measures: str) -> DataFrame:
-    """`measures` summed per segment. The rows are few for the work they make, so spread them."""
-    from_here = F.slice("conditions", F.col("position") + 1, F.size("conditions"))
-    return (
-        rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "day", "conditions")
-        .select("*", F.posexplode("conditions").alias("position", "one"))
-        .withColumn("other", F.explode(from_here))
-        .groupBy(*_SEGMENT)
-        .agg(*(F.sum(name).alias(name) for name in measures))
+def _best_segments(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each case's segment, grown one condition per pass. A case that moved evenly has none."""
+    everything = totals.selectExpr(
+        "*", "cast(array() AS array<string>) AS segment",
+        "all_now AS now", "all_before AS before", "0D AS score",
+    )
+    steps = [cut_lineage(_refined(rows, everything))]
+    while not steps[-1].isEmpty():
+        steps.append(cut_lineage(_refined(rows, steps[-1])))
+    return cut_lineage(last_per_key(union_all(steps), _CASE, ["score"]))
+
+
+def _refined(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    """The `segments` that one more condition improves, with the condition that does so most."""
+    parts = (
+        rows.join(_per_case(segments.select(*_CASE, "segment")), _CASE)
+        .where(_is_covered())
+        .withColumn("condition", F.explode("conditions"))
+        .groupBy(*_CASE, "condition")
+        .agg(F.sum("now").alias("part_now"), F.sum("before").alias("part_before"))
+        .join(_per_case(segments), _CASE)
     )
+    now, before = F.col("part_now").cast("double"), F.col("part_before").cast("double")
+    change, volume = F.col("all_now") - F.col("all_before"), F.col("all_now") + F.col("all_before")
+    beyond_its_share = now - before - change * (now + before) / volume
+    score = F.round(F.when(change < 0, -beyond_its_share).otherwise(beyond_its_share), 6)
+    contrast = _g_statistic(now, before, F.col("now") - now, F.col("before") - before)
+    better = parts.where(
+        (score > F.col("score")) & ((F.size("segment") == 0) | (contrast >= _SIGNIFICANT))
+    ).withColumns({
+        "segment": F.array_append("segment", F.col("condition")),
+        "now": F.col("part_now"),
+        "before": F.col("part_before"),
+        "score": score,
+        "loss": -score,
+    })
+    return first_per_key(better, _CASE, ["loss", "condition"]).select(segments.columns)
+
+
+def _set_aside(best: DataFrame, rows: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`rows` and their `totals` without what the `best` segments cover."""
+    marked = rows.join(_per_case(best.select(*_CASE, "segment")), _CASE, "left")
+    remaining = totals.join(_per_case(best.select(*_CASE, "now", "before")), _CASE, "left").select(
+        *_CASE,
+        (F.col("all_now") - F.zeroifnull("now")).alias("all_now"),
+        (F.col("all_before") - F.zeroifnull("before")).alias("all_before"),
+    )
+    return marked.where(F.isnull("segment") | ~_is_covered()).drop("segment"), cut_lineage(remaining)
 
 
-def _best_of_each_day(segments: DataFrame) -> DataFrame:
-    now, before = F.col("now").cast("double"), F.col("before").cast("double")
-    rest_now, rest_before = F.col("all_now") - now, F.col("all_before") - before
-    direction = F.signum("day_change")
-    moved_enough = direction * (now - before) >= F.col("min_change")
-    outran_the_rest = direction * (now * rest_before - before * rest_now) > 0
-    rated = segments.where(moved_enough & outran_the_rest).withColumn(
-        "score", F.round(_g_statistic(now, before, rest_now, rest_before), 6)
-    )
-    preference = F.struct(-F.col("score"), F.col("one") != F.col("other"), "one", "other")
-    best = first_per_key(rated.withColumn("preference", preference), ["day"], ["preference"])
-    return cut_lineage(best.drop("preference"))
+def _is_covered() -> Column:
+    return F.forall("segment", lambda condition: F.array_contains("conditions", condition))
 
 
 def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
@@ -150,53 +155,12 @@ def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
     return 2 * (terms(a, b, c, d, a + b + c + d) - terms(a + b, c + d, a + c, b + d))
 
 
-def _set_aside(
-    best: DataFrame, rows: DataFrame, segments: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """`rows` and `segments` without what each day's `best` covers. Only that is counted again."""
-    is_covered = F.expr("array_contains(conditions, one) AND array_contains(conditions, other)")
-    marked = rows.join(_per_day(best.select(*_SEGMENT)), "day")
-    covered = _segment_sums(marked.where(is_covered).select(*rows.columns), "now", "before")
-    remaining = (
-        segments.join(covered.toDF(*_SEGMENT, "less_now", "less_before"), list(_SEGMENT), "left")
-        .join(_per_day(best.selectExpr("day", "now AS best_now", "before AS best_before")), "day")
-        .withColumns({
-            "now": F.col("now") - F.zeroifnull("less_now"),
-            "before": F.col("before") - F.zeroifnull("less_before"),
-            "all_now": F.col("all_now") - F.col("best_now"),
-            "all_before": F.col("all_before") - F.col("best_before"),
-        })
-        .select(*segments.columns)
-    )
-    return marked.where(~is_covered).select(*rows.columns), cut_lineage(remaining)
-
-
-def _per_day(frame: DataFrame) -> DataFrame:
-    """Broadcast a frame that has at most one row per calendar day."""
+def _per_case(frame: DataFrame) -> DataFrame:
+    """Broadcast a frame that has at most one row per calendar day and measure."""
     return F.broadcast(frame)
 
 
-def _described(ranked: DataFrame, texts: list[str]) -> DataFrame:
-    names = F.lit(texts).cast("array<string>")
-    conditions = F.transform(F.array_distinct(F.array("one", "other")), lambda each: names[each])
-    change = F.col("now") - F.col("before")
-    return ranked.select(
-        day_text("day").alias("pt"),
-        F.col("rank").alias("segment_rank"),
-        F.array_join(conditions, " & ").alias("segment"),
-        F.col("before").alias("activations_before"),
-        F.col("now").alias("activations"),
-        change.alias("change"),
-        "day_change",
-        (change / F.col("day_change")).alias("share_of_change"),
-        "score",
-    )
-
-
 def explain_activation_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered day, the three segments behind its change in new handsets."""
-    inputs = Inputs(spark, data_dir)
-    reports = pick(clean_dimensions(inputs), (*REPORT, *DIMENSIONS, "imei", "imei2"))
-    handsets = new_handsets(reports, inputs.history("imei")).withColumnsRenamed(PUBLISHED_NAMES)
-    counts = handsets.groupBy("pt", *PUBLISHED_DIMENSIONS).agg(F.count("*").alias("imei_sum"))
-    return explain_shifts(cut_lineage(counts))
+    """For each day, the three segments behind its change in new handsets and in new installs."""
+    new = clean_new_devices(Inputs(spark, data_dir), *DIMENSIONS)
+    return explain_shifts(cut_lineage(count_new(new.withColumnsRenamed(PUBLISHED_NAMES), RESULT_KEY)))

@@ -53,10 +53,13 @@ def install_causes(seen: DataFrame, imei_history: DataFrame, mid_history: DataFr
     )
     return (
         new_installs(seen.dropna(subset="mid"), mid_history)
+        # A factory IMEI thus enters the joins as one row per day and project.
+        .groupBy("pt", *HANDSET)
+        .count()
         .transform(join_groups, in_project, HANDSET)
         .transform(join_groups, anywhere, ["imei2"])
         .groupBy("pt", cause.alias("cause"))
-        .agg(F.count("*").alias("activations"))
+        .agg(F.sum("count").alias("activations"))
     )
 
 

@@ -20,6 +20,9 @@ _HLL_BITS = 14
 # has a standard error of sqrt(f) / 256 of that set.
 _THETA_BITS = 16
 
+# About how many countries' sketches travel together.
+_BLOCK_COUNTRIES = 64
+
 
 def daily_sketches(reports: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the install ids per maker and day."""
@@ -46,25 +49,24 @@ def country_sketches(places: DataFrame) -> DataFrame:
     return named.groupBy("country_en").agg(F.theta_sketch_agg("mid", _THETA_BITS).alias("sketch"))
 
 
-def overlap_estimates(sketches: DataFrame) -> DataFrame:
+def overlap_estimates(sketches: DataFrame, block_countries: int = _BLOCK_COUNTRIES) -> DataFrame:
     """Shared installs of every two countries.
 
     The table of pairs is the result itself, and grows with the countries but not with the fleet.
-    Only the names are numbered; the sketches join in once the pairs are spread over the tasks.
+    The stored `sketches` are cut into blocks and every two blocks meet in one task, so a sketch is
+    shuffled once per block and not once per pair.
     """
-    names = Window.orderBy("country_en")
-    numbered = sketches.select("country_en", F.row_number().over(names).alias("number"))
-    earlier = F.explode(F.sequence(F.lit(0), F.col("number") - 1))
-    pairs = (
-        numbered.select(F.col("country_en").alias("country_b"), earlier.alias("number"))
-        .join(numbered.withColumnRenamed("country_en", "country_a"), "number")
-        .repartition(sketches.sparkSession.sparkContext.defaultParallelism, "country_a")
-    )
+    blocks = sketches.count() // block_countries + 1
+    own = F.pmod(F.hash("country_en"), F.lit(blocks))
+    lows = sketches.select(own, F.explode(F.sequence(own, F.lit(blocks - 1))), "*")
+    highs = sketches.select(F.explode(F.sequence(F.lit(0), own)), own, "*")
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        pairs.join(sketches.toDF("country_a", "sketch_a"), "country_a")
-        .join(sketches.toDF("country_b", "sketch_b"), "country_b")
-        .select("country_a", "country_b", shared.alias("shared_installs"))
+        lows.toDF("low", "high", "a", "sketch_a")
+        .join(highs.toDF("low", "high", "b", "sketch_b").hint("merge"), ["low", "high"])
+        .where("low < high OR a < b")
+        .select(F.least("a", "b"), F.greatest("a", "b"), shared)
+        .toDF("country_a", "country_b", "shared_installs")
     )
 
 

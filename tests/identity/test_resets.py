@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from firstlight.identity.resets import link_reset_devices
 from tests.support.tables import grouped, report, valid_imei, write_inputs
 
@@ -25,16 +27,49 @@ def reports_of(handset: int, chance: random.Random) -> list[dict]:
     ]
 
 
-def test_resets_are_linked_where_the_imei_says_nothing(spark, tmp_path):
+def special_reports() -> list[dict]:
+    """Four clones in use side by side, and a reset with another install on its serial between."""
+    clones = [
+        {"mid": f"clone{n}", "imei": valid_imei(5000), "sn": f"C{n}", "mac": f"c{n}", "day": day}
+        for n in range(4)
+        for day in range(7, 15)
+    ]
+    lives = {"reset-0": (7, 10, "r"), "between": (8, 20, "b"), "reset-1": (12, 14, None)}
+    resets = [
+        {"mid": mid, "imei": None, "sn": "R", "mac": mac, "day": day}
+        for mid, (*days, mac) in lives.items()
+        for day in days
+    ]
+    return [
+        report(10**6 + number, f"2017-02-{values['day']:02d}", ip=values["mid"], **values)
+        for number, values in enumerate(clones + resets)
+    ]
+
+
+@pytest.fixture(scope="module")
+def linked(spark, tmp_path_factory) -> dict:
     chance = random.Random(0)
     reports = [row for handset in range(300) for row in reports_of(handset, chance)]
-    linked = link_reset_devices(spark, write_inputs(tmp_path, device_v4=reports))
-    held_out = linked.where("NOT imei_trusted").collect()
+    data_dir = write_inputs(tmp_path_factory.mktemp("resets"), device_v4=reports + special_reports())
+    return {row.mid: row for row in link_reset_devices(spark, data_dir).collect()}
+
+
+def test_resets_are_linked_where_the_imei_says_nothing(linked):
+    held_out = [row for mid, row in linked.items() if mid[0].isdigit() and not row.imei_trusted]
     assert {row.mid[:3] for row in held_out} == {f"{handset:03d}" for handset in range(0, 300, 2)}
     assert all(row.handset[:3] == row.mid[:3] for row in held_out)
     assert sum(row.handset.endswith("-0") for row in held_out) >= 0.95 * len(held_out)
 
 
+def test_a_few_clones_are_as_many_handsets(linked):
+    clones = [linked[f"clone{number}"] for number in range(4)]
+    assert all(row.handset == row.mid and not row.imei_trusted for row in clones)
+
+
+def test_a_reset_is_linked_past_an_install_in_between(linked):
+    assert (linked["reset-1"].handset, linked["between"].handset) == ("reset-0", "between")
+
+
 def test_every_install_gets_one_handset_and_is_replaced_at_most_once(spark, awkward_dir, fleet):
     linked = link_reset_devices(spark, awkward_dir).toArrow()
     mids = {row["mid"] for row in fleet.reports() if row["mid"]}

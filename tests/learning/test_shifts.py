@@ -1,10 +1,10 @@
 import math
 import random
-from itertools import combinations, product
+from itertools import product
 
 import pytest
 
-from firstlight.learning.shifts import explain_activation_shifts, explain_shifts
+from firstlight.learning.shifts import REST, explain_activation_shifts, explain_shifts
 from firstlight.plans.expected_sql import DAILY_COUNTS
 from tests.support.compare import run_sql
 from tests.support.tables import frame
@@ -28,54 +28,71 @@ def g_statistic(table: list[list[int]]) -> float:
     )
 
 
-def exhaustive_search(rows: list[tuple], before: str, day: str) -> list[tuple]:
-    def sums(part: list[tuple]) -> list[int]:
-        return [sum(row[-1] for row in part if row[0] == each) for each in (day, before)]
+def plain_search(rows: list[tuple], before: str, day: str) -> list[tuple]:
+    """The same search in plain Python, trying every condition on every row."""
 
     def within(segment: tuple) -> list[tuple]:
         return [row for row in rows if set(segment) <= set(conditions(DIMENSIONS, row[1:]))]
 
-    totals, chosen = sums(rows), []
-    direction = math.copysign(1, totals[0] - totals[1])
-    segments = {
-        segment
-        for row, size in product(rows, (1, 2))
-        for segment in combinations(conditions(DIMENSIONS, row[1:]), size)
-    }
+    def sums(segment: tuple) -> list[int]:
+        return [sum(row[-1] for row in within(segment) if row[0] == pt) for pt in (day, before)]
+
+    def score(segment: tuple) -> float:
+        (now, was), (all_now, all_was) = sums(segment), sums(())
+        excess = now - was - (all_now - all_was) * (now + was) / (all_now + all_was)
+        return round(math.copysign(1, all_now - all_was) * excess, 6)
+
+    def improves(segment: tuple, part: tuple) -> bool:
+        table = [sums(part), [whole - own for whole, own in zip(sums(segment), sums(part))]]
+        return score(part) > score(segment) and (not segment or g_statistic(table) >= 10.83)
+
+    every, chosen = sorted({each for row in rows for each in conditions(DIMENSIONS, row[1:])}), []
     for _ in range(3):
-        rated = []
-        for segment in segments:
-            now, was = own = sums(within(segment))
-            rest = [whole - part for whole, part in zip(sums(rows), own)]
-            moved = direction * (now - was) >= 0.01 * max(totals)
-            if moved and direction * (now * rest[1] - was * rest[0]) > 0:
-                rated.append((-round(g_statistic([own, rest]), 6), len(segment), segment, was, now))
-        if rated:
-            score, _, best, was, now = min(rated)
-            chosen.append((day, " & ".join(best), was, now, pytest.approx(-score, abs=1e-5)))
+        best = ()
+        while parts := [(*best, each) for each in every if improves(best, (*best, each))]:
+            best = max(parts, key=score)
+        if best:
+            chosen.append((day, " & ".join(best), *sums(best), pytest.approx(score(best))))
             rows = [row for row in rows if row not in within(best)]
-    return chosen
+    return [*chosen, (day, REST, *sums(()), 0)]
+
 
+def explained(spark, rows: list[tuple]) -> list:
+    return sorted(explain_shifts(frame(spark, SCHEMA, rows), DIMENSIONS, ["imei_sum"]).collect())
 
-def test_the_search_equals_an_exhaustive_one_and_finds_a_planted_launch(spark):
+
+def test_the_search_equals_a_plain_one_and_finds_a_planted_launch(spark):
     chance = random.Random(0)
     rows = [
         (day, oem, country, release, chance.randrange(2 if oem == "rare" else 200))
         for day, oem, country, release in product(DAYS, [*"abc", "rare"], ["x", "", None], "123")
     ]
     rows += [(DAYS[2], "b", None, release, 2000) for release in "123"]
-    found = sorted(explain_shifts(frame(spark, SCHEMA, rows), DIMENSIONS).collect())
-    expected = [each for days in zip(DAYS, DAYS[1:]) for each in exhaustive_search(rows, *days)]
-    assert [(row.pt, *row[2:5], row.score) for row in found] == expected
-    best = {row.pt: row.segment for row in found if row.segment_rank == 1}
-    assert best[DAYS[2]] == best[DAYS[3]] == "oem=b & country is null"
+    found = explained(spark, rows)
+    expected = [each for days in zip(DAYS, DAYS[1:]) for each in plain_search(rows, *days)]
+    assert [(r.pt, r.segment, r.activations, r.activations_before, r.score) for r in found] == expected
+    best = {row.pt: set(row.segment.split(" & ")) for row in found if row.segment_rank == 1}
+    assert best[DAYS[2]] == best[DAYS[3]] == {"oem=b", "country is null"}
+
+
+def test_deep_and_small_shifts_are_found_and_a_still_day_has_a_row(spark):
+    rows = [(*group, 1_200_000) for group in product(DAYS, "abc", "xyz", "123")]
+    rows += [(day, "b", "y", "3", 500_000) for day in DAYS[1:]]
+    rows += [(day, "new", "x", "1", 300_000) for day in DAYS[2:]]
+    assert [(r.pt, set(r.segment.split(" & ")), r.change) for r in explained(spark, rows)] == [
+        (DAYS[1], {"oem=b", "country=y", "release=3"}, 500_000),
+        (DAYS[1], {REST}, 0),
+        (DAYS[2], {"oem=new"}, 300_000),
+        (DAYS[2], {REST}, 0),
+        (DAYS[3], {REST}, 0),
+    ]
 
 
 def test_the_best_segment_is_counted_as_in_the_daily_result(spark, awkward_dir):
     counts = run_sql(awkward_dir, DAILY_COUNTS).to_pylist()
     best = explain_activation_shifts(spark, awkward_dir).where("segment_rank = 1").collect()
-    assert best
+    assert {row.measure for row in best} == {"imei_sum", "mid_sum"}
     for row in best:
         wanted = {f"pt={row.pt}", *row.segment.split(" & ")}
         inside = [each for each in counts if wanted <= set(conditions(each, each.values()))]
-        assert row.activations == sum(each["imei_sum"] for each in inside)
+        assert row.activations == sum(each[row.measure] for each in inside)

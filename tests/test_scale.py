@@ -6,17 +6,26 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.model import DEVICE, REPORT
+from firstlight.learning.classifiers import classify_by_traits, traits
+from firstlight.model import ADDRESS, DEVICE, PROJECT, REPORT
 from firstlight.operators.first_seen import first_seen
+from firstlight.operators.graph import nearest_sources
 from firstlight.operators.joins import join_many_to_one, join_salted
 from firstlight.operators.ranking import top_rows
 from firstlight.operators.sequences import id_stretch, with_previous
 from firstlight.plans.clean import Dictionaries, clean
+from firstlight.plans.job import ActivationJob
 from firstlight.plans.new_devices import activations, new_installs
 from firstlight.plans.runs import new_device_detail
 from firstlight.plans.unify import attach_locations, unify
 from firstlight.plans.warehouse import Warehouse
+from firstlight.reports.miscounts import install_causes
+from firstlight.sketches.installs import country_sketches, overlap_estimates
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
+from firstlight.streaming.activations import NewDeviceAnnouncements
+from firstlight.streaming.detail import LocatedReports
+from firstlight.streaming.devices import CloneAlerts
 from tests.support.compare import tuples
 
 ROWS = 120_000
@@ -107,7 +116,7 @@ def test_a_day_reads_only_its_own_dumps_and_earlier_keys(spark, few_days_dir, pl
     history.write(inputs.table("mid_history"))
     day = "2017-02-08"
     plan = plan_of(new_installs(unify(inputs.delivery([day])), history.before(day)))
-    assert plan.count(f"EqualTo(pt,{day})") == 5
+    assert plan.count(f"EqualTo(pt,{day})") == len(re.findall("Location: .*device_", plan)) >= 5
     assert re.search(rf"PartitionFilters: .*pt#\d+ < {day}", plan)
 
 
@@ -117,3 +126,67 @@ def test_cleaning_generates_no_method_too_large_to_compile(spark, sample_dir, co
     inputs = Inputs(spark, sample_dir)
     code = plan_of(clean(unify(inputs.delivery()), Dictionaries.read(inputs)), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def devices(spark, first: int, last: int, day: str = "2017-02-07") -> DataFrame:
+    """One report per number. Each has 16 random bytes, which no shuffle can compress."""
+    identities = dict.fromkeys((*ADDRESS, "imei2"), F.md5(F.col("id").cast("string")))
+    constants = {"pt": F.lit(day), **dict.fromkeys((*PROJECT, "feed"), F.lit("v4_main"))}
+    return spark.range(first, last, numPartitions=2).withColumns(identities | constants)
+
+
+def test_a_day_shuffles_only_the_history_keys_that_it_shows(spark, shuffled_bytes):
+    warehouse, day = Warehouse(spark), "2017-02-07"
+    for kind in ("imei", "mid"):
+        warehouse.history(kind).write(devices(spark, 0, ROWS, "2017-01-01"))
+    warehouse.detail.write(devices(spark, ROWS - 600, ROWS + 600, day))
+    job = ActivationJob(None, None, warehouse)
+    assert 0 < shuffled_bytes(lambda: job.store_activations(warehouse, [day])) < ROWS * 16 / 4
+    assert tuples(warehouse.daily_counts.read().select("imei_sum", "mid_sum")) == [(600, 600)]
+
+
+def test_a_small_batch_does_not_shuffle_what_came_before(spark, shuffled_bytes):
+    past, batch = devices(spark, 0, ROWS), devices(spark, ROWS - 100, ROWS + 100)
+    announced, located, alerts = NewDeviceAnnouncements(spark), LocatedReports(spark), CloneAlerts(spark)
+
+    def with_lookups(reports: DataFrame) -> DataFrame:
+        return reports.unionByName(reports.drop("feed"), allowMissingColumns=True)
+
+    located.match_batch(with_lookups(past), 0)
+    alerts.check_batch(past, 0)
+    for step in (
+        lambda: announced.announce_batch(past.select(*DEVICE), batch, 0),
+        lambda: located.match_batch(with_lookups(batch), 1),
+        lambda: alerts.check_batch(batch, 1),
+    ):
+        assert shuffled_bytes(step) < ROWS * 16 / 10
+    assert (announced.read().count(), located.read().count()) == (100, ROWS + 100)
+
+
+def test_a_search_shuffles_only_the_links_that_it_follows(spark, shuffled_bytes):
+    links = cut_lineage(devices(spark, 0, ROWS).selectExpr("mid AS node", "id div 2 AS token"))
+    source = devices(spark, 0, 1).selectExpr("mid AS node")
+    assert shuffled_bytes(lambda: nearest_sources(links, source)) < ROWS * 16 / 10
+
+
+def test_a_sketch_is_shuffled_once_per_block_and_not_per_pair(spark, shuffled_bytes):
+    places = devices(spark, 0, ROWS).withColumn("country_en", (F.col("id") % 100).cast("string"))
+    pairs = overlap_estimates(cut_lineage(country_sketches(places)), block_countries=40)
+    assert shuffled_bytes(pairs.collect) < 5 * ROWS * 8
+    assert pairs.where("country_a < country_b").distinct().count() == pairs.count() == 100 * 99 / 2
+
+
+def test_a_factory_imei_is_counted_before_it_is_joined(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    seen = devices(spark, 0, 3000).withColumn("imei2", F.lit("1" * 15))
+    history = seen.withColumn("pt", F.lit("2017-01-01")).where("id = 0")
+    causes = install_causes(seen, history, history)
+    assert re.search(r"Join.*keys=\[pt#[^\]]*imei2#\d+\], functions=\[partial_count", plan_of(causes, "simple"), re.S)
+    assert tuples(causes) == [("2017-02-07", "reset_or_clone", 2999)]
+
+
+def test_labels_may_be_as_many_as_the_rows(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = devices(spark, 0, 20_000).select("mid", traits({"serial": F.col("id")}))
+    guesses = classify_by_traits(rows.withColumn("label", F.col("mid")), rows, [["serial"]], "guess")
+    assert guesses.where("guess = mid").count() == 20_000
