@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for heavy work on each row: a table too small to occupy all cores is dealt out."""
+    """`read_table` for heavy work per row: a table too small to occupy all cores is dealt out."""
     system, path = resolve(spark, f"{data_dir}/{name}.parquet")
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     splits = system.getContentSummary(path).getLength() // _SMALLEST_SPLIT_BYTES

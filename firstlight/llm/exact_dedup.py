@@ -67,8 +67,8 @@ def repeated_hashes(rows: DataFrame, key_hash: Column) -> KeyFilter:
     )
     even = F.col("any").bitwiseXOR(F.col("odd"))
     at_most_twice = F.bit_count("odd") + 2 * F.bit_count(even) == F.col("n") * BITS_PER_KEY
-    repeats = words.select("index", F.when(at_most_twice, even).otherwise(F.col("any")).alias("word"))
-    repeats = cut_lineage(repeats.where(F.bit_count("word") >= BITS_PER_KEY))
+    word = F.when(at_most_twice, even).otherwise(F.col("any")).alias("word")
+    repeats = cut_lineage(words.select("index", word).where(F.bit_count("word") >= BITS_PER_KEY))
     # A word that was taken whole holds the bits of several keys, and should seldom meet another.
     return KeyFilter.folded(repeats, min(size, words_for(8 * repeats.count())))
 

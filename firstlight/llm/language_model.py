@@ -70,13 +70,13 @@ def train_language_model(
     """Fit the `max_languages` commonest values of `lang`, each on at most `texts_per_language`.
 
     The sample is drawn by the texts' hashes, so it is the same in every run. Rows without a label
-    are ignored. With no labels at all, the model knows only "und" and finds no text familiar.
+    are ignored. With no labels at all, the model knows only "und" and finds all words familiar.
     """
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     rows = rows.where(F.col("lang") != "")
     commonest = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
     if not commonest:
-        return LanguageModel(("und",), np.zeros((1, _BUCKETS), np.int64))
+        return LanguageModel(("und",), np.minimum(np.arange(_BUCKETS), 1)[None])
     languages, sizes = zip(*sorted(commonest))
     # About twice the sample gets past this first cut, so that few texts are sorted for the second.
     shares = F.lit([2 * texts_per_language / size for size in sizes])
@@ -107,7 +107,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for _, _, buckets in _trigram_windows(batch["text"].filter(languages == language)):
                 counts += np.bincount(buckets, minlength=_BUCKETS)
             shown = np.flatnonzero(counts[1:]) + 1
-            yield pa.record_batch({"cell": shown + int(language) * _BUCKETS, "count": counts[shown]})
+            cells = shown + int(language) * _BUCKETS
+            yield pa.record_batch({"cell": cells, "count": counts[shown]})
 
 
 def _padded(text: Column) -> Column:

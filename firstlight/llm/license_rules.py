@@ -33,12 +33,16 @@ class LicenseRule:
         return " (?:" + _KEYWORD.sub(r"\1", self.signature) + ")(?= )"
 
 
-L = "licen[cs]e"
-V = "(?:version |ver |v ?)?"
+# Pieces that many signatures share.
+LICENSE = "licen[cs]e"
+VERSION = "(?:version |ver |v ?)?"
 LATER = "or (?:at your option )?(?:any )?later(?: version)?"
 BY_FSF = "(?:as published by the free software foundation )?(?:either )?"
-OF_IT = f"(?: of the {L})?"
-UNDER = "(?:licen[cs]ed|released|distributed|available|published) under (?:the terms of )?(?:the |an? )?"
+OF_IT = f"(?: of the {LICENSE})?"
+UNDER = (
+    "(?:licen[cs]ed|released|distributed|available|published) under "
+    "(?:the terms of )?(?:the |an? )?"
+)
 NC = "non ?commercial"
 SA = "share ?alike"
 ND = "no ?deriv(?:s|atives|ative works)"
@@ -52,48 +56,107 @@ def _gap(words: int) -> str:
 
 # Sentences from the licences' own texts and standard notices.
 _WORDINGS = (
-    ("mit", "permission is <hereby> granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "this permission notice shall be included in all copies or <substantial> portions of the software"),
+    (
+        "mit",
+        "permission is <hereby> granted free of charge to any person "
+        "obtaining a copy of this software",
+    ),
+    (
+        "mit",
+        "this permission notice shall be included in all copies or "
+        "<substantial> portions of the software",
+    ),
     ("x11", "the name of the x <consortium> shall not be used in advertising"),
     ("ncsa", "to deal with the software without <restriction>"),
-    ("apache-2.0", f"<apache> {L} {V}2 0 the {L} you may not use this file except in compliance"),
-    ("apache-2.0", "licensed to the <apache> software foundation asf under one or more contributor"),
+    (
+        "apache-2.0",
+        f"<apache> {LICENSE} {VERSION}2 0 the {LICENSE} you may not "
+        "use this file except in compliance",
+    ),
+    (
+        "apache-2.0",
+        "licensed to the <apache> software foundation asf under one or more contributor",
+    ),
     ("apache-2.0", "terms and conditions for use <reproduction> and distribution"),
     ("apache-1.1", "this product includes software developed by the <apache> software foundation"),
-    ("bsd", "<redistribution> and use in source and binary forms with or without modification are permitted"),
+    (
+        "bsd",
+        "<redistribution> and use in source and binary forms with "
+        "or without modification are permitted",
+    ),
     ("bsd", "<redistributions> of source code must retain the above copyright notice"),
     ("bsd", "<redistributions> in binary form must reproduce the above copyright notice"),
-    ("bsd-3-clause", f"neither the names? of {_gap(14)}may be used to <endorse> or promote products"),
+    (
+        "bsd-3-clause",
+        f"neither the names? of {_gap(14)}may be used to <endorse> or promote products",
+    ),
     ("bsd-3-clause", "the name of the author may not be used to <endorse> or promote products"),
-    ("bsd-4-clause", "all advertising materials <mentioning> features or use of this software must display"),
-    ("isc", "for any purpose with or without fee is <hereby> granted provided that the above copyright notice"),
-    ("0bsd", "for any purpose with or without fee is <hereby> granted the software is provided as is"),
+    (
+        "bsd-4-clause",
+        "all advertising materials <mentioning> features or use of this software must display",
+    ),
+    (
+        "isc",
+        "for any purpose with or without fee is <hereby> granted "
+        "provided that the above copyright notice",
+    ),
+    (
+        "0bsd",
+        "for any purpose with or without fee is <hereby> granted the software is provided as is",
+    ),
     ("hpnd", "and its documentation for any purpose and without fee is <hereby> granted"),
     ("zlib", "the origin of this software must not be <misrepresented>"),
     ("zlib", "altered source versions must be <plainly> marked as such"),
-    ("bsl-1.0", "permission is <hereby> granted free of charge to any person or organization obtaining a copy"),
+    (
+        "bsl-1.0",
+        "permission is <hereby> granted free of charge to any "
+        "person or organization obtaining a copy",
+    ),
     ("unlicense", "this is free and <unencumbered> software released into the public domain"),
     ("cc0-1.0", "has <waived> all copyright and related or neighbou?ring rights"),
-    ("cc0-1.0", "<affirmer> hereby overtly fully permanently irrevocably and unconditionally waives"),
+    (
+        "cc0-1.0",
+        "<affirmer> hereby overtly fully permanently irrevocably and unconditionally waives",
+    ),
     ("cc", "by <exercising> the licensed rights defined below you accept and agree to be bound"),
     ("beerware", "you think this stuff is worth it you can buy (?:me|us) a <beer> in return"),
     ("json", "the software shall be used for good not <evil>"),
-    ("postgresql", "for any purpose without fee and without a written agreement is <hereby> granted"),
+    (
+        "postgresql",
+        "for any purpose without fee and without a written agreement is <hereby> granted",
+    ),
     ("openssl", "this product includes software developed by the <openssl> project"),
     ("ofl-1.1", "neither the <font> software nor any of its individual components"),
-    ("mpl-2.0", f"this source code form is subject to the terms of the <mozilla> public {L} {V}2 0"),
+    (
+        "mpl-2.0",
+        "this source code form is subject to the terms of the "
+        f"<mozilla> public {LICENSE} {VERSION}2 0",
+    ),
     ("mpl-2.0", "if a copy of the <mpl> was not distributed with this file"),
-    ("epl", f"the accompanying program is provided under the terms of this <eclipse> public {L}"),
+    (
+        "epl",
+        f"the accompanying program is provided under the terms of this <eclipse> public {LICENSE}",
+    ),
     ("artistic-1.0-perl", "under the same terms as <perl>(?: 5)? itself"),
     ("fsfap", "are permitted in any medium without <royalty> provided the copyright notice"),
-    ("fsful", "gives <unlimited> permission to copy (?:and or distribute|distribute and modify) it"),
+    (
+        "fsful",
+        "gives <unlimited> permission to copy (?:and or distribute|distribute and modify) it",
+    ),
     ("gfdl", "with no <invariant> sections no front cover texts and no back cover texts"),
-    ("agpl", f"you should have received a copy of the gnu <affero> general public {L}"),
-    ("lgpl", f"you should have received a copy of the <gnu> (?:lesser|library) general public {L}"),
-    ("gpl", f"you should have received a copy of the <gnu> general public {L}"),
+    ("agpl", f"you should have received a copy of the gnu <affero> general public {LICENSE}"),
+    (
+        "lgpl",
+        "you should have received a copy of the <gnu> "
+        f"(?:lesser|library) general public {LICENSE}",
+    ),
+    ("gpl", f"you should have received a copy of the <gnu> general public {LICENSE}"),
     ("classpath-exception", "give you permission to link this library with independent <modules>"),
-    ("commons-clause", f"the {L} does not <grant> to you the right to sell the software"),
-    ("elastic-2.0", "you may not provide the software to third parties as a <hosted> or managed service"),
+    ("commons-clause", f"the {LICENSE} does not <grant> to you the right to sell the software"),
+    (
+        "elastic-2.0",
+        "you may not provide the software to third parties as a <hosted> or managed service",
+    ),
     ("blessing", "in place of a legal notice here is a <blessing>"),
     ("unicode", "to any person obtaining a copy of the <unicode> data files"),
 )
@@ -132,48 +195,54 @@ _ADDRESSES = (
 
 # Names and short forms that settle the version or variant.
 _EXACT_NAMES = (
-    ("agpl-3.0-or-later", f"<affero> general public {L} {BY_FSF}{V}3(?: 0)?{OF_IT} {LATER}"),
-    ("agpl-3.0", f"<affero> general public {L} {BY_FSF}{V}3(?: 0)?"),
-    ("agpl-3.0-or-later", f"<agpl> {V}3(?: 0)? {LATER}"),
-    ("agpl-3.0", f"(?:gnu )?<agpl> {V}3(?: 0)?"),
+    (
+        "agpl-3.0-or-later",
+        f"<affero> general public {LICENSE} {BY_FSF}{VERSION}3(?: 0)?{OF_IT} {LATER}",
+    ),
+    ("agpl-3.0", f"<affero> general public {LICENSE} {BY_FSF}{VERSION}3(?: 0)?"),
+    ("agpl-3.0-or-later", f"<agpl> {VERSION}3(?: 0)? {LATER}"),
+    ("agpl-3.0", f"(?:gnu )?<agpl> {VERSION}3(?: 0)?"),
     ("agpl-3.0", "<agplv3>"),
-    ("lgpl-3.0-or-later", f"<lesser> general public {L} {BY_FSF}{V}3(?: 0)?{OF_IT} {LATER}"),
-    ("lgpl-2.1-or-later", f"<lesser> general public {L} {BY_FSF}{V}2 1{OF_IT} {LATER}"),
-    ("lgpl-3.0", f"<lesser> general public {L} {BY_FSF}{V}3(?: 0)?"),
-    ("lgpl-2.1", f"<lesser> general public {L} {BY_FSF}{V}2 1"),
-    ("lgpl-2.0", f"<library> general public {L} {BY_FSF}{V}2(?: 0)?"),
-    ("lgpl-3.0-or-later", f"<lgpl> {V}3(?: 0)? {LATER}"),
-    ("lgpl-2.1-or-later", f"<lgpl> {V}2 1 {LATER}"),
-    ("lgpl-3.0", f"<lgpl> {V}3(?: 0)?"),
-    ("lgpl-2.1", f"<lgpl> {V}2 1"),
-    ("lgpl-2.0", f"<lgpl> {V}2 0"),
+    (
+        "lgpl-3.0-or-later",
+        f"<lesser> general public {LICENSE} {BY_FSF}{VERSION}3(?: 0)?{OF_IT} {LATER}",
+    ),
+    ("lgpl-2.1-or-later", f"<lesser> general public {LICENSE} {BY_FSF}{VERSION}2 1{OF_IT} {LATER}"),
+    ("lgpl-3.0", f"<lesser> general public {LICENSE} {BY_FSF}{VERSION}3(?: 0)?"),
+    ("lgpl-2.1", f"<lesser> general public {LICENSE} {BY_FSF}{VERSION}2 1"),
+    ("lgpl-2.0", f"<library> general public {LICENSE} {BY_FSF}{VERSION}2(?: 0)?"),
+    ("lgpl-3.0-or-later", f"<lgpl> {VERSION}3(?: 0)? {LATER}"),
+    ("lgpl-2.1-or-later", f"<lgpl> {VERSION}2 1 {LATER}"),
+    ("lgpl-3.0", f"<lgpl> {VERSION}3(?: 0)?"),
+    ("lgpl-2.1", f"<lgpl> {VERSION}2 1"),
+    ("lgpl-2.0", f"<lgpl> {VERSION}2 0"),
     ("lgpl-3.0", "<lgplv3>"),
     ("lgpl-2.1", "<lgplv2> 1"),
-    ("gpl-3.0-or-later", f"<general> public {L} {BY_FSF}{V}3(?: 0)?{OF_IT} {LATER}"),
-    ("gpl-2.0-or-later", f"<general> public {L} {BY_FSF}{V}2(?: 0)?{OF_IT} {LATER}"),
-    ("gpl-3.0", f"<general> public {L} {BY_FSF}{V}3(?: 0)?"),
-    ("gpl-2.0", f"<general> public {L} {BY_FSF}{V}2(?: 0)?"),
-    ("gpl-1.0", f"<general> public {L} {BY_FSF}{V}1(?: 0)?"),
-    ("gpl-3.0", f"version 3 of the <gnu> general public {L}"),
-    ("gpl-2.0", f"version 2 of the <gnu> general public {L}"),
-    ("gpl-3.0-or-later", f"<gpl> {V}3(?: 0)? {LATER}"),
-    ("gpl-2.0-or-later", f"<gpl> {V}2(?: 0)? {LATER}"),
-    ("gpl-3.0", f"<gpl> {V}3(?: 0)?"),
-    ("gpl-2.0", f"<gpl> {V}2(?: 0)?"),
+    ("gpl-3.0-or-later", f"<general> public {LICENSE} {BY_FSF}{VERSION}3(?: 0)?{OF_IT} {LATER}"),
+    ("gpl-2.0-or-later", f"<general> public {LICENSE} {BY_FSF}{VERSION}2(?: 0)?{OF_IT} {LATER}"),
+    ("gpl-3.0", f"<general> public {LICENSE} {BY_FSF}{VERSION}3(?: 0)?"),
+    ("gpl-2.0", f"<general> public {LICENSE} {BY_FSF}{VERSION}2(?: 0)?"),
+    ("gpl-1.0", f"<general> public {LICENSE} {BY_FSF}{VERSION}1(?: 0)?"),
+    ("gpl-3.0", f"version 3 of the <gnu> general public {LICENSE}"),
+    ("gpl-2.0", f"version 2 of the <gnu> general public {LICENSE}"),
+    ("gpl-3.0-or-later", f"<gpl> {VERSION}3(?: 0)? {LATER}"),
+    ("gpl-2.0-or-later", f"<gpl> {VERSION}2(?: 0)? {LATER}"),
+    ("gpl-3.0", f"<gpl> {VERSION}3(?: 0)?"),
+    ("gpl-2.0", f"<gpl> {VERSION}2(?: 0)?"),
     ("gpl-3.0-or-later", f"<gplv3> {LATER}"),
     ("gpl-2.0-or-later", f"<gplv2> {LATER}"),
     ("gpl-3.0", "<gplv3>"),
     ("gpl-2.0", "<gplv2>"),
-    ("gfdl-1.3", f"free <documentation> {L} {V}1 3"),
-    ("gfdl-1.2", f"free <documentation> {L} {V}1 2"),
-    ("gfdl-1.3", f"<gfdl> {V}1 3"),
-    ("apache-2.0", f"<apache> (?:software |public )?{L} {V}2(?: 0)?"),
-    ("apache-1.1", f"<apache> (?:software )?{L} {V}1 1"),
-    ("apache-2.0", f"<apache> {V}2(?: 0)? {L}d?"),
-    ("apache-2.0", f"{UNDER}<apache> {V}2(?: 0)?"),
-    ("apache-2.0", f"{L} (?:identifier )?<apache> {V}2 0"),
+    ("gfdl-1.3", f"free <documentation> {LICENSE} {VERSION}1 3"),
+    ("gfdl-1.2", f"free <documentation> {LICENSE} {VERSION}1 2"),
+    ("gfdl-1.3", f"<gfdl> {VERSION}1 3"),
+    ("apache-2.0", f"<apache> (?:software |public )?{LICENSE} {VERSION}2(?: 0)?"),
+    ("apache-1.1", f"<apache> (?:software )?{LICENSE} {VERSION}1 1"),
+    ("apache-2.0", f"<apache> {VERSION}2(?: 0)? {LICENSE}d?"),
+    ("apache-2.0", f"{UNDER}<apache> {VERSION}2(?: 0)?"),
+    ("apache-2.0", f"{LICENSE} (?:identifier )?<apache> {VERSION}2 0"),
     ("mit-0", "<mit> no attribution"),
-    ("mit-0", f"{L} (?:identifier )?<mit> 0"),
+    ("mit-0", f"{LICENSE} (?:identifier )?<mit> 0"),
     ("mit", "<spdx> license identifier mit"),
     ("isc", "<spdx> license identifier isc"),
     ("zlib", "<spdx> license identifier zlib"),
@@ -184,35 +253,35 @@ _EXACT_NAMES = (
     ("bsd-2-clause", "<bsd> (?:2|two) clause"),
     ("bsd-3-clause", "<bsd> (?:3|three) clause"),
     ("bsd-4-clause", "<bsd> (?:4|four) clause"),
-    ("bsd-2-clause", f"(?:(?:2|two) clause|simplified) <bsd>(?: {L})?"),
-    ("bsd-3-clause", f"(?:(?:3|three) clause|new|modified|revised) <bsd> {L}"),
-    ("bsd-4-clause", f"(?:(?:4|four) clause|original) <bsd> {L}"),
-    ("bsd-2-clause", f"<freebsd> {L}"),
-    ("mpl-2.0", f"<mozilla> public {L} {V}2(?: 0)?"),
-    ("mpl-1.1", f"<mozilla> public {L} {V}1 1"),
-    ("mpl-2.0", f"<mpl> {V}2(?: 0)?"),
-    ("mpl-1.1", f"<mpl> {V}1 1"),
-    ("epl-2.0", f"<eclipse> public {L} {V}2(?: 0)?"),
-    ("epl-1.0", f"<eclipse> public {L} {V}1(?: 0)?"),
-    ("epl-2.0", f"<epl> {V}2 0"),
-    ("epl-1.0", f"<epl> {V}1 0"),
-    ("eupl-1.2", f"european <union> public {L} {V}1 2"),
-    ("eupl-1.2", f"<eupl> {V}1 2"),
-    ("eupl-1.1", f"<eupl> {V}1 1"),
-    ("cddl-1.1", f"<cddl> {V}1 1"),
-    ("cddl-1.0", f"<cddl> {V}1 0"),
-    ("artistic-2.0", f"<artistic> (?:{L} )?{V}2 0"),
-    ("artistic-1.0", f"<artistic> (?:{L} )?{V}1 0"),
-    ("afl-3.0", f"<afl> {V}3 0"),
-    ("osl-3.0", f"<osl> {V}3 0"),
+    ("bsd-2-clause", f"(?:(?:2|two) clause|simplified) <bsd>(?: {LICENSE})?"),
+    ("bsd-3-clause", f"(?:(?:3|three) clause|new|modified|revised) <bsd> {LICENSE}"),
+    ("bsd-4-clause", f"(?:(?:4|four) clause|original) <bsd> {LICENSE}"),
+    ("bsd-2-clause", f"<freebsd> {LICENSE}"),
+    ("mpl-2.0", f"<mozilla> public {LICENSE} {VERSION}2(?: 0)?"),
+    ("mpl-1.1", f"<mozilla> public {LICENSE} {VERSION}1 1"),
+    ("mpl-2.0", f"<mpl> {VERSION}2(?: 0)?"),
+    ("mpl-1.1", f"<mpl> {VERSION}1 1"),
+    ("epl-2.0", f"<eclipse> public {LICENSE} {VERSION}2(?: 0)?"),
+    ("epl-1.0", f"<eclipse> public {LICENSE} {VERSION}1(?: 0)?"),
+    ("epl-2.0", f"<epl> {VERSION}2 0"),
+    ("epl-1.0", f"<epl> {VERSION}1 0"),
+    ("eupl-1.2", f"european <union> public {LICENSE} {VERSION}1 2"),
+    ("eupl-1.2", f"<eupl> {VERSION}1 2"),
+    ("eupl-1.1", f"<eupl> {VERSION}1 1"),
+    ("cddl-1.1", f"<cddl> {VERSION}1 1"),
+    ("cddl-1.0", f"<cddl> {VERSION}1 0"),
+    ("artistic-2.0", f"<artistic> (?:{LICENSE} )?{VERSION}2 0"),
+    ("artistic-1.0", f"<artistic> (?:{LICENSE} )?{VERSION}1 0"),
+    ("afl-3.0", f"<afl> {VERSION}3 0"),
+    ("osl-3.0", f"<osl> {VERSION}3 0"),
     ("bsl-1.0", "<bsl> 1 0"),
     ("busl-1.1", "<busl> 1 1"),
-    ("ofl-1.1", f"<ofl> {V}1 1"),
-    ("upl-1.0", f"<upl> {V}1 0"),
-    ("zpl-2.1", f"<zpl> {V}2 1"),
+    ("ofl-1.1", f"<ofl> {VERSION}1 1"),
+    ("upl-1.0", f"<upl> {VERSION}1 0"),
+    ("zpl-2.1", f"<zpl> {VERSION}2 1"),
     ("cecill-b", "<cecill> b"),
     ("cecill-c", "<cecill> c"),
-    ("cecill-2.1", f"<cecill> {V}2 1"),
+    ("cecill-2.1", f"<cecill> {VERSION}2 1"),
     ("cdla-permissive", "<cdla> permissive"),
     ("cdla-sharing", "<cdla> sharing"),
     ("cc-by-nc-nd", f"<cc> by nc nd{NUMBER}"),
@@ -220,7 +289,7 @@ _EXACT_NAMES = (
     ("cc-by-nc", f"<cc> by nc{NUMBER}"),
     ("cc-by-nd", f"<cc> by nd{NUMBER}"),
     ("cc-by-sa", f"<cc> by sa{NUMBER}"),
-    ("cc-by", f"<cc> by (?:[1-4] [05]|{L})"),
+    ("cc-by", f"<cc> by (?:[1-4] [05]|{LICENSE})"),
     ("cc-by-nc-nd", f"<attribution> {NC} {ND}{NUMBER}"),
     ("cc-by-nc-sa", f"<attribution> {NC} {SA}{NUMBER}"),
     ("cc-by-nc", f"<attribution> {NC}{NUMBER}"),
@@ -249,96 +318,106 @@ _BASE_NAMES = (
 
 # Other names that leave the version open, or have only one.
 _NAMES = (
-    ("agpl", f"<affero> (?:general public {L}|gpl)"),
-    ("lgpl", f"<lesser> (?:gnu )?(?:general public {L}|gpl)"),
-    ("lgpl", f"<library> general public {L}"),
+    ("agpl", f"<affero> (?:general public {LICENSE}|gpl)"),
+    ("lgpl", f"<lesser> (?:gnu )?(?:general public {LICENSE}|gpl)"),
+    ("lgpl", f"<library> general public {LICENSE}"),
     ("gpl", "general public <licence>"),
     ("gpl", "licence publique générale <gnu>"),
     ("gpl", "licencia pública general (?:de )?<gnu>"),
     ("agpl", f"(?:{UNDER}|gnu )<agpl>"),
     ("lgpl", f"(?:{UNDER}|gnu )<lgpl>"),
     ("gpl", f"(?:{UNDER}|gnu )<gpl>"),
-    ("gfdl", f"<gnu> free documentation {L}"),
+    ("gfdl", f"<gnu> free documentation {LICENSE}"),
     ("mit", "mit <licence>"),
     ("mit", "mit <licensed>"),
     ("mit", "(?:licen[cs]ed|released|distributed) <under> (?:the )?mit"),
-    ("mit", f"<expat> {L}"),
-    ("x11", f"<x11> {L}"),
-    ("apache", f"<apache> (?:licence|software {L})"),
-    ("bsd", f"<bsd> (?:style |like )?{L}d?"),
-    ("isc", f"<isc> {L}"),
-    ("zlib", f"<zlib> (?:libpng )?{L}"),
-    ("mpl", f"<mozilla> public {L}"),
-    ("npl", f"<netscape> public {L}"),
-    ("epl", f"<eclipse> public {L}"),
-    ("edl-1.0", f"<eclipse> distribution {L}"),
-    ("eupl", f"european <union> public {L}"),
-    ("cddl", f"common development and <distribution> {L}"),
+    ("mit", f"<expat> {LICENSE}"),
+    ("x11", f"<x11> {LICENSE}"),
+    ("apache", f"<apache> (?:licence|software {LICENSE})"),
+    ("bsd", f"<bsd> (?:style |like )?{LICENSE}d?"),
+    ("isc", f"<isc> {LICENSE}"),
+    ("zlib", f"<zlib> (?:libpng )?{LICENSE}"),
+    ("mpl", f"<mozilla> public {LICENSE}"),
+    ("npl", f"<netscape> public {LICENSE}"),
+    ("epl", f"<eclipse> public {LICENSE}"),
+    ("edl-1.0", f"<eclipse> distribution {LICENSE}"),
+    ("eupl", f"european <union> public {LICENSE}"),
+    ("cddl", f"common development and <distribution> {LICENSE}"),
     ("cpl-1.0", "common public <license>"),
-    ("cpal-1.0", f"common public <attribution> {L}"),
-    ("ipl-1.0", f"<ibm> public {L}"),
-    ("apsl", f"<apple> public source {L}"),
-    ("ms-pl", f"<microsoft> public {L}"),
-    ("ms-rl", f"microsoft <reciprocal> {L}"),
-    ("rpl", f"<reciprocal> public {L}"),
-    ("artistic", f"(?:{UNDER}|perl |clarified )<artistic> {L}"),
-    ("afl", f"<academic> free {L}"),
+    ("cpal-1.0", f"common public <attribution> {LICENSE}"),
+    ("ipl-1.0", f"<ibm> public {LICENSE}"),
+    ("apsl", f"<apple> public source {LICENSE}"),
+    ("ms-pl", f"<microsoft> public {LICENSE}"),
+    ("ms-rl", f"microsoft <reciprocal> {LICENSE}"),
+    ("rpl", f"<reciprocal> public {LICENSE}"),
+    ("artistic", f"(?:{UNDER}|perl |clarified )<artistic> {LICENSE}"),
+    ("afl", f"<academic> free {LICENSE}"),
     ("osl", "open software <license>"),
-    ("ecl", f"<educational> community {L}"),
-    ("bsl-1.0", f"<boost> software {L}"),
-    ("psf", f"<python> software foundation {L}"),
-    ("php", f"<php> {L} {V}3 01?"),
-    ("ruby", f"{UNDER}<ruby> {L}"),
-    ("postgresql", f"<postgresql> {L}"),
-    ("openssl", f"<openssl> {L}"),
-    ("openldap", f"<openldap> public {L}"),
-    ("ncsa", f"<ncsa> open source {L}"),
+    ("ecl", f"<educational> community {LICENSE}"),
+    ("bsl-1.0", f"<boost> software {LICENSE}"),
+    ("psf", f"<python> software foundation {LICENSE}"),
+    ("php", f"<php> {LICENSE} {VERSION}3 01?"),
+    ("ruby", f"{UNDER}<ruby> {LICENSE}"),
+    ("postgresql", f"<postgresql> {LICENSE}"),
+    ("openssl", f"<openssl> {LICENSE}"),
+    ("openldap", f"<openldap> public {LICENSE}"),
+    ("ncsa", f"<ncsa> open source {LICENSE}"),
     ("nasa-1.3", "<nasa> open source agreement"),
-    ("w3c", f"<w3c> software (?:and document )?(?:notice and )?{L}"),
-    ("zpl", f"<zope> public {L}"),
-    ("lppl", f"<latex> project public {L}"),
-    ("upl-1.0", f"universal <permissive> {L}"),
-    ("blueoak-1.0.0", f"blue <oak> model {L}"),
-    ("mulanpsl", f"<mulan> (?:psl|permissive software {L})"),
-    ("cecill", f"<cecill> (?:free software )?{L}"),
-    ("sleepycat", f"<sleepycat> (?:public )?{L}"),
-    ("vim", f"<vim> {L}"),
+    ("w3c", f"<w3c> software (?:and document )?(?:notice and )?{LICENSE}"),
+    ("zpl", f"<zope> public {LICENSE}"),
+    ("lppl", f"<latex> project public {LICENSE}"),
+    ("upl-1.0", f"universal <permissive> {LICENSE}"),
+    ("blueoak-1.0.0", f"blue <oak> model {LICENSE}"),
+    ("mulanpsl", f"<mulan> (?:psl|permissive software {LICENSE})"),
+    ("cecill", f"<cecill> (?:free software )?{LICENSE}"),
+    ("sleepycat", f"<sleepycat> (?:public )?{LICENSE}"),
+    ("vim", f"<vim> {LICENSE}"),
     ("wtfpl", "<wtfpl>"),
-    ("unlicense", f"(?:the|{L}|identifier) <unlicense>"),
-    ("beerware", f"<beer> ware {L}"),
-    ("ofl", f"open <font> {L}"),
-    ("odbl-1.0", f"open <database> {L}"),
+    ("unlicense", f"(?:the|{LICENSE}|identifier) <unlicense>"),
+    ("beerware", f"<beer> ware {LICENSE}"),
+    ("ofl", f"open <font> {LICENSE}"),
+    ("odbl-1.0", f"open <database> {LICENSE}"),
     ("odbl-1.0", "<odbl>"),
-    ("odc-by-1.0", f"open data <commons> attribution {L}"),
-    ("pddl-1.0", f"public domain <dedication> and {L}"),
+    ("odc-by-1.0", f"open data <commons> attribution {LICENSE}"),
+    ("pddl-1.0", f"public domain <dedication> and {LICENSE}"),
     ("cdla", "community data <license> agreement"),
     ("ogl", "open government <licence>"),
     ("etalab", "licence <ouverte>"),
     ("dl-de", "<datenlizenz> deutschland"),
     ("lal", "free art <license>"),
-    ("sspl-1.0", f"<server> side public {L}"),
+    ("sspl-1.0", f"<server> side public {LICENSE}"),
     ("busl-1.1", "business source <license>"),
-    ("elastic", f"<elastic> {L}"),
-    ("polyform", f"<polyform> (?:noncommercial|small business|shield|strict|perimeter) {L}"),
+    ("elastic", f"<elastic> {LICENSE}"),
+    ("polyform", f"<polyform> (?:noncommercial|small business|shield|strict|perimeter) {LICENSE}"),
     ("commons-clause", "<commons> clause"),
-    ("hippocratic", f"<hippocratic> {L}"),
+    ("hippocratic", f"<hippocratic> {LICENSE}"),
     ("openrail", "<openrail>"),
     ("openrail", "open <rail> m"),
-    ("cc", f"creative <commons> {L}"),
+    ("cc", f"creative <commons> {LICENSE}"),
 )
 
 # Statements that name no licence but bear on the right to use a text.
 _HINTS = (
     ("proprietary", "<proprietary> and confidential"),
     ("proprietary", "confidential and <proprietary>"),
-    ("proprietary", f"unauthori[sz]ed (?:copying|reproduction|use) {_gap(10)}is (?:strictly )?<prohibited>"),
+    (
+        "proprietary",
+        f"unauthori[sz]ed (?:copying|reproduction|use) {_gap(10)}is (?:strictly )?<prohibited>",
+    ),
     ("proprietary", f"no part of this {_gap(3)}may be <reproduced>"),
     ("proprietary", "may not be published broadcast <rewritten> or redistributed"),
-    ("proprietary", f"end user {L} <agreement>"),
+    ("proprietary", f"end user {LICENSE} <agreement>"),
     ("non-commercial", "for (?:personal (?:and )?)?non <commercial> (?:use|purposes) only"),
     ("non-commercial", "not for <commercial> use"),
-    ("no-training", f"(?:may|must) not be used (?:for|to) {_gap(3)}<training> {_gap(2)}(?:ai|machine learning)"),
-    ("no-training", "rights (?:are )?reserved including (?:those|rights) for text and data <mining>"),
+    (
+        "no-training",
+        f"(?:may|must) not be used (?:for|to) {_gap(3)}<training> "
+        f"{_gap(2)}(?:ai|machine learning)",
+    ),
+    (
+        "no-training",
+        "rights (?:are )?reserved including (?:those|rights) for text and data <mining>",
+    ),
     ("public-domain", "(?:released|dedicated|placed|is) (?:in|into|to) the public <domain>"),
     ("public-domain", "no known <copyright> restrictions"),
     ("all-rights-reserved", "all rights <reserved>"),

@@ -35,7 +35,7 @@ from firstlight.llm.spans import (
     replace_spans,
 )
 from firstlight.operators.joins import join_salted, join_sparse
-from firstlight.operators.key_filter import KeyFilter
+from firstlight.operators.key_filter import possibly_in
 from firstlight.storage.scratch import cut_lineage
 
 _TERM_CHARACTER = r"[\p{L}\p{N}]"
@@ -44,7 +44,10 @@ _REMOVED = "[REMOVED]"
 
 
 class EntityKind(NamedTuple):
-    """Matches of `pattern` that are `valid`. A text without a `clue` character isn't searched."""
+    """Matches of `pattern` that are `valid`; those with the same `canonical` form are one entity.
+
+    Every match holds a character of the class `clue`, so that most texts need no search.
+    """
 
     name: str
     clue: str
@@ -114,10 +117,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         return finding(match, F.lit(rank), F.lit(kind.name), F.lit(label))
 
     def without_covered_terms(spans: Column) -> Column:
-        return let(
-            reach_before(spans),
-            lambda reach: F.filter(spans, lambda s, i: (s["kind"] != "term") | (s["end"] > reach[i])),
-        )
+        def uncovered(reach: Column) -> Column:
+            return F.filter(spans, lambda s, i: (s["kind"] != "term") | (s["end"] > reach[i]))
+
+        return let(reach_before(spans), uncovered)
 
     found = F.concat(_entities(F.col("text"), masked), F.coalesce("term_spans", F.array()))
     return (
@@ -167,7 +170,8 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
         before = cut(pieces, F.greatest(start - policy.context_chars - 1, F.lit(0)), start)
         around = F.concat_ws(" ", before, cut(pieces, end, end + policy.context_chars + 1))
         whole_words = F.regexp_replace(around, rf"^{_TERM_CHARACTER}++|{_TERM_CHARACTER}++\z", "")
-        return F.struct(mention["entity"].alias("entity"), _distinct_terms(whole_words).alias("terms"))
+        terms = _distinct_terms(whole_words)
+        return F.struct(mention["entity"].alias("entity"), terms.alias("terms"))
 
     def described(mentions: Column) -> Column:
         pieces = pieces_of(F.concat(F.lit(" "), "text", F.lit(" ")))
@@ -228,30 +232,26 @@ def _terms_to_hide(texts: DataFrame, policy: Policy) -> DataFrame:
     if not attested.isEmpty():
         attested = attested.select("term").distinct()
         uses = texts.select("text_key", F.explode(_terms(F.col("text"))).alias("term"))
-        uses = _passing(uses.withColumn("term", F.lower("term")), attested, "term")
+        uses = possibly_in(uses.withColumn("term", F.lower("term")), attested, ["term"])
         hidden = hidden.unionByName(join_salted(cut_lineage(uses.distinct()), attested, ["term"]))
 
     stemmed = cut_lineage(hidden.distinct()).withColumn("stem", _stem(F.col("term"), policy))
-    unsafe = revealing.where(is_stem).select(F.col("term").alias("stem"), F.lit(_REMOVED).alias("gap"))
+    unsafe = revealing.where(is_stem).select("term", F.lit(_REMOVED)).toDF("stem", "removal")
     judged = join_salted(stemmed, unsafe.distinct(), ["stem"], "left")
-    return cut_lineage(judged.select("text_key", "term", F.coalesce("gap", "stem").alias("replacement")))
+    replacement = F.coalesce("removal", "stem").alias("replacement")
+    return cut_lineage(judged.select("text_key", "term", replacement))
 
 
 def _term_spans(texts: DataFrame, hidden: DataFrame) -> DataFrame:
     """(`text_key`, `term_spans`) with every place where a text has one of its `hidden` terms."""
     match = F.explode(find_matches(F.col("text"), F.lit(_TERM))).alias("match")
-    places = _passing(texts, hidden, "text_key").select("text_key", match)
+    places = possibly_in(texts, hidden, ["text_key"]).select("text_key", match)
     places = places.withColumn("term", F.lower("match.value"))
     span = finding(F.col("match"), F.lit(len(ENTITY_KINDS)), F.lit("term"), F.col("replacement"))
     return cut_lineage(
-        _passing(places, hidden, "text_key", "term")
+        possibly_in(places, hidden, ["text_key", "term"])
         .distinct()
         .join(hidden, ["text_key", "term"])
         .groupBy("text_key")
         .agg(F.collect_list(span).alias("term_spans"))
     )
-
-
-def _passing(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
-    """All `rows` whose key is in `wanted`, and a few others, without a shuffle."""
-    return rows.where(KeyFilter.of(wanted, F.xxhash64(*key)).might_contain(F.xxhash64(*key)))

@@ -137,6 +137,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+REPORTS = (
+    personal_data,
+    secrets,
+    licenses,
+    languages,
+    exact_duplicates,
+    near_duplicates,
+    embedding_duplicates,
+    source_mix,
+    token_round_trip,
+    shards,
+)
+
+
 def _span_report(base_kinds: Sequence[str]) -> list[Column]:
     """Of `spans`: a count of each base kind, a digest of those, and all as "kind:start:end"."""
 

@@ -7,7 +7,7 @@ of each fingerprint that is close to it, and comparing residents with visitors f
 
 A code over all 64 bits would send a fingerprint to some ten thousand anchors. But fingerprints
 within d bits differ by at most d // 2 in one of their halves, so each half is covered separately,
-by the perfect Hamming code of length 31 and radius 1. For d = 3 that is at most 32 of 2**27 anchors.
+by the perfect Hamming code of length 31 and radius 1. For d = 3 that is up to 32 of 2**27 anchors.
 
 A null or empty text has the fingerprint zero and is linked like any other. Repeated rows fall into
 one group. A null `doc_id` names a group only if it has no other. No rows give an empty result.
@@ -123,7 +123,7 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
 
 
 def close_links(nodes: DataFrame, method: SimHash = SimHash()) -> DataFrame:
-    """(`node`, `root`) links that join the distinct, stored `node`s just as all close pairs would."""
+    """(`node`, `root`) links that join the distinct, stored `node`s as all close pairs would."""
     visits = _visits(nodes, 1 + method.max_distance // 2)
     # A visit to an anchor where nobody is at home can find nothing, and is dropped unshuffled.
     inhabited = KeyFilter.of(_visits(nodes, 1), F.xxhash64("bucket"))
@@ -167,7 +167,7 @@ def _visits(nodes: DataFrame, radius: int) -> DataFrame:
 def _compare(
     rows: pa.RecordBatch, bounds: np.ndarray, max_distance: int
 ) -> Iterator[pa.RecordBatch]:
-    """Compare each tile's residents, who come first, with all rows after them, all tiles at once."""
+    """Compare each tile's residents, who come first, with all rows after them."""
     nodes = rows["node"].to_numpy()
     bits, ends = nodes.view(np.uint64), np.repeat(bounds[1:], np.diff(bounds))
     forest = Forest(len(nodes))

@@ -15,7 +15,7 @@ _PIECE_CHARS = 512
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, even if `body` uses it for each item of an array."""
+    """`body(value)` with `value` computed once, even if `body` uses it for many items."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

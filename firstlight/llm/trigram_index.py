@@ -140,8 +140,9 @@ class TrigramIndex:
         needed = sorted(set().union(*(query.trigrams() for query in queries.values())))
         if not needed or not self.trigrams.issuperset(needed):
             raise ValueError("the queries must ask for trigrams, and only for indexed ones")
+        bit = f"shiftleft(1L, list % {_MASK_BITS})"
         masks = (
-            F.expr(f"bit_or(if(list div {_MASK_BITS} = {i}, shiftleft(1L, list % {_MASK_BITS}), 0))")
+            F.expr(f"bit_or(if(list div {_MASK_BITS} = {i}, {bit}, 0))")
             for i in range(len(needed) // _MASK_BITS + 1)
         )
         tests = {

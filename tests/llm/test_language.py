@@ -57,14 +57,15 @@ def test_each_kind_of_evidence_settles_a_short_text_but_not_a_long_one(spark, mo
         ("script", None, f'<script>{prose(0, 500, "de")}</script><p>{prose(0, 20, "es")}'),
     ]
     evidence = page_evidence(with_clashing_columns(spark.createDataFrame(pages, PAGES)))
-    found = dict(identify_languages(evidence, ["page_id"], model).select("page_id", "language").collect())
+    found = dict(row[:2] for row in identify_languages(evidence, ["page_id"], model).collect())
     assert [found[page_id] for page_id, *_ in pages[100:]] == "en es de es de de es es".split()
 
 
 def test_odd_pages_get_a_row_but_are_not_accepted(spark, model):
     pages = [(None, None, None), ("a", "", ""), ("a", "", ""), ("b", "//", "<" * 100_000)]
-    found = identify_languages(page_evidence(spark.createDataFrame(pages, PAGES)), ["page_id"], model)
-    assert bag(found, "page_id", "language", "accepted") == Counter((p[0], "de", False) for p in pages)
+    evidence = page_evidence(spark.createDataFrame(pages, PAGES))
+    found = bag(identify_languages(evidence, ["page_id"], model), "page_id", "language", "accepted")
+    assert found == Counter((page_id, "de", False) for page_id, *_ in pages)
 
 
 def test_only_texts_in_a_known_or_wanted_language_stay(spark, model):
@@ -83,3 +84,8 @@ def test_training_keeps_to_its_bounds(spark):
     trained = train_language_model(documents(spark, rows), texts_per_language=25, max_languages=1)
     assert trained.languages == ("many",)
     assert trained.counts.sum() == 25 * len("abc")
+
+
+def test_without_any_label_only_texts_without_letters_go(spark):
+    docs = documents(spark, [(1, "some words", None), (2, "123", None), (3, None, None)])
+    assert bag(drop_unidentified(docs, train_language_model(docs)), "doc_id") == {(1,): 1}

@@ -44,11 +44,15 @@ def plain_report(text: str) -> tuple:
 
 def test_base_places_equal_a_plain_search(spark, corpus_rows, tmp_path):
     draw = random.Random(0)
-    words = "MIT mit Apache general public Public license LICENSE lesser licensed LİCENSE é 2".split()
+    words = "MIT mit Apache general public Public license LICENSE lesser licensed LİCENSE é".split()
+    words.append("2")
     gaps = [" ", " ", " ", "-", "_\n# ", " ", ""]
-    texts = ["".join(draw.choice(words) + draw.choice(gaps) for _ in range(30)) for _ in range(1000)]
+    texts = [
+        "".join(draw.choice(words) + draw.choice(gaps) for _ in range(30)) for _ in range(1000)
+    ]
     rows = [*corpus_rows, *enumerate([*texts, *NOTICES, "MIT license, " * 20_000], 10_000)]
-    result = queries.licenses(spark, stored(with_clashing_columns(documents(spark, rows)), tmp_path))
+    folder = stored(with_clashing_columns(documents(spark, rows)), tmp_path)
+    result = queries.licenses(spark, folder)
     found = result.collect()
     assert Counter(r[:6] for r in found) == Counter((r[0], *plain_report(r[1] or "")) for r in rows)
     for row in found:
@@ -64,7 +68,7 @@ def test_the_most_specific_signature_wins(spark):
 
 
 def test_containment_comes_before_priority(spark):
-    signatures = {"inner": "<b>", "first": "<a> b c", "same": "a b <c>", "late": "c <d>", "next": "<e>"}
+    signatures = dict(inner="<b>", first="<a> b c", same="a b <c>", late="c <d>", next="<e>")
     rules = [LicenseRule(label, signature, 1.0) for label, signature in signatures.items()]
     row = scan_licenses(numbered(spark, ["x a b c d e b"]), rules).first()
     assert len(row.matches) == 6

@@ -49,10 +49,11 @@ def plain_report(text: str) -> tuple:
 
 def test_entities_equal_those_of_the_plain_patterns(spark, corpus_rows, tmp_path):
     draw = random.Random(0)
-    pieces = [*"a_.@-+() 😀\n", ".", "1", "00", "255", "256", "x@y.z", "1.2.3", "4111 1111", "+49 30"]
+    pieces = [*"a_.@-+() 😀\n", ".", "1", "00", "255", "256", "x@y.z", "1.2.3"]
+    pieces += ["4111 1111", "+49 30"]
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(1500)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "+4111111111119", "a@b" + ".c" * 9000]
-    texts += [" ".join(f"user{i}@host.example" for i in range(5000))]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "+4111111111119"]
+    texts += ["a@b" + ".c" * 9000, " ".join(f"user{i}@host.example" for i in range(5000))]
     rows = [*corpus_rows, *enumerate(texts, 10_000)]
     folder = stored(with_clashing_columns(documents(spark, rows)), tmp_path)
     found = Counter(

@@ -5,22 +5,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from firstlight.llm import bpe, queries
+from firstlight.llm.__main__ import parse_arguments
 from tests.llm.support import bag, documents, odd_rows, prose, stored, with_clashing_columns
 
-QUERIES = [
-    queries.personal_data,
-    queries.languages,
-    queries.source_mix,
-    queries.token_round_trip,
-    queries.licenses,
-    queries.exact_duplicates,
-    queries.embedding_duplicates,
-    queries.secrets,
-    queries.shards,
-    queries.near_duplicates,
-    corpus_pipeline.run,
-]
-
 
 @pytest.fixture(scope="module")
 def no_documents_dir(spark, tmp_path_factory) -> str:
@@ -31,7 +18,7 @@ def no_documents_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("inputs", ["no_documents_dir"])
-@pytest.mark.parametrize("job", QUERIES)
+@pytest.mark.parametrize("job", [*queries.REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(results, job, inputs):
     assert results(job, inputs).num_rows == 0
 
@@ -39,7 +26,8 @@ def test_empty_tables_give_empty_results(results, job, inputs):
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     clean = [(i, prose(i, 80), "en", f"source{i % 4}") for i in range(100, 200)]
     long = prose("original", 3000)
-    planted = [(200, clean[0][1]), (201, long), (202, long + " th"), (203, long.upper()), (204, "?!")]
+    planted = [(200, clean[0][1]), (201, long), (202, long + " th"), (203, long.upper())]
+    planted.append((204, "?!"))
     docs = with_clashing_columns(documents(spark, [*clean, *planted, *odd_rows()]))
     layout, ids = docs.dtypes, []
     *selections, (_, tokenise) = corpus_pipeline.STAGES
@@ -59,3 +47,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert bag(tokenise(spark, docs, str(tmp_path)), "doc_id", "n_tokens") == Counter(
         (row.doc_id, len(library.encode(row.text).ids)) for row in docs.collect()
     )
+
+
+def test_the_command_line_names_each_report():
+    for report in queries.REPORTS:
+        assert parse_arguments([report.__name__, "--inputs", "a", "--output", "b"]).report is report

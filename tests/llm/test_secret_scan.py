@@ -17,7 +17,8 @@ from tests.llm.support import documents, numbered, prose, stored, with_clashing_
 
 BASE = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         6,
     ),

@@ -30,7 +30,7 @@ def test_overlapping_spans_are_replaced_together(spark):
         ("abcdefgh", [(1, 5, "X"), (2, 3, "Y"), (4, 6, "Z")], "aXgh"),
         (long, [(512, 1111, "-")], "é" * 511 + "😀-end"),
     ]
-    schema = "text string, spans array<struct<start: int, end: int, replacement: string>>, to string"
-    frame = spark.createDataFrame(cases, schema)
-    for made, expected in frame.select(replace_spans(F.col("text"), F.col("spans")), "to").collect():
-        assert made == expected
+    span = "struct<start: int, end: int, replacement: string>"
+    frame = spark.createDataFrame(cases, f"text string, spans array<{span}>, expected string")
+    for row in frame.withColumn("made", replace_spans(F.col("text"), F.col("spans"))).collect():
+        assert row.made == row.expected
