@@ -22,8 +22,8 @@ from firstlight.storage.scratch import cut_lineage
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what reads like any language that `lang` names somewhere in `docs`.
 
-    A document's own label may be null or wrong. Texts without letters go, and so does everything
-    if no document has a label.
+    A document's own label may be null or wrong. Texts without letters always go. If no document
+    has a label there is nothing to judge by, and all others stay.
     """
     return drop_unidentified(docs, train_language_model(docs))
 
