@@ -90,7 +90,8 @@ def _run_on_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Non
     warehouse = Warehouse(spark, *place, dict(arguments.table))
     match arguments.command:
         case "set-up":
-            set_up(warehouse, Inputs(spark, arguments.inputs, arguments.input_format, arguments.day))
+            inputs = Inputs(spark, arguments.inputs, arguments.input_format, arguments.day)
+            set_up(warehouse, inputs)
         case "day":
             _job(warehouse, arguments).run_day(arguments.day)
         case "catch-up":

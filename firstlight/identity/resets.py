@@ -79,9 +79,8 @@ def candidate_links(reports: DataFrame, installs: DataFrame) -> DataFrame:
     shown = reports.unpivot("mid", list(CLUES), "clue", "value").where(is_filled("value"))
     shown = cut_lineage(join_salted(cut_lineage(shown.distinct()), installs, ["mid"]))
     shared = shown.groupBy(*trail).count().where(F.col("count") > 1)
-    sharers = cut_lineage(
-        join_salted(shown, shared, trail).withColumn("install", packed(["mid", "last_day", "anchor"]))
-    )
+    install = packed(["mid", "last_day", "anchor"])
+    sharers = cut_lineage(join_salted(shown, shared, trail).withColumn("install", install))
     is_telling = F.col("count") <= MAX_LINKS
     earlier = Window.partitionBy(*trail).orderBy(*REPORT).rowsBetween(Window.unboundedPreceding, -1)
     with_all = (
@@ -89,7 +88,8 @@ def candidate_links(reports: DataFrame, installs: DataFrame) -> DataFrame:
         .withColumn("previous", F.collect_list("install").over(earlier))
         .withColumn("previous", F.explode("previous"))
     )
-    with_last = with_previous(sharers.where(~is_telling), "install", trail, REPORT, id_stretch(REPORT))
+    crowd = sharers.where(~is_telling)
+    with_last = with_previous(crowd, "install", trail, REPORT, id_stretch(REPORT))
     weights = [
         F.max(F.when(F.col("clue") == clue, 1 / (F.col("count") - 1)).otherwise(0.0))
         for clue in CLUES

@@ -94,7 +94,8 @@ def _with_distances(profiles: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy(*PRODUCT, "installs", "cluster")
         .agg(F.expr("sum(pow(share - mean, 2)) AS off"), squared_means.alias("where_used"))
         .join(F.broadcast(wholes), "cluster")
-        .selectExpr(*PRODUCT, "installs", "cluster", "sqrt(off + (everywhere - where_used)) AS distance")
+        .withColumn("distance", F.expr("sqrt(off + (everywhere - where_used))"))
+        .select(*PRODUCT, "installs", "cluster", "distance")
     )
 
 

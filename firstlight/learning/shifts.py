@@ -88,7 +88,7 @@ def _day_totals(counts: DataFrame, rows: DataFrame, measures: Sequence[str]) ->
     span = counts.agg(F.min(day_number("pt")).alias("first"), F.max(day_number("pt")).alias("last"))
     days = span.withColumn("day", each_day("first", "last")).where(F.col("day") > F.col("first"))
     cases = days.select("day", F.explode(F.lit(list(measures))).alias("measure"))
-    sums = rows.groupBy(_CASE).agg(F.sum("now").alias("all_now"), F.sum("before").alias("all_before"))
+    sums = rows.groupBy(_CASE).sum("now", "before").toDF(*_CASE, "all_now", "all_before")
     return cases.join(sums, _CASE, "left").fillna(0)
 
 
@@ -139,7 +139,8 @@ def _set_aside(best: DataFrame, rows: DataFrame, totals: DataFrame) -> tuple[Dat
         (F.col("all_now") - F.zeroifnull("now")).alias("all_now"),
         (F.col("all_before") - F.zeroifnull("before")).alias("all_before"),
     )
-    return marked.where(F.isnull("segment") | ~_is_covered()).drop("segment"), cut_lineage(remaining)
+    uncovered = marked.where(F.isnull("segment") | ~_is_covered()).drop("segment")
+    return uncovered, cut_lineage(remaining)
 
 
 def _is_covered() -> Column:
@@ -163,4 +164,5 @@ def _per_case(frame: DataFrame) -> DataFrame:
 def explain_activation_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the three segments behind its change in new handsets and in new installs."""
     new = clean_new_devices(Inputs(spark, data_dir), *DIMENSIONS)
-    return explain_shifts(cut_lineage(count_new(new.withColumnsRenamed(PUBLISHED_NAMES), RESULT_KEY)))
+    counts = count_new(new.withColumnsRenamed(PUBLISHED_NAMES), RESULT_KEY)
+    return explain_shifts(cut_lineage(counts))

@@ -87,7 +87,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def fewest_hops(steps: DataFrame, within: Sequence[str]) -> DataFrame:
-    """`hops` from each `start` to every other `end` that stored, directed `steps` lead to in a group.
+    """`hops` from each `start` to every other `end` that a group's directed `steps` lead to.
 
     Each pass extends the longest known paths, and stores only the pairs that are new. While these
     paths are many, as in a dense group, they go one step further, since joining them with all known

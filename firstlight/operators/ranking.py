@@ -51,9 +51,8 @@ def with_position(
     window. The sort samples `frame`, which should be cheap to read twice.
     """
     in_order = frame.withColumn("_run", F.spark_partition_id()).orderBy(*within, *order, "_run")
-    placed = cut_lineage(
-        in_order.withColumns({"_run": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    places = {"_run": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = cut_lineage(in_order.withColumns(places))
     earlier = Window.partitionBy(*within).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.zeroifnull(F.sum("_length").over(earlier)) - F.col("_first")
     shifts = (

@@ -94,7 +94,7 @@ def _cut_columns(frame: DataFrame, rules: Sequence[Rule]) -> dict[str, Column]:
         if types[column] != "string":
             raise ValueError(f"a rule needs a text column, but {column} is {types[column]}")
         try:
-            # Spark evaluates an inline table at once, so a bad pattern fails here and not in a task.
+            # Spark evaluates an inline table at once, so a bad pattern fails here, not in a task.
             frame.sparkSession.sql("VALUES (rlike('', :pattern))", {"pattern": pattern})
         except AnalysisException as error:
             raise ValueError(f"the rule for {column} has an invalid pattern: {pattern}") from error

@@ -35,8 +35,9 @@ def changed_periods(current: DataFrame, versions: DataFrame) -> DataFrame:
     """
     timeline = Window.partitionBy(*DEVICE).orderBy("valid_from")
     preceding = F.coalesce(F.lag("origin_version").over(timeline), "previous_version")
+    days = versions.withColumn("valid_from", F.col("pt"))
     return (
-        current.unionByName(versions.withColumn("valid_from", F.col("pt")), allowMissingColumns=True)
+        current.unionByName(days, allowMissingColumns=True)
         .withColumn("previous_version", preceding)
         .where(~F.col("origin_version").eqNullSafe(F.col("previous_version")))
         .withColumn("valid_to", F.lead("valid_from").over(timeline))

@@ -29,7 +29,8 @@ def unmerged(reports: DataFrame, ledger: Mapping[str, int]) -> Unmerged:
             raise ValueError(f"{name} was merged with {ledger[name]} reports, not {sizes[name]}")
     new = sorted(sizes.keys() - ledger.keys())
     days = sorted({day_of(name) for name in new})
-    return Unmerged(reports.where(F.col("pt").isin(days) & dump.isin(new)), days, {**ledger, **sizes})
+    is_new = F.col("pt").isin(days) & dump.isin(new)
+    return Unmerged(reports.where(is_new), days, {**ledger, **sizes})
 
 
 def day_of(dump: str) -> str:

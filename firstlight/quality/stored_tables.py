@@ -28,16 +28,16 @@ def audit_warehouse(warehouse: Warehouse) -> DataFrame:
     inherited = (warehouse.history(kind).before(first_day) for kind in ("imei", "mid"))
     new = cut_lineage(new_devices(reports, *inherited))
     handsets, installs = new.where(F.isnotnull("imei2")), new.where(F.isnull("imei2"))
+    counts = stored["daily_counts"]
     checks = {
         "imei_history": (handsets, stored["imei_history"], HANDSET, F.lit(1)),
         "new_device_detail": (handsets, stored["new_devices"], HANDSET, F.lit(1)),
         "mid_history": (installs, stored["mid_history"], DEVICE, F.lit(1)),
-        "imei_sum": (handsets, stored["daily_counts"], PROJECT, F.col("imei_sum")),
-        "mid_sum": (installs.dropna(subset="mid"), stored["daily_counts"], PROJECT, F.col("mid_sum")),
+        "imei_sum": (handsets, counts, PROJECT, F.col("imei_sum")),
+        "mid_sum": (installs.dropna(subset="mid"), counts, PROJECT, F.col("mid_sum")),
     }
-    found = cut_lineage(
-        union_all(_compare(*sides).withColumn("check_name", F.lit(n)) for n, sides in checks.items())
-    )
+    compared = (_compare(*checks[name]).withColumn("check_name", F.lit(name)) for name in checks)
+    found = cut_lineage(union_all(compared))
     days = found.select("pt").union(reports.select("pt")).distinct()
     every_check = days.withColumn("check_name", F.explode(F.lit(list(checks))))
     return every_check.join(found, ["pt", "check_name"], "left").fillna(0)

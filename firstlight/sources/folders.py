@@ -19,6 +19,8 @@ from firstlight.sources.files import files_by_layout, files_of, provider
 from firstlight.sources.schemas import SCHEMAS, dump_table
 from firstlight.storage.filesystem import exists
 
+_FROM_THE_PATH = ("feed", "protocol", "pt")
+
 _INVENTORY = (
     "pt string, feed string, found boolean, row_count bigint, null_imeis bigint, "
     "empty_imeis bigint, battery_kept boolean"
@@ -82,7 +84,7 @@ class DumpFolders:
             gap
             for table, folders in found.items()
             for folder in folders
-            for gap in gaps_in(table, [folder.day], (*folder.schema.names, "feed", "protocol", "pt"))
+            for gap in gaps_in(table, [folder.day], (*folder.schema.names, *_FROM_THE_PATH))
         }
         dumps = {dump: self.read(found[dump_table(dump)]) for dump in DUMPS}
         raw = Delivery(dumps, self._read_lookups(found["device_geo"]), gaps)
@@ -90,7 +92,8 @@ class DumpFolders:
 
     def awaited(self, days: Sequence[str]) -> dict[str, list[str]]:
         def has_arrived(name: str, day: str) -> bool:
-            return any(exists(self.spark, self._path(day, feed)) for feed in FEEDS.get(name, [name]))
+            feeds = FEEDS.get(name, [name])
+            return any(exists(self.spark, self._path(day, feed)) for feed in feeds)
 
         return {day: [name for name in DAILY_INPUTS if not has_arrived(name, day)] for day in days}
 
@@ -107,7 +110,8 @@ class DumpFolders:
         ])
 
     def _find_lookups(self, days: Sequence[str]) -> list[Folder]:
-        return [each for name in PROTOCOLS for each in self.find(days, [f"geo_{name}"], "device_geo")]
+        feeds = (f"geo_{protocol}" for protocol in PROTOCOLS)
+        return [folder for feed in feeds for folder in self.find(days, [feed], "device_geo")]
 
     def _read_lookups(self, folders: Sequence[Folder]) -> DataFrame:
         protocol = F.replace("feed", F.lit("geo_"))

@@ -92,9 +92,10 @@ class Inputs:
 
     def delivery(self, days: Sequence[str] | None = None) -> Delivery:
         """What was delivered on `days`, or on all days."""
-        *dumps, lookups = tables = self._open_all([*map(dump_table, DUMPS), "device_geo"], days)
+        tables = self._open_all([*map(dump_table, DUMPS), "device_geo"], days)
+        *dumps, lookups = (table.rows for table in tables)
         gaps = {gap for table in tables for gap in table.gaps if days is None or gap.day in days}
-        whole = Delivery({dump: table.rows for dump, table in zip(DUMPS, dumps)}, lookups.rows, gaps)
+        whole = Delivery(dict(zip(DUMPS, dumps)), lookups, gaps)
         on_days = F.lit(True) if days is None else F.col("pt").isin(*days)
         return whole.transform(lambda rows: rows.where(on_days).withColumnsRenamed(STANDARD_NAMES))
 

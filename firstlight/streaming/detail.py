@@ -84,8 +84,9 @@ class LocatedReports(StreamingJob):
             has_waited = KeyFilter.of(lookups.where(is_new), address).might_contain(address)
             comes_now = KeyFilter.of(filed.where(is_new & is_report), report).might_contain(report)
             reports = filed.where(is_report & (has_waited | comes_now))
+            reports = stage(reports.selectExpr(*REPORT, *ADDRESS, "batch AS came"))
             pairs = (
-                join_salted(stage(reports.selectExpr(*REPORT, *ADDRESS, "batch AS came")), lookups, key)
+                join_salted(reports, lookups, key)
                 .groupBy(*self._SCHEMA.names)
                 .agg(F.min("came").alias("report_batch"))
             )

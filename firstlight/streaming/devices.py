@@ -89,5 +89,6 @@ def _grown_evidence(known: DataFrame, shown: DataFrame) -> DataFrame:
     return (
         shown.join(known, "imei", "left")
         .where(F.size(evidence) > F.size(so_far))
-        .select("imei", F.sort_array(evidence).alias("evidence"), F.size(evidence).alias("installs"))
+        .select("imei", F.sort_array(evidence).alias("evidence"))
+        .withColumn("installs", F.size("evidence"))
     )

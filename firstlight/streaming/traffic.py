@@ -1,6 +1,6 @@
 """Report traffic by the devices' own clocks: counts per hour, and sessions per install.
 
-Both jobs expect days to arrive in order, give or take `late_days`, and a day's reports in any order.
+Both jobs expect days in order, give or take `late_days`, and a day's reports in any order.
 """
 
 from pyspark.sql import DataFrame

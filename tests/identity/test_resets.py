@@ -50,7 +50,8 @@ def special_reports() -> list[dict]:
 def linked(spark, tmp_path_factory) -> dict:
     chance = random.Random(0)
     reports = [row for handset in range(300) for row in reports_of(handset, chance)]
-    data_dir = write_inputs(tmp_path_factory.mktemp("resets"), device_v4=reports + special_reports())
+    reports += special_reports()
+    data_dir = write_inputs(tmp_path_factory.mktemp("resets"), device_v4=reports)
     return {row.mid: row for row in link_reset_devices(spark, data_dir).collect()}
 
 

@@ -70,7 +70,8 @@ def test_the_search_equals_a_plain_one_and_finds_a_planted_launch(spark):
     rows += [(DAYS[2], "b", None, release, 2000) for release in "123"]
     found = explained(spark, rows)
     expected = [each for days in zip(DAYS, DAYS[1:]) for each in plain_search(rows, *days)]
-    assert [(r.pt, r.segment, r.activations, r.activations_before, r.score) for r in found] == expected
+    figures = [(r.pt, r.segment, r.activations, r.activations_before, r.score) for r in found]
+    assert figures == expected
     best = {row.pt: set(row.segment.split(" & ")) for row in found if row.segment_rank == 1}
     assert best[DAYS[2]] == best[DAYS[3]] == {"oem=b", "country is null"}
 

@@ -6,9 +6,10 @@ from firstlight.operators.ranking import with_position
 from tests.support.compare import tuples
 
 
-@pytest.mark.parametrize("wanted", [0, 1, 20_000])
+@pytest.mark.parametrize("wanted", [0, 1, 20_000, 200_000])
 def test_every_wanted_key_passes_and_few_others(spark, wanted):
-    passed = {row[0] for row in tuples(possibly_in(spark.range(10**5), spark.range(wanted), ["id"]))}
+    passing = possibly_in(spark.range(wanted + 10**5), spark.range(wanted), ["id"])
+    passed = {row.id for row in passing.collect()}
     assert passed >= set(range(wanted))
     assert len(passed) - wanted < 0.01 * 10**5
 

@@ -46,7 +46,7 @@ def test_firmware_periods_take_days_in_order_only(spark, tmp_path, awkward_dir,
     with pytest.raises(ValueError, match="2017-02-09 comes too late"):
         periods.merge(reports.withColumn("pt", F.lit("2017-02-09")))
     with pytest.raises(ValueError, match=f"{fleet.DAYS[-1]} comes too late"):
-        periods.merge(reports.where(F.col("pt") == fleet.DAYS[-1]).withColumn("feed", F.lit("late")))
+        periods.merge(reports.withColumns({"pt": F.lit(fleet.DAYS[-1]), "feed": F.lit("late")}))
     assert_matches_sql(periods.read(), awkward_dir, expected_sql.FIRMWARE_PERIODS)
 
 

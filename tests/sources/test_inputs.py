@@ -62,4 +62,5 @@ def test_an_input_is_delivered_through_its_last_day(spark, tmp_path):
     reports, lookups = [report(1, "2017-02-09")], [report(1, "2017-02-08", protocol="v4")]
     inputs = Inputs(spark, write_inputs(tmp_path, device_v4=reports, device_geo=lookups))
     awaited = inputs.awaited(["2017-02-08", "2017-02-09", "2017-02-10"]).values()
-    assert [{"v4", "geo_v4"} & set(each) for each in awaited] == [set(), {"geo_v4"}, {"v4", "geo_v4"}]
+    both = {"v4", "geo_v4"}
+    assert [both & set(each) for each in awaited] == [set(), {"geo_v4"}, both]

@@ -147,7 +147,8 @@ def test_a_day_shuffles_only_the_history_keys_that_it_shows(spark, shuffled_byte
 
 def test_a_small_batch_does_not_shuffle_what_came_before(spark, shuffled_bytes):
     past, batch = devices(spark, 0, ROWS), devices(spark, ROWS - 100, ROWS + 100)
-    announced, located, alerts = NewDeviceAnnouncements(spark), LocatedReports(spark), CloneAlerts(spark)
+    announced, located = NewDeviceAnnouncements(spark), LocatedReports(spark)
+    alerts = CloneAlerts(spark)
 
     def with_lookups(reports: DataFrame) -> DataFrame:
         return reports.unionByName(reports.drop("feed"), allowMissingColumns=True)
@@ -181,12 +182,14 @@ def test_a_factory_imei_is_counted_before_it_is_joined(spark, configure, plan_of
     seen = devices(spark, 0, 3000).withColumn("imei2", F.lit("1" * 15))
     history = seen.withColumn("pt", F.lit("2017-01-01")).where("id = 0")
     causes = install_causes(seen, history, history)
-    assert re.search(r"Join.*keys=\[pt#[^\]]*imei2#\d+\], functions=\[partial_count", plan_of(causes, "simple"), re.S)
+    counted_below_a_join = r"(?s)Join.*keys=\[pt#[^\]]*imei2#\d+\], functions=\[partial_count"
+    assert re.search(counted_below_a_join, plan_of(causes, "simple"))
     assert tuples(causes) == [("2017-02-07", "reset_or_clone", 2999)]
 
 
 def test_labels_may_be_as_many_as_the_rows(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = devices(spark, 0, 20_000).select("mid", traits({"serial": F.col("id")}))
-    guesses = classify_by_traits(rows.withColumn("label", F.col("mid")), rows, [["serial"]], "guess")
+    examples = rows.withColumn("label", F.col("mid"))
+    guesses = classify_by_traits(examples, rows, [["serial"]], "guess")
     assert guesses.where("guess = mid").count() == 20_000
