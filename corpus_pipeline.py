@@ -5,6 +5,8 @@ last return the columns of `docs`, further ones included. A null text is an empt
 sources are values like any other, and no documents give no rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from firstlight.llm.language_model import train_language_model
 from firstlight.llm.mixing import mix_sources
 from firstlight.llm.queries import MIX, NEAR_TEXTS
 from firstlight.llm.simhash import drop_near_copies
-from firstlight.storage.scratch import cut_lineage
+from firstlight.storage.scratch import cut_lineage, staging
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +67,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`; each reads its input as stored Parquet."""
-    *earlier, (_, last) = STAGES
-    docs = read_spread(spark, sf_dir, "documents")
-    for _, stage in earlier:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    _, last = STAGES[-1]
+    return last(spark, _stored_output(spark, sf_dir, len(STAGES) - 1, cut_lineage), sf_dir)
+
+
+def _stored_output(
+    spark: SparkSession, sf_dir: str, stages: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What the first `stages` keep. A copy of the corpus goes as soon as the next one is stored."""
+    if not stages:
+        return read_spread(spark, sf_dir, "documents")
+    _, stage = STAGES[stages - 1]
+    with staging(spark) as store_for_now:
+        return store(stage(spark, _stored_output(spark, sf_dir, stages - 1, store_for_now), sf_dir))
