@@ -88,8 +88,11 @@ class ActivationJob:
             if days:
                 self.store_detail(days)
                 self.store_activations(self.warehouse, days, uncounted=pending[:-1])
+        reports = self._reconcile(self.warehouse, days)
         if pending == days:
-            self._sign_off(days, self._reconcile(self.warehouse, days))
+            self._sign_off(days, reports)
+        else:
+            self._send(reports)
 
     def catch_up(self, to_day: str, read_ahead: int = READ_AHEAD_DAYS) -> list[str]:
         """Finish the days after the last finished one through `to_day`, one by one; return them.
@@ -204,12 +207,15 @@ class ActivationJob:
         target.reconciliation.replace(compared, days)
         return sorted(target.reconciliation.read(days).collect())
 
-    def _sign_off(self, days: Sequence[str], reports: Sequence[Row]) -> None:
+    def _send(self, reports: Sequence[Row]) -> None:
         for report in reports:
             try:
                 self.notify(report)
             except Exception:
                 log.exception("the reconciliation of %s is stored but couldn't be sent", report.pt)
+
+    def _sign_off(self, days: Sequence[str], reports: Sequence[Row]) -> None:
+        self._send(reports)
         self.warehouse.mark_finished(days[-1])
         log.info("finished all days through %s", days[-1])
 

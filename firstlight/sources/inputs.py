@@ -47,6 +47,7 @@ class Inputs:
         self.file_format = file_format
         self.first_day = first_day
         self._listed: dict[str, DataFrame] = {}
+        self._files: dict[str, list[str]] = {}
         self._opened: dict[tuple[str, ...], _Table] = {}
 
     def reopened(self) -> Self:
@@ -146,9 +147,11 @@ class Inputs:
 
     def _open(self, name: str, days: Sequence[str] | None = None) -> _Table:
         """A table, with the layouts checked of all files that may hold one of `days`."""
+        if name not in self._files:
+            self._files[name] = files_of(self._list(name))
         files = [
             file
-            for file in files_of(self._list(name))
+            for file in self._files[name]
             if days is None or partition_values(file).get("pt") in (None, *days)
         ]
         if (key := (name, *files)) not in self._opened:
