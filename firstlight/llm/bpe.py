@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.llm.bpe_codec import ID_TYPE, Codec, read_vocabulary
-from firstlight.llm.buffers import binary_column, bounded_runs, flat_bytes
+from firstlight.llm.bpe_codec import ID_TYPE, Codec, packed_ids, read_vocabulary
+from firstlight.llm.buffers import bounded_runs, flat_bytes
 from firstlight.llm.corpus import texts_of
 
 _RUN_LENGTH = 4 << 20
@@ -37,15 +37,14 @@ def encode(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
         data, offsets = flat_bytes(codec.encode(texts))
         return [pa.ListArray.from_arrays(offsets // ID_TYPE.itemsize, data.view("<i4"))]
 
-    return _convert(texts_of(docs), tokenizer, as_lists, {"token_ids": "array<int>"})
+    return _convert(_valid_texts(docs), tokenizer, as_lists, {"token_ids": "array<int>"})
 
 
 def decode(encoded: DataFrame, tokenizer: str | Path) -> DataFrame:
     """(`doc_id`, `text`) for every row of (`doc_id`, `token_ids`). Null ids are skipped."""
 
     def as_texts(codec: Codec, lists: pa.Array) -> list[pa.Array]:
-        offsets, ids = _offsets(lists), lists.flatten().to_numpy().astype(ID_TYPE)
-        return [codec.decode(binary_column(ids.view(np.uint8), offsets * ID_TYPE.itemsize))]
+        return [codec.decode(packed_ids(lists.flatten().to_numpy(), _offsets(lists)))]
 
     ids = F.coalesce(F.array_compact(F.col("token_ids").cast("array<int>")), F.array())
     lists = encoded.select("doc_id", ids.alias("token_ids"))
@@ -65,7 +64,12 @@ def round_trip(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
         return [counts, packed.cast(pa.binary()), codec.decode(packed)]
 
     outputs = {"n_tokens": "long", "packed_ids": "binary", "decoded": "string"}
-    return _convert(texts_of(docs), tokenizer, both_ways, outputs)
+    return _convert(_valid_texts(docs), tokenizer, both_ways, outputs)
+
+
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    """Bytes that are no UTF-8 become U+FFFD."""
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
 
 
 def _offsets(column: pa.Array) -> np.ndarray:

@@ -8,28 +8,28 @@ the words in which a pair fails are merged step by step.
 
 import heapq
 import json
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
-from tokenizers import Regex, pre_tokenizers
+import pyarrow.compute as pc
 
+from firstlight.llm.bpe_words import WordSplitter
 from firstlight.llm.buffers import binary_column, bounded_runs, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# How byte-level tokenizers split a text into words.
-_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_NEVER = np.iinfo(np.int32).max
+_SPECULATION_BYTES = 1 << 17
 
-# The first bytes of all white space characters in UTF-8.
-_SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
+# Merging in step takes a turn for each of a word's merges, so longer words are merged on their own.
+_IN_STEP_BYTES = 64
 
-_NEVER = np.iinfo(np.int32).max
-_SPECULATION_BYTES = 1 << 18
-_CACHE_BYTES, _CACHE_ENTRY_BYTES = 64 << 20, 120
+# Encoded words are remembered until they fill this much memory.
+_KNOWN_BYTES = 8 << 20
 
 
 def read_vocabulary(path: str | Path) -> dict:
@@ -69,8 +69,15 @@ class Merges:
         if (self.born[self.result] != ranks).any() or (parts_born >= ranks).any():
             raise ValueError("each token must come from one merge of tokens that were made before")
         self._pairs = pd.Index(self.left << 32 | self.right)
-        self._ranks = {pair: rank for rank, pair in enumerate(map(tuple, rules[:, :2].tolist()))}
-        self._results = self.result.tolist()
+
+    @cached_property
+    def _ranks(self) -> dict[tuple[int, int], int]:
+        pairs = zip(self.left.tolist(), self.right.tolist())
+        return {pair: rank for rank, pair in enumerate(pairs)}
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge; a pair without one gets `_NEVER`, the low bits of -1."""
+        return self._pairs.get_indexer(left << 32 | right) & _NEVER
 
     def compatible(self, left: np.ndarray, right: np.ndarray, until: np.ndarray) -> np.ndarray:
         """Whether no merge ranked before `until` crosses the border between `left` and `right`.
@@ -80,8 +87,7 @@ class Merges:
         """
         holds, pending = np.ones(len(left), bool), np.arange(len(left))
         while len(pending):
-            rank = self._pairs.get_indexer(left << 32 | right)
-            crossed = (rank >= 0) & (rank < until)
+            crossed = self.rank_of(left, right) < until
             holds[pending[crossed]] = False
             youngest = np.maximum(self.born[left], self.born[right])
             going = ~crossed & (youngest >= 0)
@@ -102,24 +108,55 @@ class Merges:
             sound = sound & attained[self.left] & attained[self.right]
         return attained
 
-    def apply(self, symbols: list[int]) -> list[int]:
-        """Merge one word exactly, always the pair of lowest rank next, in time n log n."""
+    def apply(self, symbols: np.ndarray, word_of: np.ndarray) -> np.ndarray:
+        """Merge words exactly, always the pair of lowest rank next and of equal ones the leftmost.
+
+        Takes each byte's token and word. Gives the token that begins at each byte, or else -1.
+        """
+        merged, lengths = np.full(len(symbols), -1), np.bincount(word_of)
+        for word in np.flatnonzero(lengths > _IN_STEP_BYTES):
+            own = slice(*np.searchsorted(word_of, [word, word + 1]))
+            merged[own] = self._apply_to_one(symbols[own].tolist())
+        places = np.flatnonzero(lengths[word_of] <= _IN_STEP_BYTES)
+        merged[places] = symbols[places]
+        # When each token is due to merge with the next, as the merge's rank above its place.
+        due, stale = np.empty(len(symbols), np.int64), np.arange(len(places))
+        while len(places):
+            is_last = np.diff(word_of[places], append=-1) != 0
+            own, following = places[stale], places.take(stale + 1, mode="clip")
+            ranks = np.where(is_last[stale], _NEVER, self.rank_of(merged[own], merged[following]))
+            due[own] = ranks << 32 | own
+            sizes = np.diff(np.flatnonzero(is_last), prepend=-1)
+            soonest = np.minimum.reduceat(due[places], np.cumsum(sizes) - sizes)
+            going = soonest >> 32 < _NEVER
+            ranks, heads = np.divmod(soonest[going], 1 << 32)
+            tails = np.searchsorted(places, heads) + 1
+            merged[heads], merged[places[tails]] = self.result[ranks], -1
+            staying = np.repeat(going, sizes)
+            staying[tails] = False
+            changed = np.zeros(len(places), bool)
+            changed[tails - 1] = changed[tails - 2] = True
+            places, stale = places[staying], np.flatnonzero(changed[staying])
+        return merged
+
+    def _apply_to_one(self, symbols: list[int]) -> list[int]:
+        """`apply` for a single word of any length, in time n log n."""
         ranks, end = self._ranks, len(symbols)
         due = [(ranks[pair], i) for i, pair in enumerate(pairwise(symbols)) if pair in ranks]
         heapq.heapify(due)
-        slots = [*symbols, None]
+        slots = [*symbols, -1]
         before, after = list(range(-1, end)), list(range(1, end + 1))
         while due:
             rank, i = heapq.heappop(due)
             j = after[i]
             if ranks.get((slots[i], slots[j])) != rank:
                 continue
-            slots[i], slots[j] = self._results[rank], None
+            slots[i], slots[j] = int(self.result[rank]), -1
             after[i], before[after[j]] = after[j], i
             for first, second in ((before[i], i), (i, after[i])):
                 if (pair := (slots[first], slots[second])) in ranks:
                     heapq.heappush(due, (ranks[pair], first))
-        return [symbol for symbol in slots if symbol is not None]
+        return slots[:-1]
 
 
 class Trie:
@@ -132,7 +169,7 @@ class Trie:
         self._tokens = np.array([ids.get(prefix, -1) for prefix in prefixes])
 
     def longest_matches(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The longest token at each byte that stays within its entry of `ends`, and where it ends."""
+        """At each byte, the longest token that stays within its entry of `ends`, and its end."""
         tokens, token_ends = np.empty((2, len(data)), np.int64)
         starts, nodes, length = np.arange(len(data)), np.full(len(data), -1), 0
         while len(starts):
@@ -152,34 +189,34 @@ class Codec:
 
     def __init__(self, tokens: list[bytes], merges: np.ndarray, specials: dict[str, int]) -> None:
         self._merges = Merges(merges, len(tokens))
-        self._byte_ids = {token[0]: i for i, token in enumerate(tokens) if len(token) == 1}
-        if len(self._byte_ids) < 256:
+        singles = {token[0]: i for i, token in enumerate(tokens) if len(token) == 1}
+        if len(singles) < 256:
             raise ValueError("every byte must be a token")
-        attainable = self._merges.attainable()
-        proposable = (*self._byte_ids.values(), *self._merges.result.tolist())
-        self._trie = Trie({tokens[i]: i for i in proposable if attainable[i]})
+        self._byte_ids = np.array([singles[byte] for byte in range(256)])
+        proposable = np.concatenate([self._byte_ids, self._merges.result])
+        attainable = proposable[self._merges.attainable()[proposable]]
+        self._trie = Trie({tokens[i]: i for i in attainable.tolist()})
         self._spellings = pa.array(tokens, pa.large_binary())
-        self._specials = {text: np.array(i, ID_TYPE).tobytes() for text, i in specials.items()}
-        longest_first = map(regex.escape, sorted(specials, key=len, reverse=True))
-        self._special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._ascii_word = regex.compile(_WORD)
-        self._any_word = pre_tokenizers.Split(Regex(_WORD), "isolated")
-        self._opens_word = np.ones(256, bool)
-        self._opens_word[[*_SPACE_LEADS, *(text.encode()[0] for text in specials)]] = False
-        self._cache, self._cache_bytes = {}, 0
+        self._splitter = WordSplitter([text.encode() for text in specials])
+        self._specials = self._known = pa.record_batch({
+            "word": pa.array(list(specials), pa.large_binary()),
+            "ids": packed_ids(np.array(list(specials.values())), np.arange(len(specials) + 1)),
+        })
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """A space before a visible character always begins a word, so texts are first cut there
-        into chunks, and each distinct chunk is encoded once."""
+        """Only the distinct words that aren't known from earlier batches are worked out."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = binary_column(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_chunks(chunks.dictionary.to_pylist()), pa.large_binary())
-        packed, chunk_offsets = flat_bytes(encoded.take(chunks.indices))
-        return binary_column(packed, chunk_offsets[np.searchsorted(cuts, offsets)])
+        cuts = self._splitter.cuts(data, offsets)
+        known = self._known if self._known.nbytes < _KNOWN_BYTES else self._specials
+        words = pa.concat_arrays([known["word"], binary_column(data, cuts)]).dictionary_encode()
+        new = words.dictionary[len(known) :]
+        learnt = (
+            pa.record_batch({"word": new[run], "ids": self._encode_words(new[run])})
+            for run in bounded_runs(flat_bytes(new)[1], _SPECULATION_BYTES)
+        )
+        self._known = pa.concat_batches([known, *learnt])
+        packed, word_offsets = flat_bytes(self._known["ids"].take(words.indices[len(known) :]))
+        return binary_column(packed, word_offsets[np.searchsorted(cuts, offsets)])
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """Bytes that are no UTF-8 become U+FFFD. An id outside the vocabulary is an error."""
@@ -191,10 +228,9 @@ class Codec:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
-    def speculate(self, words: pa.Array) -> tuple[list[bytes], np.ndarray]:
-        """The greedy ids of each word, and the numbers of the words where these aren't right."""
-        data, offsets = flat_bytes(words)
-        word_of = np.repeat(np.arange(len(words)), np.diff(offsets))
+    def speculate(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The greedy ids of each word, and whether they fail to be its encoding."""
+        data, offsets, word_of = _laid_out(words)
         word_ends = offsets[1:][word_of]
         tokens, token_ends = self._trie.longest_matches(data, word_ends)
         # Follow the matches from each word's start, doubling the leap so long words take few turns.
@@ -207,40 +243,24 @@ class Codec:
         tokens, word_of = tokens[starts], word_of[starts]
         inner = np.flatnonzero(word_of[:-1] == word_of[1:])
         fit = self._merges.compatible(tokens[inner], tokens[inner + 1], np.full(len(inner), _NEVER))
-        bounds = np.searchsorted(starts, offsets) * ID_TYPE.itemsize
-        proposals = binary_column(tokens.astype(ID_TYPE).view(np.uint8), bounds)
-        return proposals.to_pylist(), np.unique(word_of[inner[~fit]])
-
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        if self._cache_bytes > _CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        new = {chunk: self._split(chunk) for chunk in chunks if chunk not in self._cache}
-        plain = {word for words in new.values() for word in words} - self._specials.keys()
-        ids = self._encode_words(list(plain)) | self._specials
-        for chunk, words in new.items():
-            self._cache[chunk] = packed = b"".join([ids[word] for word in words])
-            self._cache_bytes += len(chunk) + len(packed) + _CACHE_ENTRY_BYTES
-        return [self._cache[chunk] for chunk in chunks]
-
-    def _split(self, chunk: bytes) -> list[str]:
-        pieces = self._special.split(chunk.decode(errors="replace"))
-        words = self._words(pieces[0])
-        for special, rest in zip(pieces[1::2], pieces[2::2]):
-            words += [special, *self._words(rest)]
-        return words
-
-    def _words(self, text: str) -> list[str]:
-        """What is a letter depends on the Unicode version, so beyond ASCII the library decides."""
-        if text.isascii():
-            return self._ascii_word.findall(text)
-        return [word for word, _ in self._any_word.pre_tokenize_str(text)]
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        column, ids = pa.array(words, pa.large_string()), {}
-        for run in bounded_runs(flat_bytes(column)[1], _SPECULATION_BYTES):
-            proposals, failed = self.speculate(column[run])
-            ids.update(zip(words[run], proposals))
-            for word in (words[run.start + i] for i in failed.tolist()):
-                merged = self._merges.apply([self._byte_ids[byte] for byte in word.encode()])
-                ids[word] = np.array(merged, ID_TYPE).tobytes()
-        return ids
+        failed = np.bincount(word_of[inner[~fit]], minlength=len(words)) > 0
+        return packed_ids(tokens, np.searchsorted(starts, offsets)), failed
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        proposals, failed = self.speculate(words)
+        data, offsets, word_of = _laid_out(words.filter(failed))
+        merged = self._merges.apply(self._byte_ids[data], word_of)
+        starts = np.flatnonzero(merged >= 0)
+        exact = packed_ids(merged[starts], np.searchsorted(starts, offsets))
+        return pc.replace_with_mask(proposals, pa.array(failed), exact)
+
+
+def _laid_out(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes and offsets of `words`, and for each byte the number of its word."""
+    data, offsets = flat_bytes(words)
+    return data, offsets, np.repeat(np.arange(len(words)), np.diff(offsets))
+
+
+def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The runs of `ids` between `offsets` as a binary column."""
+    return binary_column(ids.astype(ID_TYPE).view(np.uint8), offsets * ID_TYPE.itemsize)

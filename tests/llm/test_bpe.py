@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,12 @@ def test_any_text_is_encoded_like_the_library_and_comes_back(codec, library, tex
     assert codec.decode(codec.encode(pa.array(texts, pa.string()))).to_pylist() == texts
 
 
+def test_all_short_sequences_of_awkward_pieces_are_split_like_the_library_does(codec, library):
+    pieces = [*"s1'. \n\xa0é", "re", "<|endoftext|>"]
+    texts = ["".join(parts) for parts in product(pieces, repeat=5)]
+    assert encoded(codec, texts) == library_ids(library, texts)
+
+
 def test_every_character_is_classed_like_the_library_does(codec, library):
     characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000]
     probes = [f"{character}'s" for character in characters]
@@ -70,8 +77,9 @@ def test_verification_fails_exactly_the_wrong_proposals(codec, library):
     words += [symbol * length for symbol in "a0.-= " for length in range(1, 140)]
     proposals, failed = codec.speculate(pa.array(words))
     right = [np.array(ids, "<u4").tobytes() for ids in library_ids(library, words)]
-    assert failed.tolist() == [i for i in range(len(words)) if proposals[i] != right[i]]
-    assert 0 < len(failed) < len(words)
+    assert failed.tolist() == [ours != ids for ours, ids in zip(proposals.to_pylist(), right)]
+    assert 0 < failed.sum() < len(words)
+    assert codec.encode(pa.array(words)).to_pylist() == right
 
 
 def test_a_token_that_merging_never_reaches_is_not_proposed():
