@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firstlight.llm.buffers import flat_bytes
 from firstlight.llm.corpus import whole_text
-from firstlight.operators.ranking import top_rows
+from firstlight.operators.dedup import first_per_key
 
 _HASH_BITS = 16
 # Bucket 0 takes the positions between words and has no weight.
@@ -78,16 +78,16 @@ def train_language_model(
     if not commonest:
         return LanguageModel(("und",), np.minimum(np.arange(_BUCKETS), 1)[None])
     languages, sizes = zip(*sorted(commonest))
-    # About twice the sample gets past this first cut, so that few texts are sorted for the second.
+    # About twice the sample gets past this first cut, and then competes for the sample's places.
     shares = F.lit([2 * texts_per_language / size for size in sizes])
     drawn = rows.select(
         (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int").alias("language"),
         _padded(F.col("text")).alias("text"),
-        (F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)).alias("draw"),
+        (F.shiftrightunsigned(F.xxhash64("text"), 32) / float(1 << 32)).alias("draw"),
+        F.pmod(F.hash("text"), F.lit(texts_per_language)).alias("place"),
     ).where(F.col("draw") < F.get(shares, "language"))
-    sample = top_rows(drawn, ["language"], ["draw"], texts_per_language, "place")
     cells = (
-        sample.dropDuplicates(["language", "draw"])
+        first_per_key(drawn, ["language", "place"], ["draw"])
         .select("language", "text")
         .mapInArrow(_count_trigrams, "cell long, count long")
         .groupBy("cell")
