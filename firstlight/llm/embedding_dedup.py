@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by random hyperplanes, exact cosines and connected components.
 
-Each hash table sorts the vectors into buckets by the signs of a few random projections (Charikar,
-"Similarity Estimation Techniques from Rounding Algorithms", 2002). Vectors that share a bucket are
-compared in double precision, so no link is false. A pair counts only in the first table in which it
-meets; links can thus be counted per vector without ever being listed. Equal vectors are searched
-once for all of their rows.
+A vector's sketch is the signs of 256 random projections (Charikar, "Similarity Estimation
+Techniques from Rounding Algorithms", 2002), and each hash table sorts the vectors into buckets by a
+few of these signs. Only the sketches go to all tables. A pair with similar sketches is a candidate
+in the first table in which it meets, and just there its two vectors follow, to be compared in
+double precision. So no link is false, and links are counted per vector without ever being listed.
+Equal vectors are searched once for all of their rows.
 
 A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
 Vectors of different lengths never link. Repeated rows link with each other. A null `vec_id` is
@@ -22,14 +23,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstlight.llm.spans import constant
 from firstlight.llm.tiles import Forest, map_tiles, with_components
 from firstlight.operators.joins import join_salted
+from firstlight.operators.key_filter import possibly_in
 from firstlight.storage.scratch import cut_lineage
 
-# A bucket's number is made of the vectors' length, the table's number and the signs.
+_SKETCH_WORDS = 4
+_PLANES = 64 * _SKETCH_WORDS
+
+# A bucket's number is made of the vectors' length, the table's number and a hash of the signs.
 _SIGN_BITS, _TABLE_BITS = 31, 12
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Which signs each table goes by, and in how many a candidate pair's sketches may differ."""
+
+    masks: np.ndarray
+    max_distance: int
+
+
 @dataclass(frozen=True)
 class Hyperplanes:
     """Link at a cosine of `threshold`; a pair right at it is found with probability `recall`.
@@ -49,14 +63,22 @@ class Hyperplanes:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("threshold and recall must lie between 0 and 1")
 
-    def layout(self, vectors: int) -> tuple[int, int]:
-        """How many tables, and how many signs in each, to search that many vectors."""
+    def layout(self, vectors: int) -> Layout:
+        """The tables to search that many vectors with."""
         signs = min((vectors // self.bucket_rows + 1).bit_length(), _SIGN_BITS)
-        meets = (1 - math.acos(self.threshold) / math.pi) ** signs
-        tables = math.ceil(math.log1p(-self.recall) / math.log1p(-meets))
-        if tables > 1 << _TABLE_BITS:
-            raise ValueError(f"this recall would take {tables} tables; raise bucket_rows")
-        return tables, signs
+        flip = math.acos(self.threshold) / math.pi
+        # How likely a pair at the threshold differs in 0, 1, ... signs, and then meets in a table.
+        chances, meets = [], []
+        while 1 - sum(chances) > (1 - self.recall) / 10:
+            differing, equal = len(chances), _PLANES - len(chances)
+            chances.append(math.comb(_PLANES, equal) * flip**differing * (1 - flip) ** equal)
+            meets.append(math.comb(equal, signs) / math.comb(_PLANES, signs))
+        for tables in range(1, 1 << _TABLE_BITS):
+            if chances @ (1 - (1 - np.array(meets)) ** tables) >= self.recall:
+                taken = np.tile(np.arange(_PLANES) < signs, (tables, 1))
+                masks = _packed(np.random.default_rng(self.seed).permuted(taken, axis=1))
+                return Layout(masks, len(chances) - 1)
+        raise ValueError("this recall would take too many tables; raise bucket_rows")
 
 
 def mark_near_vectors(vectors: DataFrame, method: Hyperplanes = Hyperplanes()) -> DataFrame:
@@ -72,9 +94,7 @@ def mark_near_vectors(vectors: DataFrame, method: Hyperplanes = Hyperplanes()) -
             "node", F.monotonically_increasing_id()
         )
     )
-    compare = partial(_compare, threshold=method.threshold)
-    schema = "node long, root long, links long"
-    found = cut_lineage(map_tiles(_bucketed(nodes, method), compare, schema, method.block_rows))
+    found = cut_lineage(_links(nodes, method))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     verdicts = with_components(
         nodes.drop("embedding").join(counts, "node", "left"), found.select("node", "root")
@@ -97,32 +117,45 @@ def _vector_key(vector: Column) -> Column:
     return F.when(usable, F.struct(*halves))
 
 
-def _bucketed(nodes: DataFrame, method: Hyperplanes) -> DataFrame:
-    """Each node once per table, with its `bucket` there and its `earlier` tables' signs."""
-    tables, signs = method.layout(nodes.count())
+def _links(nodes: DataFrame, method: Hyperplanes) -> DataFrame:
+    """For each `node` and tile with links: to how many rows (`links`), and their common `root`."""
+    layout = method.layout(nodes.count())
+    sketch, length = _sketch(F.col("embedding"), method.seed), F.size("embedding").cast("long")
+    nodes = cut_lineage(
+        nodes.select("node", "rows", "embedding", sketch.alias("sketch"), length.alias("length"))
+    )
+    masks = constant(layout.masks.tolist(), "array<array<long>>")
+    signs = F.xxhash64(*(F.expr(f"sketch[{i}] & mask[{i}]") for i in range(_SKETCH_WORDS)))
+    table = F.shiftleft("length", _TABLE_BITS) + F.col("table")
+    bucket = F.shiftleft(table, _SIGN_BITS) + signs.bitwiseAND(2**_SIGN_BITS - 1)
+    sketches = nodes.select("*", F.posexplode(masks).alias("table", "mask")).select(
+        bucket.alias("bucket"), "node", "sketch"
+    )
+    propose = partial(_propose, layout=layout)
+    proposed = map_tiles(sketches, propose, "bucket long, node long", method.block_rows)
+    proposed = cut_lineage(proposed.distinct())
+    candidates = cut_lineage(proposed.join(possibly_in(nodes, proposed, ["node"]), "node"))
+    verify = partial(_verify, layout=layout, threshold=method.threshold)
+    return map_tiles(candidates, verify, "node long, root long, links long", method.block_rows)
+
 
-    @F.arrow_udf("array<int>")
-    def hash_signs(embeddings: pa.Array) -> pa.Array:
+def _sketch(embedding: Column, seed: int) -> Column:
+    @F.arrow_udf("array<long>")
+    def project(embeddings: pa.Array) -> pa.Array:
         lengths = embeddings.value_lengths().to_numpy()
-        codes = np.empty((len(embeddings), tables), np.int32)
+        sketches = np.empty((len(embeddings), _SKETCH_WORDS), np.int64)
         for length in np.unique(lengths):
-            alike, random = lengths == length, np.random.default_rng([method.seed, length])
-            directions = _directions(embeddings.filter(alike))
-            for table in range(tables):
-                above = directions @ random.standard_normal((length, signs)) > 0
-                codes[alike, table] = above @ (1 << np.arange(signs))
-        return pa.FixedSizeListArray.from_arrays(codes.ravel(), tables).cast(pa.list_(pa.int32()))
-
-    hashed = nodes.select("node", "rows", "embedding", hash_signs("embedding").alias("codes"))
-    hashed = cut_lineage(hashed.withColumn("length", F.size("embedding").cast("long")))
-    table = F.shiftleft("length", _TABLE_BITS) + F.col("table")
-    return hashed.select("*", F.posexplode("codes").alias("table", "code")).select(
-        "node",
-        "rows",
-        "embedding",
-        (F.shiftleft(table, _SIGN_BITS) + F.col("code")).alias("bucket"),
-        F.slice("codes", 1, F.col("table")).alias("earlier"),
-    )
+            planes = np.random.default_rng([seed, length]).standard_normal((length, _PLANES))
+            alike = lengths == length
+            sketches[alike] = _packed(_directions(embeddings.filter(alike)) @ planes > 0)
+        lists = pa.FixedSizeListArray.from_arrays(sketches.ravel(), _SKETCH_WORDS)
+        return lists.cast(pa.list_(pa.int64()))
+
+    return project(embedding)
+
+
+def _packed(signs: np.ndarray) -> np.ndarray:
+    return np.packbits(signs, axis=1).view(np.int64)
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -137,14 +170,26 @@ def _directions(embeddings: pa.Array) -> np.ndarray:
     return np.ldexp(vectors, -exponents)
 
 
-def _compare(
-    rows: pa.RecordBatch, bounds: np.ndarray, threshold: float
+def _propose(rows: pa.RecordBatch, bounds: np.ndarray, layout: Layout) -> Iterator[pa.RecordBatch]:
+    """The rows that are part of a candidate pair."""
+    paired = np.zeros(len(rows), bool)
+    for start, end in pairwise(bounds):
+        for side in _candidate_pairs(rows[start:end], layout):
+            paired[start + side] = True
+    yield rows.select(["bucket", "node"]).filter(paired)
+
+
+def _verify(
+    rows: pa.RecordBatch, bounds: np.ndarray, layout: Layout, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    """For each node that gains links in a tile: to how many rows, and a `root` that they lead to."""
     nodes, weights = rows["node"].to_numpy(), rows["rows"].to_numpy()
     forest, links = Forest(len(rows)), np.zeros(len(rows), np.int64)
     for start, end in pairwise(bounds):
-        left, right = (start + side for side in _new_pairs(rows[start:end], threshold))
+        left, right = _candidate_pairs(rows[start:end], layout)
+        vectors = _directions(rows["embedding"][start:end])
+        norms = np.linalg.norm(vectors, axis=1)
+        close = (vectors @ vectors.T)[left, right] / (norms[left] * norms[right]) >= threshold
+        left, right = start + left[close], start + right[close]
         np.add.at(links, left, weights[right])
         np.add.at(links, right, weights[left])
         forest.unite(left, right)
@@ -152,17 +197,22 @@ def _compare(
     yield found.filter(links > 0)
 
 
-def _new_pairs(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the tile's close pairs that met in no earlier table."""
+def _candidate_pairs(tile: pa.RecordBatch, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the tile's pairs that have similar sketches and meet here first."""
     block, low, high = (tile[name].to_numpy() for name in ("block", "low_block", "high_block"))
     lows, highs = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    vectors = _directions(tile["embedding"])
-    norms = np.linalg.norm(vectors, axis=1)
-    cosines = vectors[lows] @ vectors[highs].T / np.outer(norms[lows], norms[highs])
-    close = cosines >= threshold
-    left, right = np.nonzero(np.triu(close, 1) if low[0] == high[0] else close)
+    sketches = _matrix(tile["sketch"]).view(np.uint64)
+    distances = np.zeros((len(lows), len(highs)), np.uint16)
+    for words in sketches.T:
+        distances += np.bitwise_count(words[lows, None] ^ words[highs])
+    similar = distances <= layout.max_distance
+    left, right = np.nonzero(np.triu(similar, 1) if low[0] == high[0] else similar)
     left, right = lows[left], highs[right]
-    for codes in _matrix(tile["earlier"]).T:
-        unmet = codes[left] != codes[right]
-        left, right = left[unmet], right[unmet]
+    table = (tile["bucket"][0].as_py() >> _SIGN_BITS) % 2**_TABLE_BITS
+    for number, mask in enumerate(layout.masks[: table + 1].view(np.uint64)):
+        if not len(left):
+            break
+        meet = ~((sketches[left] ^ sketches[right]) & mask).any(axis=1)
+        staying = meet if number == table else ~meet
+        left, right = left[staying], right[staying]
     return left, right

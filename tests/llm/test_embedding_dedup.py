@@ -49,9 +49,13 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it(spark):
 
 @pytest.mark.parametrize("vectors", [0, 10**3, 10**6, 10**10])
 def test_the_layout_keeps_its_recall_at_every_size(vectors):
-    tables, signs = Hyperplanes().layout(vectors)
-    assert 1 - (1 - (1 - math.acos(0.9) / math.pi) ** signs) ** tables >= 0.999
-    assert vectors / 2**signs <= 256
+    layout = Hyperplanes().layout(vectors)
+    flips = np.random.default_rng(3).random((50_000, 256)) < math.acos(0.9) / math.pi
+    differences = np.packbits(flips, axis=1).view(np.int64)
+    meet = np.any([~(differences & mask).any(axis=1) for mask in layout.masks], axis=0)
+    missed = np.sum(~meet | (flips.sum(axis=1) > layout.max_distance))
+    assert missed <= 50 + 3 * math.sqrt(50)
+    assert vectors / 2 ** int(np.bitwise_count(layout.masks[0].view(np.uint64)).sum()) <= 256
 
 
 def test_odd_vectors(spark, tmp_path):
