@@ -38,7 +38,7 @@ from firstlight.operators.joins import join_salted, join_sparse
 from firstlight.operators.key_filter import possibly_in
 from firstlight.storage.scratch import cut_lineage
 
-_TERM_CHARACTER = r"[\p{L}\p{N}]"
+_TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}{{3,}}+"
 _REMOVED = "[REMOVED]"
 

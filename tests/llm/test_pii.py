@@ -70,6 +70,7 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     cases = {
         "Ask Marwick, or MARWICK's aunt": "Ask mar*, or mar*'s aunt",
         "call Zyx😀 +1 (555) 010-0199 please": "call [REMOVED]😀 [PHONE] please",
+        "İsmailog\u0306lu 10.0.0.2": "[REMOVED] [IP]",
         "Tolliver is named in a text without personal data": None,
     }
     result = sanitise(numbered(spark, [*texts, *signed, *copied, *cases])).collect()
