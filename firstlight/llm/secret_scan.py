@@ -1,8 +1,7 @@
 """Finding and redacting credentials, with a trigram index to pick the texts worth a closer look.
 
-Each rule's pattern runs only on the texts that the index names as its candidates, so a further rule
-costs next to nothing. A rule without a mandatory trigram runs on all texts. Only the candidates'
-texts are shuffled.
+Each rule's pattern runs only on the texts that the index names as its candidates. A rule without a
+mandatory trigram runs on all texts. Only the candidates' texts are shuffled.
 
 A null text is an empty one and has no spans. Every input row gives one output row, whatever its
 `doc_id`. Spans of different rules may overlap. No rows give an empty result.

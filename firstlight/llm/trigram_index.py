@@ -5,16 +5,15 @@ query over trigrams that every matching text satisfies. Letters are folded to lo
 sides, and only visible ASCII characters and the space take part.
 """
 
-import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from itertools import groupby
 from re import _parser as regex_syntax
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstlight.llm.spans import let
 from firstlight.storage.scratch import cut_lineage
 
 # A part of a pattern that can match more strings than this is treated as unknown.
@@ -126,9 +125,9 @@ class TrigramIndex:
 
     @classmethod
     def build(cls, texts: DataFrame, trigrams: Collection[str]) -> Self:
-        """Index every row of (`text_hash`, `text`) in one pass over its text."""
-        overlapping = F.lit(f"(?=({_alternation(sorted(trigrams))}))" if trigrams else "((?!))")
-        present = F.array_distinct(F.regexp_extract_all(F.lower("text"), overlapping, 1))
+        """Index every row of (`text_hash`, `text`), in one scan and without a shuffle."""
+        listed = F.lit(sorted(trigrams)).cast("array<string>")
+        present = let(F.lower("text"), lambda text: F.filter(listed, lambda t: text.contains(t)))
         postings = texts.select(F.explode(present).alias("trigram"), "text_hash")
         return cls(cut_lineage(postings.sortWithinPartitions("trigram")), frozenset(trigrams))
 
@@ -159,14 +158,3 @@ class TrigramIndex:
             .selectExpr("text_hash", f"array_compact(array({', '.join(verdicts)})) AS queries")
             .where(F.size("queries") > 0)
         )
-
-
-def _alternation(words: list[str]) -> str:
-    """A pattern for sorted words of equal length that tests each shared prefix only once."""
-    if len(words) == 1:
-        return re.escape(words[0])
-    branches = (
-        re.escape(first) + _alternation([word[1:] for word in group])
-        for first, group in groupby(words, key=lambda word: word[0])
-    )
-    return f"(?:{'|'.join(branches)})"
