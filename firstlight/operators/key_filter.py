@@ -22,6 +22,9 @@ _DEFAULT_MAX_BYTES = 64 << 20
 _KEYS_PER_WORD = 2
 _PAGE_BITS = 12
 
+# With so many keys in a word, four in five other keys pass, and the test saves less than it costs.
+_KEYS_OF_A_FULL_WORD = 48
+
 # A filter for so few keys is put together in one step instead of three.
 _WORDS_OF_ONE_TASK = 1 << 16
 
@@ -36,6 +39,11 @@ def key_mask(key_hash: Column) -> Column:
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
+def holds(word: Column, key_hash: Column) -> Column:
+    """Whether `word` has all the bits of a key."""
+    return key_mask(key_hash).bitwiseAND(F.bitwise_not(word)) == 0
+
+
 def words_for(keys: int) -> int:
     """How many words hold that many keys at 32 to 64 bits each."""
     return 1 << (keys // _KEYS_PER_WORD).bit_length()
@@ -43,20 +51,26 @@ def words_for(keys: int) -> int:
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """`size` words, as the one array of the one row of `words`."""
+    """`size` words that hold `keys` keys, as the one array of the one row of `words`.
+
+    An empty or a full filter is never built. It answers with a constant, so that Spark leaves out
+    the scans that could find no row.
+    """
 
     words: DataFrame
     size: int
+    keys: int
 
     @classmethod
     def of(cls, keys: DataFrame, key_hash: Column) -> Self:
         """The filter of `key_hash` over `keys`, which is counted now and should be stored."""
         entries = keys.select(key_hash.alias("index"), key_mask(key_hash).alias("word"))
-        return cls.folded(entries, words_for(keys.count()))
+        count = keys.count()
+        return cls.folded(entries, count, words_for(count))
 
     @classmethod
-    def folded(cls, entries: DataFrame, wanted_words: int) -> Self:
-        """Fold the (`index`, `word`) rows of a filter that has `wanted_words` words or more."""
+    def folded(cls, entries: DataFrame, count: int, wanted_words: int) -> Self:
+        """Fold the `count` rows (`index`, `word`) of a filter of `wanted_words` words or more."""
         spark = entries.sparkSession
         allowed_words = max(int(spark.conf.get(MAX_BYTES_SETTING, str(_DEFAULT_MAX_BYTES))) // 8, 1)
         size = min(wanted_words, 1 << (allowed_words.bit_length() - 1))
@@ -71,12 +85,21 @@ class KeyFilter:
             .agg(F.expr("sort_array(collect_list(struct(index, word))).word AS words"))
         )
         whole = F.expr("flatten(sort_array(collect_list(struct(page, words))).words)")
-        return cls(pages.agg(whole.alias("words")), size)
+        return cls(pages.agg(whole.alias("words")), size, count)
+
+    @property
+    def is_full(self) -> bool:
+        return self.keys >= self.size * _KEYS_OF_A_FULL_WORD
+
+    def word_of(self, key_hash: Column) -> Column:
+        """The word that a key falls into. Each use of this sends the filter to the tasks anew."""
+        return F.get(self.words.scalar(), key_hash.bitwiseAND(self.size - 1).cast("int"))
 
     def might_contain(self, key_hash: Column) -> Column:
         """True for every key that was put in, and false for nearly all others."""
-        index = key_hash.bitwiseAND(self.size - 1).cast("int")
-        return key_mask(key_hash).bitwiseAND(F.bitwise_not(F.get(self.words.scalar(), index))) == 0
+        if self.is_full or not self.keys:
+            return F.lit(self.is_full)
+        return holds(self.word_of(key_hash), key_hash)
 
 
 def possibly_in(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

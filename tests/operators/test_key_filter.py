@@ -19,6 +19,24 @@ def test_a_filter_at_its_size_limit_loses_no_key(spark, configure):
     assert possibly_in(spark.range(5000), spark.range(5000), ["id"]).count() == 5000
 
 
+def test_a_crowded_filter_still_holds_back_most_other_keys(spark, configure):
+    configure({MAX_BYTES_SETTING: "4096"})
+    passing = possibly_in(spark.range(10_000), spark.range(5000), ["id"])
+    passed = {row.id for row in passing.collect()}
+    assert passed >= set(range(5000)) and len(passed) < 6000
+
+
+@pytest.mark.parametrize("keys, scans", [(0, 1), (5000, 2)], ids=["empty", "full"])
+def test_a_useless_filter_costs_no_scan(spark, configure, capsys, keys, scans):
+    configure({MAX_BYTES_SETTING: "100", "spark.sql.adaptive.enabled": "false"})
+    rest = join_sparse(spark.range(7777), spark.range(keys), ["id"], "left_anti")
+    rest.explain()
+    plan = capsys.readouterr().out
+    # With a full filter all rows are joined, and the join scans once more to find its hot keys.
+    assert plan.count("Range (0, 7777") == scans and "bit_or" not in plan
+    assert tuples(rest) == tuples(spark.range(keys, 7777))
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_a_sparse_join_equals_a_plain_one(spark, how):
     many = spark.range(3000).selectExpr("nullif(id % 500, 7) AS key", "id")
