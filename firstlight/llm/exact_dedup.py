@@ -69,8 +69,9 @@ def repeated_hashes(rows: DataFrame, key_hash: Column) -> KeyFilter:
     at_most_twice = F.bit_count("odd") + 2 * F.bit_count(even) == F.col("n") * BITS_PER_KEY
     word = F.when(at_most_twice, even).otherwise(F.col("any")).alias("word")
     repeats = cut_lineage(words.select("index", word).where(F.bit_count("word") >= BITS_PER_KEY))
+    count = repeats.count()
     # A word that was taken whole holds the bits of several keys, and should seldom meet another.
-    return KeyFilter.folded(repeats, min(size, words_for(8 * repeats.count())))
+    return KeyFilter.folded(repeats, count, min(size, words_for(8 * count)))
 
 
 def _text_hash() -> Column:
