@@ -23,10 +23,12 @@ from firstlight.llm.corpus import selecting, whole_text
 from firstlight.llm.spans import let
 from firstlight.operators.columns import union_all
 from firstlight.operators.joins import join_groups, join_salted
+from firstlight.operators.key_filter import KeyFilter, holds, key_mask, words_for
 from firstlight.operators.ranking import with_position
 from firstlight.storage.scratch import cut_lineage
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_IDENTITY = ("pool", "draw")
 
 # Adds the column `weight` to a table that has one row per `source`.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -78,7 +80,7 @@ class Recipe:
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """(`doc_id`, `source`, `size`, `source_size`, `target`, `copies`) for every row, in words."""
     sized = _sized(docs, recipe)
-    planned = join_salted(sized, _rounded(sized, recipe), ["pool", "draw"])
+    planned = join_salted(sized, _rounded(sized, recipe), _IDENTITY)
     return planned.select("doc_id", "pool.source", "size", "source_size", "target", "copies")
 
 
@@ -86,14 +88,42 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row of `docs` as many times as `plan_mix` gives it copies."""
 
     def select(rows: DataFrame) -> DataFrame:
-        copies = _rounded(_sized(rows, recipe), recipe).select("pool", "draw", "copies")
-        taken = cut_lineage(copies.where(F.col("copies") > 0)).hint("shuffle_hash")
-        joined = join_salted(rows.select("*", *_identity(recipe)), taken, ["pool", "draw"])
-        return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        plan = cut_lineage(_rounded(_sized(rows, recipe), recipe).select(*_IDENTITY, "copies"))
+        planned = _with_copies(rows.select("*", *_identity(recipe)), plan)
+        return planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies")))
 
     return selecting(docs, ["doc_id", "text", "source"], select)
 
 
+def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add to `rows` the `copies` that the stored `plan` has for each, shuffling few of the texts.
+
+    A Bloom filter holds every document together with its copies. A row tries each number of copies
+    that occurs, at most `max_repeats` + 1. Its own always passes, so if no other does, it is done.
+    The remaining rows are joined with the plan, as all are if the plan is too large for a filter.
+    """
+    documents = dict(plan.groupBy("copies").count().collect())
+    count, document = sum(documents.values()), F.xxhash64(*_IDENTITY)
+    entries = plan.select(document, key_mask(F.xxhash64(document, "copies"))).toDF("index", "word")
+    planned = KeyFilter.folded(entries, count, words_for(count))
+
+    def joined(unsure: DataFrame) -> DataFrame:
+        return join_salted(unsure, plan.hint("shuffle_hash"), _IDENTITY)
+
+    if planned.is_full:
+        return joined(rows)
+    numbers = F.lit(sorted(documents)).cast("array<int>")
+    passing = F.filter(numbers, lambda copies: holds(F.col("word"), F.xxhash64(document, copies)))
+    # Spark inlines no generated column, so the plan names the filter once however often it is used.
+    probed = (
+        rows.withColumn("word", F.explode(F.array(planned.word_of(document))))
+        .withColumn("copies", let(passing, lambda found: F.when(F.size(found) == 1, found[0])))
+        .drop("word")
+    )
+    unsure = cut_lineage(probed.where(F.isnull("copies")).drop("copies"))
+    return probed.dropna(subset="copies").unionByName(joined(unsure))
+
+
 def _identity(recipe: Recipe) -> list[Column]:
     """`pool` is the source, boxed so that null equals null; `draw` is the row's random number."""
     return [

@@ -28,6 +28,11 @@ def prose(seed: object, words: int = 60, language: str = "en") -> str:
     return " ".join(made)
 
 
+def noise(seed: int, size: int) -> str:
+    """Words that spell `size` random bytes, which no shuffle can compress."""
+    return random.Random(seed).randbytes(size).hex(" ", 8)
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A table from (doc_id, text), optionally followed by lang and source."""
     padded = [(*row, *("en", "web")[len(row) - 2 :], len(row[1] or "") or None) for row in rows]

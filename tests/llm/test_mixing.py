@@ -7,7 +7,9 @@ import pytest
 
 from firstlight.llm import queries
 from firstlight.llm.mixing import Recipe, listed_weights, mix_sources, plan_mix
-from tests.llm.support import bag, documents
+from firstlight.operators.key_filter import MAX_BYTES_SETTING
+from firstlight.storage.scratch import cut_lineage
+from tests.llm.support import bag, documents, noise
 
 
 def exact_targets(sizes: Counter) -> dict:
@@ -61,3 +63,21 @@ def test_the_mix_repeats_whole_rows_as_planned(corpus):
     assert bag(mixed, "doc_id", "source", "copies") == +planned
     assert {source for _, source, _ in +planned} == {"src0", None, "web"}
     assert planned[-9, "web", "given copies"] == 3
+
+
+@pytest.mark.parametrize("filter_bytes", ["1024", "8"], ids=["crowded", "full"])
+def test_the_size_of_the_filter_changes_no_copy(spark, configure, filter_bytes):
+    configure({MAX_BYTES_SETTING: filter_bytes, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(i, "word " * (i % 9), "en", f"source{i % 3}") for i in range(2000)]
+    docs = cut_lineage(documents(spark, rows + [(None, "hot", "en", None)] * 1000))
+    recipe = replace(queries.MIX, volume=1.0)
+    planned = Counter()
+    for row in plan_mix(docs, recipe).collect():
+        planned[row.doc_id, row.source] += row.copies
+    assert {0, 1, 2} <= set(planned.values())
+    assert bag(mix_sources(docs, recipe), "doc_id", "source") == +planned
+
+
+def test_few_texts_are_shuffled(spark, shuffled_bytes):
+    docs = cut_lineage(documents(spark, [(i, noise(i, 4000)) for i in range(1000)]))
+    assert shuffled_bytes(lambda: cut_lineage(mix_sources(docs, queries.MIX))) < 1000 * 4000 / 10
