@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from firstlight.llm.corpus import last_document, selecting, text_key, whole_text
 from firstlight.llm.spans import constant
 from firstlight.llm.tiles import Forest, map_tiles, with_components
-from firstlight.operators.joins import join_salted
-from firstlight.operators.key_filter import KeyFilter
+from firstlight.operators.joins import join_salted, join_sparse
+from firstlight.operators.key_filter import KeyFilter, possibly_in
 from firstlight.storage.scratch import cut_lineage
 
 _CHECK_BITS = 5
@@ -68,21 +68,25 @@ def mark_near_copies(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row of each group, that of its smallest `doc_id`. Lone texts aren't shuffled."""
+    """Exactly one row of each group, that of its smallest `doc_id`, also where that is repeated.
+
+    The verdicts are reached without the texts. Only the rows that may have to go are shuffled.
+    """
 
     def select(rows: DataFrame) -> DataFrame:
+        identity = F.struct("doc_id", "text_key").alias("identity")
+        is_first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("is_first")
         grouped = _grouped(rows, method).where(F.col("component_size") > 1)
-        shared = cut_lineage(grouped.select("text_key", "component", "component_id").distinct())
-        suspect = KeyFilter.of(shared, F.xxhash64("text_key")).might_contain(F.xxhash64("text_key"))
-        keyed = rows.withColumn("text_key", text_key())
-        is_alone = F.isnull("component")
-        firsts = (
-            join_salted(keyed.where(suspect), shared, ["text_key"], "left")
-            .where(is_alone | F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .withColumn("lone_text", F.when(is_alone, F.col("text_key")))
-        )
-        survivors = last_document(firsts, ["component", "lone_text"]).select(keyed.columns)
-        return keyed.where(~suspect).unionByName(survivors)
+        members = cut_lineage(grouped.groupBy(identity, "component", is_first).count())
+        firsts = members.where("is_first")
+        contested = firsts.groupBy("component").agg(F.sum("count").alias("rows")).where("rows > 1")
+        tied = cut_lineage(join_salted(firsts, contested, ["component"], "left_semi"))
+        unsafe = members.where(~F.col("is_first")).unionByName(tied).select("identity")
+
+        keyed = rows.withColumn("text_key", text_key()).select("*", identity)
+        rivals = join_salted(possibly_in(keyed, tied, ["identity"]), tied, ["identity"])
+        winners = last_document(rivals, ["component"]).select(keyed.columns)
+        return join_sparse(keyed, unsafe, ["identity"], "left_anti").unionByName(winners)
 
     return selecting(docs, ["doc_id", "text"], select)
 

@@ -7,8 +7,10 @@ import xxhash
 
 from firstlight.llm import queries
 from firstlight.llm.simhash import SimHash, close_links, drop_near_copies
+from firstlight.operators.key_filter import MAX_BYTES_SETTING
+from firstlight.storage.scratch import cut_lineage
 from tests.llm.graphs import components
-from tests.llm.support import bag
+from tests.llm.support import bag, noise, numbered
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -48,6 +50,16 @@ def test_exactly_one_row_of_each_group_stays(corpus, expected):
     assert bag(kept, "doc_id", "node") == Counter((first, "given node") for first, _ in groups)
 
 
+@pytest.mark.parametrize("filter_bytes, moved", [("65536", 200), ("8", 400)], ids=["roomy", "full"])
+def test_a_text_is_shuffled_at_most_once(spark, configure, shuffled_bytes, filter_bytes, moved):
+    configure({MAX_BYTES_SETTING: filter_bytes})
+    texts = [noise(i, 10_000) for i in range(200)]
+    docs, kept = cut_lineage(numbered(spark, [*texts, *map(str.upper, texts)])), Counter()
+    used = shuffled_bytes(lambda: kept.update(bag(drop_near_copies(docs), "doc_id", "text")))
+    assert kept == Counter(enumerate(texts))
+    assert used < 1.2 * moved * len(texts[0])
+
+
 @pytest.mark.parametrize("distance, block_rows", [(3, 1024), (3, 16), (1, 16), (5, 64)])
 def test_anchors_lose_no_link_and_add_none(spark, configure, distance, block_rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
