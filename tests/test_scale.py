@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firstlight.learning.classifiers import classify_by_traits, traits
 from firstlight.model import ADDRESS, DEVICE, PROJECT, REPORT
 from firstlight.operators.first_seen import first_seen
-from firstlight.operators.graph import nearest_sources
+from firstlight.operators.graph import fewest_hops, nearest_sources
 from firstlight.operators.joins import join_many_to_one, join_salted
 from firstlight.operators.ranking import top_rows
 from firstlight.operators.sequences import id_stretch, with_previous
@@ -81,6 +81,19 @@ def test_salting_spreads_exact_copies_and_changes_no_row(skewed, configure, how)
     assert tuples(joined) == tuples(many.join(one, "mid", how))
 
 
+def test_the_paths_through_a_hub_are_extended_by_many_tasks(skewed, monkeypatch):
+    inward, joins = skewed.where("id % 300 = 1").selectExpr("pt", "id AS start", "0L AS end"), []
+
+    def recorded(*arguments) -> DataFrame:
+        joins.append(join_salted(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr("firstlight.operators.graph.join_salted", recorded)
+    paths = fewest_hops(inward.union(inward.selectExpr("pt", "end", "-start")), ["pt"])
+    assert tuples(paths.groupBy("hops").count()) == [(1, 800), (2, 400 * 400)]
+    assert busiest_task(joins[0]) <= 0.25
+
+
 def test_a_hot_key_is_put_in_order_by_many_tasks(skewed):
     assert busiest_task(with_previous(skewed, "id", ["mid"], ["id"], id_stretch(["id"], 10))) < 0.1
 
