@@ -95,5 +95,7 @@ def _convert(
             ids, values = batch.columns
             for run in bounded_runs(_offsets(values), _RUN_LENGTH):
                 yield pa.record_batch([ids[run], *convert(codec, values[run])], names=list(fields))
+                # Arrow would keep a run's freed buffers for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(convert_all, ", ".join(map(" ".join, fields.items())))
