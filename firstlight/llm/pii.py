@@ -13,8 +13,8 @@ term at or above the threshold is generalised to its stem, such as "kow*", or re
 stem discloses too much.
 
 A null text is an empty one and has no spans. Every input row gives one output row, whatever its
-`doc_id`, and equal texts get equal spans. Copies and most near copies of a text count as a single
-witness that a term belongs to an entity. No rows give an empty result.
+`doc_id`, and equal texts get equal spans. All probabilities are shares of the distinct texts, so
+copies change no score. No rows give an empty result.
 """
 
 from collections.abc import Callable
@@ -35,12 +35,14 @@ from firstlight.llm.spans import (
     replace_spans,
 )
 from firstlight.operators.joins import join_salted, join_sparse
-from firstlight.operators.key_filter import possibly_in
+from firstlight.operators.key_filter import KeyFilter, possibly_in
 from firstlight.storage.scratch import cut_lineage
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}{{3,}}+"
 _REMOVED = "[REMOVED]"
+_SHINGLE_TERMS = 3
+_WITNESS_SHINGLES = 4
 
 
 class EntityKind(NamedTuple):
@@ -110,7 +112,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     points. `sanitised` is the text with each span's replacement in its place.
     """
     texts = texts_of(docs).withColumn("text_key", text_key())
-    terms = _term_spans(texts, _terms_to_hide(texts, policy))
+    distinct = _distinct_texts(texts)
+    terms = _term_spans(distinct, _terms_to_hide(distinct, policy))
 
     def masked(kind: EntityKind, match: Column) -> Column:
         rank, label = ENTITY_KINDS.index(kind), f"[{kind.name.upper()}]"
@@ -130,6 +133,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """(`text_key`, `text`) once for each text. Only those that may be repeated are shuffled."""
+    texts, key_hash = texts.select("text_key", "text"), F.xxhash64("text_key")
+    repeated = cut_lineage(texts.groupBy("text_key").count().where(F.col("count") > 1))
+    may_repeat = KeyFilter.of(repeated, key_hash).might_contain(key_hash)
+    return texts.where(~may_repeat).unionByName(cut_lineage(texts.where(may_repeat).distinct()))
+
+
 def _entities(text: Column, describe: Callable[[EntityKind, Column], Column]) -> Column:
     """`describe(kind, match)` for every entity in `text`, kind by kind."""
 
@@ -155,11 +166,27 @@ def _stem(term: Column, policy: Policy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_chars), F.lit("*"))
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """One row per distinct text, `entity` and set of `terms` around it, with the text's `copies`.
+def _with_stems(terms: Column, policy: Policy) -> Column:
+    def extended(items: Column) -> Column:
+        return F.concat(items, F.array_distinct(F.transform(items, lambda t: _stem(t, policy))))
 
-    The `witness` is the smallest hash of a text's terms, which near copies mostly share.
-    """
+    return let(terms, extended)
+
+
+def _witness(text: Column) -> Column:
+    """A hash of the text's few smallest shingle hashes, which close copies mostly share."""
+
+    def shingles(hashes: Column) -> Column:
+        steps = range(_SHINGLE_TERMS)
+        return F.transform(hashes, lambda _, i: F.xxhash64(*(F.get(hashes, i + k) for k in steps)))
+
+    hashes = F.transform(_terms(text), lambda term: F.xxhash64(F.lower(term)))
+    in_order = F.sort_array(F.array_distinct(let(hashes, shingles)))
+    return F.xxhash64(F.slice(in_order, 1, _WITNESS_SHINGLES))
+
+
+def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
+    """One row per mention of an `entity`, with the `terms` around it and the text's `witness`."""
 
     def identified(kind: EntityKind, match: Column) -> Column:
         entity = F.xxhash64(F.lit(kind.name), kind.canonical(match["value"]))
@@ -176,40 +203,31 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     def described(mentions: Column) -> Column:
         pieces = pieces_of(F.concat(F.lit(" "), "text", F.lit(" ")))
         contexts = let(pieces, lambda p: F.transform(mentions, lambda m: with_context(p, m)))
-        hashes = F.transform(_terms(F.col("text")), lambda term: F.xxhash64(F.lower(term)))
-        both = F.struct(F.array_min(hashes).alias("witness"), contexts.alias("contexts"))
+        both = F.struct(_witness(F.col("text")).alias("witness"), contexts.alias("contexts"))
         return F.when(F.size(mentions) > 0, F.array(both))
 
     return (
         texts.select("text_key", F.inline(let(_entities(F.col("text"), identified), described)))
-        .select("text_key", "witness", F.posexplode("contexts").alias("place", "context"))
-        .groupBy("text_key", "witness", "place", "context.entity", "context.terms")
-        .agg(F.count("*").alias("copies"))
+        .select("text_key", "witness", F.inline("contexts"))
     )
 
 
 def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
-    """(`term`, `documents`) for all terms and stems.
-
-    A stem is credited with its commonest term only, so it never looks safer than it is.
-    """
-    terms = texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
-    counted = cut_lineage(terms.groupBy("term").agg(F.count("*").alias("documents")))
-    stems = counted.groupBy(_stem(F.col("term"), policy).alias("term"))
-    return counted.unionByName(stems.agg(F.max("documents").alias("documents")))
+    """(`term`, `documents`) for all terms and stems."""
+    term = F.explode(_with_stems(_distinct_terms(F.col("text")), policy)).alias("term")
+    return cut_lineage(texts.select(term).groupBy("term").agg(F.count("*").alias("documents")))
 
 
 def _revealing_pairs(texts: DataFrame, neighbours: DataFrame, policy: Policy) -> DataFrame:
     """(`entity`, `term`, `witnesses`) where a term or a stem discloses too much of an entity."""
     together = cut_lineage(
         neighbours.groupBy("entity", "term").agg(
-            F.count_distinct("witness").alias("witnesses"), F.sum("copies").alias("together")
+            F.count_distinct("witness").alias("witnesses"), F.count("*").alias("together")
         )
     )
-    entities = neighbours.groupBy("entity").agg(F.count_distinct("witness").alias("mentions"))
+    entities = neighbours.groupBy("entity").agg(F.count_distinct("text_key").alias("mentions"))
     pairs = cut_lineage(join_salted(together, _document_frequencies(texts, policy), ["term"]))
-    apart = F.greatest(F.col("documents") - F.col("together"), F.lit(0))
-    given_term = F.try_divide("witnesses", F.col("witnesses") + apart)
+    given_term = F.col("together") / F.col("documents")
     disclosure = 1 - F.log(given_term) / F.log(F.col("mentions") / (texts.count() + 1))
     revealing = join_salted(pairs, entities, ["entity"]).where(disclosure >= policy.max_disclosure)
     return cut_lineage(revealing.select("entity", "term", "witnesses"))
@@ -217,10 +235,10 @@ def _revealing_pairs(texts: DataFrame, neighbours: DataFrame, policy: Policy) ->
 
 def _terms_to_hide(texts: DataFrame, policy: Policy) -> DataFrame:
     """(`text_key`, `term`, `replacement`) for each term that must go from a text."""
-    with_stems = F.concat("terms", F.transform("terms", lambda term: _stem(term, policy)))
+    with_stems = _with_stems(F.col("terms"), policy)
     neighbours = cut_lineage(
         _mentions(texts, policy)
-        .select("text_key", "witness", "copies", "entity", F.explode(with_stems).alias("term"))
+        .select("text_key", "witness", "entity", F.explode(with_stems).alias("term"))
         .distinct()
     )
     revealing = _revealing_pairs(texts, neighbours, policy)

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from firstlight.llm import queries
 from firstlight.llm.pii import sanitise
 from tests.llm.support import documents, numbered, prose, stored, with_clashing_columns
@@ -78,3 +80,18 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert sanitised[:200] == texts
     assert all(text.endswith("... write to mar* at [EMAIL]") for text in sanitised[200:209])
     assert sanitised[218:] == [after or before for before, after in cases.items()]
+
+
+def sanitised_texts(spark, texts: list[str]) -> list[str]:
+    return [row.sanitised for row in sorted(sanitise(numbered(spark, texts)).collect())]
+
+
+@pytest.mark.parametrize("size", [200, 4000])
+def test_the_term_of_a_frequent_entity_stays_hidden_as_the_corpus_grows(spark, size):
+    words = [*prose("vocabulary", 40).split(), "market"]
+    bodies = [" ".join(random.Random(i).sample(words, len(words))) for i in range(size)]
+    signed = [f"{body} Marwick mw@mail.example" for body in bodies[: size // 10]]
+    copies = [f"{body} ask Marwick" for body in bodies[: size // 100]] * 30
+    sanitised = sanitised_texts(spark, [*bodies, *signed, *copies])
+    assert sanitised[:size] == bodies
+    assert all(text.endswith((" mar* [EMAIL]", " ask mar*")) for text in sanitised[size:])
