@@ -8,9 +8,10 @@ tells how much of an entity's information a term discloses:
     disclosure(term, entity) = PMI(entity; term) / IC(entity)
                              = 1 - log p(entity | term) / log p(entity)
 
-That is 1 for a term that occurs only beside the entity, and 0 for one that is independent of it. A
-term at or above the threshold is generalised to its stem, such as "kow*", or removed if even the
-stem discloses too much.
+A term and an entity occur together if one text holds both, however far apart. Disclosure is 1 for a
+term that occurs only with the entity, and 0 for one that is independent of it. A term at or above
+the threshold is generalised to its stem, such as "kow*", or removed if even the stem discloses too
+much.
 
 A null text is an empty one and has no spans. Every input row gives one output row, whatever its
 `doc_id`, and equal texts get equal spans. All probabilities are shares of the distinct texts, so
@@ -25,15 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.llm.corpus import text_key, texts_of
-from firstlight.llm.spans import (
-    cut,
-    find_matches,
-    finding,
-    let,
-    pieces_of,
-    reach_before,
-    replace_spans,
-)
+from firstlight.llm.spans import find_matches, finding, let, reach_before, replace_spans
 from firstlight.operators.joins import join_salted, join_sparse
 from firstlight.operators.key_filter import KeyFilter, possibly_in
 from firstlight.storage.scratch import cut_lineage
@@ -92,15 +85,14 @@ ENTITY_KINDS = (
 
 @dataclass(frozen=True)
 class Policy:
-    """A term co-occurs with the entities within `context_chars` of it, and may disclose less than
-    `max_disclosure` of any. Its stem is its first `stem_chars` characters.
+    """A term may disclose less than `max_disclosure` of any entity. Its stem is its first
+    `stem_chars` characters.
 
-    A term that discloses more goes from the texts where it stands beside the entity. Once
-    `min_witnesses` unrelated texts agree, it also goes from those that don't hold the entity.
+    A term that discloses more goes from all texts that hold the entity. Once `min_witnesses`
+    unrelated texts agree, and chance doesn't explain that, it also goes from all other texts.
     """
 
     max_disclosure: float = 0.9
-    context_chars: int = 60
     min_witnesses: int = 3
     stem_chars: int = 3
 
@@ -166,11 +158,11 @@ def _stem(term: Column, policy: Policy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_chars), F.lit("*"))
 
 
-def _with_stems(terms: Column, policy: Policy) -> Column:
-    def extended(items: Column) -> Column:
-        return F.concat(items, F.array_distinct(F.transform(items, lambda t: _stem(t, policy))))
+def _terms_and_stems(text: Column, policy: Policy) -> Column:
+    def with_stems(terms: Column) -> Column:
+        return F.concat(terms, F.array_distinct(F.transform(terms, lambda t: _stem(t, policy))))
 
-    return let(terms, extended)
+    return let(_distinct_terms(text), with_stems)
 
 
 def _witness(text: Column) -> Column:
@@ -185,68 +177,110 @@ def _witness(text: Column) -> Column:
     return F.xxhash64(F.slice(in_order, 1, _WITNESS_SHINGLES))
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """One row per mention of an `entity`, with the `terms` around it and the text's `witness`."""
+def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
+    """(`text_key`, `entities`, `terms`, `witness`) for each text that holds an entity."""
 
     def identified(kind: EntityKind, match: Column) -> Column:
-        entity = F.xxhash64(F.lit(kind.name), kind.canonical(match["value"]))
-        return match.withField("entity", entity)
-
-    def with_context(pieces: Column, mention: Column) -> Column:
-        start, end = mention["start"] + 1, mention["end"] + 1
-        before = cut(pieces, F.greatest(start - policy.context_chars - 1, F.lit(0)), start)
-        around = F.concat_ws(" ", before, cut(pieces, end, end + policy.context_chars + 1))
-        whole_words = F.regexp_replace(around, rf"^{_TERM_CHARACTER}++|{_TERM_CHARACTER}++\z", "")
-        terms = _distinct_terms(whole_words)
-        return F.struct(mention["entity"].alias("entity"), terms.alias("terms"))
-
-    def described(mentions: Column) -> Column:
-        pieces = pieces_of(F.concat(F.lit(" "), "text", F.lit(" ")))
-        contexts = let(pieces, lambda p: F.transform(mentions, lambda m: with_context(p, m)))
-        both = F.struct(_witness(F.col("text")).alias("witness"), contexts.alias("contexts"))
-        return F.when(F.size(mentions) > 0, F.array(both))
+        return F.xxhash64(F.lit(kind.name), kind.canonical(match["value"]))
 
-    return (
-        texts.select("text_key", F.inline(let(_entities(F.col("text"), identified), described)))
-        .select("text_key", "witness", F.inline("contexts"))
-    )
+    def described(entities: Column) -> Column:
+        holder = F.struct(
+            F.array_distinct(entities).alias("entities"),
+            _terms_and_stems(F.col("text"), policy).alias("terms"),
+            _witness(F.col("text")).alias("witness"),
+        )
+        return F.when(F.size(entities) > 0, F.array(holder))
+
+    return texts.select("text_key", F.inline(let(_entities(F.col("text"), identified), described)))
 
 
 def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
     """(`term`, `documents`) for all terms and stems."""
-    term = F.explode(_with_stems(_distinct_terms(F.col("text")), policy)).alias("term")
-    return cut_lineage(texts.select(term).groupBy("term").agg(F.count("*").alias("documents")))
+    term = F.explode(_terms_and_stems(F.col("text"), policy)).alias("term")
+    return texts.select(term).groupBy("term").agg(F.count("*").alias("documents"))
 
 
-def _revealing_pairs(texts: DataFrame, neighbours: DataFrame, policy: Policy) -> DataFrame:
-    """(`entity`, `term`, `witnesses`) where a term or a stem discloses too much of an entity."""
-    together = cut_lineage(
-        neighbours.groupBy("entity", "term").agg(
-            F.count_distinct("witness").alias("witnesses"), F.count("*").alias("together")
-        )
+def _counted_entities(holders: DataFrame) -> DataFrame:
+    """(`text_key`, `entities`); each `entity` is in `mentions` texts of `volume` terms in all.
+
+    Entities that occur in just the same texts score alike, so one of them stands for the others. A
+    long list of addresses then costs no more than a single one.
+    """
+    size, entity = F.size("terms").alias("size"), F.explode("entities").alias("entity")
+    mentions = cut_lineage(holders.select("text_key", size, entity))
+    counted = mentions.groupBy("entity").agg(
+        F.count("*").alias("mentions"),
+        F.sum("size").alias("volume"),
+        F.bit_xor(F.xxhash64("text_key")).alias("texts"),
+    )
+    standing = counted.groupBy("texts", "mentions", "volume").agg(F.min("entity").alias("entity"))
+    return (
+        join_salted(mentions, standing, ["entity"])
+        .groupBy("text_key")
+        .agg(F.collect_list(F.struct("entity", "mentions", "volume")).alias("entities"))
     )
-    entities = neighbours.groupBy("entity").agg(F.count_distinct("text_key").alias("mentions"))
-    pairs = cut_lineage(join_salted(together, _document_frequencies(texts, policy), ["term"]))
-    given_term = F.col("together") / F.col("documents")
-    disclosure = 1 - F.log(given_term) / F.log(F.col("mentions") / (texts.count() + 1))
-    revealing = join_salted(pairs, entities, ["entity"]).where(disclosure >= policy.max_disclosure)
-    return cut_lineage(revealing.select("entity", "term", "witnesses"))
 
 
-def _terms_to_hide(texts: DataFrame, policy: Policy) -> DataFrame:
-    """(`text_key`, `term`, `replacement`) for each term that must go from a text."""
-    with_stems = _with_stems(F.col("terms"), policy)
-    neighbours = cut_lineage(
-        _mentions(texts, policy)
-        .select("text_key", "witness", "entity", F.explode(with_stems).alias("term"))
-        .distinct()
+def _reveals(together: Column, mentions: Column, total: int, policy: Policy) -> Column:
+    """Whether a term in `documents` of `total` texts discloses too much of an entity."""
+    disclosure = 1 - F.log(together / F.col("documents")) / F.log(mentions / (total + 1))
+    return disclosure >= policy.max_disclosure
+
+
+def _neighbours(holders: DataFrame, counts: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """One row per text, `entity` and `term` in it, unless the term is too common to reveal it.
+
+    At best a term is in all the texts of an entity. If even that discloses too little, the pair is
+    never formed, which changes no result.
+    """
+
+    def could_reveal(mentions: Column) -> Column:
+        return _reveals(mentions, mentions, total, policy)
+
+    entities = cut_lineage(_counted_entities(holders))
+    most_mentions = entities.agg(F.max(F.array_max("entities.mentions"))).scalar()
+    terms = holders.select("text_key", "witness", F.explode("terms").alias("term"))
+    rare = cut_lineage(join_salted(terms, counts.where(could_reveal(most_mentions)), ["term"]))
+    in_reach = F.filter("entities", lambda entity: could_reveal(entity["mentions"]))
+    return join_salted(rare, entities, ["text_key"]).select(*rare.columns, F.inline(in_reach))
+
+
+def _beyond_chance(corpus_volume: Column) -> Column:
+    """Whether a term keeps to an entity's texts more than the luckiest of their terms would.
+
+    Among the `volume` terms of long texts, a few always recur by accident. Chernoff's bound on the
+    chance of that is exp(-surprise), so fewer than one accident is expected above log(`volume`).
+    """
+
+    def part(count: Column, share: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / F.col("documents") / share)).otherwise(0.0)
+
+    together, share = F.col("together"), F.col("volume") / (corpus_volume + 1)
+    surprise = part(together, share) + part(F.col("documents") - together, 1 - share)
+    return (together > share * F.col("documents")) & (surprise > F.log("volume"))
+
+
+def _revealing_pairs(neighbours: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """Each `entity` and `term` or stem that discloses too much of it, with their counts."""
+    return (
+        neighbours.groupBy("entity", "term", "mentions", "volume", "documents")
+        .agg(F.count("*").alias("together"), F.count_distinct("witness").alias("witnesses"))
+        .where(_reveals(F.col("together"), F.col("mentions"), total, policy))
     )
-    revealing = _revealing_pairs(texts, neighbours, policy)
+
+
+def _terms_to_hide(texts: DataFrame, policy: Policy) -> DataFrame:
+    """(`text_key`, `term`, `replacement`) for each term that must go from the distinct `texts`."""
+    total, counts = texts.count(), cut_lineage(_document_frequencies(texts, policy))
+    holders = cut_lineage(_holders(texts, policy))
+    neighbours = cut_lineage(_neighbours(holders, counts, total, policy))
+    revealing = cut_lineage(_revealing_pairs(neighbours, total, policy))
     is_stem = F.col("term").endswith("*")
     hidden = join_salted(neighbours, revealing.where(~is_stem), ["entity", "term"])
     hidden = hidden.select("text_key", "term")
 
-    attested = revealing.where(~is_stem & (F.col("witnesses") >= policy.min_witnesses))
+    is_certain = _beyond_chance(counts.agg(F.sum("documents")).scalar())
+    attested = revealing.where(~is_stem & (F.col("witnesses") >= policy.min_witnesses) & is_certain)
     if not attested.isEmpty():
         attested = attested.select("term").distinct()
         uses = texts.select("text_key", F.explode(_terms(F.col("text"))).alias("term"))

@@ -1,6 +1,7 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -95,3 +96,34 @@ def test_the_term_of_a_frequent_entity_stays_hidden_as_the_corpus_grows(spark, s
     sanitised = sanitised_texts(spark, [*bodies, *signed, *copies])
     assert sanitised[:size] == bodies
     assert all(text.endswith((" mar* [EMAIL]", " ask mar*")) for text in sanitised[size:])
+
+
+def test_a_name_is_hidden_however_far_it_stands_from_the_entity(spark):
+    texts = [f"{prose(i)} market" for i in range(200)]
+    near = [f"{prose(i)} Marwick mw@mail.example" for i in range(2)]
+    far = [f"Marwick {prose(i)} mw@mail.example" for i in range(2, 10)]
+    thrice = [f"Marlowe {prose(i)} 10.0.0.3" for i in range(10, 13)]
+    letters = [*near, *far, *thrice, "Marlowe", f"Marsden {prose(13)} 10.0.0.4"]
+    sanitised = sanitised_texts(spark, [*texts, *letters])
+    assert sanitised[:200] == texts
+    assert all("mar*" in text and "Mar" not in text for text in sanitised[200:])
+
+
+def test_hidden_terms_equal_those_of_scoring_every_pair(spark):
+    draw = random.Random(0)
+    held = [set() for _ in range(150)]
+    for number in range(60):
+        for entities in draw.sample(held[:50], draw.randint(1, 2)):
+            entities.add(f"10.0.0.{number}")
+    texts = [" ".join([prose(i), *sorted(entities)]) for i, entities in enumerate(held)]
+    terms = [set(re.findall("[a-z]{3,}", text)) for text in texts]
+    counts = Counter(item for items in [*terms, *held] for item in items)
+    together = Counter((t, e) for ts, es in zip(terms, held) for t in ts for e in es)
+
+    def disclosure(term: str, entity: str) -> float:
+        given_term = together[term, entity] / counts[term]
+        return 1 - math.log(given_term) / math.log(counts[entity] / (len(texts) + 1))
+
+    for i, spans, _ in sanitise(numbered(spark, texts)).collect():
+        hidden = {texts[i][span.start : span.end] for span in spans if span.kind == "term"}
+        assert hidden == {t for t in terms[i] for e in held[i] if disclosure(t, e) >= 0.9}
