@@ -27,9 +27,13 @@ _LETTERS = np.array(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """How often each of the `languages` (rows) showed each trigram bucket (columns)."""
+    """How often each of the `languages` (rows) showed each trigram bucket (columns).
+
+    Only the `cells` that aren't zero are held, by their ascending flat index, with their `counts`.
+    """
 
     languages: tuple[str, ...]
+    cells: np.ndarray
     counts: np.ndarray
 
     def score(self, text: Column) -> Column:
@@ -37,23 +41,25 @@ class LanguageModel:
 
         That is the share of its trigrams that the likeliest language has shown; 0 if it has none.
         """
-        smoothed = self.counts + _PSEUDO_COUNT
-        # Every byte is in three trigrams, but should count as evidence once.
-        weights = (np.log(smoothed / smoothed.sum(axis=1, keepdims=True)) / 3).astype(np.float32)
-        weights[:, 0] = 0
-        shown = self.counts > 0
+        bounds = np.searchsorted(self.cells, np.arange(1, len(self.languages)) * _BUCKETS)
+        weights = list(map(_weights, np.split(self.cells, bounds), np.split(self.counts, bounds)))
+        shown = np.zeros(len(self.languages) * _BUCKETS // 8 + 1, np.uint8)
+        np.bitwise_or.at(shown, self.cells >> 3, (1 << (self.cells & 7)).astype(np.uint8))
 
         @F.arrow_udf("log_likelihoods array<double>, familiarity double")
         def score_texts(texts: pa.Array) -> pa.Array:
-            scores = np.zeros((len(texts), len(weights)))
+            scores, table = np.zeros((len(texts), len(weights))), np.zeros(_BUCKETS, np.float32)
             for rows, starts, buckets in _trigram_windows(texts):
-                for language, table in enumerate(weights):
+                for language, (seen, seen_weights, unseen_weight) in enumerate(weights):
+                    table[1:] = unseen_weight
+                    table[seen] = seen_weights
                     scores[rows, language] += np.add.reduceat(table[buckets], starts, dtype=float)
             likeliest = scores.argmax(axis=1) * _BUCKETS
             familiar, trigrams = np.zeros((2, len(texts)))
             for rows, starts, buckets in _trigram_windows(texts):
                 cells = np.repeat(likeliest[rows], np.diff(starts, append=len(buckets))) + buckets
-                familiar[rows] += np.add.reduceat(shown.take(cells), starts, dtype=np.int32)
+                is_shown = shown.take(cells >> 3) >> (cells & 7) & 1
+                familiar[rows] += np.add.reduceat(is_shown, starts, dtype=np.int32)
                 trigrams[rows] += np.add.reduceat(buckets > 0, starts, dtype=np.int32)
             lists = pa.FixedSizeListArray.from_arrays(scores.ravel(), len(weights))
             return pa.StructArray.from_arrays(
@@ -65,19 +71,23 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, texts_per_language: int = 1000, max_languages: int = 128
+    labelled: DataFrame, texts_per_language: int = 1000, max_languages: int | None = None
 ) -> LanguageModel:
-    """Fit the `max_languages` commonest values of `lang`, each on at most `texts_per_language`.
+    """Fit every value of `lang`, each on at most `texts_per_language`.
 
     The sample is drawn by the texts' hashes, so it is the same in every run. Rows without a label
     are ignored. With no labels at all, the model knows only "und" and finds all words familiar.
+    A caller who wants only the commonest languages gives their number as `max_languages`.
     """
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     rows = rows.where(F.col("lang") != "")
-    commonest = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-    if not commonest:
-        return LanguageModel(("und",), np.minimum(np.arange(_BUCKETS), 1)[None])
-    languages, sizes = zip(*sorted(commonest))
+    labels = rows.groupBy("lang").count()
+    if max_languages is not None:
+        labels = labels.orderBy(F.desc("count"), "lang").limit(max_languages)
+    counted = labels.collect()
+    if not counted:
+        return LanguageModel(("und",), np.arange(1, _BUCKETS), np.ones(_BUCKETS - 1, np.int64))
+    languages, sizes = zip(*sorted(counted))
     # About twice the sample gets past this first cut, and then competes for the sample's places.
     shares = F.lit([2 * texts_per_language / size for size in sizes])
     drawn = rows.select(
@@ -93,10 +103,17 @@ def train_language_model(
         .groupBy("cell")
         .agg(F.sum("count").alias("count"))
         .toArrow()
+        .sort_by("cell")
     )
-    counts = np.zeros((len(languages), _BUCKETS), np.int64)
-    counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    return LanguageModel(languages, counts)
+    return LanguageModel(languages, cells["cell"].to_numpy(), cells["count"].to_numpy())
+
+
+def _weights(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.float32]:
+    """The buckets that one language has shown, their weights, and the weight of any other."""
+    smoothed = np.append(counts, 0) + _PSEUDO_COUNT
+    # Every byte is in three trigrams, but should count as evidence once.
+    weights = (np.log(smoothed / (counts.sum() + _PSEUDO_COUNT * _BUCKETS)) / 3).astype(np.float32)
+    return (cells % _BUCKETS).astype(np.int32), weights[:-1], weights[-1]
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

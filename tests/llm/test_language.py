@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -86,6 +88,17 @@ def test_training_keeps_to_its_bounds(spark):
     assert 25 / 2 < trained.counts.sum() / len("abc") <= 25
 
 
+def test_every_labelled_language_is_learnt_and_kept_however_many_there_are(spark):
+    # Each made-up language has one word of its own.
+    words = ["".join(random.Random(i).choices(ascii_lowercase, k=20)) for i in range(150)]
+    docs = documents(spark, [(i, f"{word} " * 30, f"x{i:03d}") for i, word in enumerate(words)])
+    trained = train_language_model(docs)
+    found = identify_languages(document_evidence(docs), ["doc_id"], trained)
+    expected = Counter((i, f"x{i:03d}", True) for i in range(150))
+    assert bag(found, "doc_id", "language", "accepted") == expected
+    assert drop_unidentified(docs, trained).count() == 150
+
+
 def test_without_any_label_only_texts_without_letters_go(spark):
     docs = documents(spark, [(1, "some words", None), (2, "123", None), (3, None, None)])
     assert bag(drop_unidentified(docs, train_language_model(docs)), "doc_id") == {(1,): 1}
