@@ -6,26 +6,28 @@ It then decides for the installs whose IMEI can't.
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.functions.clock import day_number
 from firstlight.functions.formats import is_filled
 from firstlight.functions.identifiers import imei_verdict
-from firstlight.identity.handsets import MAX_LINKS, with_handset
+from firstlight.identity.handsets import with_handset
 from firstlight.learning.classifiers import score_by_features
 from firstlight.model import CLONE_INSTALLS, PRODUCT, REPORT
 from firstlight.operators.columns import packed
 from firstlight.operators.dedup import last_per_key
 from firstlight.operators.joins import join_salted
 from firstlight.operators.ranking import top_rows
-from firstlight.operators.sequences import id_stretch, with_previous
 from firstlight.sources.inputs import Inputs
 from firstlight.storage.scratch import cut_lineage
 
 # What may survive a reset: serials, hardware and network address, both SIMs and the push token.
 CLUES = ("sn", "esn", "mac", "ip", "imsi", "sim2_imsi", "gcmid")
 
+# The installs that share a clue are dealt over the tasks in blocks of about this many.
+_BLOCK_INSTALLS = 32
+
 
 def describe_installs(reports: DataFrame) -> DataFrame:
     """Per install: its first report, its `last_day`, and the `anchor` of its IMEI.
@@ -73,7 +75,10 @@ def candidate_links(reports: DataFrame, installs: DataFrame) -> DataFrame:
 
     An install is paired with all earlier ones of its product that share a clue with it, and the
     clue weighs less the more they are. A factory default or a public network says next to nothing
-    by itself; it only pairs each install with the one that appeared just before it.
+    by itself, but may with another clue and the right timing, so its pairs are scored like any.
+
+    As an example, a pair has the `weight` of its rarest clue. A crowd then counts in proportion to
+    its installs, and its far more numerous pairs don't drown out what the rare clues teach.
     """
     trail = (*PRODUCT, "clue", "value")
     shown = reports.unpivot("mid", list(CLUES), "clue", "value").where(is_filled("value"))
@@ -81,32 +86,41 @@ def candidate_links(reports: DataFrame, installs: DataFrame) -> DataFrame:
     shared = shown.groupBy(*trail).count().where(F.col("count") > 1)
     install = packed(["mid", "last_day", "anchor"])
     sharers = cut_lineage(join_salted(shown, shared, trail).withColumn("install", install))
-    is_telling = F.col("count") <= MAX_LINKS
-    earlier = Window.partitionBy(*trail).orderBy(*REPORT).rowsBetween(Window.unboundedPreceding, -1)
-    with_all = (
-        sharers.where(is_telling)
-        .withColumn("previous", F.collect_list("install").over(earlier))
-        .withColumn("previous", F.explode("previous"))
+    order = packed((*REPORT, "mid"))
+    blocks, key = F.ceil(F.col("count") / _BLOCK_INSTALLS), [*trail, "block"]
+    later = sharers.withColumns({"order": order, "block": F.pmod(F.xxhash64("mid"), blocks)})
+    earlier = sharers.select(
+        *trail,
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+        F.col("install").alias("previous"),
+        order.alias("previous_order"),
     )
-    crowd = sharers.where(~is_telling)
-    with_last = with_previous(crowd, "install", trail, REPORT, id_stretch(REPORT))
+    # Few rows make many pairs here, so the number of tasks must not go by the size of the input.
+    tasks = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weights = [
         F.max(F.when(F.col("clue") == clue, 1 / (F.col("count") - 1)).otherwise(0.0))
         for clue in CLUES
     ]
     pairs = (
-        with_all.unionByName(with_last.where(F.isnotnull("previous")))
+        later.repartition(tasks, *key)
+        .join(earlier, key)
+        .where(F.col("previous_order") < F.col("order"))
         .groupBy("mid", "pt", "anchor", "previous")
         .agg(F.array(*weights).alias("weights"))
     )
     pause = day_number("pt") - F.col("previous.last_day")
+    # The model adds up log odds, and a clue's are the log of how rarely it is shared by accident.
+    # That doesn't hold for installs in use side by side: clones share even the rarest clues.
+    fleet = F.when(pause >= 0, installs.count()).otherwise(0)
+    rarities = F.transform("weights", lambda weight: F.log1p(weight * fleet))
     timing = F.array((pause < 0).cast("double"), (pause == 0).cast("double"), F.log1p(F.abs(pause)))
     return pairs.select(
         "mid",
         F.col("previous.mid").alias("previous_mid"),
         F.col("previous.last_day").alias("previous_end"),
-        array_to_vector(F.concat("weights", timing)).alias("features"),
+        array_to_vector(F.concat("weights", rarities, timing)).alias("features"),
         (F.col("anchor") == F.col("previous.anchor")).alias("label"),
+        F.array_max("weights").alias("weight"),
     )
 
 
@@ -119,8 +133,8 @@ def link_resets(reports: DataFrame, min_score: float = 0.5) -> DataFrame:
     reports = reports.where(is_filled("mid"))
     installs = cut_lineage(describe_installs(reports))
     candidates = cut_lineage(candidate_links(reports, installs))
-    examples = candidates.dropna(subset="label").withColumn("weight", F.lit(1.0))
-    accepted = score_by_features(examples, candidates).where(
+    examples = candidates.dropna(subset="label")
+    accepted = score_by_features(examples, candidates.drop("weight")).where(
         F.coalesce("label", F.col("score") > min_score)
     )
     # Of a handset's earlier installs, which score about alike, the last is the one replaced.

@@ -1,10 +1,13 @@
 """Linking installs whose true handset is known to the test but hidden from the job."""
 
 import random
+from itertools import combinations
 
 import pytest
 
-from firstlight.identity.resets import link_reset_devices
+from firstlight.identity.resets import CLUES, candidate_links, describe_installs, link_reset_devices
+from firstlight.model import PRODUCT, REPORT
+from firstlight.sources.inputs import Inputs
 from tests.support.tables import grouped, report, valid_imei, write_inputs
 
 
@@ -71,6 +74,16 @@ def test_a_reset_is_linked_past_an_install_in_between(linked):
     assert (linked["reset-1"].handset, linked["between"].handset) == ("reset-0", "between")
 
 
+def test_a_crowded_clue_pairs_each_install_with_all_earlier_ones(spark, tmp_path):
+    # Made-up installs that have only a factory serial to go by.
+    mids = [f"{number:03d}" for number in range(70)]
+    rows = [report(i, "2017-02-07", imei=None, mid=mid, sn="FACTORY") for i, mid in enumerate(mids)]
+    inputs = Inputs(spark, write_inputs(tmp_path, device_v4=rows))
+    reports = inputs.reports(*REPORT, *PRODUCT, "mid", "imei", "imei2", *CLUES)
+    pairs = candidate_links(reports, describe_installs(reports)).select("previous_mid", "mid")
+    assert sorted(map(tuple, pairs.collect())) == list(combinations(mids, 2))
+
+
 def test_every_install_gets_one_handset_and_is_replaced_at_most_once(spark, awkward_dir, fleet):
     linked = link_reset_devices(spark, awkward_dir).toArrow()
     mids = {row["mid"] for row in fleet.reports() if row["mid"]}
