@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from firstlight.functions.clock import day_number
 from firstlight.functions.formats import is_filled
 from firstlight.functions.identifiers import imei_verdict
+from firstlight.identity.clue_pairs import CluePairs
 from firstlight.identity.handsets import with_handset
-from firstlight.learning.classifiers import score_by_features
+from firstlight.learning.classifiers import fit_scorer
 from firstlight.model import CLONE_INSTALLS, PRODUCT, REPORT
 from firstlight.operators.columns import packed
 from firstlight.operators.dedup import last_per_key
 from firstlight.operators.joins import join_salted
+from firstlight.operators.key_filter import possibly_in
 from firstlight.operators.ranking import top_rows
 from firstlight.sources.inputs import Inputs
 from firstlight.storage.scratch import cut_lineage
@@ -25,9 +27,6 @@ from firstlight.storage.scratch import cut_lineage
 # What may survive a reset: serials, hardware and network address, both SIMs and the push token.
 CLUES = ("sn", "esn", "mac", "ip", "imsi", "sim2_imsi", "gcmid")
 
-# The installs that share a clue are dealt over the tasks in blocks of about this many.
-_BLOCK_INSTALLS = 32
-
 
 def describe_installs(reports: DataFrame) -> DataFrame:
     """Per install: its first report, its `last_day`, and the `anchor` of its IMEI.
@@ -70,58 +69,64 @@ def _follow_one_another(lives: Column) -> Column:
     return F.size(F.filter(lives, clash)) == 0
 
 
-def candidate_links(reports: DataFrame, installs: DataFrame) -> DataFrame:
-    """Pairs of an install and an earlier one, with their `features` and, if known, their `label`.
+def candidate_links(
+    reports: DataFrame, installs: DataFrame, min_score: float | None = None
+) -> DataFrame:
+    """Pairs of an install and an earlier one, with their `score` and, if known, their `label`.
 
     An install is paired with all earlier ones of its product that share a clue with it, and the
     clue weighs less the more they are. A factory default or a public network says next to nothing
     by itself, but may with another clue and the right timing, so its pairs are scored like any.
+    With `min_score`, only the pairs labelled true, or unlabelled and above it, are ever listed.
 
     As an example, a pair has the `weight` of its rarest clue. A crowd then counts in proportion to
     its installs, and its far more numerous pairs don't drown out what the rare clues teach.
     """
+    pairs, features = CluePairs(with_shared_clues(reports, installs)), _features(installs.count())
+    weight = F.col("pairs") / (F.col("shared")[0]["count"] - 1)
+    examples = pairs.labelled().select(features.alias("features"), "label", weight.alias("weight"))
+    scorer = fit_scorer(cut_lineage(examples))
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return scorer(rows.withColumn("features", features)).drop("shared", "pause")
+
+    if min_score is None:
+        return scored(pairs.search(lambda classes: classes))
+    is_likely = F.col("score") > min_score
+    found = pairs.search(lambda classes: scored(classes.where("NOT trusted")).where(is_likely))
+    return scored(found).where(F.coalesce("label", is_likely))
+
+
+def with_shared_clues(reports: DataFrame, installs: DataFrame) -> DataFrame:
+    """The installs that share any clue within their product, with those `clues`, rarest first."""
     trail = (*PRODUCT, "clue", "value")
     shown = reports.unpivot("mid", list(CLUES), "clue", "value").where(is_filled("value"))
-    shown = cut_lineage(join_salted(cut_lineage(shown.distinct()), installs, ["mid"]))
+    products = installs.select("mid", *PRODUCT)
+    shown = cut_lineage(join_salted(cut_lineage(shown.distinct()), products, ["mid"]))
     shared = shown.groupBy(*trail).count().where(F.col("count") > 1)
-    install = packed(["mid", "last_day", "anchor"])
-    sharers = cut_lineage(join_salted(shown, shared, trail).withColumn("install", install))
-    order = packed((*REPORT, "mid"))
-    blocks, key = F.ceil(F.col("count") / _BLOCK_INSTALLS), [*trail, "block"]
-    later = sharers.withColumns({"order": order, "block": F.pmod(F.xxhash64("mid"), blocks)})
-    earlier = sharers.select(
-        *trail,
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("install").alias("previous"),
-        order.alias("previous_order"),
+    shared = cut_lineage(shared.withColumn("id", F.monotonically_increasing_id()))
+    kind = F.array_position(F.lit(list(CLUES)), F.col("clue")).alias("kind")
+    lists = (
+        join_salted(possibly_in(shown, shared, trail), shared, trail)
+        .groupBy("mid")
+        .agg(F.sort_array(F.collect_list(F.struct("count", kind, "id"))).alias("clues"))
     )
-    # Few rows make many pairs here, so the number of tasks must not go by the size of the input.
-    tasks = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weights = [
-        F.max(F.when(F.col("clue") == clue, 1 / (F.col("count") - 1)).otherwise(0.0))
-        for clue in CLUES
-    ]
-    pairs = (
-        later.repartition(tasks, *key)
-        .join(earlier, key)
-        .where(F.col("previous_order") < F.col("order"))
-        .groupBy("mid", "pt", "anchor", "previous")
-        .agg(F.array(*weights).alias("weights"))
-    )
-    pause = day_number("pt") - F.col("previous.last_day")
+    order, first_day = packed((*REPORT, "mid")).alias("order"), day_number("pt").alias("first_day")
+    lives = installs.select("mid", order, first_day, "last_day", "anchor")
+    return cut_lineage(lives.join(lists, "mid"))
+
+
+def _features(installs: int) -> Column:
+    """The weight and the rarity of the rarest `shared` clue of each kind, and the `pause`."""
+    counts, pause = F.col("shared.count"), F.col("pause")
+    places = (F.array_position("shared.kind", kind + 1).cast("int") for kind in range(len(CLUES)))
+    weights = [F.coalesce(1 / (F.get(counts, place - 1) - 1), F.lit(0.0)) for place in places]
     # The model adds up log odds, and a clue's are the log of how rarely it is shared by accident.
     # That doesn't hold for installs in use side by side: clones share even the rarest clues.
-    fleet = F.when(pause >= 0, installs.count()).otherwise(0)
-    rarities = F.transform("weights", lambda weight: F.log1p(weight * fleet))
-    timing = F.array((pause < 0).cast("double"), (pause == 0).cast("double"), F.log1p(F.abs(pause)))
-    return pairs.select(
-        "mid",
-        F.col("previous.mid").alias("previous_mid"),
-        F.col("previous.last_day").alias("previous_end"),
-        array_to_vector(F.concat("weights", rarities, timing)).alias("features"),
-        (F.col("anchor") == F.col("previous.anchor")).alias("label"),
-        F.array_max("weights").alias("weight"),
-    )
+    fleet = F.when(pause >= 0, installs).otherwise(0)
+    rarities = (F.log1p(weight * fleet) for weight in weights)
+    timing = ((pause < 0).cast("double"), (pause == 0).cast("double"), F.log1p(F.abs(pause)))
+    return array_to_vector(F.array(*weights, *rarities, *timing))
 
 
 def link_resets(reports: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -132,11 +137,7 @@ def link_resets(reports: DataFrame, min_score: float = 0.5) -> DataFrame:
     """
     reports = reports.where(is_filled("mid"))
     installs = cut_lineage(describe_installs(reports))
-    candidates = cut_lineage(candidate_links(reports, installs))
-    examples = candidates.dropna(subset="label")
-    accepted = score_by_features(examples, candidates.drop("weight")).where(
-        F.coalesce("label", F.col("score") > min_score)
-    )
+    accepted = candidate_links(reports, installs, min_score)
     # Of a handset's earlier installs, which score about alike, the last is the one replaced.
     rated = accepted.drop("label").withColumn("grade", F.round("score", 1))
     likeliest = last_per_key(rated, ["mid"], ["grade", "previous_end", "score", "previous_mid"])

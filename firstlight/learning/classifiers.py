@@ -6,7 +6,7 @@ run over the distinct combinations of traits instead of over all reports.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -45,9 +45,13 @@ def score_by_features(examples: DataFrame, rows: DataFrame) -> DataFrame:
 
     Without any example every score is 0.5.
     """
-    kept = [name for name in rows.columns if name != "features"]
+    return fit_scorer(examples)(rows)
+
+
+def fit_scorer(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Learn once, and return what replaces the `features` of any rows by their `score`."""
     if examples.isEmpty():
-        return rows.select(*kept, F.lit(0.5).alias("score"))
+        return lambda rows: rows.drop("features").withColumn("score", F.lit(0.5))
     numeric = examples.withColumn("label", F.col("label").cast("double"))
     model = LogisticRegression(
         family="binomial",
@@ -58,7 +62,12 @@ def score_by_features(examples: DataFrame, rows: DataFrame) -> DataFrame:
     ).fit(numeric)
     if model.summary.totalIterations >= _MAX_PASSES:
         log.warning("the regression was still improving after %d passes", _MAX_PASSES)
-    return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))
+
+    def score(rows: DataFrame) -> DataFrame:
+        kept = [name for name in rows.columns if name != "features"]
+        return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))
+
+    return score
 
 
 def classify_by_traits(

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from pathlib import Path
+from threading import Event
 
 import pyarrow as pa
 import pytest
@@ -71,9 +72,19 @@ def shuffled_bytes(shuffle_dir, configure) -> Callable[[Callable[[], object]], i
         return found
 
     def measure(action: Callable[[], object]) -> int:
-        before = sizes()
-        action()
-        return sum(size for file, size in sizes().items() if file not in before)
+        before, seen, ended = sizes(), {}, Event()
+
+        def watch() -> None:
+            while not ended.wait(0.05):
+                seen.update(sizes())
+
+        with ThreadPoolExecutor(1) as pool:
+            pool.submit(watch)
+            try:
+                action()
+            finally:
+                ended.set()
+        return sum(size for file, size in (seen | sizes()).items() if file not in before)
 
     return measure
 

@@ -1,13 +1,16 @@
 """Linking installs whose true handset is known to the test but hidden from the job."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
+from firstlight.identity.clue_pairs import CluePairs
 from firstlight.identity.resets import CLUES, candidate_links, describe_installs, link_reset_devices
 from firstlight.model import PRODUCT, REPORT
 from firstlight.sources.inputs import Inputs
+from firstlight.storage.scratch import cut_lineage
 from tests.support.tables import grouped, report, valid_imei, write_inputs
 
 
@@ -92,3 +95,40 @@ def test_every_install_gets_one_handset_and_is_replaced_at_most_once(spark, awkw
     assert all(len(same) == 1 for same in grouped(rows, ["previous_mid"]).values())
     for (handset,), members in grouped(rows, ["handset"]).items():
         assert handset == min(row["mid"] for row in members)
+
+
+def test_the_pairs_of_a_crowd_are_not_shuffled(spark, tmp_path, shuffled_bytes):
+    # Made-up installs with one factory serial, of which every other has no IMEI.
+    imeis = [valid_imei(number) if number % 2 else None for number in range(1500)]
+    rows = [report(i, imei=imei, mid=f"m{i}", sn="FACTORY") for i, imei in enumerate(imeis)]
+    data_dir, pairs = write_inputs(tmp_path, device_v4=rows), len(rows) * (len(rows) - 1) / 2
+    assert shuffled_bytes(lambda: link_reset_devices(spark, data_dir).collect()) < 2 * pairs
+
+
+def test_classes_count_and_find_the_same_pairs_as_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("firstlight.identity.clue_pairs._LONG_LIST", 4)
+    monkeypatch.setattr("firstlight.identity.clue_pairs._BLOCK_INSTALLS", 8)
+    chance = random.Random(0)
+    shown = [chance.sample(range(9), chance.randint(1, 5)) for _ in range(120)]
+    sizes, installs = Counter(value for values in shown for value in values), []
+    for mid, values in enumerate(shown):
+        day, anchor = chance.randrange(3), chance.choice([None, mid // 3, mid // 3])
+        clues = sorted((sizes[value], value % 3 + 1, value) for value in values)
+        installs.append((mid, day * 1000 + mid, day, day + chance.randrange(3), anchor, clues))
+    labelled, wanted = Counter(), set()
+    for earlier, later in combinations(sorted(installs, key=lambda install: install[1]), 2):
+        if shared := tuple(clue[:2] for clue in later[5] if clue in earlier[5]):
+            pause = later[2] - earlier[3]
+            label = None if None in (later[4], earlier[4]) else later[4] == earlier[4]
+            labelled[shared, pause, label] += label is not None
+            if label or (len(shared) == 2 and pause >= 0):
+                wanted.add((later[0], earlier[0], shared))
+
+    schema = """mid int, order int, first_day int, last_day int, anchor int,
+        clues array<struct<count: long, kind: long, id: long>>"""
+    pairs = CluePairs(cut_lineage(spark.createDataFrame(installs, schema)))
+    counted = {(tuple(row[0]), *row[1:3]): row.pairs for row in pairs.labelled().collect()}
+    assert counted == +labelled
+    screen = "size(shared) = 2 AND pause >= 0"
+    found = pairs.search(lambda rows: rows.where(screen)).where(f"label OR {screen}").collect()
+    assert sorted((row.mid, row.previous_mid, tuple(row.shared)) for row in found) == sorted(wanted)
