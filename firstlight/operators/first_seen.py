@@ -7,7 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.operators.dedup import aggregate_per_key, boxed
+from firstlight.operators.dedup import boxed
+from firstlight.operators.folding import fold_texts, unfold_texts
 
 
 def has_null(key: Sequence[str]) -> Column:
@@ -27,14 +28,19 @@ def first_seen(
     along with the rows, and a group that holds one is dropped. Each task first cuts its share of
     a key down to one row, so a hot key on either side is harmless. For a few days against a long
     history, pass only the keys that are `possibly_in` those days.
+
+    A key's texts are folded into one, which is cheap to sort by and, sorted, compresses well.
     """
-    identity = [*key, "_only_on"]
-    dated = rows.withColumn("_only_on", F.when(has_null(key), F.col(day)))
-    known = history.select(*key).dropna()
-    groups = aggregate_per_key(
-        boxed(dated, identity, order).unionByName(known, allowMissingColumns=True),
-        identity,
-        F.min_by("_row", "_order").alias("_first"),
-        F.some(F.isnull("_row")).alias("_in_history"),
+    is_text = {name for name, kind in set(rows.dtypes) & set(history.dtypes) if kind == "string"}
+    texts = [name for name in key if name in is_text and name not in order]
+    dated = fold_texts(rows.withColumn("_only_on", F.when(has_null(key), F.col(day))), texts)
+    known = fold_texts(history.select(*key).dropna(), texts)
+    identity = [*known.columns, "_only_on"]
+    first = F.min_by("_row", "_order")
+    groups = (
+        boxed(dated, identity, order)
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy(*identity)
+        .agg(first.alias("_first"), F.some(F.isnull("_order")).alias("_in_history"))
     )
-    return groups.where(~F.col("_in_history")).select(*key, "_first.*")
+    return unfold_texts(groups.where(~F.col("_in_history")), texts).select(*key, "_first.*")

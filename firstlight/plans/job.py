@@ -156,9 +156,8 @@ class ActivationJob:
 
             def kept(kind: str, find_new: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
                 key = (*REPORT, *HISTORY_KEYS[kind])
-                # The smaller IMEI is no part of a key, so it is left behind.
-                keys = pick(reports, key).withColumn("imei", F.lit(None).cast("string"))
-                return fetch_chosen(rows, stage(pick(find_new(keys, known(kind)), key)), key, stage)
+                chosen = stage(find_new(pick(reports, key), known(kind)))
+                return fetch_chosen(rows, chosen, key, stage)
 
             def store_handsets() -> DataFrame:
                 records = device_records(kept("imei", new_handsets, reports))
@@ -173,18 +172,23 @@ class ActivationJob:
             concurrently(
                 target.spark,
                 lambda: target.daily_counts.replace_unshuffled(counts, days),
-                lambda: target.imei_history.replace(handsets, days),
-                lambda: target.mid_history.replace(installs, days),
+                lambda: target.imei_history.replace_unshuffled(handsets, days),
+                lambda: target.mid_history.replace_unshuffled(installs, days),
             )
 
     def _earlier_keys(
         self, reports: DataFrame, days: Sequence[str], uncounted: Sequence[str], kind: str
     ) -> DataFrame:
-        """The keys of other, earlier days that `reports` may show. The rest is never shuffled."""
+        """The keys of other, earlier days: of a long history, only those that `reports` may show.
+
+        Building a filter of the reports would shuffle more than a shorter history does.
+        """
         stored = self.warehouse.history(kind).before(days[-1])
         keys = stored.where(~F.col("pt").isin(*days, *uncounted))
         if uncounted:
             keys = union_shared([keys, self.clean_detail(uncounted).withColumns(ordered_imeis())])
+        elif keys.count() <= reports.count():
+            return keys
         return possibly_in(keys, reports, HISTORY_KEYS[kind])
 
     def _finish_together(self, days: Sequence[str]) -> None:

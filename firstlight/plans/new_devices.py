@@ -18,8 +18,12 @@ from firstlight.sources.inputs import Inputs
 
 
 def new_handsets(reports: DataFrame, imei_history: DataFrame) -> DataFrame:
-    """Kept reports of the IMEIs that are new to their project, with the pair put in order."""
-    return first_seen(reports.withColumns(ordered_imeis()), imei_history, HANDSET, REPORT)
+    """Kept reports of the IMEIs that are new to their project, with the pair put in order.
+
+    Reports that have no column `imei` must already hold the larger IMEI in `imei2`.
+    """
+    ordered = reports.withColumns(ordered_imeis()) if "imei" in reports.columns else reports
+    return first_seen(ordered, imei_history, HANDSET, REPORT)
 
 
 def new_installs(reports: DataFrame, mid_history: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from firstlight.session import concurrently
 from firstlight.sources.files import provider
 from firstlight.storage.filesystem import exists, first_file, list_names
 
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 
 @dataclass(frozen=True)
 class DayTable:
@@ -20,6 +22,9 @@ class DayTable:
 
     Writes use Spark's dynamic partition overwrite: files are staged in a hidden folder and moved
     in when the job has succeeded, so a failed write leaves the old days as they were.
+
+    Parquet files are compressed with Zstandard unless the session names a codec, since Spark's
+    default hardly shrinks the digits that identifiers are made of.
     """
 
     spark: SparkSession
@@ -102,6 +107,8 @@ class DayTable:
 
     def _overwrite(self, rows: DataFrame, *finer: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy("pt", *finer)
+        if self.file_format == "parquet":
+            writer = writer.option("compression", self.spark.conf.get(_CODEC_SETTING, "zstd"))
         writer.save(self.path, provider(self.file_format), mode="overwrite")
 
     def _folder(self, day: str) -> str:

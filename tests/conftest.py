@@ -35,6 +35,8 @@ def spark(tmp_path_factory, shuffle_dir) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
+    # This variable would override `spark.local.dir`, and hide the shuffles from `shuffled_bytes`.
+    os.environ.pop("SPARK_LOCAL_DIRS", None)
     with build_session("firstlight tests", settings) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session

@@ -37,6 +37,14 @@ def test_one_pass_equals_running_day_by_day(spark, seed):
     assert sorted(row.id for row in new.collect()) == day_by_day(rows, history)
 
 
+def test_keys_that_differ_only_in_where_their_parts_end_stay_apart(spark):
+    # Made-up keys that hold the marks with which texts are folded.
+    keys = [("a\x1fb", "c"), ("a", "b\x1fc"), ("a", "\x1e"), ("a", None), ("a", ""), ("", "a")]
+    rows = [("1", number, *key) for number, key in enumerate(keys)]
+    new = first_seen(frame(spark, ROWS, rows), frame(spark, KEYS, keys[:1]), KEY, ORDER)
+    assert tuples(new.select(*ORDER, *KEY)) == rows[1:]
+
+
 def test_a_chosen_row_is_kept_whole_nulls_included(spark):
     rows = [("k", 2, "late"), ("k", 1, None), (None, 4, None), (None, 3, "early")]
     table = frame(spark, "key string, position int, value string", rows)

@@ -61,6 +61,13 @@ def test_leftovers_of_a_killed_write_never_show(table, leftover):
     assert table.stored_days() == [ONE, TWO, THREE]
 
 
+def test_parquet_is_compressed_with_zstandard_unless_the_session_names_a_codec(table, configure):
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    table.replace(table.read([TWO]), [TWO])
+    codecs = [file.split(".")[-2] for file in sorted(table.read().inputFiles())]
+    assert (codecs, tuples(table.read())) == (["zstd", "snappy", "zstd"], ROWS)
+
+
 def test_only_days_can_be_replaced(table):
     with pytest.raises(ValueError):
         table.replace(table.read(), ["../elsewhere"])

@@ -8,6 +8,7 @@ from tests.support.tables import report, valid_imei, write_inputs
 DAYS = ["2017-02-07", "2017-02-08"]
 REPORTS = 600
 NOTES_BYTES = REPORTS * 8000
+IMEI_BYTES = REPORTS * 4000
 
 ONLY_DICTIONARIES_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "4k",
@@ -32,3 +33,15 @@ def write_wide_inputs(folder: Path) -> str:
     lookups = [{**row, "protocol": "v4"} for row in reports]
     carriers = [{"line_no": 1, "mcc_mac": "46001", "operator_en": "Renamed"}]
     return write_inputs(folder, device_v4=reports, device_geo=lookups, carrier_names=carriers)
+
+
+def write_long_keyed_inputs(folder: Path) -> str:
+    """One located report per handset, with a made-up IMEI so long that each move of it shows."""
+    chance = random.Random(0)
+    imeis = (chance.randbytes(IMEI_BYTES // REPORTS // 2).hex() for _ in range(REPORTS))
+    reports = [
+        report(number, DAYS[number % 2], imei="0", imei2=imei, mid=str(number))
+        for number, imei in enumerate(imeis)
+    ]
+    lookups = [{**row, "protocol": "v4"} for row in reports]
+    return write_inputs(folder, device_v4=reports, device_geo=lookups)
