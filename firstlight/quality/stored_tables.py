@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.model import DEVICE, HANDSET, PROJECT, REPORT
-from firstlight.operators.columns import pick, union_all
+from firstlight.operators.columns import pick, union_all, union_any
+from firstlight.operators.folding import fold_texts
 from firstlight.plans.new_devices import new_devices
 from firstlight.plans.warehouse import Warehouse
 from firstlight.storage.scratch import cut_lineage
 
+CHECKS = ("imei_history", "new_device_detail", "mid_history", "imei_sum", "mid_sum")
+
 
 def audit_warehouse(warehouse: Warehouse) -> DataFrame:
     """Per day and check, how far a table is from what the stored detail and inherited keys imply.
@@ -29,28 +32,36 @@ def audit_warehouse(warehouse: Warehouse) -> DataFrame:
     new = cut_lineage(new_devices(reports, *inherited))
     handsets, installs = new.where(F.isnotnull("imei2")), new.where(F.isnull("imei2"))
     counts = stored["daily_counts"]
-    checks = {
-        "imei_history": (handsets, stored["imei_history"], HANDSET, F.lit(1)),
-        "new_device_detail": (handsets, stored["new_devices"], HANDSET, F.lit(1)),
-        "mid_history": (installs, stored["mid_history"], DEVICE, F.lit(1)),
-        "imei_sum": (handsets, counts, PROJECT, F.col("imei_sum")),
-        "mid_sum": (installs.dropna(subset="mid"), counts, PROJECT, F.col("mid_sum")),
-    }
-    compared = (_compare(*checks[name]).withColumn("check_name", F.lit(name)) for name in checks)
+    compared = [
+        _compare(
+            handsets,
+            HANDSET,
+            imei_history=(stored["imei_history"], F.lit(1)),
+            new_device_detail=(stored["new_devices"], F.lit(1)),
+        ),
+        _compare(installs, DEVICE, mid_history=(stored["mid_history"], F.lit(1))),
+        _compare(handsets, PROJECT, imei_sum=(counts, F.col("imei_sum"))),
+        _compare(installs.dropna(subset="mid"), PROJECT, mid_sum=(counts, F.col("mid_sum"))),
+    ]
     found = cut_lineage(union_all(compared))
     days = found.select("pt").union(reports.select("pt")).distinct()
-    every_check = days.withColumn("check_name", F.explode(F.lit(list(checks))))
+    every_check = days.withColumn("check_name", F.explode(F.lit(list(CHECKS))))
     return every_check.join(found, ["pt", "check_name"], "left").fillna(0)
 
 
-def _compare(keys: DataFrame, table: DataFrame, by: Sequence[str], amount: Column) -> DataFrame:
-    sides = keys.selectExpr("pt", *by, "1L AS expected", "0L AS stored").union(
-        table.select("pt", *by, F.lit(0), F.zeroifnull(amount))
+def _compare(keys: DataFrame, by: Sequence[str], **checks: tuple[DataFrame, Column]) -> DataFrame:
+    """Compare `keys` with each check's table and amount, shuffling them once for all `checks`."""
+    sides = {"expected": (keys, F.lit(1)), **checks}
+    rows = union_any(
+        table.select("pt", *by, amount.alias(name)) for name, (table, amount) in sides.items()
     )
-    totals = (F.sum("expected").alias("expected"), F.sum("stored").alias("stored"))
+    amounts = (F.zeroifnull(F.sum(name)).alias(name) for name in sides)
+    per_key = fold_texts(rows, by).groupBy("pt", "_folded", "_apart").agg(*amounts)
+    per_check = per_key.unpivot(["pt", "expected"], list(checks), "check_name", "stored")
     excess = F.col("stored") - F.col("expected")
-    return sides.groupBy("pt", *by).agg(*totals).groupBy("pt").agg(
-        *totals,
+    return per_check.groupBy("pt", "check_name").agg(
+        F.sum("expected").alias("expected"),
+        F.sum("stored").alias("stored"),
         F.sum(F.greatest(-excess, F.lit(0))).alias("missing"),
         F.sum(F.greatest(excess, F.lit(0))).alias("surplus"),
     )
