@@ -1,6 +1,6 @@
 import pytest
 
-from firstlight.days import add_days, day_range, in_steps, valid_day
+from firstlight.days import add_days, day_range, in_loads, in_steps, valid_day
 
 
 @pytest.mark.parametrize("text", ["20170207", "2017-2-7", "2017-02-30", "2017-W06-2", "../x", ""])
@@ -19,3 +19,9 @@ def test_steps_cover_every_day_once():
     assert in_steps(list("abcde"), 2) == [["a", "b"], ["c", "d"], ["e"]]
     with pytest.raises(ValueError):
         in_steps(["a"], 0)
+
+
+def test_loads_cover_every_day_once_and_leave_a_large_day_alone():
+    sizes = {"a": 2, "b": 3, "d": 9, "f": 4, "g": 2}
+    assert in_loads(list("abcdefg"), sizes, 5) == [["a", "b", "c"], ["d"], ["e", "f"], ["g"]]
+    assert in_loads([], sizes, 5) == []
