@@ -2,8 +2,8 @@
 
 The ids are those of the `tokenizers` library: no special tokens are added, and one that is spelt
 out in a text becomes its id. A null text is an empty one and has no tokens. Every input row gives
-one output row, whatever its `doc_id`; other columns are ignored. Texts are encoded whole, a few
-megabytes of them at a time. Only the vocabulary is broadcast.
+one output row, whatever its `doc_id`; other columns are ignored. Texts are encoded whole, about a
+megabyte of them at a time. Only the vocabulary is broadcast.
 """
 
 import os
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from firstlight.llm.bpe_codec import ID_TYPE, Codec, packed_ids, read_vocabulary
 from firstlight.llm.buffers import bounded_runs, flat_bytes
-from firstlight.llm.corpus import texts_of
+from firstlight.llm.corpus import BATCH_BYTES, bound_text_batches, texts_of
 
-_RUN_LENGTH = 4 << 20
+# A batch ends with the text that takes it over its size, and should still be a single run.
+_RUN_LENGTH = 2 * BATCH_BYTES
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Path:
@@ -85,6 +86,7 @@ def _convert(
     outputs: dict[str, str],
 ) -> DataFrame:
     """Keep `doc_id`, the first column of `rows`, and turn the second into the `outputs`."""
+    bound_text_batches(rows.sparkSession)
     vocabulary = rows.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
     fields = {"doc_id": rows.dtypes[0][1], **outputs}
 

@@ -208,14 +208,15 @@ class Codec:
         data, offsets = flat_bytes(texts)
         cuts = self._splitter.cuts(data, offsets)
         known = self._known if self._known.nbytes < _KNOWN_BYTES else self._specials
-        words = pa.concat_arrays([known["word"], binary_column(data, cuts)]).dictionary_encode()
-        new = words.dictionary[len(known) :]
+        words = binary_column(data, cuts).dictionary_encode()
+        rows = _rows_among(known["word"], words.dictionary)
+        new = words.dictionary.filter(rows >= len(known))
         learnt = (
             pa.record_batch({"word": new[run], "ids": self._encode_words(new[run])})
             for run in bounded_runs(flat_bytes(new)[1], _SPECULATION_BYTES)
         )
         self._known = pa.concat_batches([known, *learnt])
-        packed, word_offsets = flat_bytes(self._known["ids"].take(words.indices[len(known) :]))
+        packed, word_offsets = flat_bytes(self._known["ids"].take(rows).take(words.indices))
         return binary_column(packed, word_offsets[np.searchsorted(cuts, offsets)])
 
     def decode(self, packed: pa.Array) -> pa.Array:
@@ -255,6 +256,16 @@ class Codec:
         return pc.replace_with_mask(proposals, pa.array(failed), exact)
 
 
+def _rows_among(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """The row of each of the distinct `words` in `known`, once the missing ones are appended."""
+    # Only the batch's words go into a hash table, as the known ones are many times more.
+    places = pc.index_in(known, words).fill_null(-1).to_numpy()
+    rows, shared = np.full(len(words), -1), np.flatnonzero(places >= 0)
+    rows[places[shared]] = shared
+    rows[rows < 0] = len(known) + np.arange(len(words) - len(shared))
+    return rows
+
+
 def _laid_out(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes and offsets of `words`, and for each byte the number of its word."""
     data, offsets = flat_bytes(words)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.llm.corpus import selecting, text_key, whole_text
+from firstlight.llm.corpus import bound_text_batches, selecting, text_key, whole_text
 from firstlight.llm.language_model import LanguageModel
 from firstlight.llm.spans import constant, let
 from firstlight.operators.joins import join_salted, join_sparse
@@ -104,6 +104,7 @@ def identify_languages(
     `confidence` is the posterior of `language`. A text is accepted if that is high enough and the
     model is familiar with it, which keeps out the languages that it never learnt.
     """
+    bound_text_batches(evidence.sparkSession)
     scores = model.score(whole_text()).alias("scores")
     scored = cut_lineage(evidence.select(F.struct(*ids).alias("ids"), "declared", "host", scores))
     is_familiar = F.col("scores.familiarity") >= fusion.min_familiarity

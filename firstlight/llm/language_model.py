@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.llm.buffers import flat_bytes
-from firstlight.llm.corpus import whole_text
+from firstlight.llm.corpus import bound_text_batches, whole_text
 from firstlight.operators.dedup import first_per_key
 
 _HASH_BITS = 16
@@ -96,6 +96,7 @@ def train_language_model(
         (F.shiftrightunsigned(F.xxhash64("text"), 32) / float(1 << 32)).alias("draw"),
         F.pmod(F.hash("text"), F.lit(texts_per_language)).alias("place"),
     ).where(F.col("draw") < F.get(shares, "language"))
+    bound_text_batches(labelled.sparkSession)
     cells = (
         first_per_key(drawn, ["language", "place"], ["draw"])
         .select("language", "text")

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.llm.corpus import last_document, selecting, text_key, whole_text
+from firstlight.llm.corpus import bound_text_batches, last_document, selecting, text_key, whole_text
 from firstlight.llm.spans import constant
 from firstlight.llm.tiles import Forest, map_tiles, with_components
 from firstlight.operators.joins import join_salted, join_sparse
@@ -187,6 +187,7 @@ def _compare(
 
 def _grouped(docs: DataFrame, method: SimHash) -> DataFrame:
     """Every row's `doc_id`, `text_key` and fingerprint (`node`), with that one's component."""
+    bound_text_batches(docs.sparkSession)
     node = fingerprint(whole_text(), method).alias("node")
     prints = cut_lineage(docs.select("doc_id", text_key().alias("text_key"), node))
     nodes = cut_lineage(
